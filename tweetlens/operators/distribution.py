@@ -1,0 +1,37 @@
+"""Control how rows are spread over tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+# The amount of stored data that one task is meant to handle.
+TASK_BYTES = 128 << 20
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, from the listing that Spark already holds."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal a scan of a few small files out to all cores, ahead of work that is heavy per row.
+
+    A scan that can occupy the cluster by itself is returned as it is, so large inputs are never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    too_few_splits = scan_bytes(scan) < cores * TASK_BYTES and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if too_few_splits else scan
+
+
+def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly, whatever their values: over ``partitions``, or over as many as their size calls for."""
+    return rows.hint("rebalance") if partitions is None else rows.repartition(partitions)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per key back onto rows in which one key may be very frequent.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
+    shuffle. An aggregate is already partitioned by its keys and would get none, so it is rebalanced first.
+    """
+    return rows.join(rebalance(summary), list(keys), how)

@@ -1,0 +1,88 @@
+"""The few file operations that jobs need, on any store that the cluster's Hadoop configuration can reach."""
+
+import json
+from typing import Any
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Operations on paths, carried out from the Spark application itself. None of them touches rows."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def _resolve(self, path: str) -> tuple[Any, Any]:
+        resolved = self._path(path)
+        return resolved.getFileSystem(self._configuration), resolved
+
+    def exists(self, path: str) -> bool:
+        store, resolved = self._resolve(path)
+        return store.exists(resolved)
+
+    def names_in(self, folder: str) -> list[str]:
+        """The entries of a folder, without those that Spark treats as hidden. A missing folder has none."""
+        store, resolved = self._resolve(folder)
+        entries = store.listStatus(resolved) if store.exists(resolved) else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+    def make_folder(self, folder: str) -> None:
+        store, resolved = self._resolve(folder)
+        store.mkdirs(resolved)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing target is never replaced."""
+        store, destination = self._resolve(target)
+        if store.exists(destination):
+            raise FileExistsError(target)
+        store.mkdirs(destination.getParent())
+        if not store.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def write_note(self, path: str, content: Any) -> None:
+        """Create a small JSON file that appears complete or not at all."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}.draft"
+        store, resolved = self._resolve(draft)
+        stream = store.create(resolved)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def read_note(self, path: str) -> Any:
+        """The content of :meth:`write_note`; ``None`` if there is no such file."""
+        store, resolved = self._resolve(path)
+        if not store.exists(resolved):
+            return None
+        stream = store.open(resolved)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+
+class Ledger:
+    """A durable record of finished work: one small file per entry, in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = Files(spark), folder
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/entry-{quote(name, safe='')}"
+
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def __getitem__(self, name: str) -> Any:
+        return self._files.read_note(self._path(name))
+
+    def __len__(self) -> int:
+        return len(self._files.names_in(self._folder))
+
+    def record(self, name: str, detail: Any = None) -> None:
+        """Add an entry. Recording the same name twice is an error."""
+        self._files.write_note(self._path(name), detail)
