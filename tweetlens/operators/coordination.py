@@ -1,40 +1,56 @@
 """Find accounts that repeatedly post the same text at the same moment.
 
 Pairing all posters of a text is quadratic, and one text may be posted by a third of all accounts. But a pair
-must share two texts, and the less popular of the two cannot be the most popular text of either account. So
-pairs are sought without each account's most popular text, which is then checked only for the pairs found.
+must share two texts, and the less crowded of the two cannot be the most crowded text of either account. So
+pairs are sought without each account's most crowded text, which is then checked only for the pairs found.
 This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), and it loses no pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import MICROS_PER_SECOND, time_slot
-from tweetlens.functions.expressions import let
 from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.prepare import require
 from tweetlens.sources.scratch import materialize
 
 
-def _postings(raw: DataFrame, seconds: int, min_length: int) -> DataFrame:
-    """One row per ``text``, account and ``slot`` of time, with the distinct instants of posting in that slot.
+def _posts(raw: DataFrame, seconds: int, min_length: int) -> DataFrame:
+    """The posts that count: the ``digest`` of the text, the account, the instant ``at`` and its ``slot`` of time."""
+    own_words = (F.length("text") >= min_length) & ~F.col("text").startswith("RT @")
+    return (
+        require(raw, "userid", "tweetcreatedts")
+        .where(own_words)
+        .select(
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            "userid",
+            time_slot(F.col("tweetcreatedts"), seconds).alias("slot"),
+            F.unix_micros("tweetcreatedts").alias("at"),
+        )
+    )
+
 
-    Texts of a single account are left out. ``text`` is a key that sorts by popularity.
+def _postings(posts: DataFrame) -> DataFrame:
+    """One row per ``text``, account and slot, with the ``first`` and ``last`` instant and the account's ``top`` text.
+
+    A ``text`` sorts by its ``crowd``, the most accounts that posted it in one slot. Texts of a single account, and
+    accounts with a single text, are left out.
     """
-    own_words = (F.length("text") >= min_length) & ~F.col("text").startswith("RT @")
-    posts = require(raw, "userid", "tweetcreatedts").where(own_words)
-    slot = time_slot(F.col("tweetcreatedts"), seconds).alias("slot")
-    grouped = posts.groupBy(F.unhex(F.sha2("text", 256)).alias("digest"), "userid", slot)
-    slots = materialize(grouped.agg(F.collect_set(F.unix_micros("tweetcreatedts")).alias("instants")))
-    shared = slots.groupBy("digest").agg(F.count_distinct("userid").alias("accounts")).where(F.col("accounts") > 1)
-    text = F.concat(F.unhex(F.lpad(F.hex("accounts"), 16, "0")), "digest").alias("text")
-    return join_summary(slots, shared, ["digest"]).select(text, "userid", "slot", "instants")
+    spans = posts.groupBy("digest", "userid", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    spans = materialize(spans)
+    slots = spans.groupBy("digest", "slot").agg(
+        F.count("*").alias("crowd"), F.min("userid").alias("lowest"), F.max("userid").alias("highest")
+    )
+    texts = slots.groupBy("digest").agg(F.max("crowd").alias("crowd"), (F.min("lowest") < F.max("highest")).alias("shared"))
+    ranked = join_summary(spans, texts.where("shared"), ["digest"]).withColumn("text", F.struct("crowd", "digest"))
+    accounts = ranked.groupBy("userid").agg(F.max("text").alias("top"), F.min("text").alias("rarest"))
+    postings = join_summary(ranked, accounts.where(F.col("top") != F.col("rarest")), ["userid"])
+    return materialize(postings.select("text", "userid", "slot", "first", "last", "top"))
 
 
 def _side(postings: DataFrame, name: str) -> DataFrame:
-    return postings.select(
-        "text", "slot", *(F.col(column).alias(f"{column}_{name}") for column in ("userid", "instants", "top"))
-    )
+    posting = F.struct("first", "last", "userid", "slot", "top").alias(name)
+    return postings.select("text", "slot", F.col("userid").alias(f"userid_{name}"), posting)
 
 
 def _widen(postings: DataFrame) -> DataFrame:
@@ -42,13 +58,29 @@ def _widen(postings: DataFrame) -> DataFrame:
     return postings.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
 
 
-def _earliest_match(seconds: int) -> Column:
-    """The first instant of either side that has one of the other side close enough; null if there is none."""
-    reach = seconds * MICROS_PER_SECOND
-    not_before = F.greatest(F.array_min("instants_a"), F.array_min("instants_b")) - reach
-    meet = F.least(F.array_max("instants_a"), F.array_max("instants_b")) >= not_before
-    instants = F.concat("instants_a", "instants_b")
-    return F.when(meet, let(not_before, lambda bound: F.array_min(F.filter(instants, lambda at: at >= bound))))
+def _meetings(neighbours: DataFrame, seconds: int) -> DataFrame:
+    """The postings ``a`` and ``b`` that come close enough. The ``earlier`` one matches from ``not_before`` onward."""
+    not_before = F.greatest("a.first", "b.first") - seconds * MICROS_PER_SECOND
+    return neighbours.where(F.least("a.last", "b.last") >= not_before).select(
+        "userid_a",
+        "userid_b",
+        "text.digest",
+        F.least("a", "b").dropFields("last", "top").alias("earlier"),
+        not_before.alias("not_before"),
+        # A shared text that was left out is the top text of one account, and no more crowded than the other's.
+        F.least("a.top", "b.top").alias("left_out"),
+    )
+
+
+def _with_first_match(meetings: DataFrame, posts: DataFrame) -> DataFrame:
+    """Rows for each meeting, among whose instants ``at`` the least is that of its first matching post.
+
+    That is usually the first post of the earlier side. Only where that one came too soon are the others looked up.
+    """
+    sides = meetings.select("userid_a", "userid_b", "digest", "not_before", "earlier.*")
+    too_soon = F.col("first") < F.col("not_before")
+    repeats = sides.where(too_soon).join(posts, ["digest", "userid", "slot"]).where(F.col("at") >= F.col("not_before"))
+    return sides.where(~too_soon).withColumn("at", F.col("first")).unionByName(repeats)
 
 
 def coordinated_pairs(raw: DataFrame, seconds: int = 60, min_length: int = 20) -> DataFrame:
@@ -56,28 +88,19 @@ def coordinated_pairs(raw: DataFrame, seconds: int = 60, min_length: int = 20) -
 
     Retweets and texts shorter than ``min_length`` do not count, as they coincide by chance.
     """
-    postings = _postings(raw, seconds, min_length)
-    accounts = postings.groupBy("userid").agg(F.max("text").alias("top"), F.min("text").alias("rarest"))
-    several_texts = accounts.where(F.col("top") != F.col("rarest")).drop("rarest")
-    postings = materialize(join_summary(postings, several_texts, ["userid"]))
-
-    def matched(met: DataFrame) -> DataFrame:
-        timed = require(met.withColumn("first_at", _earliest_match(seconds)), "first_at")
-        return timed.groupBy("userid_a", "userid_b", "top_a", "top_b").agg(
-            F.count_distinct("text").alias("shared_texts"), F.min("first_at").alias("first_at")
-        )
+    posts = _posts(raw, seconds, min_length)
+    postings = _postings(posts)
 
     rarer = postings.where(F.col("text") != F.col("top"))
     neighbours = _widen(_side(rarer, "a")).join(_side(rarer, "b"), ["text", "slot"])
-    candidates = materialize(matched(neighbours.where(F.col("userid_a") < F.col("userid_b"))))
+    on_rarer_texts = materialize(_meetings(neighbours.where(F.col("userid_a") < F.col("userid_b")), seconds))
 
-    # A shared text that was left out is the most popular text of one account and no more popular than the other's.
-    probes = candidates.select("userid_a", "userid_b", F.least("top_a", "top_b").alias("text"))
+    probes = on_rarer_texts.select("userid_a", "userid_b", F.col("left_out").alias("text")).distinct()
     probed = _widen(probes.join(_side(postings, "a"), ["text", "userid_a"]))
-    on_top_text = matched(probed.join(_side(postings, "b"), ["text", "userid_b", "slot"]))
+    on_top_texts = materialize(_meetings(probed.join(_side(postings, "b"), ["text", "userid_b", "slot"]), seconds))
 
-    shared = candidates.unionByName(on_top_text)
-    pairs = shared.groupBy("userid_a", "userid_b").agg(
-        F.sum("shared_texts").alias("shared_texts"), F.timestamp_micros(F.min("first_at")).alias("first_at")
+    matches = _with_first_match(on_rarer_texts.unionByName(on_top_texts), posts)
+    pairs = matches.groupBy("userid_a", "userid_b").agg(
+        F.count_distinct("digest").alias("shared_texts"), F.timestamp_micros(F.min("at")).alias("first_at")
     )
     return pairs.where(F.col("shared_texts") > 1)

@@ -16,10 +16,11 @@ def scan_bytes(scan: DataFrame) -> int:
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of work that is heavy per row.
 
-    A scan that can occupy the cluster by itself is returned as it is, so large inputs are never shuffled.
+    A scan that can occupy half the cluster by itself is returned as it is, so large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    too_few_splits = scan_bytes(scan) < cores * TASK_BYTES and len(scan.inputFiles()) < cores
+    enough = cores / 2
+    too_few_splits = scan_bytes(scan) < enough * TASK_BYTES and len(scan.inputFiles()) < enough
     return scan.repartition(cores) if too_few_splits else scan
 
 

@@ -1,82 +1,43 @@
 """Add new deliveries to stored tables instead of rebuilding them."""
 
-import re
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import TASK_BYTES, rebalance, scan_bytes
+from tweetlens.operators.distribution import rebalance
 from tweetlens.operators.lookup import Lookups
-from tweetlens.operators.prepare import enrich, require
-from tweetlens.sources.exports import file_id_of, read_exports
-from tweetlens.sources.filesystem import Files, Ledger
-from tweetlens.sources.updatable import UpdatableTable
+from tweetlens.operators.prepare import enrich
+from tweetlens.schema import KEPT_COLUMNS
+from tweetlens.session import LISTING_TASKS, SMALL_TASKS, settings, sized_to_cluster
+from tweetlens.sources.exports import stream_exports
+from tweetlens.sources.filesystem import Ledger
+from tweetlens.sources.updatable import UpdatableTable, write_partitioned
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 
 
-class ExportLoader:
-    """Appends each delivered export to an existing warehouse table exactly once.
+def append_new_exports(source: str, state: str, dataset: Dataset, lookups: Lookups, table: str = TWEETS_TABLE) -> int:
+    """Append the exports under ``source`` that were not loaded before to ``table``, and return the records read.
 
-    A load stages its rows under ``state``, lists the files they came from, and then moves the staged files into
-    the table's day folders. A load that stopped while staging is redone. One that stopped while moving is finished,
-    which cannot double anything, since a moved file is no longer staged.
+    The folder ``state`` holds the record of loaded files, which is a stream's checkpoint. A file is known by its
+    name, so the same content under a new id is loaded again. A load stages its rows in full and then moves them into
+    the table. If it stops while staging, the next call stages the same files again; if it stops while moving, the
+    next call moves the rest. Either way, no record is loaded twice.
     """
-
-    def __init__(self, dataset: Dataset, state: str, lookups: Lookups, table: str = TWEETS_TABLE):
-        self._spark, self._files = dataset.spark, Files(dataset.spark)
-        self._dataset, self._table = dataset, table
-        self._state, self._lookups = state, lookups
-        self._staged_loads = Ledger(self._spark, f"{state}/staged_loads")
-        self._files.make_folder(f"{state}/loaded_files")
-
-    def loaded_files(self) -> DataFrame:
-        """Each ``file`` taken in so far, with its ``path`` and the number of its ``load``."""
-        listed = self._spark.read.schema("file string, path string, load int").parquet(f"{self._state}/loaded_files")
-        return listed.where(F.col("load") < len(self._staged_loads))
-
-    def load_new(self, source: str) -> int:
-        """Load the files under ``source`` that were not loaded before, and return their number."""
-        self._dataset.read(self._table)
-        number = len(self._staged_loads)
-        self._move_into_table(number - 1)
-
-        listing = f"{self._state}/loaded_files/load={number}"
-        self._new_files(source).write.mode("overwrite").parquet(listing)
-        # One row per file: the same list that any Spark scan of these files holds.
-        paths = [row.path for row in self._spark.read.schema("path string").parquet(listing).collect()]
-        if paths:
-            self._stage(number, paths)
-            self._move_into_table(number)
-        return len(paths)
-
-    def _new_files(self, source: str) -> DataFrame:
-        """A landed export is identified by its id, and any other file by its path."""
-        found = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-        named = found.select(F.coalesce(file_id_of(F.col("path")).cast("string"), "path").alias("file"), "path")
-        return named.dropDuplicates(["file"]).join(self.loaded_files(), "file", "anti")
-
-    def _staging(self, number: int) -> str:
-        return f"{self._state}/staged_rows/{number}"
-
-    def _stage(self, number: int, paths: list[str]) -> None:
-        records = read_exports(self._spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths])
-        tasks = max(self._spark.sparkContext.defaultParallelism, scan_bytes(records) // TASK_BYTES)
-        rows = enrich(rebalance(records, tasks), self._lookups)
-        writer = rows.hint("rebalance", "date").write.partitionBy("date").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._staging(number))
-        self._staged_loads.record(str(number))
-
-    def _move_into_table(self, number: int) -> None:
-        staging, table = self._staging(number), self._dataset.folder(self._table)
-        if number < 0 or self._files.exists(f"{staging}/_moved"):
-            return
-        days = self._files.names_in(staging)
-        for day in days:
-            for name in self._files.names_in(f"{staging}/{day}"):
-                self._files.move(f"{staging}/{day}/{name}", f"{table}/{day}/{name}")
-        self._dataset.add_days(self._table, [date.fromisoformat(day.removeprefix("date=")) for day in days])
-        self._files.write_note(f"{staging}/_moved", len(days))
+    spark = dataset.spark
+    columns = dataset.read(table).columns
+    staged_loads = Ledger(spark, f"{state}/staged_loads")
+
+    def load(records: DataFrame, number: int) -> None:
+        staged = f"{state}/staged_rows/{number}"
+        if str(number) not in staged_loads:
+            write_partitioned(enrich(rebalance(records), lookups).select(columns), staged, "date")
+            staged_loads.record(str(number))
+        dataset.move_in_days(table, staged)
+
+    writer = stream_exports(spark, source).select(*KEPT_COLUMNS, "tweetcreatedts").writeStream.foreachBatch(load)
+    with settings(spark, {**SMALL_TASKS, **sized_to_cluster(spark, LISTING_TASKS)}):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{state}/loaded_files")
+        query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
 
 
 class LatestTweets:

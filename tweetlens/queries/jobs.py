@@ -1,6 +1,7 @@
 """The batch jobs, each run in a workspace of its own."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,19 @@ from tweetlens.operators import insights
 from tweetlens.operators.lookup import Lookup
 from tweetlens.plans import dashboard, maintenance, refresh
 from tweetlens.plans.audit import audit_exports
-from tweetlens.plans.incremental import ExportLoader
+from tweetlens.plans.incremental import append_new_exports
 from tweetlens.plans.ingest import ingest
 from tweetlens.queries import sql
 from tweetlens.queries.storage import EXPORT_RECORDS, LEXICON_LOAD_SQL, lexicon_load
 from tweetlens.queries.workspace import Workspace
 from tweetlens.schema import RAW_SCHEMA
+from tweetlens.sources.exports import land_exports
 from tweetlens.sources.lake import read_lake
 from tweetlens.sources.scratch import materialize
 from tweetlens.sources.warehouse import TWEETS_TABLE
-from tweetlens.streaming.replay import DELIVERIES, ExportInbox
+from tweetlens.streaming.replay import delivery_number
+
+_DELIVERIES = 2
 
 _INGESTED = sql.enriched(EXPORT_RECORDS)
 
@@ -99,18 +103,19 @@ VALIDATE_EXPORTS_SQL = f"""
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the exports to the loaded warehouse table delivery by delivery, and count it by day and label.
+    """Append the exports to the loaded warehouse table in two deliveries, and count it by day and label.
 
-    The loader runs after each delivery, and a last time to confirm that nothing is left to load.
+    The job runs after each delivery, and a last time to confirm that nothing is left to load.
     """
     workspace = Workspace(spark, data_dir, "append")
-    loader = ExportLoader(workspace.loaded_dataset(), workspace.path("loads"), workspace.lookups)
-    inbox = ExportInbox(workspace.table("export_files"), workspace.path("exports"))
-    for delivery in range(DELIVERIES):
-        inbox.deliver(delivery)
-        loader.load_new(inbox.watched)
-    if left_over := loader.load_new(inbox.watched):
-        raise RuntimeError(f"{left_over} files were not loaded with their delivery.")
+    archive, source = workspace.table("export_files"), workspace.path("exports")
+    append = partial(append_new_exports, source, workspace.path("loads"), workspace.loaded_dataset(), workspace.lookups)
+    delivery = delivery_number(archive, "delivered_at", _DELIVERIES)
+    for number in range(_DELIVERIES):
+        land_exports(archive.where(delivery == number), source)
+        append()
+    if left_over := append():
+        raise RuntimeError(f"{left_over} records were not loaded with their delivery.")
     return insights.daily_sentiment_counts(workspace.dataset.read(TWEETS_TABLE))
 
 

@@ -1,5 +1,7 @@
 """The streaming jobs, each backfilled from the input tables in their order of arrival."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetlens.queries import sql
@@ -10,7 +12,8 @@ from tweetlens.streaming.agreement import LabelAgreement
 from tweetlens.streaming.counts import DailySentiment, DailyVolume, HashtagWindows, HourlyCounts, TopHashtags
 from tweetlens.streaming.dedupe import FirstArrivals
 from tweetlens.streaming.feed import FeedIngest
-from tweetlens.streaming.replay import ExportInbox, TableInbox, replay
+from tweetlens.streaming.job import StreamJob
+from tweetlens.streaming.replay import Inbox, export_inbox, replay, table_inbox
 from tweetlens.streaming.sessions import AuthorSessions
 
 _ARRIVAL_TIMES = {"tweets": "extractedts", "tweet_labels": "labelled_at", "feed_messages": "received_at"}
@@ -18,8 +21,12 @@ _ARRIVAL_TIMES = {"tweets": "extractedts", "tweet_labels": "labelled_at", "feed_
 _DATED_TWEETS = sql.dated("tweets")
 
 
-def _inbox(workspace: Workspace, table: str = "tweets") -> TableInbox:
-    return TableInbox(workspace.table(table), _ARRIVAL_TIMES[table], workspace.path(table))
+def _inbox(workspace: Workspace, table: str, columns: Sequence[str] = ("*",)) -> Inbox:
+    return table_inbox(workspace.table(table), _ARRIVAL_TIMES[table], workspace.path(table), columns)
+
+
+def _backfill(workspace: Workspace, job: StreamJob, *other_inboxes: Inbox) -> DataFrame:
+    return replay(job, _inbox(workspace, "tweets", job.reads), *other_inboxes)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ STREAM_FEED_INGEST_SQL = f"""
 def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume table, kept current as CSV exports land in a watched folder."""
     workspace = Workspace(spark, data_dir, "volume")
-    inbox = ExportInbox(workspace.table("export_files"), workspace.path("exports"))
+    inbox = export_inbox(workspace.table("export_files"), workspace.path("exports"))
     return replay(DailyVolume(spark, workspace.path("job")), inbox)
 
 
@@ -55,7 +62,7 @@ STREAM_EXPORT_FOLDER_SQL = f"SELECT date, count(*) AS count FROM {sql.dated(EXPO
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sentiment table, kept current from a stream of raw tweets."""
     workspace = Workspace(spark, data_dir, "sentiment")
-    return replay(DailySentiment(spark, workspace.path("job"), workspace.lookups), _inbox(workspace))
+    return _backfill(workspace, DailySentiment(spark, workspace.path("job"), workspace.lookups))
 
 
 STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_COUNTS_SQL
@@ -64,7 +71,7 @@ STREAM_DAILY_SENTIMENT_SQL = DAILY_SENTIMENT_COUNTS_SQL
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten English hashtags, kept current from a stream of raw tweets."""
     workspace = Workspace(spark, data_dir, "ranking")
-    return replay(TopHashtags(spark, workspace.path("job"), workspace.lookups), _inbox(workspace))
+    return _backfill(workspace, TopHashtags(spark, workspace.path("job"), workspace.lookups))
 
 
 STREAM_TOP_HASHTAGS_SQL = f"""
@@ -75,13 +82,13 @@ STREAM_TOP_HASHTAGS_SQL = f"""
 def stream_dedupe_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once, as it first arrived, although the crawler delivers it repeatedly."""
     workspace = Workspace(spark, data_dir, "dedupe")
-    return replay(FirstArrivals(spark, workspace.path("job")), _inbox(workspace))
+    return _backfill(workspace, FirstArrivals(spark, workspace.path("job")))
 
 
 def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and mood of each hashtag in sliding 24-hour windows."""
     workspace = Workspace(spark, data_dir, "windows")
-    return replay(HashtagWindows(spark, workspace.path("job"), workspace.lookups), _inbox(workspace))
+    return _backfill(workspace, HashtagWindows(spark, workspace.path("job"), workspace.lookups))
 
 
 STREAM_HASHTAG_WINDOWS_SQL = f"""
@@ -94,7 +101,7 @@ STREAM_HASHTAG_WINDOWS_SQL = f"""
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of posting, with pauses of at most 30 minutes."""
     workspace = Workspace(spark, data_dir, "sessions")
-    return replay(AuthorSessions(spark, workspace.path("job")), _inbox(workspace))
+    return _backfill(workspace, AuthorSessions(spark, workspace.path("job")))
 
 
 STREAM_AUTHOR_SESSIONS_SQL = f"""
@@ -111,7 +118,7 @@ STREAM_AUTHOR_SESSIONS_SQL = f"""
 def stream_late_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets per hour, beside the number that were fetched too late for the hourly figures and diverted."""
     workspace = Workspace(spark, data_dir, "hourly")
-    return replay(HourlyCounts(spark, workspace.path("job")), _inbox(workspace))
+    return _backfill(workspace, HourlyCounts(spark, workspace.path("job")))
 
 
 STREAM_LATE_TWEETS_SQL = f"""
@@ -125,7 +132,7 @@ def stream_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how the lexicon labels compare with the human labels given within 72 hours of a fetch."""
     workspace = Workspace(spark, data_dir, "agreement")
     job = LabelAgreement(spark, workspace.path("job"), workspace.lookups)
-    return replay(job, _inbox(workspace), _inbox(workspace, "tweet_labels"))
+    return _backfill(workspace, job, _inbox(workspace, "tweet_labels"))
 
 
 STREAM_LABEL_AGREEMENT_SQL = f"""

@@ -38,7 +38,7 @@ class Workspace:
 
     def landed_exports(self) -> str:
         """Lay ``export_files`` out as the CSV files they were delivered as, and return their folder."""
-        land_exports(self.table("export_files", spread=True), self.path("exports"))
+        land_exports(self.table("export_files"), self.path("exports"))
         return self.path("exports")
 
     def loaded_dataset(self) -> Dataset:

@@ -4,12 +4,18 @@ A damaged record is kept: an unreadable or missing field is null and extra field
 span lines, so each file is parsed by a single task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import posixpath
+import uuid
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tweetlens.schema import RAW_SCHEMA, TIME_OPTIONS
 from tweetlens.session import settings
+from tweetlens.sources.filesystem import WATCH_OPTIONS, Files
 
 # The dialect of the exports: quotes are escaped by doubling, and a backslash is an ordinary character.
 CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', **TIME_OPTIONS}
@@ -17,14 +23,14 @@ CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', *
 _READ_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": True}
 
 
-def read_exports(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """The records of all files in a folder, under a path pattern or in a list of paths."""
+def read_exports(spark: SparkSession, source: str) -> DataFrame:
+    """The records of all files in a folder or under a path pattern. Compressed files are unpacked as they are read."""
     return spark.read.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(source)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files in a watched folder, as they land."""
-    return spark.readStream.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(folder)
+    return spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS, **WATCH_OPTIONS).csv(folder)
 
 
 def read_exports_for_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -37,15 +43,33 @@ def read_exports_for_audit(spark: SparkSession, source: str) -> DataFrame:
     return records.withColumn("path", F.col("_metadata.file_path"))
 
 
-def land_exports(files: DataFrame, folder: str) -> None:
-    """Write the ``content`` of each archived export to a file of its own under ``folder/file_id=<id>``."""
-    # The text writer ends every value with a line feed, which takes the place of the export's last one.
-    content = F.regexp_replace("content", r"\n\z", "").alias("content")
+def land_exports(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write the ``content`` of each archived export, byte for byte, to ``folder/[subfolder/]export_<file_id>.csv``.
+
+    Spark's own writers choose their file names and add line feeds, so the tasks write through Arrow, which reaches
+    mounted folders, HDFS and the common object stores. A file appears complete or not at all. A stream may therefore
+    watch the folder, and a lost task can be run again.
+    """
+    files = Files(archive.sparkSession)
+    files.make_folder(folder)
+    location = files.uri(folder).replace("s3a://", "s3://", 1)
+
+    def write(exports: Iterator[Row]) -> None:
+        store, root = FileSystem.from_uri(location)
+        for name, content in exports:
+            draft, final = f"{root}/.{uuid.uuid4().hex}.draft", f"{root}/{name}"
+            with store.open_output_stream(draft) as stream:
+                stream.write(content)
+            store.create_dir(posixpath.dirname(final))
+            store.move(draft, final)
+
+    file_name = F.format_string("export_%d.csv", "file_id")
+    relative_path = file_name if subfolder is None else F.concat_ws("/", subfolder, file_name)
     # Each row is a whole file, so the usual batch of 4,096 rows would not fit in memory.
-    with settings(files.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": "16"}):
-        files.select("file_id", content).write.mode("append").partitionBy("file_id").text(folder)
+    with settings(archive.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": "16"}):
+        archive.select(relative_path.alias("name"), F.col("content").cast("binary")).foreachPartition(write)
 
 
 def file_id_of(path: Column) -> Column:
     """The id under which :func:`land_exports` wrote the file at ``path``; null for any other file."""
-    return F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("long")
+    return F.regexp_extract(path, r"/export_(-?\d+)\.csv\z", 1).try_cast("long")

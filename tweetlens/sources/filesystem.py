@@ -1,23 +1,32 @@
 """The few file operations that jobs need, on any store that the cluster's Hadoop configuration can reach."""
 
 import json
+import uuid
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# How a stream watches a folder. By default, Spark would skip a file that is a week older than the newest one.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class Files:
     """Operations on paths, carried out from the Spark application itself. None of them touches rows."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str) -> tuple[Any, Any]:
         resolved = self._path(path)
         return resolved.getFileSystem(self._configuration), resolved
 
+    def uri(self, path: str) -> str:
+        """``path`` in full, with the scheme of the store that Spark would take it to be on."""
+        store, resolved = self._resolve(path)
+        return store.makeQualified(resolved).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         store, resolved = self._resolve(path)
         return store.exists(resolved)
@@ -41,6 +50,14 @@ class Files:
         if not store.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def make_scratch_folder(self, parent: str) -> str:
+        """Create a uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        store, resolved = self._resolve(folder)
+        store.mkdirs(resolved)
+        store.deleteOnExit(resolved)
+        return folder
+
     def write_note(self, path: str, content: Any) -> None:
         """Create a small JSON file that appears complete or not at all."""
         folder, _, name = path.rpartition("/")

@@ -34,10 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_workspace(spark, "step")
-    rows.write.parquet(folder)
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    folder = Files(spark).make_scratch_folder(f"{shared_folder(spark)}/tweetlens/steps")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

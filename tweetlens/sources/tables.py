@@ -1,11 +1,13 @@
 """Read the input tables from a folder that holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tweetlens.operators.distribution import spread_scan
 from tweetlens.operators.lookup import MAX_INLINE_ROWS, Lookup, Lookups
 from tweetlens.schema import LAKE_SCHEMA, RAW_SCHEMA
 from tweetlens.session import concurrently
+from tweetlens.sources.filesystem import WATCH_OPTIONS
 
 SCHEMAS = {
     "tweets": RAW_SCHEMA,
@@ -39,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return spread_scan(scan) if spread else scan
 
 
+def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files in a watched folder, as they land."""
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(folder)
+
+
 def read_lookups(spark: SparkSession, data_dir: str, max_inline_rows: int = MAX_INLINE_ROWS) -> Lookups:
     """The lookup tables of a folder."""
 

@@ -10,6 +10,12 @@ from tweetlens.sources.filesystem import Files, Ledger
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
+    """Replace ``folder`` with ``rows``, partitioned by ``column``. A small partition gets one file, a large one many."""
+    writer = rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(folder)
+
+
 class UpdatableTable:
     """Rows under ``<folder>/rows``, partitioned by the whole number that ``part`` computes from each.
 
@@ -58,16 +64,20 @@ class UpdatableTable:
         self._publish_staged()
 
     def _stage(self, rows: DataFrame, replaced: Sequence[int], batch: str) -> None:
-        writer = rows.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staged)
+        write_partitioned(rows.withColumn("part", self._part), self._staged, "part")
         self._files.write_note(f"{self._staged}/_update", {"batch": batch, "replaced": replaced})
 
     def _publish_staged(self) -> None:
         update = self._files.read_note(f"{self._staged}/_update")
         if update is None or update["batch"] in self._applied:
             return
-        staged = self._scan(self._staged)
-        staged.write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._rows)
-        for emptied in set(update["replaced"]) - self._parts_in(self._staged):
-            staged.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._rows}/part={emptied}")
+        staged, replaced = self._parts_in(self._staged), set(update["replaced"])
+        for new in staged - replaced:
+            self._files.move(f"{self._staged}/part={new}", f"{self._rows}/part={new}")
+        rewritten = self._scan(self._staged)
+        if staged & replaced:
+            writer = rewritten.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self._rows)
+        for emptied in replaced - staged:
+            rewritten.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._rows}/part={emptied}")
         self._applied.record(update["batch"])

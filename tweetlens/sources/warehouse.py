@@ -6,19 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.session import settings
+from tweetlens.session import SMALL_TASKS, settings
 from tweetlens.sources.filesystem import Files
 
 TWEETS_TABLE = "all_tweets_partitioned"
 
-# Writing a day costs a file whatever its size, so even a small table is worth sharing among all cores.
-_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
-
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _partition_specs(days: Iterable[date]) -> list[str]:
+    return [f"PARTITION (date = '{day.isoformat()}')" for day in days]
+
+
 class Dataset:
     """A database, created on first use at ``location`` or else in the catalog's own warehouse folder.
 
@@ -27,7 +28,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        self.spark, self.name = spark, name
+        self.spark, self.name, self._files = spark, name, Files(spark)
         where = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{where}")
         self._location = spark.catalog.getDatabase(_quoted(name)).locationUri
@@ -47,7 +48,7 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``."""
         name = self.qualified(table)
-        if not self.has(table) and (entries := Files(self.spark).names_in(self.folder(table))):
+        if not self.has(table) and (entries := self._files.names_in(self.folder(table))):
             self.spark.catalog.createTable(name, self.folder(table), "parquet")
             if "=" in entries[0]:
                 self.spark.catalog.recoverPartitions(name)
@@ -69,29 +70,34 @@ class Dataset:
         """Replace ``table`` with ``rows``, schema included."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
-        if Files(self.spark).exists(self.folder(table)):
+        if self._files.exists(self.folder(table)):
             # The catalog refuses to manage a folder that it did not create.
             writer = writer.option("path", self.folder(table))
         writer.saveAsTable(self.qualified(table), partitionBy=partition_by)
 
     def replace_by_day(self, table: str, rows: DataFrame) -> None:
         """Replace ``table``, partitioned by ``date``. A quiet day gets one file; a busy one is split over tasks."""
-        with settings(self.spark, _MANY_FILES):
+        with settings(self.spark, SMALL_TASKS):
             self.replace(table, rows.hint("rebalance", "date"), partition_by="date")
 
-    def _alter_days(self, table: str, action: str, days: Iterable[date], separator: str) -> None:
-        if specs := separator.join(f"PARTITION (date = '{day.isoformat()}')" for day in days):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} {action} {specs}")
+    def move_in_days(self, table: str, staged: str) -> None:
+        """Append the files of ``staged``, a Parquet folder partitioned by ``date``, by moving them into ``table``.
 
-    def add_days(self, table: str, days: Iterable[date]) -> None:
-        """Tell the catalog about days whose folders have received files."""
-        self._alter_days(table, "ADD IF NOT EXISTS", days, " ")
-        self.spark.catalog.refreshTable(self.qualified(table))
+        A call that stopped halfway can be repeated, because a file that was moved is no longer staged.
+        """
+        days = self._files.names_in(staged)
+        for day in days:
+            for name in self._files.names_in(f"{staged}/{day}"):
+                self._files.move(f"{staged}/{day}/{name}", f"{self.folder(table)}/{day}/{name}")
+        if specs := _partition_specs(date.fromisoformat(day.removeprefix("date=")) for day in days):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(specs)}")
+            self.spark.catalog.refreshTable(self.qualified(table))
 
     def drop_days(self, table: str, days: Iterable[date]) -> None:
         """Drop whole days, and with them their storage. Other days are not touched."""
         self.require_managed(table)
-        self._alter_days(table, "DROP IF EXISTS", days, ", ")
+        if specs := _partition_specs(days):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(specs)}")
 
     def rename(self, table: str, new_name: str) -> None:
         """Give ``table`` another name. Its files move with it."""

@@ -1,10 +1,12 @@
 """Monitor how well the lexicon labels agree with human labels that arrive on a stream of their own."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tweetlens.functions.dates import HOUR, day_of, seconds_between
+from tweetlens.functions.dates import day_of
 from tweetlens.operators.evaluation import usable_labels
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import require
@@ -14,19 +16,32 @@ from tweetlens.streaming.job import StreamJob, read_appended
 
 
 class LabelAgreement(StreamJob):
-    """Joins fetched tweets with the human labels given within ``horizon`` seconds of the fetch.
+    """Joins fetched tweets with the human labels given within ``horizon`` of the fetch.
+
+    Either stream may run ahead of the other by any margin. Within itself, each is taken to be in order of fetching
+    or labelling, give or take ``disorder``; that lets Spark forget a row once neither stream can bring its match.
+    Pass ``disorder=None`` for streams in no order at all, and every row stays in the join's state.
 
-    Either side may arrive first, by any margin, so both stay in the join's state. Tweets enter it already labelled
-    and without their text. The fetches of one tweet are salted over ``salts`` keys, and its label is copied to each.
+    Tweets enter the state already labelled and without their text. The fetches of one tweet are spread over ``salts``
+    keys, and its label is copied to each.
     """
 
-    has_large_state = True
+    SCHEMA = "tweetid bigint, labelled_at timestamp, label string, sentiment string, copies bigint"
 
-    SCHEMA = "tweetid bigint, extractedts timestamp, labelled_at timestamp, label string, sentiment string, copies bigint"
+    reads = ("tweetid", "extractedts", "text")
+    has_large_state = True
 
-    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, horizon: int = 72 * HOUR, salts: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lookups: Lookups,
+        horizon: timedelta = timedelta(hours=72),
+        disorder: str | None = "7 days",
+        salts: int = 8,
+    ):
         super().__init__(spark, folder)
-        self._lookups, self._horizon, self._salts = lookups, horizon, salts
+        self._lookups, self._horizon, self._disorder, self._salts = lookups, horizon, disorder, salts
         self.matches = f"{folder}/matches"
 
     def _writer(self, raw: DataFrame, labels: DataFrame) -> DataStreamWriter:
@@ -34,8 +49,13 @@ class LabelAgreement(StreamJob):
         judged = classify(require(raw, "tweetid", "extractedts"), self._lookups).select(columns)
         fetches = collapse_copies(judged, columns).withColumn("salt", F.pmod(F.hash("extractedts"), self._salts))
         verdicts = usable_labels(labels).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        in_time = seconds_between(F.col("extractedts"), F.col("labelled_at")).between(0, self._horizon)
-        matches = fetches.join(verdicts, ["tweetid", "salt"]).where(in_time).drop("salt")
+        if self._disorder:
+            fetches = fetches.withWatermark("extractedts", self._disorder)
+            verdicts = verdicts.withWatermark("labelled_at", self._disorder)
+        # An interval of seconds alone is elapsed time. One with days would follow the session's daylight saving.
+        deadline = F.col("extractedts") + F.make_interval(secs=F.lit(int(self._horizon.total_seconds())))
+        in_time = F.col("labelled_at").between(F.col("extractedts"), deadline)
+        matches = fetches.join(verdicts, ["tweetid", "salt"]).where(in_time).drop("salt", "extractedts")
         return matches.writeStream.format("parquet").option("path", self.matches)
 
     def result(self) -> DataFrame:

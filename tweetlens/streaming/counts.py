@@ -1,7 +1,5 @@
 """Streaming jobs that keep counts current. Rows are counted in the task that read them, before any shuffle."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +8,7 @@ from tweetlens.functions.dates import DAY, HOUR, WEEK, hour_of, seconds_between,
 from tweetlens.functions.tallies import label_counts
 from tweetlens.operators import insights
 from tweetlens.operators.lookup import Lookups
-from tweetlens.operators.prepare import dated, enrich, require
+from tweetlens.operators.prepare import dated, require
 from tweetlens.operators.ranking import top_overall
 from tweetlens.operators.scoring import classify
 from tweetlens.operators.tagging import explode_tags
@@ -42,9 +40,11 @@ def _sums(*columns: str) -> list[Column]:
 class DailyVolume(StreamJob):
     """Tweets per day, from a stream of raw tweets or export records."""
 
-    @cached_property
-    def _table(self) -> UpdatableTable:
-        return UpdatableTable(self.spark, f"{self.folder}/{DAILY_VOLUME}", "date date, count bigint", F.year("date"))
+    reads = ("tweetcreatedts",)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = UpdatableTable(spark, f"{folder}/{DAILY_VOLUME}", "date date, count bigint", F.year("date"))
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         return _upserting(insights.daily_counts(dated(raw)), self._table)
@@ -56,6 +56,8 @@ class DailyVolume(StreamJob):
 class DailySentiment(StreamJob):
     """Tweets per day and label, from a stream of raw tweets."""
 
+    reads = ("tweetcreatedts", "text")
+
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups):
         super().__init__(spark, folder)
         self._lookups = lookups
@@ -63,7 +65,7 @@ class DailySentiment(StreamJob):
         self._table = UpdatableTable(spark, f"{folder}/{DAILY_SENTIMENT}", schema, F.year("date"))
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return _upserting(insights.daily_sentiment_counts(enrich(raw, self._lookups)), self._table)
+        return _upserting(insights.daily_sentiment_counts(classify(dated(raw), self._lookups)), self._table)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -76,6 +78,7 @@ class TopHashtags(StreamJob):
     and the changed tags.
     """
 
+    reads = ("tweetcreatedts", "hashtags", "language")
     has_large_state = True
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, k: int = insights.TOP_HASHTAGS):
@@ -107,6 +110,8 @@ class HashtagWindows(StreamJob):
 
     LENGTH, SLIDE = "24 hours", "6 hours"
 
+    reads = ("tweetcreatedts", "text", "hashtags")
+
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups):
         super().__init__(spark, folder)
         self._lookups = lookups
@@ -115,13 +120,15 @@ class HashtagWindows(StreamJob):
 
     def _add(self, raw: DataFrame, batch_id: int) -> None:
         tagged = explode_tags(classify(require(raw, "tweetcreatedts"), self._lookups), self._lookups)
-        windows = tagged.groupBy(F.window("tweetcreatedts", self.LENGTH, self.SLIDE), "tag").agg(*label_counts())
+        # A tweet is counted once, in its six-hour slice. Only the slices' totals are copied to their four windows.
+        slices = tagged.groupBy(F.window("tweetcreatedts", self.SLIDE).start.alias("at"), "tag").agg(*label_counts())
+        windows = slices.withColumn("window", F.window("at", self.LENGTH, self.SLIDE))
         measures = ("tweets", "negative", "positive")
         added = windows.select(F.col("window.start").alias("window_start"), "tag", *measures)
         self._table.merge(added, lambda rows: rows.groupBy("window_start", "tag").agg(*_sums(*measures)), str(batch_id))
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.select("tweetcreatedts", "text", "hashtags").writeStream.foreachBatch(self._add)
+        return raw.select(*self.reads).writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         return self._table.read()

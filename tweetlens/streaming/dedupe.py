@@ -33,15 +33,15 @@ def collapse_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
 class FirstArrivals(StreamJob):
     """Appends the first fetch of each post to a folder. The state holds 16 bytes of key per post, for ever."""
 
-    has_large_state = True
-
     KEY = ["tweetid", "tweetcreatedts"]
-    COLUMNS = [*KEY, "userid", "text", "extractedts"]
+
+    reads = (*KEY, "userid", "text", "extractedts")
+    has_large_state = True
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        fetches = collapse_copies(require(raw, *self.KEY).select(self.COLUMNS), self.KEY).drop("copies")
+        fetches = collapse_copies(require(raw, *self.KEY).select(*self.reads), self.KEY).drop("copies")
         return fetches.dropDuplicates(self.KEY).writeStream.format("parquet").option("path", f"{self.folder}/posts")
 
     def result(self) -> DataFrame:
-        schema = StructType([RAW_SCHEMA[name] for name in self.COLUMNS])
+        schema = StructType([RAW_SCHEMA[name] for name in self.reads])
         return read_appended(self.spark, f"{self.folder}/posts", schema)

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tweetlens.session import settings
+from tweetlens.session import SMALL_TASKS, settings
 from tweetlens.sources.filesystem import Files
 
-# Keeps state on the executors' disks instead of their heaps, and checkpoints only what each batch changed.
+# Keeps state on the executors' disks instead of their heaps, and checkpoints only what each batch changed. Expired
+# state is evicted along with the next rows rather than in a batch of its own.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -23,9 +25,12 @@ class StreamJob(ABC):
     """A streaming query that keeps its output and its checkpoint in one shared ``folder``.
 
     Starting a job again on the same folder resumes it, and every input row takes effect exactly once. No job sets a
-    watermark: tweets are fetched up to weeks late, and each must still count.
+    watermark on the time of posting: tweets are fetched up to weeks late, and each must still count.
     """
 
+    reads: tuple[str, ...] = ("*",)
+    """The columns that the job needs from its first stream."""
+
     has_large_state = False
     """Whether the job's state grows with the data rather than with the calendar."""
 
@@ -44,7 +49,7 @@ class StreamJob(ABC):
         """Run a batch at the interval ``every``, such as ``"1 minute"``; without one, catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with settings(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
+        with settings(self.spark, _STATE_ON_DISK if self.has_large_state else SMALL_TASKS):
             return writer.start()
 
 

@@ -1,15 +1,16 @@
 """Feed archived tables through a streaming job in their order of arrival, to backfill its output."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.operators.distribution import spread_scan
-from tweetlens.session import settings
+from tweetlens.session import LISTING_TASKS, settings, sized_to_cluster
 from tweetlens.sources.exports import land_exports, stream_exports
 from tweetlens.sources.filesystem import Files
+from tweetlens.sources.tables import stream_table
 from tweetlens.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -23,79 +24,48 @@ def delivery_number(rows: DataFrame, arrived: str, deliveries: int = DELIVERIES)
     return sum((F.when(instant > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
-class Inbox(ABC):
-    """A watched folder into which an archive is released one delivery at a time."""
+@dataclass(frozen=True)
+class Inbox:
+    """An archive that waits in ``<folder>/waiting`` and is released, one delivery at a time, into ``stream``."""
 
-    def __init__(self, archive: DataFrame, arrived: str, folder: str):
-        self._spark, self._files = archive.sparkSession, Files(archive.sparkSession)
-        self._archive, self._number = archive, delivery_number(archive, arrived)
-        self._folder = folder
-        self.watched = f"{folder}/delivered"
-        self._files.make_folder(self.watched)
+    folder: str
+    stream: DataFrame
 
-    @abstractmethod
     def deliver(self, number: int) -> None:
-        """Put one delivery in the watched folder."""
+        """Put one delivery in the folder that the stream watches."""
+        files, waiting = Files(self.stream.sparkSession), f"{self.folder}/waiting/delivery={number}"
+        if files.exists(waiting):
+            files.move(waiting, f"{self.folder}/delivered/{number}")
 
-    @abstractmethod
-    def stream(self) -> DataFrame:
-        """The stream of what is delivered."""
 
+def table_inbox(archive: DataFrame, arrived: str, folder: str, columns: Sequence[str] = ("*",)) -> Inbox:
+    """Deliver the rows of a table as Parquet files. The stream has its schema, but only ``columns`` are copied."""
+    spark = archive.sparkSession
+    numbered = spread_scan(archive).select(*columns, delivery_number(archive, arrived).alias("delivery"))
+    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    Files(spark).make_folder(f"{folder}/delivered")
+    return Inbox(folder, stream_table(spark, f"{folder}/delivered", archive.schema))
 
-class TableInbox(Inbox):
-    """Delivers the rows of a table, unchanged, as Parquet files."""
 
-    def __init__(self, archive: DataFrame, arrived: str, folder: str):
-        super().__init__(archive, arrived, folder)
-        numbered = spread_scan(archive).withColumn("delivery", self._number)
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+def export_inbox(archive: DataFrame, folder: str) -> Inbox:
+    """Deliver archived exports as the CSV files they were."""
+    spark = archive.sparkSession
+    delivery = F.format_string("delivery=%d", delivery_number(archive, "delivered_at"))
+    land_exports(archive, f"{folder}/waiting", delivery)
+    Files(spark).make_folder(f"{folder}/delivered")
+    return Inbox(folder, stream_exports(spark, f"{folder}/delivered"))
 
-    def deliver(self, number: int) -> None:
-        waiting = f"{self._folder}/waiting/delivery={number}"
-        if self._files.exists(waiting):
-            self._files.move(waiting, f"{self.watched}/{number}")
-
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._archive.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.watched)
-
-
-class ExportInbox(Inbox):
-    """Delivers archived exports as the CSV files they were."""
-
-    def __init__(self, export_files: DataFrame, folder: str):
-        super().__init__(export_files, "delivered_at", folder)
-
-    def deliver(self, number: int) -> None:
-        land_exports(spread_scan(self._archive).where(self._number == number), f"{self._folder}/waiting/{number}")
-        self._files.move(f"{self._folder}/waiting/{number}", f"{self.watched}/{number}")
-
-    def stream(self) -> DataFrame:
-        return stream_exports(self._spark, self.watched)
 
+def replay(job: StreamJob, *inboxes: Inbox) -> DataFrame:
+    """Run ``job`` over all deliveries and return its result.
 
-def _run(job: StreamJob, inboxes: Sequence[Inbox], deliveries: Sequence[int]) -> None:
-    """Start the job, let it work through ``deliveries`` one after the other, and stop it."""
+    The job stops after each delivery and resumes from its checkpoint for the next, as a scheduled one would.
+    """
     # State is partitioned once and for all, and adaptive execution does not resize it. A backfill has the cluster
     # it starts on to itself, so it takes one partition per core.
-    with settings(job.spark, {"spark.sql.shuffle.partitions": str(job.spark.sparkContext.defaultParallelism)}):
-        query = job.start(*(inbox.stream() for inbox in inboxes), every="0 seconds")
-    try:
-        for number in deliveries:
+    with settings(job.spark, sized_to_cluster(job.spark, "spark.sql.shuffle.partitions", LISTING_TASKS)):
+        for number in range(DELIVERIES):
             for inbox in inboxes:
                 inbox.deliver(number)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def replay(job: StreamJob, *inboxes: Inbox) -> DataFrame:
-    """Run ``job`` over all deliveries and return its result.
-
-    The job is stopped before the last delivery and resumed from its checkpoint. The live job will continue from
-    the backfill in the same way, so a checkpoint that cannot be resumed shows up here.
-    """
-    *earlier, last = range(DELIVERIES)
-    _run(job, inboxes, earlier)
-    _run(job, inboxes, [last])
+            job.start(*(inbox.stream for inbox in inboxes)).awaitTermination()
     return job.result()

@@ -19,6 +19,8 @@ class AuthorSessions(StreamJob):
 
     SCHEMA = "userid bigint, session_start timestamp, session_end timestamp, records bigint"
 
+    reads = ("userid", "tweetcreatedts")
+
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
         super().__init__(spark, folder)
         self._gap = gap
@@ -36,7 +38,7 @@ class AuthorSessions(StreamJob):
         )
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.select("userid", "tweetcreatedts").writeStream.foreachBatch(self._merge)
+        return raw.select(*self.reads).writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self._table.read()
