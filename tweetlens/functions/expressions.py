@@ -19,9 +19,20 @@ def let(value: Column, body: ColumnFunction) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def rewrite_if_contains(text: Column, marker: str, rewrite: ColumnFunction) -> Column:
+def computed_once(value: Column) -> Column:
+    """``value`` as a whole column that later filters and projections read, instead of copying its expression."""
+    return F.explode(F.array(value))
+
+
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def rewrite_if_contains(text: Column, marker: str | bytes, rewrite: ColumnFunction) -> Column:
     """Apply a costly ``rewrite`` only to texts that hold ``marker``; the others pass unchanged."""
-    return let(text, lambda bound: F.when(bound.contains(marker), rewrite(bound)).otherwise(bound))
+    form = "binary" if isinstance(marker, bytes) else "string"
+    return let(text, lambda bound: F.when(F.contains(bound.cast(form), F.lit(marker)), rewrite(bound)).otherwise(bound))
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:

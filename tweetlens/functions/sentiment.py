@@ -8,7 +8,7 @@ contrast, and the adjusted valences are turned into negative, neutral and positi
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tweetlens.functions.expressions import ColumnFunction, let, matches
+from tweetlens.functions.expressions import ColumnFunction, let, matches, record
 from tweetlens.schema import NEGATIVE, NEUTRAL, POSITIVE
 
 # Weights of the scoring rules.
@@ -38,23 +38,26 @@ _HALF = 0.5 + 1e-12
 # is the whole piece, provided that has two.
 _TOKEN = r"[^ ?!.,][^ ]*[^ ?!.,]|(?<![^ ])(?=[^ ]{2})[?!.,]*+[^ ?!.,]?+[?!.,]*+(?![^ ])"
 
-
-def tokens(text: Column) -> Column:
-    """The tokens of a cleaned text, as written."""
-    return matches(text, _TOKEN)
+# This many credits settle nearly every label, and are written out so that Spark can compile them.
+_USUAL_CREDITS = 2
 
 
 def words(text: Column) -> Column:
     """The tokens of a cleaned text in lower case, which is how the lexicon lists them."""
-    return tokens(F.lower(text))
+    return matches(F.lower(text), _TOKEN)
+
+
+def _pieces(text: Column) -> Column:
+    """The same tokens as written, punctuation included."""
+    return F.filter(F.split(text, " "), lambda piece: F.length(piece) > 1)
 
 
 def _in_units(value: Column) -> Column:
     return F.rint(value * VALENCE_UNITS).cast("long")
 
 
-def _is_all_caps(token: Column) -> Column:
-    return (token == F.upper(token)) & (token != F.lower(token))
+def _is_all_caps(piece: Column) -> Column:
+    return (piece != F.lower(piece)) & (piece == F.upper(piece))
 
 
 def _modified(magnitude: Column, kinds: Column) -> Column:
@@ -62,43 +65,54 @@ def _modified(magnitude: Column, kinds: Column) -> Column:
     for distance, decay in enumerate(DEGREE_DECAY):
         kind, step = kinds[distance], DEGREE_STEP * decay
         magnitude += F.when(kind == "booster", step).when(kind == "dampener", -step).otherwise(0.0)
-    return magnitude * F.pow(NEGATION_FACTOR, F.size(F.filter(kinds, lambda kind: kind == "negator")))
+    for distance in range(len(DEGREE_DECAY)):
+        magnitude *= F.when(kinds[distance] == "negator", NEGATION_FACTOR).otherwise(1.0)
+    return magnitude
 
 
-def token_valences(written: Column, valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
-    """The adjusted valence of each token in ``written``, in :data:`VALENCE_UNITS`; null outside the lexicon.
+def lexicon_hits(text: Column, valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
+    """The number of ``tokens`` in a cleaned text, and the ``hits`` among them: those that the lexicon lists.
 
-    ``valence_of`` and ``kind_of`` look a lower-case word up in the lexicon and among the modifier words.
+    A hit has its ``position``, counted from 1, the ``token`` and its adjusted valence in ``units``, which are
+    :data:`VALENCE_UNITS`. ``valence_of`` and ``kind_of`` look a word up in the lexicon and among the modifiers.
+    Few tokens are hits, so all work but the first lookup is spent on those alone.
     """
 
-    def adjusted(base: Column, at: Column, lowered: Column, text: Column) -> Column:
-        shouted = text["mixed_case"] & _is_all_caps(written[at])
-        magnitude = F.abs(base) + F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
-        distances = F.sequence(F.lit(1), F.lit(len(DEGREE_DECAY)))
-        kinds = F.transform(distances, lambda distance: kind_of(F.get(lowered, at - distance)))
-        pivot = text["contrast_at"]
+    def hit(at: Column, lowered: Column, context: Column) -> Column:
+        base, pivot = valence_of(lowered[at]), context["contrast_at"]
+        shouted = context["mixed_case"] & _is_all_caps(F.get(context["written"], at))
         weight = F.when((pivot < 0) | (at == pivot), 1.0).when(at < pivot, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
-        return _in_units(let(kinds, lambda bound: _modified(magnitude, bound)) * F.signum(base) * weight)
+        kinds = F.array(*(kind_of(F.get(lowered, at - 1 - distance)) for distance in range(len(DEGREE_DECAY))))
+
+        def adjusted(valence: Column) -> Column:
+            magnitude = F.abs(valence) + F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
+            return _in_units(let(kinds, lambda bound: _modified(magnitude, bound)) * F.signum(valence) * weight)
+
+        return record(position=at + 1, token=lowered[at], units=let(base, adjusted))
 
-    def in_context(lowered: Column) -> Column:
-        whole_text = F.struct(
-            F.exists(written, lambda token: ~_is_all_caps(token)).alias("mixed_case"),
-            (F.array_position(lowered, CONTRAST_WORD) - 1).alias("contrast_at"),
-        )
-        bases = F.transform(lowered, valence_of)
-        return let(
-            whole_text,
-            lambda text: F.transform(bases, lambda b, at: F.when(b.isNotNull(), adjusted(b, at, lowered, text))),
-        )
+    def in_context(places: Column, lowered: Column) -> Column:
+        def context(written: Column) -> Column:
+            mixed_case = F.exists(written, lambda piece: ~_is_all_caps(piece))
+            contrast_at = F.array_position(lowered, CONTRAST_WORD) - 1
+            return record(written=written, mixed_case=mixed_case, contrast_at=contrast_at)
 
-    return let(F.transform(written, lambda token: F.lower(token)), in_context)
+        hits = let(let(_pieces(text), context), lambda bound: F.transform(places, lambda at: hit(at, lowered, bound)))
+        return F.when(F.size(places) > 0, hits).otherwise(F.array())
+
+    def read(lowered: Column) -> Column:
+        marked = F.transform(lowered, lambda word, at: F.when(valence_of(word).isNull(), -1).otherwise(at))
+        hits = let(F.array_remove(marked, -1), lambda places: in_context(places, lowered))
+        return record(tokens=F.size(lowered), hits=hits)
+
+    return let(words(text), read)
 
 
 def _emphasis(text: Column) -> Column:
     """What exclamation and question marks add to the stronger side of a text."""
 
     def occurrences(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+        return F.when(text.contains(mark), removed).otherwise(0)
 
     def questioning(marks: Column) -> Column:
         return F.when(marks > MAX_QUESTIONS, QUESTION_FLOOD).when(marks > 1, marks * QUESTION_STEP).otherwise(0.0)
@@ -107,46 +121,41 @@ def _emphasis(text: Column) -> Column:
     return _in_units(exclaiming + let(occurrences("?"), questioning))
 
 
-def _scores(neg: Column, neu: Column, pos: Column, compound: Column) -> Column:
-    return F.struct(neg.alias("neg"), neu.alias("neu"), pos.alias("pos"), compound.alias("compound"))
-
-
-def _polar_scores(text: Column, token_count: Column, polar: Column) -> Column:
-    """The scores of a text whose non-zero valences are ``polar``."""
+def valence_sums(text: Column, tokens: Column, valences: Column) -> Column:
+    """What the scores of a text are made of, given its number of ``tokens`` and the ``valences`` of its hits."""
 
     def total(term: ColumnFunction) -> Column:
-        return F.aggregate(polar, F.lit(0).cast("long"), lambda so_far, valence: so_far + term(valence))
-
-    def shares(sums: Column) -> Column:
-        up, down, flat, emphasis = sums["up"], sums["down"], sums["flat"], sums["emphasis"]
-        positive = F.when(up > down, up + emphasis).otherwise(up)
-        negative = F.when(down > up, down + emphasis).otherwise(down)
-        whole = flat + positive + negative
-        net = (sums["net"] + F.signum(sums["net"]) * emphasis) / VALENCE_UNITS
-        return _scores(negative / whole, flat / whole, positive / whole, net / F.sqrt(net * net + COMPOUND_DAMPING))
-
-    sums = F.struct(
-        total(lambda valence: F.when(valence > 0, VALENCE_UNITS + valence).otherwise(0)).alias("up"),
-        total(lambda valence: F.when(valence < 0, VALENCE_UNITS - valence).otherwise(0)).alias("down"),
-        total(lambda valence: valence).alias("net"),
-        ((token_count - F.size(polar)) * float(VALENCE_UNITS)).alias("flat"),
-        _emphasis(text).alias("emphasis"),
+        return F.aggregate(valences, F.lit(0).cast("long"), lambda so_far, valence: so_far + term(valence))
+
+    return record(
+        up=total(lambda valence: F.when(valence > 0, VALENCE_UNITS + valence).otherwise(0)),
+        down=total(lambda valence: F.when(valence < 0, VALENCE_UNITS - valence).otherwise(0)),
+        net=total(lambda valence: valence),
+        flat=(tokens - F.size(F.array_remove(valences, 0))) * float(VALENCE_UNITS),
+        emphasis=F.when(F.size(valences) > 0, _emphasis(text)).otherwise(0),
     )
-    return let(sums, shares)
 
 
-def polarity_scores(text: Column, valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
-    """``struct(neg, neu, pos, compound)`` of a cleaned text. A text without tokens scores four zeros."""
+def polarity_scores(sums: Column) -> Column:
+    """``neg``, ``neu``, ``pos`` and ``compound`` from :func:`valence_sums`. A text without tokens scores four zeros."""
+    up, down, flat, emphasis = sums["up"], sums["down"], sums["flat"], sums["emphasis"]
+    positive = F.when(up > down, up + emphasis).otherwise(up)
+    negative = F.when(down > up, down + emphasis).otherwise(down)
+    whole = F.greatest(flat + positive + negative, F.lit(1.0))
+    net = (sums["net"] + F.signum(sums["net"]) * emphasis) / VALENCE_UNITS
+    compound = net / F.sqrt(net * net + COMPOUND_DAMPING)
+    return record(neg=negative / whole, neu=flat / whole, pos=positive / whole, compound=compound)
 
-    def score(cleaned: Column, written: Column) -> Column:
-        zero, count = F.lit(0.0), F.size(written)
-        unscored = _scores(zero, F.when(count > 0, 1.0).otherwise(0.0), zero, zero)
-        return let(
-            F.filter(token_valences(written, valence_of, kind_of), lambda valence: valence != 0),
-            lambda polar: F.when(F.size(polar) > 0, _polar_scores(cleaned, count, polar)).otherwise(unscored),
-        )
 
-    return let(text, lambda cleaned: let(tokens(cleaned), lambda written: score(cleaned, written)))
+def _long_contest(neg: Column, pos: Column, credit: Column) -> Column:
+    """Credits are added one by one, because rounding in the additions decides shares on the boundary."""
+
+    def add(sides: Column, amount: Column) -> Column:
+        return F.when(F.array_max(sides) > POLAR_SHARE, sides).otherwise(F.transform(sides, lambda side: side + amount))
+
+    enough = (F.floor((POLAR_SHARE - F.greatest(neg, pos)) / credit) + 2).cast("int")
+    final = F.aggregate(F.array_repeat(credit, enough), F.array(neg, pos), add)
+    return F.when(final[0] > POLAR_SHARE, NEGATIVE).otherwise(POSITIVE)
 
 
 def threshold_label(scores: Column) -> Column:
@@ -156,36 +165,17 @@ def threshold_label(scores: Column) -> Column:
     are credited half the neutral share until one does. The negative side wins if both pass together, so mildly
     positive text comes out ``NEGATIVE``. :func:`compound_label` has no such bias.
     """
-
-    def contest(neg: Column, neu: Column, pos: Column) -> Column:
-        # Credits are added one by one, because rounding in the additions decides shares on the boundary.
-        def credit(sides: Column, _: Column) -> Column:
-            return F.when(F.array_max(sides) > POLAR_SHARE, sides).otherwise(F.transform(sides, lambda s: s + neu / 2))
-
-        enough = (F.floor((POLAR_SHARE - F.greatest(neg, pos)) / (neu / 2)) + 2).cast("int")
-        final = F.aggregate(F.array_repeat(F.lit(0), enough), F.array(neg, pos), credit)
-        return F.when(final[0] > POLAR_SHARE, NEGATIVE).otherwise(POSITIVE)
-
-    def decide(shares: Column) -> Column:
-        neg, neu, pos = shares[0], shares[1], shares[2]
-        return (
-            F.when(neg > POLAR_SHARE, NEGATIVE)
-            .when(pos > POLAR_SHARE, POSITIVE)
-            .when((neu > 0) & (neu <= NEUTRAL_SHARE), contest(neg, neu, pos))
-            .otherwise(NEUTRAL)
-        )
-
-    def rounded(bound: Column) -> Column:
-        return F.array(*(F.floor(bound[name] * 1000 + _HALF) / 1000 for name in ("neg", "neu", "pos")))
-
-    return let(let(scores, rounded), decide)
+    neg, neu, pos = (F.floor(scores[name] * 1000 + _HALF) / 1000 for name in ("neg", "neu", "pos"))
+    label = F.when(neg > POLAR_SHARE, NEGATIVE).when(pos > POLAR_SHARE, POSITIVE)
+    label = label.when((neu == 0) | (neu > NEUTRAL_SHARE), NEUTRAL)
+    credit = neu / 2
+    for _ in range(_USUAL_CREDITS):
+        neg, pos = neg + credit, pos + credit
+        label = label.when(neg > POLAR_SHARE, NEGATIVE).when(pos > POLAR_SHARE, POSITIVE)
+    return label.otherwise(_long_contest(neg, pos, credit))
 
 
 def compound_label(scores: Column) -> Column:
     """The label by the customary cut-offs on the compound score, which treat both sides alike."""
-
-    def decide(compound: Column) -> Column:
-        polar = F.when(compound >= POLAR_COMPOUND, POSITIVE).when(compound <= -POLAR_COMPOUND, NEGATIVE)
-        return polar.otherwise(NEUTRAL)
-
-    return let(scores["compound"], decide)
+    compound = scores["compound"]
+    return F.when(compound >= POLAR_COMPOUND, POSITIVE).when(compound <= -POLAR_COMPOUND, NEGATIVE).otherwise(NEUTRAL)

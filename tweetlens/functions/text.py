@@ -1,5 +1,7 @@
 """The steps that clean tweet text, and extractors for what those steps throw away."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,15 +16,18 @@ from tweetlens.functions.expressions import (
 )
 
 # What cleaning removes: links, HTML markup, emoji (flags, pictographs and emoticons, transport symbols) and
-# every character outside the stored alphabet. In Java, \p{Alnum} is ASCII only.
+# every character outside the stored alphabet, which Java tests fastest when it is listed in full.
 URL = r"(?:https?)?://[\p{L}\p{N}_./?=&%]*[\p{L}\p{N}_]"
 MARKUP = r"(?is)<(?:!--.*?-->|script(?!\w).*?</script>|style(?!\w).*?</style>|[!/]?[a-z][^>]*+>)"
 EMOJI = r"[\x{1F1E0}-\x{1F1FF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}]"
-SYMBOL = r"[^\p{Alnum}?!.,]"
+SYMBOL = f"[^{ascii_letters}{digits}?!.,]"
 
 # The stored text of a tweet that had none.
 MISSING_TEXT = "None"
 
+# In UTF-8, each of those emoji starts with these two bytes.
+_EMOJI_LEAD = b"\xf0\x9f"
+
 _ENTITY_BODY = r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z0-9]+);"
 _LINK_HOST = r"(?i)https?://([a-z0-9.-]*)"
 _HANDLE = r"@(\w{1,15}+)(?!\w)"
@@ -65,7 +70,7 @@ def strip_tags(text: Column) -> Column:
 
 def strip_emoji(text: Column) -> Column:
     """Delete emoji, so that their neighbours join."""
-    return F.regexp_replace(text, EMOJI, "")
+    return rewrite_if_contains(text, _EMOJI_LEAD, lambda pictured: F.regexp_replace(pictured, EMOJI, ""))
 
 
 def collapse_spaces(text: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
+from tweetlens.functions.expressions import record
 from tweetlens.functions.sentiment import VALENCE_UNITS
 from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts
 from tweetlens.operators.lookup import Lookups
@@ -44,8 +45,7 @@ def distinctive_words(lake: DataFrame, k: int = 20, min_tweets: int = 5) -> Data
         inside, inside_total = F.col(label.lower()), F.col("totals")[label.lower()]
         outside, outside_total = F.col("tweets") - inside, F.col("totals.tweets") - inside_total
         odds = (inside + 1.0) * (outside_total - outside + 1) / ((inside_total - inside + 1.0) * (outside + 1))
-        cells = {"sentiment": F.lit(label), "tweets": inside, "other_tweets": outside, "odds": odds}
-        return F.struct(*(cell.alias(name) for name, cell in cells.items()))
+        return record(sentiment=F.lit(label), tweets=inside, other_tweets=outside, odds=odds)
 
     uses = lake.select("sentiment", F.explode(F.array_distinct(T.plain_words(F.col("text")))).alias("word"))
     totals = lake.agg(F.struct(*label_counts())).scalar()

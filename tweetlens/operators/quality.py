@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
+from pyspark.sql.types import IntegralType, StructField, TimestampType
 
+from tweetlens.functions.expressions import record
 from tweetlens.operators.prepare import dated
 
 
@@ -16,9 +17,7 @@ def _profiled_value(position: int, field: StructField) -> Column:
         number = value
     else:
         string = value
-    return F.struct(
-        F.lit(position).alias("position"), number.cast("long").alias("number"), string.cast(StringType()).alias("string")
-    )
+    return record(position=F.lit(position), number=number.cast("long"), string=string.cast("string"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -1,53 +1,54 @@
 """Score and label the ``text`` column of a table, in the task that read each row."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions import sentiment as S
-from tweetlens.functions.expressions import ColumnFunction
+from tweetlens.functions.expressions import ColumnFunction, computed_once
 from tweetlens.operators.cleaning import clean_text
 from tweetlens.operators.lookup import Lookups, built_once, with_looked_up
 
 
 @built_once
-def _valences(valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
-    return S.token_valences(F.col("tokens"), valence_of, kind_of)
+def _found(valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
+    return S.lexicon_hits(F.col("text"), valence_of, kind_of)
+
+
+@built_once
+def _sums() -> Column:
+    return computed_once(S.valence_sums(F.col("text"), F.col("_found.tokens"), F.col("_found.hits.units")))
 
 
 @built_once
-def _scores(valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
-    return S.polarity_scores(F.col("text"), valence_of, kind_of)
+def _scores() -> Column:
+    return S.polarity_scores(F.col("_sums"))
 
 
 @built_once
-def _label(rule: ColumnFunction, valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
-    return rule(_scores(valence_of, kind_of))
+def _label(rule: ColumnFunction) -> Column:
+    return rule(F.col("_scores"))
 
 
-def _with_lexicon(cleaned: DataFrame, lookups: Lookups, name: str, build: Callable[..., Column]) -> DataFrame:
+def _with_hits(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     tables = [lookups.lexicon, lookups.modifiers]
-    return with_looked_up(cleaned, name, build, keys=S.words(F.col("text")), tables=tables)
+    return with_looked_up(cleaned, "_found", _found, keys=S.words(F.col("text")), tables=tables)
 
 
 def explode_valences(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per lexicon word in ``text``: its ``position``, the ``token`` and its adjusted valence in ``units``."""
-    valued = _with_lexicon(cleaned.withColumn("tokens", S.tokens(F.col("text"))), lookups, "valences", _valences)
-    hits = valued.select("*", F.posexplode_outer("valences").alias("at", "units")).where(F.col("units").isNotNull())
-    token = F.lower(F.col("tokens")[F.col("at")])
-    return hits.select(*cleaned.columns, (F.col("at") + 1).alias("position"), token.alias("token"), "units")
+    hits = _with_hits(cleaned, lookups).select(*cleaned.columns, F.inline_outer("_found.hits"))
+    return hits.where(F.col("position").isNotNull())
 
 
-def with_scores(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add ``scores``, a struct of ``neg``, ``neu``, ``pos`` and ``compound``, to rows with cleaned text."""
-    return _with_lexicon(cleaned, lookups, "scores", _scores)
+def with_scores(cleaned: DataFrame, lookups: Lookups, name: str = "scores") -> DataFrame:
+    """Add a struct of ``neg``, ``neu``, ``pos`` and ``compound`` to rows with cleaned text."""
+    summed = _with_hits(cleaned, lookups).withColumn("_sums", _sums())
+    return summed.withColumn(name, _scores()).drop("_found", "_sums")
 
 
 def with_sentiment(cleaned: DataFrame, lookups: Lookups, rule: ColumnFunction = S.threshold_label) -> DataFrame:
     """Set ``sentiment`` on rows with cleaned text. ``rule`` turns scores into a label."""
-    return _with_lexicon(cleaned, lookups, "sentiment", partial(_label, rule))
+    return with_scores(cleaned, lookups, "_scores").withColumn("sentiment", _label(rule)).drop("_scores")
 
 
 def classify(raw: DataFrame, lookups: Lookups, rule: ColumnFunction = S.threshold_label) -> DataFrame:
