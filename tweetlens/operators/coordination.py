@@ -41,7 +41,8 @@ def _postings(posts: DataFrame) -> DataFrame:
     slots = spans.groupBy("digest", "slot").agg(
         F.count("*").alias("crowd"), F.min("userid").alias("lowest"), F.max("userid").alias("highest")
     )
-    texts = slots.groupBy("digest").agg(F.max("crowd").alias("crowd"), (F.min("lowest") < F.max("highest")).alias("shared"))
+    shared = F.min("lowest") < F.max("highest")
+    texts = slots.groupBy("digest").agg(F.max("crowd").alias("crowd"), shared.alias("shared"))
     ranked = join_summary(spans, texts.where("shared"), ["digest"]).withColumn("text", F.struct("crowd", "digest"))
     accounts = ranked.groupBy("userid").agg(F.max("text").alias("top"), F.min("text").alias("rarest"))
     postings = join_summary(ranked, accounts.where(F.col("top") != F.col("rarest")), ["userid"])
@@ -62,8 +63,8 @@ def _meetings(neighbours: DataFrame, seconds: int) -> DataFrame:
     """The postings ``a`` and ``b`` that come close enough. The ``earlier`` one matches from ``not_before`` onward."""
     not_before = F.greatest("a.first", "b.first") - seconds * MICROS_PER_SECOND
     return neighbours.where(F.least("a.last", "b.last") >= not_before).select(
-        "userid_a",
-        "userid_b",
+        F.least("userid_a", "userid_b").alias("userid_a"),
+        F.greatest("userid_a", "userid_b").alias("userid_b"),
         "text.digest",
         F.least("a", "b").dropFields("last", "top").alias("earlier"),
         not_before.alias("not_before"),
@@ -72,6 +73,22 @@ def _meetings(neighbours: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _neighbours_on_left_out_texts(meetings: DataFrame, postings: DataFrame) -> DataFrame:
+    """For each pair that met, its postings in adjacent slots of the one text on which it may also have met.
+
+    The search starts from the account with fewer postings of that text. An automated account that posts it all day
+    is then only looked up, instead of being gone through once for each of its partners.
+    """
+    probes = meetings.select("userid_a", "userid_b", F.col("left_out").alias("text")).distinct()
+    loads = postings.groupBy("text", "userid").count().select("text", "userid", F.struct("count", "userid"))
+    for side in "ab":
+        probes = join_summary(probes, loads.toDF("text", f"userid_{side}", f"load_{side}"), ["text", f"userid_{side}"])
+    lighter, heavier = F.least("load_a", "load_b")["userid"], F.greatest("load_a", "load_b")["userid"]
+    starts = probes.select("text", lighter.alias("userid_a"), heavier.alias("userid_b"))
+    probed = _widen(starts.join(_side(postings, "a"), ["text", "userid_a"]))
+    return probed.join(_side(postings, "b"), ["text", "userid_b", "slot"])
+
+
 def _with_first_match(meetings: DataFrame, posts: DataFrame) -> DataFrame:
     """Rows for each meeting, among whose instants ``at`` the least is that of its first matching post.
 
@@ -94,10 +111,7 @@ def coordinated_pairs(raw: DataFrame, seconds: int = 60, min_length: int = 20) -
     rarer = postings.where(F.col("text") != F.col("top"))
     neighbours = _widen(_side(rarer, "a")).join(_side(rarer, "b"), ["text", "slot"])
     on_rarer_texts = materialize(_meetings(neighbours.where(F.col("userid_a") < F.col("userid_b")), seconds))
-
-    probes = on_rarer_texts.select("userid_a", "userid_b", F.col("left_out").alias("text")).distinct()
-    probed = _widen(probes.join(_side(postings, "a"), ["text", "userid_a"]))
-    on_top_texts = materialize(_meetings(probed.join(_side(postings, "b"), ["text", "userid_b", "slot"]), seconds))
+    on_top_texts = materialize(_meetings(_neighbours_on_left_out_texts(on_rarer_texts, postings), seconds))
 
     matches = _with_first_match(on_rarer_texts.unionByName(on_top_texts), posts)
     pairs = matches.groupBy("userid_a", "userid_b").agg(
