@@ -1,65 +1,79 @@
 """Monitor how well the lexicon labels agree with human labels that arrive on a stream of their own."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tweetlens.functions.dates import day_of
+from tweetlens.functions.dates import HOUR, day_of, seconds_between, time_slot
 from tweetlens.operators.evaluation import usable_labels
+from tweetlens.operators.insights import roll_up
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import require
 from tweetlens.operators.scoring import classify
-from tweetlens.streaming.dedupe import collapse_copies
-from tweetlens.streaming.job import StreamJob, read_appended
+from tweetlens.sources.filesystem import Files
+from tweetlens.streaming.job import StreamJob, append_batch, read_appended
 
 
 class LabelAgreement(StreamJob):
-    """Joins fetched tweets with the human labels given within ``horizon`` of the fetch.
-
-    Either stream may run ahead of the other by any margin. Within itself, each is taken to be in order of fetching
-    or labelling, give or take ``disorder``; that lets Spark forget a row once neither stream can bring its match.
-    Pass ``disorder=None`` for streams in no order at all, and every row stays in the join's state.
+    """Matches fetched tweets with the human labels given within ``horizon`` seconds of the fetch.
 
-    Tweets enter the state already labelled and without their text. The fetches of one tweet are spread over ``salts``
-    keys, and its label is copied to each.
+    Either side may come first, by any margin. A join of the two streams would have to drop rows behind a watermark
+    or hold them all in its state. Here each batch is instead filed, without its texts, under periods as long as the
+    horizon. It is then joined with just the periods that it can match, and adaptive execution splits a hot tweet.
     """
 
-    SCHEMA = "tweetid bigint, labelled_at timestamp, label string, sentiment string, copies bigint"
+    VERDICTS = "tweetid bigint, at timestamp, verdict string, judge string, period bigint, batch bigint"
+    MATCHES = "tweetid bigint, labelled_at timestamp, label string, sentiment string, count bigint"
 
     reads = ("tweetid", "extractedts", "text")
-    has_large_state = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        lookups: Lookups,
-        horizon: timedelta = timedelta(hours=72),
-        disorder: str | None = "7 days",
-        salts: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, horizon: int = 72 * HOUR):
         super().__init__(spark, folder)
-        self._lookups, self._horizon, self._disorder, self._salts = lookups, horizon, disorder, salts
-        self.matches = f"{folder}/matches"
+        self._lookups, self._horizon = lookups, horizon
+        self._verdicts, self.matches = f"{folder}/verdicts", f"{folder}/matches"
+
+    def _file(self, verdicts: DataFrame, batch_id: int) -> dict[str, list[int]]:
+        """Store a batch, replacing any earlier attempt at it, and return the periods in which each judge has rows."""
+        filed = verdicts.withColumns({"period": time_slot(F.col("at"), self._horizon), "batch": F.lit(batch_id)})
+        periods = [F.collect_set(F.when(F.col("judge") == j, F.col("period"))).alias(j) for j in ("lexicon", "human")]
+        observation = Observation()
+        writer = filed.observe(observation, *periods).write.partitionBy("judge", "period", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._verdicts)
+        return observation.get
+
+    def _filed(self, judge: str, periods: set[int]) -> DataFrame:
+        """One judge's verdicts in ``periods``. The files of other periods are not even listed."""
+        root = f"{self._verdicts}/judge={judge}"
+        names = {f"period={period}" for period in periods}.intersection(Files(self.spark).names_in(root))
+        reader = self.spark.read.schema(self.VERDICTS).option("basePath", self._verdicts)
+        return reader.parquet(*(f"{root}/{name}" for name in names))
+
+    def _pair(self, fetches: DataFrame, labels: DataFrame) -> DataFrame:
+        columns = "tweetid", "at", "verdict"
+        fetches = fetches.select(*columns).toDF("tweetid", "extractedts", "sentiment")
+        labels = labels.select(*columns).toDF("tweetid", "labelled_at", "label")
+        in_time = seconds_between(F.col("extractedts"), F.col("labelled_at")).between(0, self._horizon)
+        return fetches.join(labels, "tweetid").where(in_time)
+
+    def _match(self, verdicts: DataFrame, batch_id: int) -> None:
+        touched = self._file(verdicts, batch_id)
+        fetched, labelled = set(touched["lexicon"]), set(touched["human"])
+        fetches = self._filed("lexicon", fetched | labelled | {period - 1 for period in labelled})
+        labels = self._filed("human", fetched | labelled | {period + 1 for period in fetched})
+        # A match is found once, in the batch that brings the later of its two rows.
+        is_new = F.col("batch") == batch_id
+        of_new_labels = self._pair(fetches.where(~is_new), labels.where(is_new))
+        pairs = self._pair(fetches.where(is_new), labels).union(of_new_labels)
+        append_batch(pairs.groupBy("tweetid", "labelled_at", "label", "sentiment").count(), self.matches, batch_id)
 
     def _writer(self, raw: DataFrame, labels: DataFrame) -> DataStreamWriter:
-        columns = ["tweetid", "extractedts", "sentiment"]
-        judged = classify(require(raw, "tweetid", "extractedts"), self._lookups).select(columns)
-        fetches = collapse_copies(judged, columns).withColumn("salt", F.pmod(F.hash("extractedts"), self._salts))
-        verdicts = usable_labels(labels).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        if self._disorder:
-            fetches = fetches.withWatermark("extractedts", self._disorder)
-            verdicts = verdicts.withWatermark("labelled_at", self._disorder)
-        # An interval of seconds alone is elapsed time. One with days would follow the session's daylight saving.
-        deadline = F.col("extractedts") + F.make_interval(secs=F.lit(int(self._horizon.total_seconds())))
-        in_time = F.col("labelled_at").between(F.col("extractedts"), deadline)
-        matches = fetches.join(verdicts, ["tweetid", "salt"]).where(in_time).drop("salt", "extractedts")
-        return matches.writeStream.format("parquet").option("path", self.matches)
+        judged = classify(require(raw, "tweetid", "extractedts"), self._lookups)
+        by_lexicon = judged.select("tweetid", "extractedts", "sentiment", F.lit("lexicon"))
+        usable = usable_labels(require(labels, "tweetid", "labelled_at"))
+        by_hand = usable.select("tweetid", "labelled_at", "label", F.lit("human"))
+        return by_lexicon.union(by_hand).toDF("tweetid", "at", "verdict", "judge").writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         """Matches per day of labelling, human ``label`` and lexicon ``sentiment``."""
-        matches = read_appended(self.spark, self.matches, self.SCHEMA)
-        cells = matches.groupBy(day_of(F.col("labelled_at")).alias("date"), "label", "sentiment")
-        return cells.agg(F.sum("copies").alias("count"))
+        matches = read_appended(self.spark, self.matches, self.MATCHES)
+        return roll_up(matches.withColumn("date", day_of(F.col("labelled_at"))), "date", "label", "sentiment")

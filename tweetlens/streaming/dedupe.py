@@ -6,28 +6,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tweetlens.operators.prepare import require
 from tweetlens.schema import RAW_SCHEMA
 from tweetlens.streaming.job import StreamJob, read_appended
 
 
-def collapse_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Within each task, reduce rows with equal ``keys`` to the first of them and their number, ``copies``.
+def _without_nearby_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Within each task, reduce rows with equal ``keys`` to the first of them.
 
-    Spark's streaming deduplication and joins shuffle every row to its key's task. This stands in for the partial
-    aggregation they lack, so that a key on a third of all rows arrives there a few times per task.
+    Spark's streaming deduplication shuffles every row to its key's task. This stands in for the partial aggregation
+    it lacks, so that a key on a third of all rows arrives there a few times per task.
     """
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(batch.num_rows)})
-            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "min"), ("row", "count")])
-            firsts = batch.take(groups["row_min"].combine_chunks())
-            yield firsts.append_column("copies", groups["row_count"].combine_chunks())
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(groups["row_min"].combine_chunks())
 
-    return rows.mapInArrow(collapse, StructType(list(rows.schema)).add("copies", LongType()))
+    return rows.mapInArrow(keep_firsts, rows.schema)
 
 
 class FirstArrivals(StreamJob):
@@ -39,7 +38,7 @@ class FirstArrivals(StreamJob):
     has_large_state = True
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        fetches = collapse_copies(require(raw, *self.KEY).select(*self.reads), self.KEY).drop("copies")
+        fetches = _without_nearby_copies(require(raw, *self.KEY).select(*self.reads), self.KEY)
         return fetches.dropDuplicates(self.KEY).writeStream.format("parquet").option("path", f"{self.folder}/posts")
 
     def result(self) -> DataFrame:
