@@ -100,9 +100,11 @@ class Dataset:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(specs)}")
 
     def rename(self, table: str, new_name: str) -> None:
-        """Give ``table`` another name. Its files move with it."""
+        """Give a partitioned ``table`` another name. Its files move with it."""
         self.require_managed(table)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
+        # Spark's default catalog leaves the partitions pointing into the old folder, so the table would read as empty.
+        self.spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
 
     def require_managed(self, table: str) -> None:
         """Refuse a table whose storage the catalog does not own."""
