@@ -10,17 +10,23 @@ from tweetlens.sources.warehouse import Dataset
 LEXICON_TABLE = "lexicon"
 
 
-def revise_lexicon(base: DataFrame, lines: DataFrame, dataset: Dataset, quarantine: str) -> DataFrame:
-    """Merge the valid ``lines`` over ``base``, store the result as a table and return it.
+def accept_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+    """The ``token`` and ``valence`` of the valid ``lines``, of which a token's last one wins.
 
-    A token's last valid line wins. ``origin`` says whether it was ``added``, ``updated`` or left as in ``base``.
     Rejected lines go to ``quarantine`` with their number and the reason.
     """
     parsed = parse_lexicon_lines(lines)
     rejected = F.col("reason").isNotNull()
     parsed.where(rejected).select("line_no", "line", "reason").write.mode("overwrite").parquet(quarantine)
+    return parsed.where(~rejected).groupBy("token").agg(F.max_by("valence", "line_no").alias("valence"))
+
 
-    revision = parsed.where(~rejected).groupBy("token").agg(F.max_by("valence", "line_no").alias("revised"))
+def revise_lexicon(base: DataFrame, lines: DataFrame, dataset: Dataset, quarantine: str) -> DataFrame:
+    """Merge what :func:`accept_lines` makes of ``lines`` over ``base``, store the result as a table and return it.
+
+    ``origin`` says whether a token was ``added``, ``updated`` or left as in ``base``.
+    """
+    revision = accept_lines(lines, quarantine).withColumnRenamed("valence", "revised")
     origin = F.when(F.col("revised").isNull(), "base").when(F.col("valence").isNull(), "added").otherwise("updated")
     merged = base.select("token", "valence").join(revision, "token", "full")
     valence = F.coalesce("revised", "valence").alias("valence")

@@ -1,6 +1,7 @@
 """Rebuild everything from the CSV exports, and pick a stopped rebuild up where it failed."""
 
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,13 @@ def _finished_stages(dataset: Dataset, root: str, run: str) -> Ledger:
     return Ledger(dataset.spark, f"{root}/runs/{run}/finished")
 
 
-def full_refresh(source: str, root: str, dataset: Dataset, lookups: Lookups, run: str | None = None) -> str:
+def full_refresh(
+    source: str, root: str, dataset: Dataset, lookups: Lookups, run: str | None = None, **ingest_options: Any
+) -> str:
     """Ingest, load and publish. Each stage reads what the one before it stored, and replaces its own output.
 
     Finished stages are recorded under ``root`` by the name of the ``run``, which is returned. Calling again with the
-    same name skips them, so a failed load does not repeat the costly ingest.
+    same name skips them, so a failed load does not repeat the costly :func:`ingest`, which gets ``ingest_options``.
     """
     run = run or uuid.uuid4().hex
     attempts = Ledger(dataset.spark, f"{root}/runs/{run}/attempts")
@@ -39,7 +42,7 @@ def full_refresh(source: str, root: str, dataset: Dataset, lookups: Lookups, run
     attempts.record(str(attempt))
 
     stages = {
-        "ingest": lambda: ingest(dataset.spark, source, lake_path(root), lookups),
+        "ingest": lambda: ingest(dataset.spark, source, lake_path(root), lookups, **ingest_options),
         "load": lambda: load(lake_path(root), dataset),
         "insights": lambda: publish_insights(dataset, lookups),
     }

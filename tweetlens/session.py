@@ -23,7 +23,7 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def build_session(name: str = "tweetlens") -> SparkSession:
     """A session for the command line. Master, memory and storage come from ``spark-submit`` or its defaults."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(name).getOrCreate()
 
 
 @contextmanager
