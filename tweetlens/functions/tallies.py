@@ -14,6 +14,11 @@ def label_counts(total: str = "tweets") -> list[Column]:
     return [F.count("*").alias(total), *split]
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up finer counts under the names they had."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def label_shares(total: str = "tweets") -> list[Column]:
     """``negative_share`` and so on, from the columns of :func:`label_counts`; null where the total is 0."""
     return [F.try_divide(name, total).alias(f"{name}_share") for name in LABEL_COLUMNS]

@@ -53,13 +53,16 @@ class TopicModel:
         return mixed.select(*rows.columns, topic.alias("topic"))
 
 
-def fit_topics(lake: DataFrame, topics: int, max_word_share: float = MAX_WORD_SHARE, seed: int = 1) -> TopicModel | None:
+def fit_topics(
+    lake: DataFrame, topics: int, max_word_share: float = MAX_WORD_SHARE, seed: int = 1
+) -> TopicModel | None:
     """Fit ``topics`` to the distinct texts, so that a viral text is no topic. ``None`` if too few words recur."""
     texts = lake.where(F.col("text") != MISSING_TEXT).select("text").distinct()
     documents, count = materialize_and_measure(_with_words(texts).select("words"), F.count("*"))
     if count < MIN_WORD_TEXTS:
         return None
-    limits = {"minDF": MIN_WORD_TEXTS, "maxDF": max(MIN_WORD_TEXTS, max_word_share * count), "vocabSize": VOCABULARY_SIZE}
+    most_texts = max(MIN_WORD_TEXTS, max_word_share * count)
+    limits = {"minDF": MIN_WORD_TEXTS, "maxDF": most_texts, "vocabSize": VOCABULARY_SIZE}
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, **limits).fit(documents)
     if len(vectorizer.vocabulary) < 2:
         return None

@@ -14,12 +14,13 @@ PRIOR_EXAMPLES = 10
 
 
 def learn_word_valences(examples: DataFrame, lookups: Lookups, min_examples: int = 5) -> DataFrame:
-    """The ``valence`` of each unlisted word: the mean human verdict on its tweets, shrunk towards 0 if those are few."""
+    """The ``valence`` of each unlisted word: the mean human verdict on its tweets, shrunk if those are few."""
 
     def labelled(label: str) -> Column:
         return F.count_if(F.col("label") == label).alias(label.lower())
 
-    uses = clean_text(examples, lookups).select("label", F.explode(F.array_distinct(words(F.col("text")))).alias("token"))
+    token = F.explode(F.array_distinct(words(F.col("text")))).alias("token")
+    uses = clean_text(examples, lookups).select("label", token)
     tallies = uses.groupBy("token").agg(F.count("*").alias("examples"), labelled(POSITIVE), labelled(NEGATIVE))
     listed = lookups.lexicon.table.select("token").union(lookups.modifiers.table.select("token"))
     unlisted = tallies.where(F.col("examples") >= min_examples).join(listed, "token", "anti")

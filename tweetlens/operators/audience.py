@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tweetlens.functions.expressions import ColumnFunction, let
 from tweetlens.functions.literals import numbers_under
-from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, net_sentiment
+from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, net_sentiment, sums
 from tweetlens.functions.text import fold_to_latin
 from tweetlens.operators.lookup import Lookups, with_looked_up
 from tweetlens.operators.prepare import require
@@ -25,7 +25,7 @@ def sentiment_by_location(lake: DataFrame, lookups: Lookups) -> DataFrame:
     # Counting first means that each spelling is folded once, not once per tweet.
     spellings = lake.groupBy("location").agg(*label_counts())
     placed = with_looked_up(spellings, "place", place, keys=F.split("location", ""), tables=[lookups.letters])
-    totals = placed.groupBy("place").agg(*(F.sum(name).alias(name) for name in ("tweets", *LABEL_COLUMNS)))
+    totals = placed.groupBy("place").agg(*sums("tweets", *LABEL_COLUMNS))
     return totals.withColumn("net", net_sentiment())
 
 

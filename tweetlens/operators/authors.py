@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import HOUR, MINUTE, seconds_between, time_slot
-from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts
+from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, sums
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import dated, require
 from tweetlens.operators.scoring import classify
@@ -20,16 +20,19 @@ SESSION_GAP = 30 * MINUTE
 def author_summary(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """Activity, tone and share of all rows per account."""
     posts = dated(require(raw, "userid"))
-    activity = {
-        "tweets": F.count_distinct("tweetid"),
-        "first_at": F.min("tweetcreatedts"),
-        "last_at": F.max("tweetcreatedts"),
-        "active_days": F.count_distinct("date"),
-    }
-    measures = [*label_counts("records"), *(measure.alias(name) for name, measure in activity.items())]
-    accounts = classify(posts, lookups).groupBy("userid").agg(*measures)
-    share = F.col("records") / posts.agg(F.count("*")).scalar()
-    return accounts.select("userid", "records", *activity, *LABEL_COLUMNS, share.alias("share"))
+    # Two distinct counts in one aggregation would triple the rows, so tweets are counted from a scan of their own.
+    tweets = posts.groupBy("userid").agg(F.count_distinct("tweetid").alias("tweets"))
+    span = F.min("tweetcreatedts").alias("first_at"), F.max("tweetcreatedts").alias("last_at")
+    days = classify(posts, lookups).groupBy("userid", "date").agg(*label_counts("records"), *span)
+    accounts = days.groupBy("userid").agg(
+        *sums("records", *LABEL_COLUMNS),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.count("*").alias("active_days"),
+    )
+    share = (F.col("records") / posts.agg(F.count("*")).scalar()).alias("share")
+    activity = "records", "tweets", "first_at", "last_at", "active_days"
+    return accounts.join(tweets, "userid").select("userid", *activity, *LABEL_COLUMNS, share)
 
 
 def author_retention(raw: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def _pair_counts(lake: DataFrame, lookups: Lookups) -> tuple[DataFrame, DataFram
     singles = tag_sets.select(F.explode("tags").alias("tag"), "count").groupBy("tag").agg(F.sum("count").alias("uses"))
     frequent = singles.where(F.col("uses") >= MIN_TOGETHER)
 
-    firsts = _blocks(tag_sets, frequent).select("*", F.posexplode(F.slice("tags", 1, TAGS_PER_BLOCK)).alias("at", "tag_a"))
+    block = F.slice("tags", 1, TAGS_PER_BLOCK)
+    firsts = _blocks(tag_sets, frequent).select("*", F.posexplode(block).alias("at", "tag_a"))
     partners = F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b")
     pairs = firsts.select("tag_a", partners, "count").groupBy("tag_a", "tag_b").agg(F.sum("count").alias("together"))
     return pairs.where(F.col("together") >= MIN_TOGETHER), frequent, tagged or 0

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, net_sentiment
+from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, net_sentiment, sums
 from tweetlens.functions.text import mentioned_handles, retweeted_handle
 from tweetlens.operators.communities import find_communities
 from tweetlens.operators.graph import laid_out, pagerank
@@ -54,6 +54,6 @@ def community_sentiment(raw: DataFrame, lookups: Lookups) -> DataFrame:
     communities = accounts.groupBy("community").agg(
         F.min_by("node", F.struct(-F.col("mentions"), "node")).alias("leader"),
         F.count("*").alias("accounts"),
-        *(F.sum(name).alias(name) for name in ("mentions", "tweets", *LABEL_COLUMNS)),
+        *sums("mentions", "tweets", *LABEL_COLUMNS),
     )
     return communities.drop("community").withColumnRenamed("leader", "community").withColumn("net", net_sentiment())

@@ -128,7 +128,8 @@ DAILY_SENTIMENT_DRIVERS_SQL = f"""
     WITH words AS (
         SELECT date, token, count(*) AS uses, sum(valence) AS exact, if(exact > 0, 'up', 'down') AS direction
         FROM tweet_lake JOIN {sql.valences("tweet_lake")} USING (text) GROUP BY date, token HAVING exact <> 0)
-    SELECT date, direction, row_number() OVER (PARTITION BY date, direction ORDER BY abs(exact) DESC, token)::INT AS rank,
+    SELECT date, direction,
+           row_number() OVER (PARTITION BY date, direction ORDER BY abs(exact) DESC, token)::INT AS rank,
            token, uses, exact::DOUBLE AS total
     FROM words QUALIFY rank <= 5"""
 

@@ -11,7 +11,7 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
-    """Replace ``folder`` with ``rows``, partitioned by ``column``. A small partition gets one file, a large one many."""
+    """Replace ``folder`` with ``rows``, partitioned by ``column``. Only large partitions get several files."""
     writer = rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(folder)
 

@@ -1,11 +1,11 @@
 """Streaming jobs that keep counts current. Rows are counted in the task that read them, before any shuffle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tweetlens.functions.dates import DAY, HOUR, WEEK, hour_of, seconds_between, time_slot
-from tweetlens.functions.tallies import label_counts
+from tweetlens.functions.tallies import label_counts, sums
 from tweetlens.operators import insights
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import dated, require
@@ -33,10 +33,6 @@ def _upserting(running: DataFrame, table: UpdatableTable) -> DataStreamWriter:
     return running.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in columns]
-
-
 class DailyVolume(StreamJob):
     """Tweets per day, from a stream of raw tweets or export records."""
 
@@ -125,7 +121,7 @@ class HashtagWindows(StreamJob):
         windows = slices.withColumn("window", F.window("at", self.LENGTH, self.SLIDE))
         measures = ("tweets", "negative", "positive")
         added = windows.select(F.col("window.start").alias("window_start"), "tag", *measures)
-        self._table.merge(added, lambda rows: rows.groupBy("window_start", "tag").agg(*_sums(*measures)), str(batch_id))
+        self._table.merge(added, lambda rows: rows.groupBy("window_start", "tag").agg(*sums(*measures)), str(batch_id))
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         return raw.select(*self.reads).writeStream.foreachBatch(self._add)
@@ -153,7 +149,7 @@ class HourlyCounts(StreamJob):
         late = F.coalesce(delay > self._deadline, F.lit(False))
         append_batch(raw.where(late), self.late_folder, batch_id)
         added = self._per_hour(raw.where(~late), "on_time")
-        self._table.merge(added, lambda rows: rows.groupBy("hour_start").agg(*_sums("on_time")), str(batch_id))
+        self._table.merge(added, lambda rows: rows.groupBy("hour_start").agg(*sums("on_time")), str(batch_id))
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         return require(raw, "tweetcreatedts").writeStream.foreachBatch(self._route)
