@@ -1,11 +1,17 @@
 """Fixtures shared by all tests: one local session, the sample tables and a small set of lookups."""
 
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import small_lookups
+from tweetlens.operators.lookup import Lookups
+from tweetlens.sources.warehouse import Dataset
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
     )
@@ -30,3 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_dir() -> str:
     """The smallest set of sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def lookups(spark: SparkSession) -> Lookups:
+    return small_lookups(spark)
+
+
+@pytest.fixture
+def dataset(spark: SparkSession, tmp_path: Path) -> Dataset:
+    """An empty dataset in the test's folder ``warehouse``."""
+    return Dataset(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))

@@ -1,23 +1,49 @@
 """Every query that has a SQL statement beside it returns what DuckDB makes of that statement."""
 
-import importlib
-import pkgutil
-from collections.abc import Iterator
+import inspect
+import random
 
 import pytest
 
-import tweetlens.queries
+from tests.builders import VALENCES, raw_tweets
 from tests.comparison import assert_matches_sql
+from tweetlens.queries import all_queries
+from tweetlens.sources.tables import table_path, write_lookups
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
-def queries_with_sql() -> Iterator:
-    for found in pkgutil.iter_modules(tweetlens.queries.__path__, "tweetlens.queries."):
-        members = vars(importlib.import_module(found.name))
-        for name, query in members.items():
-            if getattr(query, "__module__", None) == found.name and f"{name.upper()}_SQL" in members:
-                yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
+# Made-up fragments that combine into broken markup, half entities, odd tokens and stacked modifiers.
+FRAGMENTS = [
+    *VALENCES,
+    *"GOOD Bad WAR very NOT never barely but BUT x I 42 u.s. ! ? . , ?! ... ' - _ é İ 😀 🤔 🇺🇦".split(),
+    *"& &amp; &lt; &gt; amp; &#65; &#x1F600; &#0; &#xD800; &#99999999999; &nope; &#x; ;".split(),
+    *"< > <b> </b> <!-- --> <script> </script> <STYLE> </style> <3 http https:// ://a.b/c".split(),
+    *["\n", "\t", "\xa0", *" " * 40],
+]
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.fixture(scope="module")
+def scrambled_dir(spark, lookups, tmp_path_factory):
+    folder, draw = str(tmp_path_factory.mktemp("scrambled")), random.Random(1)
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(3000)]
+    records = [{"tweetid": number, "text": text} for number, text in enumerate([*texts, None, " ".join(texts[:500])])]
+    raw_tweets(spark, records).write.parquet(table_path(folder, "tweets"))
+    write_lookups(lookups, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["strip_urls", "strip_markup", "clean_text", "token_valences", "sentiment_scores", "classify_sentiment"]
+)
+def test_text_query_matches_its_sql_on_scrambled_texts(spark, scrambled_dir, name):
+    assert_matches_sql(QUERIES[name](spark, scrambled_dir), STATEMENTS[name], scrambled_dir)
