@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.builders import Outage, at, bag, day, fail, files_under, lake_rows, listed, tag_list, write_export
+from tweetlens.operators.distribution import rebalance
 from tweetlens.plans import dashboard, refresh
 from tweetlens.plans.ingest import ingest, load
 from tweetlens.plans.maintenance import describe_lake
@@ -48,6 +49,20 @@ def test_ingest_spreads_one_export_of_equal_records_evenly(spark, lookups, tmp_p
     assert listed(describe_lake(spark, str(tmp_path / "lake"))) == [(2400, 1, 24, 100, 100)]
 
 
+@pytest.mark.parametrize("largest", [100, 4000], ids=["modest exports", "one huge export"])
+def test_a_large_delivery_is_shuffled_only_to_split_a_huge_export(spark, lookups, tmp_path, largest):
+    sizes = [largest, *range(40, 100), *range(40, 100)]
+    for number, size in enumerate(sizes):
+        write_export(tmp_path / "exports" / f"{number}.csv", [CHEERFUL] * size)
+        write_export(tmp_path / "exports" / f"{number}-again.csv", [CHEERFUL] * min(size, 100))
+    with patch("tweetlens.plans.ingest.rebalance", wraps=rebalance) as shuffle:
+        ingest(spark, str(tmp_path / "exports"), str(tmp_path / "lake"), lookups, bytes_per_file=50_000)
+    assert shuffle.called == (largest > 100)
+    layout = describe_lake(spark, str(tmp_path / "lake")).first()
+    assert layout.row_count == 2 * sum(sizes) - largest + 100
+    assert layout.files > 24 and layout.largest < 1.25 * layout.row_count / layout.files
+
+
 def test_load_keeps_every_value_and_removes_days_that_the_lake_lacks(spark, dataset, tmp_path):
     rows = lake_rows(spark, [{"location": ""}, {"location": ""}, {"followers": -1, "language": None, "date": day(1)}])
     write_lake(rows, str(tmp_path / "lake"))

@@ -4,9 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tweetlens.session import SMALL_TASKS
+
 # The amount of stored data that one task is meant to handle.
 TASK_BYTES = 128 << 20
 
+_MIN_TASK_BYTES = 1 << 20
+_MAX_FILES_PER_TASK = 2048
+
 
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a scan, from the listing that Spark already holds."""
@@ -24,6 +29,24 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if too_few_splits else scan
 
 
+def even_packing(task_bytes: int = TASK_BYTES) -> dict[str, str]:
+    """Settings under which a scan fills tasks with equal amounts of data, however different its files are in size.
+
+    By default Spark counts 4 MB for opening a file, which leaves a task of small files nearly empty.
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.openCostInBytes": str(task_bytes // _MAX_FILES_PER_TASK),
+    }
+
+
+def even_rebalancing(rows: DataFrame) -> dict[str, str]:
+    """Settings under which rebalancing ``rows`` by a key splits any key that holds more than one core's share."""
+    share = scan_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(TASK_BYTES, max(_MIN_TASK_BYTES, share))
+    return {**SMALL_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+
+
 def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows evenly, whatever their values: over ``partitions``, or over as many as their size calls for."""
     return rows.hint("rebalance") if partitions is None else rows.repartition(partitions)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.operators import insights
+from tweetlens.operators.distribution import even_packing
 from tweetlens.operators.lookup import Lookups
-from tweetlens.session import concurrently
+from tweetlens.session import concurrently, settings
 from tweetlens.sources.filesystem import Ledger
 from tweetlens.sources.scratch import materialize
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
@@ -42,7 +43,9 @@ def _publish(dataset: Dataset, totals: DataFrame) -> None:
 def write_insights(dataset: Dataset, tweets: DataFrame, lookups: Lookups) -> None:
     """Replace the four dashboard tables. Two narrow scans do all counting, before the first table is touched."""
     top = insights.top_hashtags(insights.hashtag_counts(tweets, lookups))
-    _publish(dataset, materialize(_stack(insights.daily_sentiment_counts(tweets), top)))
+    with settings(dataset.spark, even_packing()):
+        totals = materialize(_stack(insights.daily_sentiment_counts(tweets), top))
+    _publish(dataset, totals)
 
 
 def publish_insights(dataset: Dataset, lookups: Lookups, source_table: str = TWEETS_TABLE) -> None:

@@ -5,13 +5,17 @@ from pyspark.sql import SparkSession
 from tweetlens.functions.dates import UTC
 from tweetlens.functions.expressions import ColumnFunction
 from tweetlens.functions.sentiment import threshold_label
-from tweetlens.operators.distribution import rebalance
+from tweetlens.operators.distribution import TASK_BYTES, even_packing, rebalance
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import enrich
-from tweetlens.sources.exports import read_exports
-from tweetlens.sources.lake import file_count_for, read_lake, write_lake
+from tweetlens.session import settings
+from tweetlens.sources.exports import largest_export, read_exports
+from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 
+# Whole exports fill tasks about evenly as long as this many of the largest fit into one.
+_EXPORTS_PER_TASK = 4
+
 
 def ingest(
     spark: SparkSession,
@@ -20,16 +24,25 @@ def ingest(
     lookups: Lookups,
     *,
     files: int | None = None,
+    bytes_per_file: int = BYTES_PER_FILE,
     zone: str = UTC,
     rule: ColumnFunction = threshold_label,
 ) -> None:
     """Replace the ``lake`` with the cleaned, labelled and dated records of the exports under ``source``.
 
-    The job's only shuffle comes before the text work. It evens out the lake's ``files``, and it keeps one huge
-    export from being cleaned and scored by the one task that had to parse it.
+    One shuffle before the text work evens out the lake's ``files``, and keeps a huge export from being cleaned and
+    scored by the one task that had to parse it. A large delivery of modest exports needs no shuffle at all: the scan
+    packs them into equal tasks, each of which writes one file.
     """
     records = read_exports(spark, source)
-    write_lake(enrich(rebalance(records, files or file_count_for(records)), lookups, zone, rule), lake)
+    count = files or file_count_for(records, bytes_per_file)
+    is_large = files is None and count > DEFAULT_FILES
+    if is_large and largest_export(spark, source) * _EXPORTS_PER_TASK <= bytes_per_file:
+        task_bytes = bytes_per_file
+    else:
+        records, task_bytes = rebalance(records, count), TASK_BYTES
+    with settings(spark, even_packing(task_bytes)):
+        write_lake(enrich(records, lookups, zone, rule), lake)
 
 
 def load(lake: str, dataset: Dataset, table: str = TWEETS_TABLE) -> None:

@@ -10,9 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import rebalance
+from tweetlens.operators.distribution import even_packing, rebalance
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import with_sentiment
+from tweetlens.session import settings
 from tweetlens.sources.filesystem import Files
 from tweetlens.sources.lake import file_count_for, read_lake, write_lake
 from tweetlens.sources.scratch import materialize
@@ -71,9 +72,11 @@ def relabel(dataset: Dataset, lookups: Lookups, table: str = TWEETS_TABLE) -> Da
     stored = dataset.read(table)
     dataset.require_managed(table)
 
-    # Kept with both labels, so that the new table and the report share one pass of scoring.
-    both = materialize(with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups))
-    dataset.replace_by_day(relabelled, both.drop("old_sentiment"))
+    with settings(dataset.spark, even_packing()):
+        # Kept with both labels, so that the new table and the report share one pass of scoring.
+        both = materialize(with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups))
+        # Each stored file holds a single day, so the rows are grouped by day without a shuffle.
+        dataset.replace(relabelled, both.drop("old_sentiment"), partition_by="date")
     _require_same_size(stored, dataset.read(relabelled))
     dataset.rename(table, f"{table}_replaced_{uuid.uuid4().hex}")
     dataset.rename(relabelled, table)

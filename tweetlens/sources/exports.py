@@ -22,12 +22,21 @@ CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', *
 
 _READ_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": True}
 
+# In a table of archived exports each row is a whole file, so the usual batch of 4,096 rows would not fit in memory.
+ARCHIVE_SCAN = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
+
 
 def read_exports(spark: SparkSession, source: str) -> DataFrame:
     """The records of all files in a folder or under a path pattern. Compressed files are unpacked as they are read."""
     return spark.read.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(source)
 
 
+def largest_export(spark: SparkSession, source: str) -> int:
+    """The size in bytes of the largest file that :func:`read_exports` would read. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files in a watched folder, as they land."""
     return spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS, **WATCH_OPTIONS).csv(folder)
@@ -65,8 +74,7 @@ def land_exports(archive: DataFrame, folder: str, subfolder: Column | None = Non
 
     file_name = F.format_string("export_%d.csv", "file_id")
     relative_path = file_name if subfolder is None else F.concat_ws("/", subfolder, file_name)
-    # Each row is a whole file, so the usual batch of 4,096 rows would not fit in memory.
-    with settings(archive.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": "16"}):
+    with settings(archive.sparkSession, ARCHIVE_SCAN):
         archive.select(relative_path.alias("name"), F.col("content").cast("binary")).foreachPartition(write)
 
 

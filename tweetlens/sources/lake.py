@@ -8,10 +8,13 @@ from tweetlens.operators.distribution import TASK_BYTES, scan_bytes
 
 DEFAULT_FILES = 24
 
+# The most input that one lake file is meant to hold.
+BYTES_PER_FILE = 4 * TASK_BYTES
 
-def file_count_for(scan: DataFrame) -> int:
+
+def file_count_for(scan: DataFrame, bytes_per_file: int = BYTES_PER_FILE) -> int:
     """How many lake files the rows of ``scan`` should fill: 24, or more once those would grow too large."""
-    return max(DEFAULT_FILES, math.ceil(scan_bytes(scan) / (4 * TASK_BYTES)))
+    return max(DEFAULT_FILES, math.ceil(scan_bytes(scan) / bytes_per_file))
 
 
 def write_lake(rows: DataFrame, path: str) -> None:

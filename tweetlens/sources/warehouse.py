@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.session import SMALL_TASKS, settings
+from tweetlens.operators.distribution import even_rebalancing
+from tweetlens.session import settings
 from tweetlens.sources.filesystem import Files
 
 TWEETS_TABLE = "all_tweets_partitioned"
@@ -77,7 +78,7 @@ class Dataset:
 
     def replace_by_day(self, table: str, rows: DataFrame) -> None:
         """Replace ``table``, partitioned by ``date``. A quiet day gets one file; a busy one is split over tasks."""
-        with settings(self.spark, SMALL_TASKS):
+        with settings(self.spark, even_rebalancing(rows)):
             self.replace(table, rows.hint("rebalance", "date"), partition_by="date")
 
     def move_in_days(self, table: str, staged: str) -> None:
