@@ -19,6 +19,9 @@ from tweetlens.sources.scratch import materialize, materialize_and_measure
 # Without a list of its own, a caller is taken to track this many of the most used tags.
 TRACKED_BY_DEFAULT = 100
 
+# A similarity that rests on this many shared words counts half. Rare tags share a word or two by chance.
+_HALF_TRUST_WORDS = 5
+
 
 def _profiles(posts: DataFrame) -> DataFrame:
     """The ``weight`` of each ``word`` that is more frequent beside a ``tag`` than elsewhere.
@@ -37,7 +40,7 @@ def _profiles(posts: DataFrame) -> DataFrame:
 def similar_hashtags(
     lake: DataFrame, lookups: Lookups, tracked: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
-    """For each tracked ``tag``, the ``k`` tags whose wording has the highest cosine ``similarity`` to its own.
+    """For each tracked ``tag``, the ``k`` tags whose wording has the highest damped cosine ``similarity`` to its own.
 
     A tweet's own hashtags are removed from its words and copies of a tweet count once, so the similarity reflects
     neither co-occurrence nor retweets.
@@ -54,7 +57,8 @@ def similar_hashtags(
     sought = unit.toDF("tag", "word", "weight").where(F.col("tag").isin(list(tracked)))
     candidates = unit.toDF("similar_tag", "word", "other_weight")
     overlap = candidates.join(sought, "word").where(F.col("tag") != F.col("similar_tag"))
+    trust = F.count("*") / (F.count("*") + _HALF_TRUST_WORDS)
     # Rounded so that the order in which the products are added cannot change the ranking.
-    cosine = F.round(F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity")
+    cosine = F.round(trust * F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity")
     cosines = overlap.groupBy("tag", "similar_tag").agg(cosine, F.count("*").alias("shared_words"))
     return top_per_group(cosines, ["tag"], [F.desc("similarity"), "similar_tag"], k)

@@ -24,6 +24,10 @@ MAX_WORD_SHARE = 0.1
 
 TERMS_PER_TOPIC = 6
 
+# Fitting takes this many steps. Together they pass over the texts once, or several times if those are few.
+_STEPS = 20
+_ENOUGH_TEXTS, _MAX_PASSES = 200_000, 5
+
 
 def _with_words(rows: DataFrame) -> DataFrame:
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
@@ -66,7 +70,8 @@ def fit_topics(
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, **limits).fit(documents)
     if len(vectorizer.vocabulary) < 2:
         return None
-    estimator = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.25, learningOffset=1.0)
+    passes = min(_MAX_PASSES, max(1, _ENOUGH_TEXTS / count))
+    estimator = LDA(k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=passes / _STEPS, learningOffset=1.0)
     return TopicModel(vectorizer, estimator.fit(vectorizer.transform(spread_scan(documents))))
 
 

@@ -10,19 +10,22 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetlens.functions.tallies import sums
 from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.graph import Graph, both_ways, laid_out
 from tweetlens.sources.scratch import materialize, materialize_and_measure
 
-# Each sweep, one node in this many stays put. Otherwise two neighbours could swap communities for ever.
+# Two neighbours that move at once could swap communities for ever. So in every other sweep, a node may only join a
+# community that outweighs it. In the sweeps between, one node in this many stays put.
 _RESTING = 4
 
-# A level ends after this many sweeps in a row that gain less than the tolerance.
-_PATIENCE = 2
 
+def _options(graph: Graph, state: DataFrame) -> DataFrame:
+    """One row per node and own or neighbouring ``community``, with the weight of its ``ties`` to that community.
 
-def _sweep(graph: Graph, state: DataFrame, total: int, seed: int) -> tuple[DataFrame, float]:
-    """Move the nodes once. Returns their new communities and the modularity of those they had before."""
+    A community's ``volume`` is the strength of all its nodes. ``inner`` is the weight of a node's edge to itself.
+    Only the row for its own community has ``shards``.
+    """
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     placed = join_summary(state.select("node", "shards", "strength", "community"), volumes, ["community"])
     loop = F.col("source") == F.col("target")
@@ -34,15 +37,21 @@ def _sweep(graph: Graph, state: DataFrame, total: int, seed: int) -> tuple[DataF
         F.when(~loop, F.col("weight")).alias("ties"),
         F.when(loop, F.col("weight")).alias("inner"),
     )
-    options = (
+    return (
         placed.unionByName(offers, allowMissingColumns=True)
         .groupBy("node", "strength", "community", "volume")
-        .agg(F.max("shards").alias("shards"), F.sum("ties").alias("ties"), F.sum("inner").alias("inner"))
+        .agg(F.max("shards").alias("shards"), *sums("ties", "inner"))
         .fillna(0, ["ties", "inner"])
     )
+
+
+def _sweep(graph: Graph, state: DataFrame, total: int, number: int) -> tuple[DataFrame, float]:
+    """Move the nodes once. Returns their new communities and the modularity of those they had before."""
     is_home, pull = F.col("shards").isNotNull(), F.col("strength") / total
     gain = F.col("ties") - pull * (F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0))
-    allowed = options.where(is_home | (F.pmod(F.xxhash64("node", F.lit(seed)), _RESTING) > 0))
+    awake = F.pmod(F.xxhash64("node", F.lit(f"sweep {number}")), _RESTING) > 0
+    outweighed = F.struct("volume", "community") > F.struct("strength", "node")
+    allowed = _options(graph, state).where(is_home | (awake if number % 2 else outweighed))
     chosen = allowed.groupBy("node", "strength").agg(
         F.max("shards").alias("shards"),
         F.max(F.struct(gain, is_home, "community"))["community"].alias("community"),
@@ -57,13 +66,13 @@ def _settle(edges: DataFrame, total: int, tolerance: float) -> tuple[DataFrame,
     with laid_out(join_summary(edges, strengths, ["target"])) as graph:
         best = graph.nodes.withColumn("community", F.col("node"))
         state, start = _sweep(graph, best, total, 0)
-        highest, idle = start, 0
-        for seed in count(1):
-            following, modularity = _sweep(graph, state, total, seed)
-            idle = 0 if modularity > highest + tolerance else idle + 1
-            if modularity > highest:
+        highest = start
+        for number in count(1):
+            following, modularity = _sweep(graph, state, total, number)
+            gain = modularity - highest
+            if gain > 0:
                 best, highest = state, modularity
-            if idle == _PATIENCE:
+            if gain <= tolerance:
                 return best.select("node", "community"), highest - start
             state = following
 
