@@ -121,3 +121,8 @@ def mentioned_handles(text: Column) -> Column:
 def retweeted_handle(text: Column) -> Column:
     """The handle that a raw text retweets, as written; empty if the text is no retweet."""
     return F.regexp_extract(text, f"^RT {_HANDLE}", 1)
+
+
+def retweeted_text(text: Column) -> Column:
+    """What follows ``RT @handle: `` at the start of a raw text; null for any other text."""
+    return F.get(matches(text, rf"(?s)\ART {_HANDLE}: (.*)", 2), 0)

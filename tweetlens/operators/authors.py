@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import HOUR, MINUTE, seconds_between, time_slot
-from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, sums
+from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, net_sentiment, sums
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import dated, require
 from tweetlens.operators.scoring import classify
@@ -35,6 +35,19 @@ def author_summary(raw: DataFrame, lookups: Lookups) -> DataFrame:
     return accounts.join(tweets, "userid").select("userid", *activity, *LABEL_COLUMNS, share)
 
 
+def author_balanced_sentiment(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """Per day, the plain ``net`` sentiment beside ``balanced_net``, to which every account contributes equally."""
+    voices = classify(dated(require(raw, "userid")), lookups).groupBy("date", "userid").agg(*label_counts())
+    days = voices.groupBy("date").agg(
+        F.count("*").alias("authors"),
+        F.max("tweets").alias("loudest"),
+        F.avg(net_sentiment()).alias("balanced_net"),
+        *sums("tweets", "negative", "positive"),
+    )
+    loudest_share = (F.col("loudest") / F.col("tweets")).alias("loudest_share")
+    return days.select("date", "tweets", "authors", loudest_share, net_sentiment().alias("net"), "balanced_net")
+
+
 def author_retention(raw: DataFrame) -> DataFrame:
     """The share of each weekly cohort of new authors that posts in each later week. Weeks start on Monday."""
     weeks = dated(require(raw, "userid")).select("userid", F.trunc("date", "week").alias("week")).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlens.functions import sentiment as S
-from tweetlens.functions.expressions import ColumnFunction
+from tweetlens.functions.expressions import ColumnFunction, record
 from tweetlens.operators.cleaning import clean_text
 from tweetlens.operators.lookup import Lookups, with_looked_up
 from tweetlens.operators.prepare import require
@@ -19,8 +19,10 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 
 def labelled_examples(raw: DataFrame, labels: DataFrame) -> DataFrame:
     """One ``tweetid, label, text`` per labelled tweet. Of a tweet's fetched texts, the smallest is taken."""
+    labelled = usable_labels(labels).select("tweetid", "label")
     texts = require(raw, "text").groupBy("tweetid").agg(F.min("text").alias("text"))
-    return usable_labels(labels).select("tweetid", "label").join(texts, "tweetid")
+    # Where the labels are few enough to broadcast, Spark moves the semi join to the scan and shuffles no other text.
+    return labelled.join(texts.join(labelled, "tweetid", "semi"), "tweetid")
 
 
 def precision_and_recall(judged: DataFrame, predicted: str = "sentiment") -> DataFrame:
@@ -28,11 +30,11 @@ def precision_and_recall(judged: DataFrame, predicted: str = "sentiment") -> Dat
 
     def tally(label: str) -> Column:
         is_actual, is_predicted = F.col("label") == label, F.col(predicted) == label
-        return F.struct(
-            F.lit(label).alias("label"),
-            F.count_if(is_actual).alias("examples"),
-            F.count_if(is_predicted).alias("predicted"),
-            F.count_if(is_actual & is_predicted).alias("correct"),
+        return record(
+            label=F.lit(label),
+            examples=F.count_if(is_actual),
+            predicted=F.count_if(is_predicted),
+            correct=F.count_if(is_actual & is_predicted),
         )
 
     tallies = judged.agg(F.array(*map(tally, LABELS)).alias("tallies")).select(F.inline("tallies"))
@@ -41,6 +43,27 @@ def precision_and_recall(judged: DataFrame, predicted: str = "sentiment") -> Dat
     )
 
 
+def calibrated_shares(daily: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per day and label, the lexicon's ``share`` beside the ``calibrated_share`` that people would have given.
+
+    ``daily`` counts tweets by ``date`` and lexicon ``sentiment``. Each count is divided among the labels as people
+    divided the ``judged`` examples with that sentiment, plus one example on which both agree. This removes the
+    rule's bias from the level of the shares, but it damps their swings.
+    """
+    agreeing = judged.sparkSession.range(1).select(F.explode(F.lit(list(LABELS))).alias("label"))
+    examples = judged.select("label", "sentiment").union(agreeing.select("label", "label"))
+    parts = (record(label=F.lit(name), part=F.avg((F.col("label") == name).cast("int"))) for name in LABELS)
+    # One row per label, however many examples there are.
+    division = F.broadcast(examples.groupBy("sentiment").agg(F.array(*parts).alias("parts")))
+    divided = daily.join(division, "sentiment").select("date", "sentiment", "count", F.inline("parts"))
+
+    def share(part: Column) -> Column:
+        return F.sum(F.col("count") * part) / F.sum("count")
+
+    as_labelled = share((F.col("label") == F.col("sentiment")).cast("int")).alias("share")
+    return divided.groupBy("date", "label").agg(as_labelled, share(F.col("part")).alias("calibrated_share"))
+
+
 def label_rule_comparison(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """Cross-tabulate the stored threshold labels with those of the unbiased compound rule."""
     scores = F.col("scores")

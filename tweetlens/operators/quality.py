@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, TimestampType
 
+from tweetlens.functions.dates import DAY, HOUR, WEEK, seconds_between
 from tweetlens.functions.expressions import record
+from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.prepare import dated
+from tweetlens.session import settings
+from tweetlens.sources.exports import ARCHIVE_SCAN
+from tweetlens.sources.scratch import materialize
 
 
 def _profiled_value(position: int, field: StructField) -> Column:
@@ -45,3 +50,30 @@ def duplicate_impact(raw: DataFrame) -> DataFrame:
         (F.count_distinct("tweetid") + F.count_if(F.col("tweetid").isNull())).alias("tweets"),
     )
     return days.withColumn("inflation", F.col("records") / F.col("tweets"))
+
+
+def crawl_delays(raw: DataFrame) -> DataFrame:
+    """Per day of posting, the share of rows fetched within an hour, a day and a week, and the longest delay.
+
+    This tells how soon a day's figures can be taken as final. Rows without a time of fetching, or with one before
+    the posting, are counted as ``untimed`` and left out of the shares.
+    """
+    elapsed = seconds_between(F.col("tweetcreatedts"), F.col("extractedts"))
+    delays = dated(raw).select("date", F.when(elapsed >= 0, elapsed).alias("delay"))
+    limits = {"within_hour": HOUR, "within_day": DAY, "within_week": WEEK}
+    return delays.groupBy("date").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("delay").isNull()).alias("untimed"),
+        *(F.avg((F.col("delay") <= limit).cast("int")).alias(name) for name, limit in limits.items()),
+        (F.max("delay") / HOUR).alias("longest_hours"),
+    )
+
+
+def resent_exports(archive: DataFrame) -> DataFrame:
+    """The exports that repeat an earlier one, their ``original_id``, byte for byte. Ingest loads them again."""
+    with settings(archive.sparkSession, ARCHIVE_SCAN):
+        deliveries = materialize(archive.select("file_id", "delivered_at", F.sha2("content", 256).alias("digest")))
+    first = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("original_id")
+    originals = deliveries.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    resent = join_summary(deliveries, originals, ["digest"]).where(F.col("file_id") != F.col("original_id"))
+    return resent.select("file_id", "delivered_at", "original_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import day_of
-from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, label_shares
+from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, label_shares, net_sentiment
 from tweetlens.operators.insights import roll_up
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import require
@@ -63,6 +63,22 @@ def rolling_net_sentiment(lake: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_shifts(lake: DataFrame, history_days: int = 14, min_tweets: int = 30, min_z: float = 3.0) -> DataFrame:
+    """Each day's ``net`` sentiment against that of the days before, and their difference in standard errors, ``z``.
+
+    A day has ``shifted`` if ``z`` reaches ``min_z`` either way, with at least ``min_tweets`` on both sides.
+    """
+    days = lake.groupBy("date").agg(*label_counts())
+    before = {name: F.sum(name).over(days_back(history_days, 1)) for name in ("tweets", "negative", "positive")}
+    prior_net = (before["positive"] - before["negative"]) / before["tweets"]
+    # A tweet's mood is -1, 0 or 1, so its mean square is the share of tweets that are not neutral.
+    variance = (before["positive"] + before["negative"]) / before["tweets"] - prior_net * prior_net
+    z = F.try_divide(net_sentiment() - prior_net, F.sqrt(variance * (1 / F.col("tweets") + 1 / before["tweets"])))
+    shifted = z.isNotNull() & (F.abs(z) >= min_z) & (F.least("tweets", before["tweets"]) >= min_tweets)
+    measures = {"net": net_sentiment(), "prior_net": prior_net, "z": z, "shifted": shifted}
+    return days.withColumns(measures).drop(*LABEL_COLUMNS)
+
+
 def _spike_days(lake: DataFrame, history_days: int, factor: float) -> DataFrame:
     days = lake.groupBy("date").agg(F.count("*").alias("tweets"))
     looking_back = days.withColumns(

@@ -1,8 +1,8 @@
-"""Accounts: their activity and profiles, coordination between them, and the mention graph."""
+"""Accounts: their activity and profiles, coordination between them, mentions and retweets."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.operators import authors, coordination, mentions
+from tweetlens.operators import authors, cascades, coordination, mentions
 from tweetlens.queries import sql
 from tweetlens.queries.workspace import Workspace
 from tweetlens.sources.tables import read_lookups, read_table
@@ -22,6 +22,20 @@ AUTHOR_SUMMARY_SQL = f"""
     FROM {sql.classified(_POSTS)} GROUP BY userid"""
 
 
+def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment with one voice per account, so that an automated account cannot set the day's mood."""
+    tweets = read_table(spark, data_dir, "tweets", spread=True)
+    return authors.author_balanced_sentiment(tweets, read_lookups(spark, data_dir))
+
+
+AUTHOR_BALANCED_SENTIMENT_SQL = f"""
+    SELECT date, count(*) AS tweets, count(DISTINCT userid) AS authors, max(posted) / tweets AS loudest_share,
+           avg(mood) AS net, sum(mood / posted) / authors AS balanced_net
+    FROM (SELECT date, userid, {sql.MOOD} AS mood, count(*) OVER (PARTITION BY date, userid) AS posted
+          FROM {sql.classified(_POSTS)})
+    GROUP BY date"""
+
+
 def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each account's successive profiles, from the snapshots that come with its tweets."""
     dataset = Workspace(spark, data_dir, "profiles").dataset
@@ -114,3 +128,25 @@ def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of the mention graph, with the size, attention and sentiment of each."""
     tweets = read_table(spark, data_dir, "tweets", spread=True)
     return mentions.community_sentiment(tweets, read_lookups(spark, data_dir))
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast each retweeted post spread, and the label that it carried into the counts."""
+    tweets = read_table(spark, data_dir, "tweets", spread=True)
+    return cascades.retweet_cascades(tweets, read_lookups(spark, data_dir))
+
+
+RETWEET_CASCADES_SQL = rf"""
+    WITH retweets AS (
+        SELECT lower(regexp_extract(text, '@(\w+)', 1)) AS author, text[strpos(text, ':') + 2:] AS post, userid,
+               tweetcreatedts
+        FROM {_POSTS} WHERE regexp_matches(text, '^RT @\w{{1,15}}: ')),
+    originals AS (
+        SELECT lower(username) AS author, text AS post, min(tweetcreatedts) AS posted_at FROM tweets GROUP BY ALL),
+    spread AS (
+        SELECT author, post, post AS text, posted_at, count(*) AS records, count(DISTINCT userid) AS retweeters,
+               if(posted_at IS NULL, NULL,
+                  count(DISTINCT userid) FILTER (tweetcreatedts <= posted_at + INTERVAL 1 HOUR)) AS in_first_hour,
+               min(tweetcreatedts) AS first_at, max(tweetcreatedts) AS last_at
+        FROM retweets LEFT JOIN originals USING (author, post) GROUP BY author, post, posted_at)
+    SELECT * EXCLUDE (text, compound) FROM {sql.classified("spread")}"""

@@ -74,3 +74,28 @@ DUPLICATE_IMPACT_SQL = f"""
     SELECT date, sum(copies)::BIGINT AS records, records - count(*) AS exact_copies,
            count(DISTINCT tweetid) + count(*) FILTER (tweetid IS NULL) AS tweets, records / tweets AS inflation
     FROM (SELECT *, count(*) AS copies FROM {sql.dated("tweets")} GROUP BY ALL) GROUP BY date"""
+
+
+def crawl_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after posting each day's tweets were fetched, and so how soon a day's counts are final."""
+    return quality.crawl_delays(read_table(spark, data_dir, "tweets"))
+
+
+CRAWL_DELAYS_SQL = f"""
+    SELECT date, count(*) AS records, records - count(hours) AS untimed, avg((hours <= 1)::INT) AS within_hour,
+           avg((hours <= 24)::INT) AS within_day, avg((hours <= 168)::INT) AS within_week, max(hours) AS longest_hours
+    FROM (SELECT date, if(extractedts >= tweetcreatedts, epoch_us(extractedts) - epoch_us(tweetcreatedts), NULL)
+                       / 3600e6 AS hours
+          FROM {sql.dated("tweets")})
+    GROUP BY date"""
+
+
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that were delivered again under a new id, and whose tweets therefore count twice."""
+    return quality.resent_exports(read_table(spark, data_dir, "export_files"))
+
+
+RESENT_EXPORTS_SQL = """
+    SELECT file_id, delivered_at,
+           first(file_id) OVER (PARTITION BY content ORDER BY delivered_at, file_id) AS original_id
+    FROM export_files QUALIFY file_id <> original_id"""

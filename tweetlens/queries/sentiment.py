@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions.sentiment import VALENCE_UNITS, threshold_label
-from tweetlens.operators import content, evaluation, scoring
+from tweetlens.operators import content, evaluation, insights, scoring
 from tweetlens.operators.cleaning import clean_text
 from tweetlens.operators.lookup import Lookups
-from tweetlens.operators.prepare import in_language
+from tweetlens.operators.prepare import enrich, in_language
 from tweetlens.queries import sql
+from tweetlens.schema import LABELS
 from tweetlens.sources.tables import read_lookups, read_table
 
 _CLEAN_TWEETS = sql.cleaned("tweets")
@@ -84,11 +85,14 @@ LABEL_RULE_COMPARISON_SQL = f"""
     FROM {sql.classified("tweets")} GROUP BY 1, 2"""
 
 
+def _judged_examples(spark: SparkSession, data_dir: str, tweets: DataFrame, lookups: Lookups) -> DataFrame:
+    return scoring.classify(evaluation.labelled_examples(tweets, read_table(spark, data_dir, "tweet_labels")), lookups)
+
+
 def rule_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the lexicon labels against human labels."""
-    tweets, labels = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "tweet_labels")
-    judged = scoring.classify(evaluation.labelled_examples(tweets, labels), read_lookups(spark, data_dir))
-    return evaluation.precision_and_recall(judged)
+    tweets = read_table(spark, data_dir, "tweets")
+    return evaluation.precision_and_recall(_judged_examples(spark, data_dir, tweets, read_lookups(spark, data_dir)))
 
 
 RULE_LABEL_ACCURACY_SQL = f"""
@@ -101,6 +105,23 @@ RULE_LABEL_ACCURACY_SQL = f"""
           FROM (VALUES ('NEGATIVE'), ('NEUTRAL'), ('POSITIVE')) classes(label))"""
 
 
+def calibrated_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily label shares of English tweets, corrected by how people labelled the tweets that got each label."""
+    english, lookups = in_language(read_table(spark, data_dir, "tweets", spread=True)), read_lookups(spark, data_dir)
+    daily = insights.daily_sentiment_counts(enrich(english, lookups))
+    return evaluation.calibrated_shares(daily, _judged_examples(spark, data_dir, english, lookups))
+
+
+CALIBRATED_SENTIMENT_SHARES_SQL = f"""
+    WITH tweets AS (FROM main.tweets WHERE language = 'en'),
+    judged AS (SELECT sentiment, list(label) AS labels FROM {sql.classified(EXAMPLES)} GROUP BY sentiment)
+    SELECT date, label, avg((sentiment = label)::INT) AS share,
+           avg(len(list_filter(verdicts, lambda verdict: verdict = label)) / len(verdicts)) AS calibrated_share
+    FROM (SELECT date, sentiment, list_append(labels, sentiment) AS verdicts, unnest({list(LABELS)}) AS label
+          FROM {sql.enriched("tweets")} LEFT JOIN judged USING (sentiment))
+    GROUP BY date, label"""
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how much of the stored text the one lexicon can score at all."""
     lake = read_table(spark, data_dir, "tweet_lake", spread=True)

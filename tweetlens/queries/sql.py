@@ -13,6 +13,8 @@ ENGLISH_LAKE = "(FROM tweet_lake WHERE language = 'en')"
 
 POSTING_DAY = "timezone('UTC', tweetcreatedts)::DATE"
 
+MOOD = "(sentiment = 'POSITIVE')::INT - (sentiment = 'NEGATIVE')::INT"
+
 LABEL_COUNTS = """
     count(*) FILTER (sentiment = 'NEGATIVE') AS negative,
     count(*) FILTER (sentiment = 'NEUTRAL') AS neutral,

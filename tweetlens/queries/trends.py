@@ -65,8 +65,8 @@ def rolling_net_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_net_sentiment(read_table(spark, data_dir, "tweet_lake"))
 
 
-ROLLING_NET_SENTIMENT_SQL = """
-    WITH signed AS (SELECT *, (sentiment = 'POSITIVE')::INT - (sentiment = 'NEGATIVE')::INT AS mood FROM tweet_lake)
+ROLLING_NET_SENTIMENT_SQL = f"""
+    WITH signed AS (SELECT *, {sql.MOOD} AS mood FROM tweet_lake)
     SELECT d.language, d.date, count(*) FILTER (d.date - s.date < 7) AS tweets_7d,
            avg(mood) FILTER (d.date - s.date < 7) AS net_7d, avg(mood) FILTER (d.date - s.date >= 7) AS prior_net_7d
     FROM (SELECT DISTINCT language, date FROM tweet_lake) d
@@ -74,6 +74,20 @@ ROLLING_NET_SENTIMENT_SQL = """
     GROUP BY d.language, d.date"""
 
 
+def sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's mood differs from that of the two weeks before by more than chance would explain."""
+    return trends.sentiment_shifts(read_table(spark, data_dir, "tweet_lake"))
+
+
+SENTIMENT_SHIFTS_SQL = f"""
+    WITH signed AS (SELECT date, {sql.MOOD} AS mood FROM tweet_lake),
+    days AS (SELECT date, count(*) AS tweets, avg(mood) AS net FROM signed GROUP BY date)
+    SELECT d.date, tweets, net, avg(mood) AS prior_net,
+           (net - prior_net) / nullif(sqrt(var_pop(mood) * (1 / tweets + 1 / count(mood))), 0) AS z,
+           coalesce(abs(z) >= 3 AND least(tweets, count(mood)) >= 30, false) AS shifted
+    FROM days d LEFT JOIN signed s ON s.date BETWEEN d.date - 14 AND d.date - 1 GROUP BY d.date, tweets, net"""
+
+
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which volume jumped to over twice its two-week median, and the hashtag behind each jump."""
     return trends.volume_spikes(read_table(spark, data_dir, "tweet_lake"), read_lookups(spark, data_dir))
