@@ -43,6 +43,12 @@ def test_ingest_replaces_the_lake_and_counts_days_in_the_given_zone(spark, looku
     assert stored == {("love", "POSITIVE", day(0)): 2, ("None", "NEUTRAL", day(2)): 1}
 
 
+def test_ingest_does_not_replace_a_folder_that_is_no_lake(spark, lookups, source, tmp_path):
+    with pytest.raises(ValueError, match="no lake"):
+        ingest(spark, source, str(tmp_path), lookups)
+    assert (tmp_path / "exports" / "first.csv").exists()
+
+
 def test_ingest_spreads_one_export_of_equal_records_evenly(spark, lookups, tmp_path):
     write_export(tmp_path / "only.csv", [CHEERFUL] * 2400)
     ingest(spark, str(tmp_path / "only.csv"), str(tmp_path / "lake"), lookups)
@@ -51,15 +57,14 @@ def test_ingest_spreads_one_export_of_equal_records_evenly(spark, lookups, tmp_p
 
 @pytest.mark.parametrize("largest", [100, 4000], ids=["modest exports", "one huge export"])
 def test_a_large_delivery_is_shuffled_only_to_split_a_huge_export(spark, lookups, tmp_path, largest):
-    sizes = [largest, *range(40, 100), *range(40, 100)]
+    sizes = [largest] + list(range(40, 100)) * 4
     for number, size in enumerate(sizes):
         write_export(tmp_path / "exports" / f"{number}.csv", [CHEERFUL] * size)
-        write_export(tmp_path / "exports" / f"{number}-again.csv", [CHEERFUL] * min(size, 100))
     with patch("tweetlens.plans.ingest.rebalance", wraps=rebalance) as shuffle:
         ingest(spark, str(tmp_path / "exports"), str(tmp_path / "lake"), lookups, bytes_per_file=50_000)
     assert shuffle.called == (largest > 100)
     layout = describe_lake(spark, str(tmp_path / "lake")).first()
-    assert layout.row_count == 2 * sum(sizes) - largest + 100
+    assert layout.row_count == sum(sizes)
     assert layout.files > 24 and layout.largest < 1.25 * layout.row_count / layout.files
 
 

@@ -80,9 +80,9 @@ class SentimentModel:
     lookups: Lookups
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the pipeline and its lookup tables."""
+        """Store the pipeline and its lookup tables in a new folder."""
         writes = (
-            lambda: self.pipeline.write().overwrite().save(f"{folder}/pipeline"),
+            lambda: self.pipeline.save(f"{folder}/pipeline"),
             lambda: write_lookups(self.lookups, f"{folder}/lookups"),
         )
         concurrently(spark, lambda write: write(), writes)
@@ -112,5 +112,5 @@ def train(examples: DataFrame, lookups: Lookups, folder: str, setting: Setting =
     tested = predict(pipeline, prepared.where(held_out))
     verdicts = {"model_accuracy": F.col("predicted"), "lexicon_accuracy": threshold_label(F.col("scores"))}
     accuracies = [F.avg((verdict == F.col("label")).cast("int")).alias(name) for name, verdict in verdicts.items()]
-    tested.agg(F.count("*").alias("examples"), *accuracies).write.mode("overwrite").parquet(f"{folder}/accuracy")
+    tested.agg(F.count("*").alias("examples"), *accuracies).write.parquet(f"{folder}/accuracy")
     return tested.select("tweetid", "label", "predicted", "confidence")

@@ -9,7 +9,7 @@ from tweetlens.sources.scratch import materialize
 
 
 def audit_exports(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
-    """Write malformed and undated records to ``quarantine``, and count them per file that has records.
+    """Write malformed and undated records to the new folder ``quarantine``, and count them per file with records.
 
     A record is malformed if it has the wrong number of fields or an unreadable number or time. Ingest keeps it with
     nulls unless it is also undated.
@@ -25,7 +25,7 @@ def audit_exports(spark: SparkSession, source: str, quarantine: str) -> DataFram
 
     reason = F.concat_ws(", ", F.when(malformed, "malformed"), F.when(undated, "undated")).alias("reason")
     faults = findings.where(malformed | undated).withColumnRenamed("count", "copies")
-    faults.select("file_id", "path", reason, "copies", "record.*").write.mode("overwrite").parquet(quarantine)
+    faults.select("file_id", "path", reason, "copies", "record.*").write.parquet(quarantine)
 
     def tally(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)

@@ -13,11 +13,11 @@ LEXICON_TABLE = "lexicon"
 def accept_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """The ``token`` and ``valence`` of the valid ``lines``, of which a token's last one wins.
 
-    Rejected lines go to ``quarantine`` with their number and the reason.
+    Rejected lines go to the new folder ``quarantine`` with their number and the reason.
     """
     parsed = parse_lexicon_lines(lines)
     rejected = F.col("reason").isNotNull()
-    parsed.where(rejected).select("line_no", "line", "reason").write.mode("overwrite").parquet(quarantine)
+    parsed.where(rejected).select("line_no", "line", "reason").write.parquet(quarantine)
     return parsed.where(~rejected).groupBy("token").agg(F.max_by("valence", "line_no").alias("valence"))
 
 

@@ -1,16 +1,20 @@
 """The lake: a folder of Parquet files with cleaned, labelled and dated tweets."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetlens.operators.distribution import TASK_BYTES, scan_bytes
+from tweetlens.sources.filesystem import Files
 
 DEFAULT_FILES = 24
 
 # The most input that one lake file is meant to hold.
 BYTES_PER_FILE = 4 * TASK_BYTES
 
+_LAKE_ENTRY = r"part-.*\.parquet|date=.*"
+
 
 def file_count_for(scan: DataFrame, bytes_per_file: int = BYTES_PER_FILE) -> int:
     """How many lake files the rows of ``scan`` should fill: 24, or more once those would grow too large."""
@@ -18,7 +22,10 @@ def file_count_for(scan: DataFrame, bytes_per_file: int = BYTES_PER_FILE) -> int
 
 
 def write_lake(rows: DataFrame, path: str) -> None:
-    """Replace the lake, with one file per partition of ``rows``."""
+    """Replace the lake, with one file per partition of ``rows``. A folder that holds anything else is refused."""
+    names = Files(rows.sparkSession).names_in(path)
+    if foreign := [name for name in names if not re.fullmatch(_LAKE_ENTRY, name)]:
+        raise ValueError(f"{path} holds {foreign[0]}, so it is no lake and will not be replaced.")
     rows.write.mode("overwrite").parquet(path)
 
 

@@ -29,6 +29,6 @@ def parse_lexicon_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_lexicon_file(lexicon: DataFrame, folder: str) -> None:
-    """Write ``token`` and ``valence`` in the form that :func:`parse_lexicon_lines` accepts."""
+    """Write ``token`` and ``valence`` to a new folder, in the form that :func:`parse_lexicon_lines` accepts."""
     line = F.concat_ws("\t", "token", F.col("valence").cast("decimal(5,4)"))
-    lexicon.select(line).hint("rebalance").write.mode("overwrite").text(folder)
+    lexicon.select(line).hint("rebalance").write.text(folder)

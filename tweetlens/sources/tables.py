@@ -57,9 +57,9 @@ def read_lookups(spark: SparkSession, data_dir: str, max_inline_rows: int = MAX_
 
 
 def write_lookups(lookups: Lookups, folder: str) -> None:
-    """Store the lookup tables in a folder from which :func:`read_lookups` can read them."""
+    """Store the lookup tables for :func:`read_lookups`, in a folder that holds none yet."""
 
     def write(field: str) -> None:
-        getattr(lookups, field).table.write.mode("overwrite").parquet(table_path(folder, _LOOKUP_TABLES[field]))
+        getattr(lookups, field).table.write.parquet(table_path(folder, _LOOKUP_TABLES[field]))
 
     concurrently(lookups.lexicon.table.sparkSession, write, _LOOKUP_TABLES)
