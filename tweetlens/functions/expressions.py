@@ -24,6 +24,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def digest(text: Column) -> Column:
+    """32 bytes that stand for a whole text, as a join key that is cheap to shuffle."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given fields."""
     return F.struct(*(field.alias(name) for name, field in fields.items()))

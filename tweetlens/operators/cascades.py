@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import HOUR, seconds_between
+from tweetlens.functions.expressions import digest
 from tweetlens.functions.tallies import sums
 from tweetlens.functions.text import retweeted_handle, retweeted_text
 from tweetlens.operators.distribution import join_summary
@@ -12,7 +13,17 @@ from tweetlens.operators.prepare import require
 from tweetlens.operators.scoring import classify
 from tweetlens.sources.scratch import materialize
 
-_POST = ["author", "post"]
+_KEY = ["author", "digest"]
+
+
+def _retweeters(raw: DataFrame) -> DataFrame:
+    """One row per retweeted post and account that retweeted it."""
+    text, posted = F.col("text"), F.col("tweetcreatedts")
+    source = F.lower(retweeted_handle(text)).alias("author"), retweeted_text(text).alias("post")
+    retweets = require(raw, "userid", "tweetcreatedts").where(text.startswith("RT @")).select(*source, "userid", posted)
+    span = F.min(posted).alias("first_at"), F.max(posted).alias("last_at")
+    accounts = require(retweets, "post").groupBy("author", "post", "userid").agg(F.count("*").alias("records"), *span)
+    return accounts.withColumn("digest", digest(F.col("post")))
 
 
 def retweet_cascades(raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -21,17 +32,11 @@ def retweet_cascades(raw: DataFrame, lookups: Lookups) -> DataFrame:
     Where the original was fetched too, ``posted_at`` is its time and ``in_first_hour`` counts the accounts that had
     retweeted it an hour later. Both are null otherwise.
     """
-    text, posted = F.col("text"), F.col("tweetcreatedts")
-    source = F.lower(retweeted_handle(text)).alias("author"), retweeted_text(text).alias("post")
-    retweets = require(raw, "userid", "tweetcreatedts").where(text.startswith("RT @")).select(*source, "userid", posted)
-    span = F.min(posted).alias("first_at"), F.max(posted).alias("last_at")
-    retweeters = require(retweets, "post").groupBy(*_POST, "userid").agg(F.count("*").alias("records"), *span)
-    posts = raw.groupBy(F.lower("username").alias("author"), text.alias("post"))
-    originals = posts.agg(F.min(posted).alias("posted_at"))
-
-    # Spark would not split a viral post in a join whose partitioning the aggregation below goes on to use.
-    timed = materialize(join_summary(retweeters, originals, _POST, "left"))
-    cascades = timed.groupBy(*_POST, "posted_at").agg(
+    retweeters = materialize(_retweeters(raw))
+    posts = raw.groupBy(F.lower("username").alias("author"), digest(F.col("text")).alias("digest"))
+    originals = posts.agg(F.min("tweetcreatedts").alias("posted_at")).join(retweeters.select(_KEY).distinct(), _KEY)
+    timed = join_summary(retweeters, originals, _KEY, "left")
+    cascades = timed.groupBy("author", "post", "posted_at").agg(
         *sums("records"),
         F.count("*").alias("retweeters"),
         F.sum((seconds_between(F.col("posted_at"), F.col("first_at")) <= HOUR).cast("int")).alias("in_first_hour"),

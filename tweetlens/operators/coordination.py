@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import MICROS_PER_SECOND, time_slot
+from tweetlens.functions.expressions import digest
 from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.prepare import require
 from tweetlens.sources.scratch import materialize
@@ -22,7 +23,7 @@ def _posts(raw: DataFrame, seconds: int, min_length: int) -> DataFrame:
         require(raw, "userid", "tweetcreatedts")
         .where(own_words)
         .select(
-            F.unhex(F.sha2("text", 256)).alias("digest"),
+            digest(F.col("text")).alias("digest"),
             "userid",
             time_slot(F.col("tweetcreatedts"), seconds).alias("slot"),
             F.unix_micros("tweetcreatedts").alias("at"),
