@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.builders import at, day, listed, write_export
-from tweetlens.cli import main
+from tests.builders import at, bag, day, listed, tag_list, write_export
+from tweetlens.cli import STREAM_JOBS, main
 from tweetlens.plans.dashboard import DAILY_SENTIMENT
 from tweetlens.sources.warehouse import TWEETS_TABLE
 
@@ -43,6 +43,22 @@ def test_stages_and_upkeep_one_by_one(spark, run, dataset, tmp_path):
     assert sorted(listed(dataset.read(DAILY_SENTIMENT))) == [(day(0), "NEGATIVE", 1), (day(5), "NEGATIVE", 1)]
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_streaming_job_runs_on_exports(spark, run, tmp_path, job):
+    post = {"userid": 1, "tweetid": 1, "hashtags": tag_list("a"), "language": "en"}
+    write_export(tmp_path / "exports" / "2.csv", [MILD | post])
+    run("watch " + job + " {0}/exports {0}/state --lookups {0}/lookups --output {0}/result")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == (4 if job == "hashtag-windows" else 1)
+
+
+def test_a_trained_model_labels_in_place_of_the_rule(spark, run, tmp_path):
+    write_export(tmp_path / "exports" / "2.csv", [MILD | {"tweetid": number} for number in range(30)])
+    spark.range(30).selectExpr("id AS tweetid", "'POSITIVE' AS label").write.parquet(str(tmp_path / "labels"))
+    run("train {0}/exports {0}/labels {0}/model --lookups {0}/lookups")
+    run("ingest {0}/exports {0}/lake --lookups {0}/lookups --model {0}/model")
+    assert bag(spark.read.parquet(str(tmp_path / "lake")), "sentiment") == {("POSITIVE",): 31}
+
+
 def test_a_ready_made_query(spark, data_dir, capsys):
     main(["query", "sentiment_counts", data_dir])
     assert "NEUTRAL" in capsys.readouterr().out

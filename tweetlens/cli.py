@@ -1,14 +1,18 @@
-"""Run the batch jobs and the ready-made queries from a shell or a scheduler."""
+"""Run the jobs and the ready-made queries from a shell or a scheduler."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetlens.functions.dates import UTC
 from tweetlens.functions.sentiment import compound_label, threshold_label
+from tweetlens.learning.classifier import SentimentModel, train
+from tweetlens.operators.evaluation import labelled_examples, precision_and_recall
+from tweetlens.operators.scoring import classify
 from tweetlens.plans import dashboard, maintenance
 from tweetlens.plans.audit import audit_exports
 from tweetlens.plans.incremental import append_new_exports
@@ -17,20 +21,38 @@ from tweetlens.plans.lexicon import accept_lines
 from tweetlens.plans.refresh import full_refresh, reconcile
 from tweetlens.queries import all_queries
 from tweetlens.session import build_session
+from tweetlens.sources.exports import read_exports, stream_exports
 from tweetlens.sources.lexicon_files import read_lexicon_lines
 from tweetlens.sources.standard_lookups import standard_lookups
 from tweetlens.sources.tables import read_lookups, write_lookups
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.streaming.counts import DailySentiment, DailyVolume, HashtagWindows, HourlyCounts, TopHashtags
+from tweetlens.streaming.dedupe import FirstArrivals
+from tweetlens.streaming.sessions import AuthorSessions
 
 LABEL_RULES = {"threshold": threshold_label, "compound": compound_label}
 
+STREAM_JOBS = {
+    "daily-volume": lambda spark, folder, _: DailyVolume(spark, folder),
+    "hourly-volume": lambda spark, folder, _: HourlyCounts(spark, folder),
+    "first-arrivals": lambda spark, folder, _: FirstArrivals(spark, folder),
+    "sessions": lambda spark, folder, _: AuthorSessions(spark, folder),
+    "daily-sentiment": DailySentiment,
+    "top-hashtags": TopHashtags,
+    "hashtag-windows": HashtagWindows,
+}
+
 
 def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
     return Dataset(spark, args.dataset, args.location)
 
 
-def _ingest_options(args: Namespace) -> dict[str, Any]:
-    return {"files": args.files, "zone": args.zone, "rule": LABEL_RULES[args.rule]}
+def _labelling(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """The options that decide the day and the label of a new row."""
+    if args.model:
+        model = SentimentModel.load(spark, args.model)
+        return {"zone": args.zone, "labeller": lambda raw, _: model.classify(raw)}
+    return {"zone": args.zone, "labeller": partial(classify, rule=LABEL_RULES[args.rule])}
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> None:
@@ -41,7 +63,8 @@ def _lookups(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the lake with the cleaned, labelled and dated records of CSV exports."""
-    ingest(spark, args.source, args.lake, read_lookups(spark, args.lookups), **_ingest_options(args))
+    lookups = read_lookups(spark, args.lookups)
+    ingest(spark, args.source, args.lake, lookups, files=args.files, **_labelling(spark, args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -57,13 +80,14 @@ def _insights(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run ingest, load and insights in turn, and check that their outputs agree."""
     dataset, lookups = _dataset(spark, args), read_lookups(spark, args.lookups)
-    run = full_refresh(args.source, args.root, dataset, lookups, args.run, **_ingest_options(args))
+    run = full_refresh(args.source, args.root, dataset, lookups, args.run, files=args.files, **_labelling(spark, args))
     return reconcile(args.root, dataset, run)
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Add the exports that were not loaded before to the warehouse table."""
-    append_new_exports(args.source, args.state, _dataset(spark, args), read_lookups(spark, args.lookups), args.table)
+    dataset, lookups = _dataset(spark, args), read_lookups(spark, args.lookups)
+    append_new_exports(args.source, args.state, dataset, lookups, args.table, **_labelling(spark, args))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,7 +102,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _relabel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label the warehouse table again, and count what changed."""
-    return maintenance.relabel(_dataset(spark, args), read_lookups(spark, args.lookups), args.table)
+    dataset, lookups = _dataset(spark, args), read_lookups(spark, args.lookups)
+    return maintenance.relabel(dataset, lookups, args.table, LABEL_RULES[args.rule])
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -86,25 +111,40 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     print(f"Dropped {len(maintenance.expire_old_days(_dataset(spark, args), args.table, args.keep_days))} days")
 
 
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a stored result current as exports land in a folder."""
+    job = STREAM_JOBS[args.job](spark, args.state, read_lookups(spark, args.lookups))
+    job.start(stream_exports(spark, args.source), every=args.every).awaitTermination()
+    return job.result()
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a model on human labels, and report its precision and recall on held-out tweets."""
+    examples = labelled_examples(read_exports(spark, args.source), spark.read.parquet(args.labels))
+    return precision_and_recall(train(examples, read_lookups(spark, args.lookups), args.model), "predicted")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     return all_queries()[args.name](spark, args.tables)
 
 
-_INGEST_FLAGS = ("--lookups", "--files", "--zone", "--rule")
+_LABELLING = ("--lookups", "--zone", "--rule", "--model")
 _TABLE = ("dataset", "--location", "--table")
 
 _COMMANDS = {
     "lookups": (_lookups, "lexicon", "--lookups"),
-    "ingest": (_ingest, "source", "lake", *_INGEST_FLAGS),
+    "ingest": (_ingest, "source", "lake", "--files", *_LABELLING),
     "load": (_load, "lake", *_TABLE),
     "insights": (_insights, *_TABLE, "--lookups"),
-    "refresh": (_refresh, "source", "root", "dataset", "--location", "--run", *_INGEST_FLAGS, "--output"),
-    "append": (_append, "source", "state", *_TABLE, "--lookups"),
+    "refresh": (_refresh, "source", "root", "dataset", "--location", "--run", "--files", *_LABELLING, "--output"),
+    "append": (_append, "source", "state", *_TABLE, *_LABELLING),
     "audit": (_audit, "source", "quarantine", "--output"),
     "compact": (_compact, "lake", "--files"),
-    "relabel": (_relabel, *_TABLE, "--lookups", "--output"),
+    "relabel": (_relabel, *_TABLE, "--lookups", "--rule", "--output"),
     "expire": (_expire, *_TABLE, "--keep-days"),
+    "watch": (_watch, "job", "source", "state", "--lookups", "--every", "--output"),
+    "train": (_train, "source", "labels", "model", "--lookups", "--output"),
     "query": (_query, "name", "tables", "--output"),
 }
 
@@ -112,11 +152,14 @@ _ARGUMENTS = {
     "source": {"help": "folder or path pattern of the CSV exports"},
     "lake": {"help": "folder of the Parquet lake"},
     "root": {"help": "folder for the lake and the record of finished stages"},
-    "state": {"help": "folder for the record of loaded files"},
-    "quarantine": {"help": "folder for the faulty records"},
+    "state": {"help": "folder in which the job keeps what it has done so far"},
+    "quarantine": {"help": "new folder for the faulty records"},
     "dataset": {"help": "database in the session's catalog"},
     "lexicon": {"help": "file with a token, a tab and a valence on each line"},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
+    "job": {"choices": STREAM_JOBS, "metavar": "job", "help": "one of: %(choices)s"},
+    "labels": {"help": "Parquet table of tweetid and label"},
+    "model": {"help": "new folder for the model"},
     "tables": {"help": "folder that holds each input table as <name>.parquet"},
     "--lookups": {"required": True, "help": "folder of the lookup tables"},
     "--location": {"help": "where the dataset is stored, unless in the catalog's warehouse folder"},
@@ -124,6 +167,8 @@ _ARGUMENTS = {
     "--files": {"type": int, "help": "number of lake files (default: 24, or more for a large lake)"},
     "--zone": {"default": UTC, "help": "time zone in which days are counted (default: %(default)s)"},
     "--rule": {"choices": LABEL_RULES, "default": "threshold", "help": "label rule (default: %(default)s)"},
+    "--model": {"help": "folder of a trained model that labels in place of the rule"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'; without it, catch up and stop"},
     "--run": {"help": "name of this run; give it again to resume at the stage that failed"},
     "--keep-days": {"type": int, "default": maintenance.RETENTION_DAYS, "help": "(default: %(default)s)"},
     "--output": {"help": "new folder for the whole report as Parquet; without it, the first rows are printed"},
@@ -139,6 +184,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    listing = subparsers.choices["query"]
+    listing.formatter_class = RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
     return parser
 
 

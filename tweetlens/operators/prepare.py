@@ -1,15 +1,18 @@
 """Turn raw tweets into the rows of the lake."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import UTC, day_of
-from tweetlens.functions.expressions import ColumnFunction
-from tweetlens.functions.sentiment import threshold_label
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import classify
 from tweetlens.schema import ENGLISH, KEPT_COLUMNS, LAKE_COLUMNS, RAW_SCHEMA
 
+# Cleans ``text`` and adds ``sentiment``: the lexicon with one of its rules, or a trained model.
+Labeller = Callable[[DataFrame, Lookups], DataFrame]
+
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have a value in all of ``columns``. Unlike ``dropna``, this reaches the file scan."""
@@ -38,10 +41,10 @@ def in_language(rows: DataFrame, language: str = ENGLISH) -> DataFrame:
     return rows.where(F.col("language") == language)
 
 
-def enrich(raw: DataFrame, lookups: Lookups, zone: str = UTC, rule: ColumnFunction = threshold_label) -> DataFrame:
+def enrich(raw: DataFrame, lookups: Lookups, zone: str = UTC, labeller: Labeller = classify) -> DataFrame:
     """Clean, label and date raw tweets. Undated rows are dropped; repeated rows are not.
 
     The result has the lake's columns, preceded by any that the caller added to the raw ones.
     """
-    labelled = classify(prune_columns(dated(raw, zone)), lookups, rule)
+    labelled = labeller(prune_columns(dated(raw, zone)), lookups)
     return labelled.select(*(name for name in labelled.columns if name not in LAKE_COLUMNS), *LAKE_COLUMNS)

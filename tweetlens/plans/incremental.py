@@ -3,18 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlens.functions.dates import UTC
 from tweetlens.operators.distribution import rebalance
 from tweetlens.operators.lookup import Lookups
-from tweetlens.operators.prepare import enrich, require
+from tweetlens.operators.prepare import Labeller, enrich, require
+from tweetlens.operators.scoring import classify
 from tweetlens.schema import KEPT_COLUMNS
-from tweetlens.session import LISTING_TASKS, SMALL_TASKS, settings, sized_to_cluster
+from tweetlens.session import SMALL_TASKS, quick_listing, settings
 from tweetlens.sources.exports import stream_exports
 from tweetlens.sources.filesystem import Ledger
 from tweetlens.sources.updatable import UpdatableTable, write_partitioned
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 
 
-def append_new_exports(source: str, state: str, dataset: Dataset, lookups: Lookups, table: str = TWEETS_TABLE) -> int:
+def append_new_exports(
+    source: str,
+    state: str,
+    dataset: Dataset,
+    lookups: Lookups,
+    table: str = TWEETS_TABLE,
+    *,
+    zone: str = UTC,
+    labeller: Labeller = classify,
+) -> int:
     """Append the exports under ``source`` that were not loaded before to ``table``, and return the records read.
 
     The folder ``state`` holds the record of loaded files, which is a stream's checkpoint. A file is known by its
@@ -29,12 +40,12 @@ def append_new_exports(source: str, state: str, dataset: Dataset, lookups: Looku
     def load(records: DataFrame, number: int) -> None:
         staged = f"{state}/staged_rows/{number}"
         if str(number) not in staged_loads:
-            write_partitioned(enrich(rebalance(records), lookups).select(columns), staged, "date")
+            write_partitioned(enrich(rebalance(records), lookups, zone, labeller).select(columns), staged, "date")
             staged_loads.record(str(number))
         dataset.move_in_days(table, staged)
 
     writer = stream_exports(spark, source).select(*KEPT_COLUMNS, "tweetcreatedts").writeStream.foreachBatch(load)
-    with settings(spark, {**SMALL_TASKS, **sized_to_cluster(spark, LISTING_TASKS)}):
+    with settings(spark, {**SMALL_TASKS, **quick_listing(spark)}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{state}/loaded_files")
         query.awaitTermination()
     return sum(progress.numInputRows for progress in query.recentProgress)

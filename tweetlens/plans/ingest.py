@@ -3,11 +3,10 @@
 from pyspark.sql import SparkSession
 
 from tweetlens.functions.dates import UTC
-from tweetlens.functions.expressions import ColumnFunction
-from tweetlens.functions.sentiment import threshold_label
 from tweetlens.operators.distribution import TASK_BYTES, even_packing, rebalance
 from tweetlens.operators.lookup import Lookups
-from tweetlens.operators.prepare import enrich
+from tweetlens.operators.prepare import Labeller, enrich
+from tweetlens.operators.scoring import classify
 from tweetlens.session import settings
 from tweetlens.sources.exports import largest_export, read_exports
 from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
@@ -26,7 +25,7 @@ def ingest(
     files: int | None = None,
     bytes_per_file: int = BYTES_PER_FILE,
     zone: str = UTC,
-    rule: ColumnFunction = threshold_label,
+    labeller: Labeller = classify,
 ) -> None:
     """Replace the ``lake`` with the cleaned, labelled and dated records of the exports under ``source``.
 
@@ -42,7 +41,7 @@ def ingest(
     else:
         records, task_bytes = rebalance(records, count), TASK_BYTES
     with settings(spark, even_packing(task_bytes)):
-        write_lake(enrich(records, lookups, zone, rule), lake)
+        write_lake(enrich(records, lookups, zone, labeller), lake)
 
 
 def load(lake: str, dataset: Dataset, table: str = TWEETS_TABLE) -> None:

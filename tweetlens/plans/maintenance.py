@@ -10,6 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlens.functions.expressions import ColumnFunction
+from tweetlens.functions.sentiment import threshold_label
 from tweetlens.operators.distribution import even_packing, rebalance
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import with_sentiment
@@ -60,7 +62,9 @@ def describe_lake(spark: SparkSession, lake: str) -> DataFrame:
     return layout.select("row_count", distinct_rows, "files", "smallest", "largest")
 
 
-def relabel(dataset: Dataset, lookups: Lookups, table: str = TWEETS_TABLE) -> DataFrame:
+def relabel(
+    dataset: Dataset, lookups: Lookups, table: str = TWEETS_TABLE, rule: ColumnFunction = threshold_label
+) -> DataFrame:
     """Label the stored texts again with ``lookups``, and count the rows per day, old label and new label.
 
     The table as it was stays available as ``<table>_replaced_<id>``.
@@ -74,7 +78,7 @@ def relabel(dataset: Dataset, lookups: Lookups, table: str = TWEETS_TABLE) -> Da
 
     with settings(dataset.spark, even_packing()):
         # Kept with both labels, so that the new table and the report share one pass of scoring.
-        both = materialize(with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups))
+        both = materialize(with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups, rule))
         # Each stored file holds a single day, so the rows are grouped by day without a shuffle.
         dataset.replace(relabelled, both.drop("old_sentiment"), partition_by="date")
     _require_same_size(stored, dataset.read(relabelled))

@@ -17,9 +17,6 @@ Result = TypeVar("Result")
 # Keeps Spark from merging a small shuffle into one task where time goes into text work or files rather than bytes.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
-# By default, Spark starts one task per file to look up the files of a stream's batch.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(name: str = "tweetlens") -> SparkSession:
     """A session for the command line. Master, memory and storage come from ``spark-submit`` or its defaults."""
@@ -42,9 +39,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def sized_to_cluster(spark: SparkSession, *names: str) -> dict[str, str]:
-    """Values for :func:`settings` that give each of the named task counts one task per core."""
-    return dict.fromkeys(names, str(spark.sparkContext.defaultParallelism))
+def quick_listing(spark: SparkSession) -> dict[str, str]:
+    """Settings under which the files of a stream's batch are looked up by one task per core, not one per file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import spread_scan
-from tweetlens.session import LISTING_TASKS, settings, sized_to_cluster
+from tweetlens.operators.distribution import TASK_BYTES, scan_bytes, spread_scan
+from tweetlens.session import quick_listing, settings
 from tweetlens.sources.exports import land_exports, stream_exports
 from tweetlens.sources.filesystem import Files
 from tweetlens.sources.tables import stream_table
@@ -15,6 +15,9 @@ from tweetlens.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+# Every partition of a stream's state writes a checkpoint file in every batch.
+_MAX_STATE_PARTITIONS = 50_000
+
 
 def delivery_number(rows: DataFrame, arrived: str, deliveries: int = DELIVERIES) -> Column:
     """Numbers rows from 0 into about equally large ``deliveries`` by the time in ``arrived``. Nulls come first."""
@@ -26,10 +29,11 @@ def delivery_number(rows: DataFrame, arrived: str, deliveries: int = DELIVERIES)
 
 @dataclass(frozen=True)
 class Inbox:
-    """An archive that waits in ``<folder>/waiting`` and is released, one delivery at a time, into ``stream``."""
+    """An archive of ``size`` bytes that waits in ``folder`` and is released into ``stream`` delivery by delivery."""
 
     folder: str
     stream: DataFrame
+    size: int
 
     def deliver(self, number: int) -> None:
         """Put one delivery in the folder that the stream watches."""
@@ -44,7 +48,7 @@ def table_inbox(archive: DataFrame, arrived: str, folder: str, columns: Sequence
     numbered = spread_scan(archive).select(*columns, delivery_number(archive, arrived).alias("delivery"))
     numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     Files(spark).make_folder(f"{folder}/delivered")
-    return Inbox(folder, stream_table(spark, f"{folder}/delivered", archive.schema))
+    return Inbox(folder, stream_table(spark, f"{folder}/delivered", archive.schema), scan_bytes(archive))
 
 
 def export_inbox(archive: DataFrame, folder: str) -> Inbox:
@@ -53,7 +57,7 @@ def export_inbox(archive: DataFrame, folder: str) -> Inbox:
     delivery = F.format_string("delivery=%d", delivery_number(archive, "delivered_at"))
     land_exports(archive, f"{folder}/waiting", delivery)
     Files(spark).make_folder(f"{folder}/delivered")
-    return Inbox(folder, stream_exports(spark, f"{folder}/delivered"))
+    return Inbox(folder, stream_exports(spark, f"{folder}/delivered"), scan_bytes(archive))
 
 
 def replay(job: StreamJob, *inboxes: Inbox) -> DataFrame:
@@ -61,9 +65,10 @@ def replay(job: StreamJob, *inboxes: Inbox) -> DataFrame:
 
     The job stops after each delivery and resumes from its checkpoint for the next, as a scheduled one would.
     """
-    # State is partitioned once and for all, and adaptive execution does not resize it. A backfill has the cluster
-    # it starts on to itself, so it takes one partition per core.
-    with settings(job.spark, sized_to_cluster(job.spark, "spark.sql.shuffle.partitions", LISTING_TASKS)):
+    # State is partitioned once and for all, and adaptive execution does not resize it.
+    needed = sum(inbox.size for inbox in inboxes) // (DELIVERIES * TASK_BYTES)
+    partitions = min(max(needed, job.spark.sparkContext.defaultParallelism), _MAX_STATE_PARTITIONS)
+    with settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions), **quick_listing(job.spark)}):
         for number in range(DELIVERIES):
             for inbox in inboxes:
                 inbox.deliver(number)
