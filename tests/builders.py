@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tweetlens.operators.lookup import MAX_INLINE_ROWS, Lookup, Lookups
 from tweetlens.schema import LAKE_SCHEMA, RAW_SCHEMA
-from tweetlens.session import small_table
 from tweetlens.sources.tables import SCHEMAS
+from tweetlens.support.session import small_table
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import listed
 from tweetlens.functions import text as T
 from tweetlens.operators import cleaning
-from tweetlens.session import small_table
+from tweetlens.support.session import small_table
 
 COLUMN_CASES = {
     T.strip_urls: {

@@ -4,8 +4,8 @@ import gzip
 
 from tests.builders import at, bag, export_text, listed, raw_tweets
 from tweetlens.plans.audit import audit_exports
-from tweetlens.session import small_table
 from tweetlens.sources.exports import land_exports, read_exports
+from tweetlens.support.session import small_table
 
 SOUND = {
     "index": -1,
@@ -50,10 +50,11 @@ def test_damaged_records_keep_their_readable_fields(spark, tmp_path):
 
 
 def test_audit_counts_faults_and_sets_them_aside(spark, tmp_path):
-    source, quarantine = landed(spark, tmp_path / "in", {1: DAMAGED, 2: export_text([SOUND])}), str(tmp_path / "out")
+    contents = {1: DAMAGED, 2: export_text([SOUND, {"index": 1}, {"index": 1}])}
+    source, quarantine = landed(spark, tmp_path / "in", contents), str(tmp_path / "out")
     assert sorted(listed(audit_exports(spark, source, quarantine).drop("path"))) == [
         (1, 6, 4, 3, 5, 3),
-        (2, 1, 0, 0, 0, 1),
+        (2, 3, 0, 2, 2, 1),
     ]
     reasons = bag(spark.read.parquet(quarantine), "file_id", "reason")
-    assert reasons == {(1, "malformed"): 2, (1, "malformed, undated"): 2, (1, "undated"): 1}
+    assert reasons == {(1, "malformed"): 2, (1, "malformed, undated"): 2, (1, "undated"): 1, (2, "undated"): 2}

@@ -12,7 +12,7 @@ from tweetlens.operators import graph
 from tweetlens.operators.communities import find_communities
 from tweetlens.operators.cooccurrence import TAGS_PER_BLOCK, hashtag_pairs
 from tweetlens.operators.mentions import community_sentiment
-from tweetlens.session import small_table
+from tweetlens.support.session import small_table
 
 
 def edge_table(spark, edges):

@@ -9,7 +9,7 @@ from tweetlens.functions.hashtags import parse_hashtags
 from tweetlens.functions.literals import numbers_under
 from tweetlens.operators import insights
 from tweetlens.operators.tagging import with_tags
-from tweetlens.session import small_table
+from tweetlens.support.session import small_table
 
 
 def parsed(spark, values, parse=parse_hashtags):

@@ -23,10 +23,10 @@ from tests.builders import (
 from tweetlens.operators.insights import roll_up
 from tweetlens.plans import dashboard
 from tweetlens.plans.incremental import LatestTweets, append_new_exports
-from tweetlens.session import small_table
-from tweetlens.sources.filesystem import Files, Ledger
 from tweetlens.sources.updatable import UpdatableTable
 from tweetlens.sources.warehouse import TWEETS_TABLE
+from tweetlens.support.filesystem import Files, Ledger
+from tweetlens.support.session import small_table
 
 
 def test_an_append_that_stops_between_two_days_loads_no_record_twice(spark, lookups, dataset, tmp_path):

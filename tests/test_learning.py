@@ -14,8 +14,8 @@ from tweetlens.learning.similarity import similar_hashtags
 from tweetlens.operators.evaluation import labelled_examples
 from tweetlens.queries import models
 from tweetlens.schema import LABELS
-from tweetlens.session import small_table
 from tweetlens.sources.tables import SCHEMAS, read_table, table_path, write_lookups
+from tweetlens.support.session import small_table
 
 # Words that reveal the label, none of which the lexicon knows.
 SLANG = {"NEGATIVE": ["yuck", "ugh"], "NEUTRAL": ["report", "update"], "POSITIVE": ["yay", "lit"]}

@@ -8,10 +8,10 @@ from tweetlens.operators.scoring import classify
 from tweetlens.operators.tagging import with_tags
 from tweetlens.plans.lexicon import revise_lexicon
 from tweetlens.schema import RAW_SCHEMA
-from tweetlens.session import small_table
 from tweetlens.sources.lexicon_files import read_lexicon_lines, write_lexicon_file
 from tweetlens.sources.standard_lookups import standard_lookups
 from tweetlens.sources.tables import SCHEMAS, stream_table
+from tweetlens.support.session import small_table
 
 
 def test_tables_over_the_size_limit_are_joined_with_the_same_result(spark, lookups):

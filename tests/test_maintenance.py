@@ -7,9 +7,9 @@ import pytest
 
 from tests.builders import Outage, bag, day, fail, files_under, lake_rows, listed, small_lookups
 from tweetlens.plans import maintenance
-from tweetlens.sources.filesystem import Files
 from tweetlens.sources.lake import read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.filesystem import Files
 
 
 @pytest.fixture

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, lake_rows, listed
 from tweetlens.operators import insights
-from tweetlens.operators.distribution import join_summary, spread_scan
 from tweetlens.operators.hashtag_stats import daily_top_hashtags
 from tweetlens.operators.prepare import enrich
-from tweetlens.session import settings
-from tweetlens.sources.scratch import materialize, shared_folder
 from tweetlens.sources.tables import read_table
 from tweetlens.sources.warehouse import TWEETS_TABLE
+from tweetlens.support.distribution import join_summary, spread_scan
+from tweetlens.support.scratch import materialize, shared_folder
+from tweetlens.support.session import settings
 
 
 def plan(rows):

@@ -5,14 +5,14 @@ from unittest.mock import patch
 import pytest
 
 from tests.builders import Outage, at, bag, day, fail, files_under, lake_rows, listed, tag_list, write_export
-from tweetlens.operators.distribution import rebalance
 from tweetlens.plans import dashboard, refresh
 from tweetlens.plans.ingest import ingest, load
 from tweetlens.plans.maintenance import describe_lake
 from tweetlens.schema import LAKE_SCHEMA
-from tweetlens.session import settings
 from tweetlens.sources.lake import read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.distribution import rebalance
+from tweetlens.support.session import settings
 
 CHEERFUL = {"username": "ann", "text": "love", "hashtags": tag_list("Café"), "language": "en", "tweetcreatedts": at()}
 RECORDS = [CHEERFUL, CHEERFUL, {"tweetcreatedts": at(days=1, hours=23)}, {"text": "undated"}]

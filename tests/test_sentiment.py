@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import listed
 from tweetlens.functions import sentiment as S
 from tweetlens.operators import scoring
-from tweetlens.session import small_table
+from tweetlens.support.session import small_table
 
 
 def texts(spark, values):

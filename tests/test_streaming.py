@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, bag, day, fail, listed, raw_tweets, tag_list
-from tweetlens.session import small_table
-from tweetlens.sources.filesystem import Ledger
 from tweetlens.sources.tables import SCHEMAS, stream_table
 from tweetlens.streaming.agreement import LabelAgreement
 from tweetlens.streaming.counts import DailySentiment, HashtagWindows, HourlyCounts, TopHashtags
 from tweetlens.streaming.dedupe import FirstArrivals
 from tweetlens.streaming.feed import FeedIngest
 from tweetlens.streaming.sessions import AuthorSessions
+from tweetlens.support.filesystem import Ledger
+from tweetlens.support.session import small_table
 
 
 def run_batch(job, *tables):

@@ -20,7 +20,6 @@ from tweetlens.plans.ingest import ingest, load
 from tweetlens.plans.lexicon import accept_lines
 from tweetlens.plans.refresh import full_refresh, reconcile
 from tweetlens.queries import all_queries
-from tweetlens.session import build_session
 from tweetlens.sources.exports import read_exports, stream_exports
 from tweetlens.sources.lexicon_files import read_lexicon_lines
 from tweetlens.sources.standard_lookups import standard_lookups
@@ -29,6 +28,7 @@ from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 from tweetlens.streaming.counts import DailySentiment, DailyVolume, HashtagWindows, HourlyCounts, TopHashtags
 from tweetlens.streaming.dedupe import FirstArrivals
 from tweetlens.streaming.sessions import AuthorSessions
+from tweetlens.support.session import build_session
 
 LABEL_RULES = {"threshold": threshold_label, "compound": compound_label}
 

@@ -14,9 +14,9 @@ from tweetlens.operators.cleaning import clean_text
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import with_scores
 from tweetlens.schema import LABELS, NEUTRAL
-from tweetlens.session import concurrently
-from tweetlens.sources.scratch import materialize
 from tweetlens.sources.tables import read_lookups, write_lookups
+from tweetlens.support.scratch import materialize
+from tweetlens.support.session import concurrently
 
 # One labelled tweet in this many is held out, chosen by its id so that the choice is the same in every run.
 HOLD_OUT_ONE_IN = 5

@@ -10,7 +10,7 @@ from tweetlens.operators.audience import with_valid_counters
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.tagging import with_tags
 from tweetlens.schema import NEGATIVE, POSITIVE
-from tweetlens.session import small_table
+from tweetlens.support.session import small_table
 
 
 def least_squares(rows: DataFrame, response: str, terms: list[str]) -> DataFrame:

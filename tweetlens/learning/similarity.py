@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.text import plain_words
-from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.ranking import top_per_group
 from tweetlens.operators.tagging import possibly_tagged, with_tags
-from tweetlens.sources.scratch import materialize, materialize_and_measure
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize, materialize_and_measure
 
 # Without a list of its own, a caller is taken to track this many of the most used tags.
 TRACKED_BY_DEFAULT = 100

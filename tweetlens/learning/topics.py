@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tweetlens.functions.expressions import let
 from tweetlens.functions.tallies import label_counts, net_sentiment
 from tweetlens.functions.text import MISSING_TEXT, plain_words
-from tweetlens.operators.distribution import spread_scan
-from tweetlens.sources.scratch import materialize_and_measure
+from tweetlens.support.distribution import spread_scan
+from tweetlens.support.scratch import materialize_and_measure
 
 # Bounds the model, which every task holds whole.
 VOCABULARY_SIZE = 1 << 16

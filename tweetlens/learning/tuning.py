@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tweetlens.learning.classifier import SentimentModel, Setting, fit, predict, prepare
 from tweetlens.operators.lookup import Lookups
-from tweetlens.session import concurrently, small_table
-from tweetlens.sources.scratch import materialize
+from tweetlens.support.scratch import materialize
+from tweetlens.support.session import concurrently, small_table
 
 CANDIDATES = (Setting(penalty=50.0), Setting(penalty=5.0), Setting(penalty=0.5))
 FOLDS = 3

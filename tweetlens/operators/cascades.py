@@ -7,11 +7,11 @@ from tweetlens.functions.dates import HOUR, seconds_between
 from tweetlens.functions.expressions import digest
 from tweetlens.functions.tallies import sums
 from tweetlens.functions.text import retweeted_handle, retweeted_text
-from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import require
 from tweetlens.operators.scoring import classify
-from tweetlens.sources.scratch import materialize
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize
 
 _KEY = ["author", "digest"]
 

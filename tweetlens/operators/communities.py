@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.tallies import sums
-from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.graph import Graph, both_ways, laid_out
-from tweetlens.sources.scratch import materialize, materialize_and_measure
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize, materialize_and_measure
 
 # Two neighbours that move at once could swap communities for ever. So in every other sweep, a node may only join a
 # community that outweighs it. In the sweeps between, one node in this many stays put.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.graph import both_ways, connected_components, laid_out, spread_values
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.tagging import possibly_tagged, with_tags
-from tweetlens.sources.scratch import materialize_and_measure
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize_and_measure
 
 MIN_TOGETHER = 2
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import MICROS_PER_SECOND, time_slot
 from tweetlens.functions.expressions import digest
-from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.prepare import require
-from tweetlens.sources.scratch import materialize
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize
 
 
 def _posts(raw: DataFrame, seconds: int, min_length: int) -> DataFrame:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import join_summary
-from tweetlens.sources.scratch import materialize, materialize_and_measure
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize, materialize_and_measure
 
 EDGES_PER_SHARD = 50_000
 EDGES_PER_PARTITION = 2_000_000

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.expressions import ColumnFunction
-from tweetlens.operators.distribution import join_summary
+from tweetlens.support.distribution import join_summary
 
 MAX_INLINE_ROWS = 50_000
 MAX_INLINE_BYTES = 2 << 20

@@ -10,7 +10,7 @@ from tweetlens.operators.graph import laid_out, pagerank
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import require
 from tweetlens.operators.scoring import classify
-from tweetlens.sources.scratch import materialize
+from tweetlens.support.scratch import materialize
 
 
 def mention_edges(raw: DataFrame) -> DataFrame:

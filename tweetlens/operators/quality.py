@@ -6,11 +6,7 @@ from pyspark.sql.types import IntegralType, StructField, TimestampType
 
 from tweetlens.functions.dates import DAY, HOUR, WEEK, seconds_between
 from tweetlens.functions.expressions import record
-from tweetlens.operators.distribution import join_summary
 from tweetlens.operators.prepare import dated
-from tweetlens.session import settings
-from tweetlens.sources.exports import ARCHIVE_SCAN
-from tweetlens.sources.scratch import materialize
 
 
 def _profiled_value(position: int, field: StructField) -> Column:
@@ -67,13 +63,3 @@ def crawl_delays(raw: DataFrame) -> DataFrame:
         *(F.avg((F.col("delay") <= limit).cast("int")).alias(name) for name, limit in limits.items()),
         (F.max("delay") / HOUR).alias("longest_hours"),
     )
-
-
-def resent_exports(archive: DataFrame) -> DataFrame:
-    """The exports that repeat an earlier one, their ``original_id``, byte for byte. Ingest loads them again."""
-    with settings(archive.sparkSession, ARCHIVE_SCAN):
-        deliveries = materialize(archive.select("file_id", "delivered_at", F.sha2("content", 256).alias("digest")))
-    first = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("original_id")
-    originals = deliveries.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    resent = join_summary(deliveries, originals, ["digest"]).where(F.col("file_id") != F.col("original_id"))
-    return resent.select("file_id", "delivered_at", "original_id")

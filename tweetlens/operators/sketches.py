@@ -11,7 +11,7 @@ from tweetlens.operators.prepare import dated, require
 from tweetlens.operators.ranking import top_per_group
 from tweetlens.operators.scoring import classify
 from tweetlens.operators.tagging import explode_tags
-from tweetlens.sources.scratch import materialize
+from tweetlens.support.scratch import materialize
 
 # HyperLogLog sketches with 2**14 registers take 8 KB at most and have a standard error of 0.8%.
 HLL_BITS = 14

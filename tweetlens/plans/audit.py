@@ -1,11 +1,14 @@
-"""Audit delivered exports for the records that ingest would damage or drop without a word."""
+"""Audit delivered exports for the records that ingest would damage, drop or count twice without a word."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlens.functions.expressions import digest
 from tweetlens.schema import RAW_SCHEMA
-from tweetlens.sources.exports import file_id_of, read_exports_for_audit
-from tweetlens.sources.scratch import materialize
+from tweetlens.sources.exports import ARCHIVE_SCAN, file_id_of, read_exports_for_audit
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize
+from tweetlens.support.session import settings
 
 
 def audit_exports(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
@@ -24,8 +27,8 @@ def audit_exports(spark: SparkSession, source: str, quarantine: str) -> DataFram
     findings = findings.withColumn("file_id", file_id_of(F.col("path")))
 
     reason = F.concat_ws(", ", F.when(malformed, "malformed"), F.when(undated, "undated")).alias("reason")
-    faults = findings.where(malformed | undated).withColumnRenamed("count", "copies")
-    faults.select("file_id", "path", reason, "copies", "record.*").write.parquet(quarantine)
+    faults = findings.where(malformed | undated).withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    faults.select("file_id", "path", reason, "record.*").write.parquet(quarantine)
 
     def tally(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
@@ -37,3 +40,13 @@ def audit_exports(spark: SparkSession, source: str, quarantine: str) -> DataFram
         tally("quarantined", malformed | undated),
         tally("loadable", ~undated),
     )
+
+
+def resent_exports(archive: DataFrame) -> DataFrame:
+    """The exports that repeat an earlier one, their ``original_id``, byte for byte. Ingest loads them again."""
+    with settings(archive.sparkSession, ARCHIVE_SCAN):
+        deliveries = materialize(archive.select("file_id", "delivered_at", digest(F.col("content")).alias("digest")))
+    first = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("original_id")
+    originals = deliveries.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    resent = join_summary(deliveries, originals, ["digest"]).where(F.col("file_id") != F.col("original_id"))
+    return resent.select("file_id", "delivered_at", "original_id")

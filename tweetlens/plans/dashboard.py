@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.operators import insights
-from tweetlens.operators.distribution import even_packing
 from tweetlens.operators.lookup import Lookups
-from tweetlens.session import concurrently, settings
-from tweetlens.sources.filesystem import Ledger
-from tweetlens.sources.scratch import materialize
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.distribution import even_packing
+from tweetlens.support.filesystem import Ledger
+from tweetlens.support.scratch import materialize
+from tweetlens.support.session import concurrently, quick_listing, settings
 
 # The table names that existing dashboards are bound to, in their spelling.
 OVERALL_SENTIMENT = "overall_sentiment_ratio"
@@ -43,7 +43,7 @@ def _publish(dataset: Dataset, totals: DataFrame) -> None:
 def write_insights(dataset: Dataset, tweets: DataFrame, lookups: Lookups) -> None:
     """Replace the four dashboard tables. Two narrow scans do all counting, before the first table is touched."""
     top = insights.top_hashtags(insights.hashtag_counts(tweets, lookups))
-    with settings(dataset.spark, even_packing()):
+    with settings(dataset.spark, even_packing() | quick_listing(dataset.spark)):
         totals = materialize(_stack(insights.daily_sentiment_counts(tweets), top))
     _publish(dataset, totals)
 

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import UTC
-from tweetlens.operators.distribution import rebalance
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import Labeller, enrich, require
 from tweetlens.operators.scoring import classify
 from tweetlens.schema import KEPT_COLUMNS
-from tweetlens.session import SMALL_TASKS, quick_listing, settings
 from tweetlens.sources.exports import stream_exports
-from tweetlens.sources.filesystem import Ledger
 from tweetlens.sources.updatable import UpdatableTable, write_partitioned
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.distribution import rebalance
+from tweetlens.support.filesystem import Ledger
+from tweetlens.support.session import SMALL_TASKS, quick_listing, settings
 
 
 def append_new_exports(
@@ -45,7 +45,7 @@ def append_new_exports(
         dataset.move_in_days(table, staged)
 
     writer = stream_exports(spark, source).select(*KEPT_COLUMNS, "tweetcreatedts").writeStream.foreachBatch(load)
-    with settings(spark, {**SMALL_TASKS, **quick_listing(spark)}):
+    with settings(spark, SMALL_TASKS | quick_listing(spark)):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{state}/loaded_files")
         query.awaitTermination()
     return sum(progress.numInputRows for progress in query.recentProgress)

@@ -3,14 +3,14 @@
 from pyspark.sql import SparkSession
 
 from tweetlens.functions.dates import UTC
-from tweetlens.operators.distribution import TASK_BYTES, even_packing, rebalance
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import Labeller, enrich
 from tweetlens.operators.scoring import classify
-from tweetlens.session import settings
 from tweetlens.sources.exports import largest_export, read_exports
 from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.distribution import TASK_BYTES, even_packing, rebalance
+from tweetlens.support.session import settings
 
 # Whole exports fill tasks about evenly as long as this many of the largest fit into one.
 _EXPORTS_PER_TASK = 4

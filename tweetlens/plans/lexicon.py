@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.sources.lexicon_files import parse_lexicon_lines
-from tweetlens.sources.scratch import materialize
 from tweetlens.sources.warehouse import Dataset
+from tweetlens.support.scratch import materialize
 
 LEXICON_TABLE = "lexicon"
 

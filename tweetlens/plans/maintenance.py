@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tweetlens.functions.expressions import ColumnFunction
 from tweetlens.functions.sentiment import threshold_label
-from tweetlens.operators.distribution import even_packing, rebalance
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import with_sentiment
-from tweetlens.session import settings
-from tweetlens.sources.filesystem import Files
 from tweetlens.sources.lake import file_count_for, read_lake, write_lake
-from tweetlens.sources.scratch import materialize
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.distribution import even_packing, rebalance
+from tweetlens.support.filesystem import Files
+from tweetlens.support.scratch import materialize
+from tweetlens.support.session import quick_listing, settings
 
 RETENTION_DAYS = 90
 
@@ -76,12 +76,12 @@ def relabel(
     stored = dataset.read(table)
     dataset.require_managed(table)
 
-    with settings(dataset.spark, even_packing()):
+    with settings(dataset.spark, even_packing() | quick_listing(dataset.spark)):
         # Kept with both labels, so that the new table and the report share one pass of scoring.
         both = materialize(with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups, rule))
         # Each stored file holds a single day, so the rows are grouped by day without a shuffle.
         dataset.replace(relabelled, both.drop("old_sentiment"), partition_by="date")
-    _require_same_size(stored, dataset.read(relabelled))
+        _require_same_size(stored, dataset.read(relabelled))
     dataset.rename(table, f"{table}_replaced_{uuid.uuid4().hex}")
     dataset.rename(relabelled, table)
     return both.groupBy("date", "old_sentiment", F.col("sentiment").alias("new_sentiment")).count()

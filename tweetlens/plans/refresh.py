@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tweetlens.operators.lookup import Lookups
 from tweetlens.plans.dashboard import INSIGHT_TABLES, TOP_HASHTAGS, publish_insights
 from tweetlens.plans.ingest import ingest, load
-from tweetlens.sources.filesystem import Ledger
 from tweetlens.sources.lake import read_lake
-from tweetlens.sources.scratch import materialize
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
+from tweetlens.support.filesystem import Ledger
+from tweetlens.support.scratch import materialize
 
 
 class ReconciliationError(RuntimeError):

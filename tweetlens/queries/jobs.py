@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tweetlens.operators import insights
 from tweetlens.operators.lookup import Lookup
-from tweetlens.plans import dashboard, maintenance, refresh
-from tweetlens.plans.audit import audit_exports
+from tweetlens.plans import audit, dashboard, maintenance, refresh
 from tweetlens.plans.incremental import append_new_exports
 from tweetlens.plans.ingest import ingest
 from tweetlens.queries import sql
@@ -18,9 +17,10 @@ from tweetlens.queries.workspace import Workspace
 from tweetlens.schema import RAW_SCHEMA
 from tweetlens.sources.exports import land_exports
 from tweetlens.sources.lake import read_lake
-from tweetlens.sources.scratch import materialize
+from tweetlens.sources.tables import read_table
 from tweetlens.sources.warehouse import TWEETS_TABLE
 from tweetlens.streaming.replay import delivery_number
+from tweetlens.support.scratch import materialize
 
 _DELIVERIES = 2
 
@@ -86,7 +86,7 @@ FULL_REFRESH_SQL = sql.insights(_INGESTED)
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the records that ingest would damage or drop. Those are also set aside."""
     workspace = Workspace(spark, data_dir, "audit")
-    findings = audit_exports(spark, workspace.landed_exports(), workspace.path("quarantine"))
+    findings = audit.audit_exports(spark, workspace.landed_exports(), workspace.path("quarantine"))
     return workspace.table("export_files").select("file_id").join(findings.drop("path"), "file_id", "left").fillna(0)
 
 
@@ -102,6 +102,17 @@ VALIDATE_EXPORTS_SQL = f"""
     FROM export_files LEFT JOIN checked USING (file_id) GROUP BY file_id"""
 
 
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that were delivered again under a new id, and whose tweets therefore count twice."""
+    return audit.resent_exports(read_table(spark, data_dir, "export_files"))
+
+
+RESENT_EXPORTS_SQL = """
+    SELECT file_id, delivered_at,
+           first(file_id) OVER (PARTITION BY content ORDER BY delivered_at, file_id) AS original_id
+    FROM export_files QUALIFY file_id <> original_id"""
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the exports to the loaded warehouse table in two deliveries, and count it by day and label.
 

@@ -11,8 +11,8 @@ from tweetlens.queries.workspace import Workspace
 from tweetlens.schema import LAKE_COLUMNS
 from tweetlens.sources.lake import write_lake
 from tweetlens.sources.lexicon_files import write_lexicon_file
-from tweetlens.sources.scratch import materialize
 from tweetlens.sources.tables import read_lookups, read_table
+from tweetlens.support.scratch import materialize
 
 
 def _examples(workspace: Workspace) -> DataFrame:

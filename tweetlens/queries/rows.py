@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.operators import distribution, prepare, quality
+from tweetlens.operators import prepare, quality
 from tweetlens.queries import sql
 from tweetlens.schema import KEPT_COLUMNS, RAW_SCHEMA
 from tweetlens.sources.lake import file_count_for
 from tweetlens.sources.tables import read_table
+from tweetlens.support import distribution
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +89,3 @@ CRAWL_DELAYS_SQL = f"""
                        / 3600e6 AS hours
           FROM {sql.dated("tweets")})
     GROUP BY date"""
-
-
-def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports that were delivered again under a new id, and whose tweets therefore count twice."""
-    return quality.resent_exports(read_table(spark, data_dir, "export_files"))
-
-
-RESENT_EXPORTS_SQL = """
-    SELECT file_id, delivered_at,
-           first(file_id) OVER (PARTITION BY content ORDER BY delivered_at, file_id) AS original_id
-    FROM export_files QUALIFY file_id <> original_id"""

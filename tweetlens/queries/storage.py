@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, TimestampType
 
-from tweetlens.operators.distribution import rebalance
 from tweetlens.operators.prepare import enrich
 from tweetlens.plans.lexicon import revise_lexicon
 from tweetlens.queries import sql
@@ -15,6 +14,7 @@ from tweetlens.sources.exports import read_exports
 from tweetlens.sources.lake import file_count_for, read_lake, write_lake
 from tweetlens.sources.tables import table_path
 from tweetlens.sources.warehouse import TWEETS_TABLE
+from tweetlens.support.distribution import rebalance
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tweetlens.operators.lookup import Lookups
 from tweetlens.plans.ingest import load
 from tweetlens.sources.exports import land_exports
-from tweetlens.sources.scratch import new_workspace
 from tweetlens.sources.tables import read_lookups, read_table, table_path
 from tweetlens.sources.warehouse import Dataset
+from tweetlens.support.scratch import new_workspace
 
 
 class Workspace:
-    """A new folder and a new dataset, next to the input tables of ``data_dir``, which are only ever read."""
+    """A new folder and a new dataset in the shared folder. The input tables of ``data_dir`` are only ever read."""
 
     def __init__(self, spark: SparkSession, data_dir: str, label: str):
         self._spark, self._data_dir, self._label = spark, data_dir, label

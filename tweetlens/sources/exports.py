@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tweetlens.schema import RAW_SCHEMA, TIME_OPTIONS
-from tweetlens.session import settings
-from tweetlens.sources.filesystem import WATCH_OPTIONS, Files
+from tweetlens.support.filesystem import WATCH_OPTIONS, Files
+from tweetlens.support.session import settings
 
 # The dialect of the exports: quotes are escaped by doubling, and a backslash is an ordinary character.
 CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', **TIME_OPTIONS}

@@ -5,8 +5,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.operators.distribution import TASK_BYTES, scan_bytes
-from tweetlens.sources.filesystem import Files
+from tweetlens.support.distribution import TASK_BYTES, scan_bytes
+from tweetlens.support.filesystem import Files
 
 DEFAULT_FILES = 24
 

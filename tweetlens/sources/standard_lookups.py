@@ -6,8 +6,8 @@ import unicodedata
 from pyspark.sql import DataFrame
 
 from tweetlens.operators.lookup import Lookup, Lookups
-from tweetlens.session import small_table
 from tweetlens.sources.tables import SCHEMAS
+from tweetlens.support.session import small_table
 
 # English words that strengthen, weaken or reverse a later word. Cleaning splits words at apostrophes, so
 # contractions count only where they were typed without one.

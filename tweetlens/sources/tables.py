@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tweetlens.operators.distribution import spread_scan
 from tweetlens.operators.lookup import MAX_INLINE_ROWS, Lookup, Lookups
 from tweetlens.schema import LAKE_SCHEMA, RAW_SCHEMA
-from tweetlens.session import concurrently
-from tweetlens.sources.filesystem import WATCH_OPTIONS
+from tweetlens.support.distribution import spread_scan
+from tweetlens.support.filesystem import WATCH_OPTIONS
+from tweetlens.support.session import concurrently
 
 SCHEMAS = {
     "tweets": RAW_SCHEMA,

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.sources.filesystem import Files, Ledger
+from tweetlens.support.filesystem import Files, Ledger
 
 Merge = Callable[[DataFrame], DataFrame]
 

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import even_rebalancing
-from tweetlens.session import settings
-from tweetlens.sources.filesystem import Files
+from tweetlens.support.distribution import even_rebalancing
+from tweetlens.support.filesystem import Files
+from tweetlens.support.session import settings
 
 TWEETS_TABLE = "all_tweets_partitioned"
 

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tweetlens.functions.dates import HOUR, day_of, seconds_between, time_slot
 from tweetlens.operators.evaluation import usable_labels
-from tweetlens.operators.insights import roll_up
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import require
 from tweetlens.operators.scoring import classify
-from tweetlens.sources.filesystem import Files
 from tweetlens.streaming.job import StreamJob, append_batch, read_appended
+from tweetlens.support.filesystem import Files
 
 
 class LabelAgreement(StreamJob):
@@ -23,7 +22,7 @@ class LabelAgreement(StreamJob):
     """
 
     VERDICTS = "tweetid bigint, at timestamp, verdict string, judge string, period bigint, batch bigint"
-    MATCHES = "tweetid bigint, labelled_at timestamp, label string, sentiment string, count bigint"
+    MATCHES = "tweetid bigint, extractedts timestamp, sentiment string, labelled_at timestamp, label string"
 
     reads = ("tweetid", "extractedts", "text")
 
@@ -63,8 +62,7 @@ class LabelAgreement(StreamJob):
         # A match is found once, in the batch that brings the later of its two rows.
         is_new = F.col("batch") == batch_id
         of_new_labels = self._pair(fetches.where(~is_new), labels.where(is_new))
-        pairs = self._pair(fetches.where(is_new), labels).union(of_new_labels)
-        append_batch(pairs.groupBy("tweetid", "labelled_at", "label", "sentiment").count(), self.matches, batch_id)
+        append_batch(self._pair(fetches.where(is_new), labels).union(of_new_labels), self.matches, batch_id)
 
     def _writer(self, raw: DataFrame, labels: DataFrame) -> DataStreamWriter:
         judged = classify(require(raw, "tweetid", "extractedts"), self._lookups)
@@ -76,4 +74,4 @@ class LabelAgreement(StreamJob):
     def result(self) -> DataFrame:
         """Matches per day of labelling, human ``label`` and lexicon ``sentiment``."""
         matches = read_appended(self.spark, self.matches, self.MATCHES)
-        return roll_up(matches.withColumn("date", day_of(F.col("labelled_at"))), "date", "label", "sentiment")
+        return matches.groupBy(day_of(F.col("labelled_at")).alias("date"), "label", "sentiment").count()

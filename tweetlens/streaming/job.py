@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tweetlens.session import SMALL_TASKS, settings
-from tweetlens.sources.filesystem import Files
+from tweetlens.support.filesystem import Files
+from tweetlens.support.session import SMALL_TASKS, settings
 
 # Keeps state on the executors' disks instead of their heaps, and checkpoints only what each batch changed. Expired
 # state is evicted along with the next rows rather than in a batch of its own.

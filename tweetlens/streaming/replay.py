@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetlens.operators.distribution import TASK_BYTES, scan_bytes, spread_scan
-from tweetlens.session import quick_listing, settings
 from tweetlens.sources.exports import land_exports, stream_exports
-from tweetlens.sources.filesystem import Files
 from tweetlens.sources.tables import stream_table
 from tweetlens.streaming.job import StreamJob
+from tweetlens.support.distribution import TASK_BYTES, scan_bytes, spread_scan
+from tweetlens.support.filesystem import Files
+from tweetlens.support.session import quick_listing, settings
 
 DELIVERIES = 3
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tweetlens.session import SMALL_TASKS
+from tweetlens.support.session import SMALL_TASKS
 
 # The amount of stored data that one task is meant to handle.
 TASK_BYTES = 128 << 20

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tweetlens.sources.filesystem import Files
+from tweetlens.support.filesystem import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

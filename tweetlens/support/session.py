@@ -1,4 +1,4 @@
-"""Session helpers. The library works on any session; none of its results depend on the settings made here."""
+"""Session helpers. No result of the library depends on the settings made here."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -40,7 +40,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def quick_listing(spark: SparkSession) -> dict[str, str]:
-    """Settings under which the files of a stream's batch are looked up by one task per core, not one per file."""
+    """Settings under which many files or partitions are looked up by one task per core, not one task each."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
