@@ -1,5 +1,7 @@
 """Cleaning, on made-up texts whose results were worked out by hand."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,12 @@ def test_column_step(spark, step):
 def test_step_with_entities(spark, lookups, step):
     cases = TABLE_CASES[step]
     assert dict(listed(step(texts(spark, cases), lookups))) == cases
+
+
+def test_unclosed_markup_takes_linear_time(spark, lookups):
+    repeats = 100_000
+    cases = {"<a " * repeats: "<a " * repeats, "<!-- >" * repeats: "<!-- >" * repeats, "<script><style>" * repeats: ""}
+    start = time.monotonic()
+    assert dict(listed(cleaning.strip_markup(texts(spark, cases), lookups))) == cases
+    # A quadratic search takes minutes.
+    assert time.monotonic() - start < 30

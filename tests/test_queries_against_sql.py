@@ -23,7 +23,7 @@ FRAGMENTS = [
     *"GOOD Bad WAR very NOT never barely but BUT x I 42 u.s. ! ? . , ?! ... ' - _ é İ 😀 🤔 🇺🇦".split(),
     *"& &amp; &lt; &gt; amp; &#65; &#x1F600; &#0; &#xD800; &#99999999999; &nope; &#x; ;".split(),
     *"< > <b> </b> <!-- --> <script> </script> <STYLE> </style> <3 http https:// ://a.b/c".split(),
-    *["\n", "\t", "\xa0", *" " * 40],
+    *["\n", "\t", "\xa0", "\x1b", "0", "1", *" " * 40],
 ]
 
 

@@ -28,6 +28,12 @@ MISSING_TEXT = "None"
 # In UTF-8, each of those emoji starts with these two bytes.
 _EMOJI_LEAD = b"\xf0\x9f"
 
+# How each kind of markup begins, and what must follow somewhere for it to end.
+_MARKUP_ENDS = {"<!(?=--)": "-->", "<s(?=cript)": "</script>", "<s(?=tyle)": "</style>", "<": ">"}
+
+# A mark that no text holds once its own escape characters are escaped.
+_ESCAPE, _ESCAPED, _MARK = "\x1b", "\x1b1", "\x1b0"
+
 _ENTITY_BODY = r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z0-9]+);"
 _LINK_HOST = r"(?i)https?://([a-z0-9.-]*)"
 _HANDLE = r"@(\w{1,15}+)(?!\w)"
@@ -64,8 +70,20 @@ def decode_entities(text: Column, glyph_of: ColumnFunction) -> Column:
 
 
 def strip_tags(text: Column) -> Column:
-    """Delete comments, scripts, styles and tags, putting nothing in their place."""
-    return rewrite_if_contains(text, "<", lambda marked: F.regexp_replace(marked, MARKUP, ""))
+    """Delete comments, scripts, styles and tags, putting nothing in their place.
+
+    Searching the rest of a text for the end of each unclosed element would take quadratic time. So the beginnings
+    that come after the last possible end are first broken up with a mark, which is taken out again afterwards.
+    """
+
+    def strip(marked_up: Column) -> Column:
+        marked = F.replace(marked_up, F.lit(_ESCAPE), F.lit(_ESCAPED))
+        for beginning, end in _MARKUP_ENDS.items():
+            marked = F.regexp_replace(marked, rf"(?is)\A.*{end}|{beginning}", f"$0{_MARK}")
+        stripped = F.replace(F.regexp_replace(marked, MARKUP, ""), F.lit(_MARK))
+        return F.replace(stripped, F.lit(_ESCAPED), F.lit(_ESCAPE))
+
+    return rewrite_if_contains(text, "<", strip)
 
 
 def strip_emoji(text: Column) -> Column:

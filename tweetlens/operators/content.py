@@ -22,10 +22,12 @@ def link_hosts(raw: DataFrame) -> DataFrame:
 def emoji_sentiment(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """How often each ``emoji`` is used, and the labels its tweets get once cleaning has deleted it."""
     with_emoji = raw.where(F.col("text").rlike(T.EMOJI)).select("text", T.emoji_in(F.col("text")).alias("found"))
-    each = classify(with_emoji, lookups).withColumn("emoji", F.explode(F.array_distinct("found")))
-    uses = F.size("found") - F.size(F.array_remove("found", F.col("emoji")))
-    totals = each.groupBy("emoji").agg(*label_counts(), F.sum(uses).alias("uses"))
-    return totals.select("emoji", "tweets", "uses", *LABEL_COLUMNS)
+    # A tweet yields each of its emoji once as a tweet, and once more for every use.
+    tweets = F.transform(F.array_distinct("found"), lambda emoji: record(emoji=emoji, sentiment=F.col("sentiment")))
+    uses = F.transform("found", lambda emoji: record(emoji=emoji, sentiment=F.lit(None).cast("string")))
+    each = classify(with_emoji, lookups).select(F.inline(F.concat(tweets, uses)))
+    totals = each.groupBy("emoji").agg(*label_counts("entries"), F.count("sentiment").alias("tweets"))
+    return totals.select("emoji", "tweets", (F.col("entries") - F.col("tweets")).alias("uses"), *LABEL_COLUMNS)
 
 
 def daily_sentiment_drivers(lake: DataFrame, lookups: Lookups, k: int = 5) -> DataFrame:

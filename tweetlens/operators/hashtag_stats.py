@@ -7,6 +7,7 @@ more to shuffle than a rare one.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tweetlens.functions.expressions import record
 from tweetlens.functions.tallies import label_counts, net_sentiment
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.ranking import top_per_group
@@ -61,11 +62,9 @@ def hashtag_lifetimes(lake: DataFrame, lookups: Lookups) -> DataFrame:
 def hashtag_spellings(lake: DataFrame, lookups: Lookups) -> DataFrame:
     """How many spellings fold into each tag, and the commonest of them for ``display``."""
     # A tweet yields each distinct (tag, spelling) once, and each distinct tag once more with a null spelling.
-    spelt = F.zip_with("tags", "spellings", lambda tag, spelling: F.struct(tag.alias("tag"), spelling.alias("as")))
-    folded = F.transform("tags", lambda tag: F.struct(tag.alias("tag"), F.lit(None).cast("string").alias("as")))
-    uses = with_spellings(possibly_tagged(lake), lookups).select(
-        F.inline(F.array_distinct(F.concat(spelt, folded))).alias("tag", "spelling")
-    )
+    spelt = F.zip_with("tags", "spellings", lambda tag, spelling: record(tag=tag, spelling=spelling))
+    folded = F.transform(F.array_distinct("tags"), lambda tag: record(tag=tag, spelling=F.lit(None).cast("string")))
+    uses = with_spellings(possibly_tagged(lake), lookups).select(F.inline(F.concat(spelt, folded)))
     is_spelling = F.col("spelling").isNotNull()
     counts = uses.groupBy("tag", "spelling").count()
     return counts.groupBy("tag").agg(

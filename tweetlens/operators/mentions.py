@@ -17,12 +17,8 @@ def mention_edges(raw: DataFrame) -> DataFrame:
     """Per ``source`` and ``target`` handle, the distinct tweets with such a mention and how many are retweets."""
     text = F.col("text")
     posts = require(raw, "tweetid", "username").where(text.contains("@"))
-    mentions = posts.select(
-        F.lower("username").alias("source"),
-        "tweetid",
-        F.lower(retweeted_handle(text)).alias("retweeted"),
-        F.explode(mentioned_handles(text)).alias("handle"),
-    ).withColumn("target", F.lower("handle"))
+    parsed = posts.withColumns({"source": F.lower("username"), "retweeted": F.lower(retweeted_handle(text))})
+    mentions = parsed.withColumn("handle", F.explode(mentioned_handles(text))).withColumn("target", F.lower("handle"))
     per_tweet = (
         mentions.where(F.col("source") != F.col("target"))
         .groupBy("source", "target", "tweetid")

@@ -21,9 +21,9 @@ def _folded(latin_of: ColumnFunction) -> Column:
 
 
 def with_spellings(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add the row's hashtags as written, ``spellings``, and in the same order their folded forms, ``tags``."""
+    """Add the row's distinct hashtags as written, ``spellings``, and in the same order their folded forms, ``tags``."""
     letters = F.split(F.array_join("spellings", ""), "")
-    parsed = rows.withColumn("spellings", _parsed())
+    parsed = rows.withColumn("spellings", F.array_distinct(_parsed()))
     return with_looked_up(parsed, "tags", _folded, keys=letters, tables=[lookups.letters])
 
 

@@ -40,9 +40,8 @@ NORMALIZE_HASHTAGS_SQL = f"SELECT tweetid, tags FROM {sql.tagged('tweets')}"
 
 def dedupe_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's distinct tags, and how many repeats were removed so that it counts once for each."""
-    distinct = H.dedupe_hashtags(F.col("tags"))
-    repeats = (F.size("tags") - F.size(distinct)).alias("repeats")
-    return tagging.with_spellings(*_tweets(spark, data_dir)).select("tweetid", distinct.alias("tags"), repeats)
+    repeats = (F.size(H.parse_hashtags(F.col("hashtags"))) - F.size("tags")).alias("repeats")
+    return tagging.with_tags(*_tweets(spark, data_dir)).select("tweetid", "tags", repeats)
 
 
 DEDUPE_HASHTAGS_SQL = f"""
