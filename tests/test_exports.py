@@ -35,6 +35,19 @@ def test_records_survive_a_round_trip_whatever_the_header_and_compression(spark,
     assert bag(read_exports(spark, f"{tmp_path}/*.csv*")) == bag(raw_tweets(spark, [SOUND, SOUND]))
 
 
+def test_times_are_utc_unless_they_name_an_offset(spark, tmp_path):
+    expected = {
+        "2024-03-01 07:00:00.5": at(hours=7, seconds=0.5),
+        "2024-03-01T07:00:00Z": at(hours=7),
+        "2024-03-01 07:00:00+02:00": at(hours=5),
+        "2024-03-01 24:00:00": None,
+        "2024-03-01 07:0": None,
+        "2024": None,
+    }
+    source = landed(spark, tmp_path, {1: export_text({"text": time, "extractedts": time} for time in expected)})
+    assert dict(listed(read_exports(spark, source), "text", "extractedts")) == expected
+
+
 def test_exports_are_laid_out_byte_for_byte(spark, tmp_path):
     contents, folder = {1: DAMAGED, -2: "", 3: "no line feed"}, tmp_path / "with space"
     landed(spark, folder, contents)

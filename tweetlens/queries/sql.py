@@ -45,6 +45,8 @@ SPELLINGS = rf"""list_transform(
             WHEN piece IN ('\\', '\''', '\"') THEN piece[2]
             ELSE piece END), ''), ''))"""
 
+_TIME = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
+
 _CODE_POINT = "try_cast(regexp_replace(lower(piece[3:-2]), '^x0*', '0x0') AS BIGINT)"
 
 
@@ -186,8 +188,9 @@ def tag_uses(source: str) -> str:
 
 def readable_time(string: str) -> str:
     """An expression for the instant that ``string`` names in the exports' format, or null."""
-    return rf"""if(regexp_full_match({string}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'),
-        timezone('UTC', try_cast({string} AS TIMESTAMP)), NULL)"""
+    return rf"""CASE
+        WHEN regexp_full_match({string}, '{_TIME}') THEN try_cast({string} || 'Z' AS TIMESTAMPTZ)
+        WHEN regexp_full_match({string}, '{_TIME}(Z|[-+]\d\d:\d\d)') THEN try_cast({string} AS TIMESTAMPTZ) END"""
 
 
 def insights(source: str) -> str:
