@@ -50,6 +50,14 @@ def test_an_append_that_stops_between_two_days_loads_no_record_twice(spark, look
     assert stored == {("old", day(0)): 1, ("late", day(0)): 2, ("new", day(1)): 2}
 
 
+def test_an_append_reaches_a_table_that_is_stored_outside_its_dataset(spark, lookups, dataset, tmp_path):
+    writer = lake_rows(spark, [{"text": "old"}]).write.partitionBy("date")
+    writer.saveAsTable(dataset.qualified(TWEETS_TABLE), path=str(tmp_path / "some %41 place"))
+    write_export(tmp_path / "exports" / "1.csv", [{"text": "new", "tweetcreatedts": at(days=1)}])
+    append_new_exports(str(tmp_path / "exports"), str(tmp_path / "state"), dataset, lookups)
+    assert sorted(listed(dataset.read(TWEETS_TABLE), "text")) == [("new",), ("old",)]
+
+
 def test_a_tag_outside_the_top_ten_enters_it_with_its_full_count(spark, lookups, dataset, tmp_path):
     merge = partial(dashboard.merge_into_insights, dataset, str(tmp_path / "state"), lookups=lookups)
     history = lake_rows(spark, [{"hashtags": tag_list(*"abcdefghijz")}, {"hashtags": tag_list(*"abcdefghij")}])

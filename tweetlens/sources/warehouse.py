@@ -1,5 +1,6 @@
 """The warehouse: named tables in a database of the session's catalog."""
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -39,8 +40,11 @@ class Dataset:
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
     def folder(self, table: str) -> str:
-        """Where the catalog stores ``table``."""
-        return f"{self._location}/{table.lower()}"
+        """Where ``table`` is stored or, if it is not in the catalog, would be."""
+        if not self.has(table):
+            return f"{self._location}/{table.lower()}"
+        (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()
+        return json.loads(description)["location"]
 
     def has(self, table: str) -> bool:
         """Whether ``table`` is in the catalog."""
@@ -86,10 +90,10 @@ class Dataset:
 
         A call that stopped halfway can be repeated, because a file that was moved is no longer staged.
         """
-        days = self._files.names_in(staged)
+        days, folder = self._files.names_in(staged), self.folder(table)
         for day in days:
             for name in self._files.names_in(f"{staged}/{day}"):
-                self._files.move(f"{staged}/{day}/{name}", f"{self.folder(table)}/{day}/{name}")
+                self._files.move(f"{staged}/{day}/{name}", f"{folder}/{day}/{name}")
         if specs := _partition_specs(date.fromisoformat(day.removeprefix("date=")) for day in days):
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(specs)}")
             self.spark.catalog.refreshTable(self.qualified(table))
