@@ -40,6 +40,18 @@ def test_compaction_recovers_from_a_stop_between_its_renames(spark, lake):
     assert layout.files == 4 and layout.largest - layout.smallest <= 4
 
 
+def test_a_large_lake_is_compacted_without_a_shuffle(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    for first, files in (0, 1), (60_000, 120):
+        rows = spark.range(first, first + 60_000, numPartitions=files).selectExpr("sha2(string(id), 256) AS text")
+        rows.write.option("parquet.block.size", 10_000).mode("append").parquet(lake)
+    with patch.object(maintenance, "rebalance", fail):
+        maintenance.compact_lake(spark, lake, bytes_per_file=200_000)
+    layout = maintenance.describe_lake(spark, lake).first()
+    assert layout.row_count == layout.distinct_rows == 120_000
+    assert 24 < layout.files < 60 and layout.largest < 1.25 * layout.row_count / layout.files
+
+
 def test_relabelling_changes_labels_only_and_survives_an_outage(spark, dataset):
     rows = lake_rows(spark, [{"text": "lit", "followers": 7}] * 2 + [{"text": "plain", "date": day(1)}])
     dataset.replace_by_day(TWEETS_TABLE, rows)

@@ -14,7 +14,7 @@ from tweetlens.functions.expressions import ColumnFunction
 from tweetlens.functions.sentiment import threshold_label
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import with_sentiment
-from tweetlens.sources.lake import file_count_for, read_lake, write_lake
+from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 from tweetlens.support.distribution import even_packing, rebalance
 from tweetlens.support.filesystem import Files
@@ -30,15 +30,20 @@ def _require_same_size(old: DataFrame, new: DataFrame) -> None:
         raise RuntimeError(f"The rewrite holds {after} rows instead of {before}; the stored data was left as it is.")
 
 
-def compact_lake(spark: SparkSession, lake: str, files: int | None = None) -> str:
-    """Rewrite the lake as evenly filled ``files``, and return the folder that now holds the old ones."""
+def compact_lake(spark: SparkSession, lake: str, files: int | None = None, bytes_per_file: int = BYTES_PER_FILE) -> str:
+    """Rewrite the lake as evenly filled ``files``, and return the folder that now holds the old ones.
+
+    Unless a number of files is asked for, a large lake is not shuffled. Its scan is cut into equal tasks instead.
+    """
     store, lake = Files(spark), lake.rstrip("/")
     compacted, replaced = f"{lake}.compacted", f"{lake}.replaced-{uuid.uuid4().hex}"
     if not store.exists(lake):
         # An earlier compaction stopped between its two renames.
         store.move(compacted, lake)
     rows = read_lake(spark, lake)
-    write_lake(rebalance(rows, files or file_count_for(rows)), compacted)
+    is_large = files is None and file_count_for(rows, bytes_per_file) > DEFAULT_FILES
+    with settings(spark, even_packing(bytes_per_file)):
+        write_lake(rows if is_large else rebalance(rows, files or DEFAULT_FILES), compacted)
     _require_same_size(rows, read_lake(spark, compacted))
     store.move(lake, replaced)
     store.move(compacted, lake)
