@@ -43,6 +43,18 @@ def test_stages_and_upkeep_one_by_one(spark, run, dataset, tmp_path):
     assert sorted(listed(dataset.read(DAILY_SENTIMENT))) == [(day(0), "NEGATIVE", 1), (day(5), "NEGATIVE", 1)]
 
 
+def test_a_revised_lexicon_and_numbered_batches(spark, run, dataset, tmp_path):
+    (tmp_path / "revision.txt").write_text("grim\t-3\n")
+    write_export(tmp_path / "exports" / "2.csv", [MILD | {"text": text, "tweetid": 1} for text in ("grim", "nice")])
+    run("lookups {0}/revision.txt --base {0}/lookups --lookups {0}/revised")
+    run("ingest {0}/exports {0}/lake --lookups {0}/revised")
+    for batch in "122":
+        run("merge {0}/lake/* {0}/totals {1} --lookups {0}/revised --batch " + batch)
+    assert sorted(listed(dataset.read(DAILY_SENTIMENT))) == [(day(0), "NEGATIVE", 4), (day(0), "POSITIVE", 2)]
+    run("upsert {0}/exports {0}/latest --batch 1 --output {0}/result")
+    assert listed(spark.read.parquet(str(tmp_path / "result")), "text") == [("nice",)]
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_streaming_job_runs_on_exports(spark, run, tmp_path, job):
     post = {"userid": 1, "tweetid": 1, "hashtags": tag_list("a"), "language": "en"}

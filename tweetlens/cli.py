@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -12,15 +13,17 @@ from tweetlens.functions.dates import UTC
 from tweetlens.functions.sentiment import compound_label, threshold_label
 from tweetlens.learning.classifier import SentimentModel, train
 from tweetlens.operators.evaluation import labelled_examples, precision_and_recall
+from tweetlens.operators.lookup import Lookup
 from tweetlens.operators.scoring import classify
 from tweetlens.plans import dashboard, maintenance
 from tweetlens.plans.audit import audit_exports
-from tweetlens.plans.incremental import append_new_exports
+from tweetlens.plans.incremental import LatestTweets, append_new_exports
 from tweetlens.plans.ingest import ingest, load
-from tweetlens.plans.lexicon import accept_lines
+from tweetlens.plans.lexicon import accept_lines, merge_lexicons
 from tweetlens.plans.refresh import full_refresh, reconcile
 from tweetlens.queries import all_queries
 from tweetlens.sources.exports import read_exports, stream_exports
+from tweetlens.sources.lake import read_lake
 from tweetlens.sources.lexicon_files import read_lexicon_lines
 from tweetlens.sources.standard_lookups import standard_lookups
 from tweetlens.sources.tables import read_lookups, write_lookups
@@ -56,9 +59,14 @@ def _labelling(spark: SparkSession, args: Namespace) -> dict[str, Any]:
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> None:
-    """Build the lookup tables from a tab-separated lexicon file."""
+    """Build the lookup tables from a tab-separated lexicon file, or revise earlier ones with it."""
     lexicon = accept_lines(read_lexicon_lines(spark, args.lexicon), f"{args.lookups}/rejected_lines")
-    write_lookups(standard_lookups(lexicon), args.lookups)
+    if args.base:
+        base = read_lookups(spark, args.base)
+        lookups = replace(base, lexicon=Lookup(merge_lexicons(base.lexicon.table, lexicon), "token", "valence"))
+    else:
+        lookups = standard_lookups(lexicon)
+    write_lookups(lookups, args.lookups)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -90,6 +98,19 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     append_new_exports(args.source, args.state, dataset, lookups, args.table, **_labelling(spark, args))
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Add a batch of lake rows to the dashboard tables. The first batch is the history."""
+    rows, lookups = read_lake(spark, args.lake), read_lookups(spark, args.lookups)
+    dashboard.merge_into_insights(_dataset(spark, args), args.state, str(args.batch), rows, lookups)
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a batch of exports into a table with the latest fetch of every tweet."""
+    latest = LatestTweets(spark, args.state)
+    latest.upsert(args.batch, read_exports(spark, args.source))
+    return latest.read()
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and set aside the records that ingest would damage or drop."""
     return audit_exports(spark, args.source, args.quarantine)
@@ -133,12 +154,14 @@ _LABELLING = ("--lookups", "--zone", "--rule", "--model")
 _TABLE = ("dataset", "--location", "--table")
 
 _COMMANDS = {
-    "lookups": (_lookups, "lexicon", "--lookups"),
+    "lookups": (_lookups, "lexicon", "--lookups", "--base"),
     "ingest": (_ingest, "source", "lake", "--files", *_LABELLING),
     "load": (_load, "lake", *_TABLE),
     "insights": (_insights, *_TABLE, "--lookups"),
     "refresh": (_refresh, "source", "root", "dataset", "--location", "--run", "--files", *_LABELLING, "--output"),
     "append": (_append, "source", "state", *_TABLE, *_LABELLING),
+    "merge": (_merge, "lake", "state", "dataset", "--location", "--batch", "--lookups"),
+    "upsert": (_upsert, "source", "state", "--batch", "--output"),
     "audit": (_audit, "source", "quarantine", "--output"),
     "compact": (_compact, "lake", "--files"),
     "relabel": (_relabel, *_TABLE, "--lookups", "--rule", "--output"),
@@ -162,6 +185,8 @@ _ARGUMENTS = {
     "model": {"help": "new folder for the model"},
     "tables": {"help": "folder that holds each input table as <name>.parquet"},
     "--lookups": {"required": True, "help": "folder of the lookup tables"},
+    "--base": {"help": "folder of the lookup tables to revise"},
+    "--batch": {"type": int, "required": True, "help": "number of the batch; one that was merged before is ignored"},
     "--location": {"help": "where the dataset is stored, unless in the catalog's warehouse folder"},
     "--table": {"default": TWEETS_TABLE, "help": "the warehouse table (default: %(default)s)"},
     "--files": {"type": int, "help": "number of lake files (default: 24, or more for a large lake)"},

@@ -21,15 +21,15 @@ def accept_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     return parsed.where(~rejected).groupBy("token").agg(F.max_by("valence", "line_no").alias("valence"))
 
 
-def revise_lexicon(base: DataFrame, lines: DataFrame, dataset: Dataset, quarantine: str) -> DataFrame:
-    """Merge what :func:`accept_lines` makes of ``lines`` over ``base``, store the result as a table and return it.
-
-    ``origin`` says whether a token was ``added``, ``updated`` or left as in ``base``.
-    """
-    revision = accept_lines(lines, quarantine).withColumnRenamed("valence", "revised")
+def merge_lexicons(base: DataFrame, revision: DataFrame) -> DataFrame:
+    """``revision`` over ``base``. ``origin`` says whether a token was ``added``, ``updated`` or left as in ``base``."""
+    merged = base.select("token", "valence").join(revision.withColumnRenamed("valence", "revised"), "token", "full")
     origin = F.when(F.col("revised").isNull(), "base").when(F.col("valence").isNull(), "added").otherwise("updated")
-    merged = base.select("token", "valence").join(revision, "token", "full")
-    valence = F.coalesce("revised", "valence").alias("valence")
+    return merged.select("token", F.coalesce("revised", "valence").alias("valence"), origin.alias("origin"))
+
+
+def revise_lexicon(base: DataFrame, lines: DataFrame, dataset: Dataset, quarantine: str) -> DataFrame:
+    """Merge what :func:`accept_lines` makes of ``lines`` over ``base``, store the result as a table and return it."""
     # The base may be the stored table itself, which must be read in full before it is replaced.
-    dataset.replace(LEXICON_TABLE, materialize(merged.select("token", valence, origin.alias("origin"))))
+    dataset.replace(LEXICON_TABLE, materialize(merge_lexicons(base, accept_lines(lines, quarantine))))
     return dataset.read(LEXICON_TABLE)
