@@ -62,7 +62,7 @@ def test_a_large_delivery_is_shuffled_only_to_split_a_huge_export(spark, lookups
         write_export(tmp_path / "exports" / f"{number}.csv", [CHEERFUL] * size)
     with patch("tweetlens.plans.ingest.rebalance", wraps=rebalance) as shuffle:
         ingest(spark, str(tmp_path / "exports"), str(tmp_path / "lake"), lookups, bytes_per_file=50_000)
-    assert shuffle.called == (largest > 100)
+    assert sum(call.args[0].count() for call in shuffle.mock_calls) == (largest if largest > 100 else 0)
     layout = describe_lake(spark, str(tmp_path / "lake")).first()
     assert layout.row_count == sum(sizes)
     assert layout.files > 24 and layout.largest < 1.25 * layout.row_count / layout.files

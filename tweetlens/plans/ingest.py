@@ -1,12 +1,15 @@
 """The first two stages of a refresh: from CSV exports to the lake, and from the lake to the warehouse."""
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import UTC
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import Labeller, enrich
 from tweetlens.operators.scoring import classify
-from tweetlens.sources.exports import largest_export, read_exports
+from tweetlens.sources.exports import bytes_in_exports, read_exports
 from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 from tweetlens.support.distribution import TASK_BYTES, even_packing, rebalance
@@ -16,6 +19,14 @@ from tweetlens.support.session import settings
 _EXPORTS_PER_TASK = 4
 
 
+def _with_huge_exports_split(records: DataFrame, source: str, task_bytes: int) -> DataFrame:
+    """Shuffle the records of the exports that are too large to share a task, and no others."""
+    limit = task_bytes // _EXPORTS_PER_TASK
+    tasks = math.ceil(bytes_in_exports(records.sparkSession, source, larger_than=limit) / task_bytes)
+    is_huge = F.col("_metadata.file_size") > limit
+    return records.where(~is_huge).union(rebalance(records.where(is_huge), tasks)) if tasks else records
+
+
 def ingest(
     spark: SparkSession,
     source: str,
@@ -29,17 +40,15 @@ def ingest(
 ) -> None:
     """Replace the ``lake`` with the cleaned, labelled and dated records of the exports under ``source``.
 
-    One shuffle before the text work evens out the lake's ``files``, and keeps a huge export from being cleaned and
-    scored by the one task that had to parse it. A large delivery of modest exports needs no shuffle at all: the scan
-    packs them into equal tasks, each of which writes one file.
+    A small delivery is dealt out over exactly ``files`` or else 24 files, before the text work. A large one would
+    make that shuffle the bottleneck. Unless ``files`` is given, its exports are packed into equal tasks instead, each
+    of which writes one file.
     """
     records = read_exports(spark, source)
-    count = files or file_count_for(records, bytes_per_file)
-    is_large = files is None and count > DEFAULT_FILES
-    if is_large and largest_export(spark, source) * _EXPORTS_PER_TASK <= bytes_per_file:
-        task_bytes = bytes_per_file
+    if files is None and file_count_for(records, bytes_per_file) > DEFAULT_FILES:
+        records, task_bytes = _with_huge_exports_split(records, source, bytes_per_file), bytes_per_file
     else:
-        records, task_bytes = rebalance(records, count), TASK_BYTES
+        records, task_bytes = rebalance(records, files or DEFAULT_FILES), TASK_BYTES
     with settings(spark, even_packing(task_bytes)):
         write_lake(enrich(records, lookups, zone, labeller), lake)
 

@@ -31,10 +31,10 @@ def read_exports(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(source)
 
 
-def largest_export(spark: SparkSession, source: str) -> int:
-    """The size in bytes of the largest file that :func:`read_exports` would read. No file is opened."""
+def bytes_in_exports(spark: SparkSession, source: str, larger_than: int) -> int:
+    """The total size of those files of :func:`read_exports` that are ``larger_than`` some bytes. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return files.agg(F.max("length")).first()[0] or 0
+    return files.where(F.col("length") > larger_than).agg(F.sum("length")).first()[0] or 0
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
