@@ -12,6 +12,8 @@ from tweetlens.operators.scoring import classify
 from tweetlens.streaming.job import StreamJob, append_batch, read_appended
 from tweetlens.support.filesystem import Files
 
+_LEXICON, _HUMAN = _RATERS = ("lexicon", "human")
+
 
 class LabelAgreement(StreamJob):
     """Matches fetched tweets with the human labels given within ``horizon`` seconds of the fetch.
@@ -21,7 +23,7 @@ class LabelAgreement(StreamJob):
     horizon. It is then joined with just the periods that it can match, and adaptive execution splits a hot tweet.
     """
 
-    VERDICTS = "tweetid bigint, at timestamp, verdict string, judge string, period bigint, batch bigint"
+    VERDICTS = "tweetid bigint, at timestamp, verdict string, rater string, period bigint, batch bigint"
     MATCHES = "tweetid bigint, extractedts timestamp, sentiment string, labelled_at timestamp, label string"
 
     reads = ("tweetid", "extractedts", "text")
@@ -32,20 +34,20 @@ class LabelAgreement(StreamJob):
         self._verdicts, self.matches = f"{folder}/verdicts", f"{folder}/matches"
 
     def _file(self, verdicts: DataFrame, batch_id: int) -> dict[str, list[int]]:
-        """Store a batch, replacing any earlier attempt at it, and return the periods in which each judge has rows."""
+        """Store a batch, replacing any earlier attempt at it, and return the periods in which each rater has rows."""
         filed = verdicts.withColumns({"period": time_slot(F.col("at"), self._horizon), "batch": F.lit(batch_id)})
-        periods = [F.collect_set(F.when(F.col("judge") == j, F.col("period"))).alias(j) for j in ("lexicon", "human")]
+        periods = [F.collect_set(F.when(F.col("rater") == name, F.col("period"))).alias(name) for name in _RATERS]
         observation = Observation()
-        writer = filed.observe(observation, *periods).write.partitionBy("judge", "period", "batch")
+        writer = filed.observe(observation, *periods).write.partitionBy("rater", "period", "batch")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._verdicts)
         return observation.get
 
-    def _filed(self, judge: str, periods: set[int]) -> DataFrame:
-        """One judge's verdicts in ``periods``. The files of other periods are not even listed."""
-        root = f"{self._verdicts}/judge={judge}"
+    def _filed(self, rater: str, periods: set[int], subfolder: str = "") -> DataFrame:
+        """One rater's verdicts in ``periods``. Other files are not even listed, so Spark knows the true size."""
+        root = f"{self._verdicts}/rater={rater}"
         names = {f"period={period}" for period in periods}.intersection(Files(self.spark).names_in(root))
         reader = self.spark.read.schema(self.VERDICTS).option("basePath", self._verdicts)
-        return reader.parquet(*(f"{root}/{name}" for name in names))
+        return reader.parquet(*(f"{root}/{name}/{subfolder}" for name in names))
 
     def _pair(self, fetches: DataFrame, labels: DataFrame) -> DataFrame:
         columns = "tweetid", "at", "verdict"
@@ -56,20 +58,21 @@ class LabelAgreement(StreamJob):
 
     def _match(self, verdicts: DataFrame, batch_id: int) -> None:
         touched = self._file(verdicts, batch_id)
-        fetched, labelled = set(touched["lexicon"]), set(touched["human"])
-        fetches = self._filed("lexicon", fetched | labelled | {period - 1 for period in labelled})
-        labels = self._filed("human", fetched | labelled | {period + 1 for period in fetched})
+        fetched, labelled = set(touched[_LEXICON]), set(touched[_HUMAN])
+        new_fetches = self._filed(_LEXICON, fetched, f"batch={batch_id}")
+        new_labels = self._filed(_HUMAN, labelled, f"batch={batch_id}")
+        fetches = self._filed(_LEXICON, labelled | {period - 1 for period in labelled})
+        labels = self._filed(_HUMAN, fetched | {period + 1 for period in fetched})
         # A match is found once, in the batch that brings the later of its two rows.
-        is_new = F.col("batch") == batch_id
-        of_new_labels = self._pair(fetches.where(~is_new), labels.where(is_new))
-        append_batch(self._pair(fetches.where(is_new), labels).union(of_new_labels), self.matches, batch_id)
+        of_new_labels = self._pair(fetches.where(F.col("batch") < batch_id), new_labels)
+        append_batch(self._pair(new_fetches, labels).union(of_new_labels), self.matches, batch_id)
 
     def _writer(self, raw: DataFrame, labels: DataFrame) -> DataStreamWriter:
-        judged = classify(require(raw, "tweetid", "extractedts"), self._lookups)
-        by_lexicon = judged.select("tweetid", "extractedts", "sentiment", F.lit("lexicon"))
+        classified = classify(require(raw, "tweetid", "extractedts"), self._lookups)
+        by_lexicon = classified.select("tweetid", "extractedts", "sentiment", F.lit(_LEXICON))
         usable = usable_labels(require(labels, "tweetid", "labelled_at"))
-        by_hand = usable.select("tweetid", "labelled_at", "label", F.lit("human"))
-        return by_lexicon.union(by_hand).toDF("tweetid", "at", "verdict", "judge").writeStream.foreachBatch(self._match)
+        by_hand = usable.select("tweetid", "labelled_at", "label", F.lit(_HUMAN))
+        return by_lexicon.union(by_hand).toDF("tweetid", "at", "verdict", "rater").writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         """Matches per day of labelling, human ``label`` and lexicon ``sentiment``."""
