@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import at, bag, day, listed, tag_list, write_export
+from tests.builders import at, bag, day, lake_rows, listed, tag_list, write_export
 from tweetlens.cli import STREAM_JOBS, main
 from tweetlens.plans.dashboard import DAILY_SENTIMENT
 from tweetlens.sources.warehouse import TWEETS_TABLE
@@ -43,6 +43,12 @@ def test_stages_and_upkeep_one_by_one(spark, run, dataset, tmp_path):
     assert sorted(listed(dataset.read(DAILY_SENTIMENT))) == [(day(0), "NEGATIVE", 1), (day(5), "NEGATIVE", 1)]
 
 
+def test_a_misdated_row_does_not_expire_all_others(spark, dataset):
+    dataset.replace_by_day(TWEETS_TABLE, lake_rows(spark, [{"date": day(number)} for number in (-90, 0, 10**6)]))
+    main(["expire", dataset.name])
+    assert dataset.days(TWEETS_TABLE) == [day(0), day(10**6)]
+
+
 def test_a_revised_lexicon_and_numbered_batches(spark, run, dataset, tmp_path):
     (tmp_path / "revision.txt").write_text("grim\t-3\n")
     write_export(tmp_path / "exports" / "2.csv", [MILD | {"text": text, "tweetid": 1} for text in ("grim", "nice")])

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -129,7 +130,10 @@ def _relabel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Drop the warehouse table's oldest days."""
-    print(f"Dropped {len(maintenance.expire_old_days(_dataset(spark, args), args.table, args.keep_days))} days")
+    dataset, now = _dataset(spark, args), date.today()
+    # One record that is misdated far into the future must not make all others look old.
+    latest = max((day for day in dataset.days(args.table) if day <= now), default=now)
+    print(f"Dropped {len(maintenance.expire_old_days(dataset, args.table, args.keep_days, latest))} days")
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
