@@ -60,7 +60,10 @@ class TopicModel:
 def fit_topics(
     lake: DataFrame, topics: int, max_word_share: float = MAX_WORD_SHARE, seed: int = 1
 ) -> TopicModel | None:
-    """Fit ``topics`` to the distinct texts, so that a viral text is no topic. ``None`` if too few words recur."""
+    """Fit ``topics`` to the distinct texts, so that a viral text is no topic. ``None`` if too few words recur.
+
+    Ask for about twice as many as you expect subjects. With fewer, subjects get merged; spare topics take up chatter.
+    """
     texts = lake.where(F.col("text") != MISSING_TEXT).select("text").distinct()
     documents, count = materialize_and_measure(_with_words(texts).select("words"), F.count("*"))
     if count < MIN_WORD_TEXTS:

@@ -68,9 +68,9 @@ def retweet_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve topics of the English tweets, named by their leading words, with volume and sentiment by day."""
+    """Up to 24 topics of the English tweets, named by their leading words, with volume and sentiment by day."""
     english = in_language(read_table(spark, data_dir, "tweet_lake", spread=True))
-    return topics.daily_topics(english, topics.fit_topics(english, topics=12))
+    return topics.daily_topics(english, topics.fit_topics(english, topics=24))
 
 
 def similar_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
