@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -38,6 +39,22 @@ def test_pagerank_with_a_hub_split_over_shards(spark):
         assert dict(listed(graph.pagerank(laid, iterations=6))) == pytest.approx(dict(enumerate(expected)), rel=1e-12)
 
 
+def test_iterations_survive_the_loss_of_all_cached_blocks_and_shuffle_files(spark):
+    context, store = spark.sparkContext._jsc, graph.materialize_and_measure
+
+    def store_after_loss(*args):
+        blocks, shuffles = context.sc().env().blockManager(), context.sc().env().mapOutputTracker()
+        shuffles.removeOutputsOnExecutor(blocks.blockManagerId().executorId())
+        for cached in context.getPersistentRDDs():
+            blocks.removeRdd(cached)
+        return store(*args)
+
+    with graph.laid_out(edge_table(spark, [(node, node // 3, 1) for node in range(1, 30)])) as laid:
+        expected = dict(listed(graph.pagerank(laid, iterations=3)))
+        with patch.object(graph, "materialize_and_measure", store_after_loss):
+            assert dict(listed(graph.pagerank(laid, iterations=3))) == pytest.approx(expected, rel=1e-12)
+
+
 def test_values_spread_one_link_per_iteration(spark):
     chain = graph.both_ways(edge_table(spark, [(0, 1, 3), (1, 2, 1), (2, 3, 1)]))
     with graph.laid_out(chain) as laid:
