@@ -10,7 +10,7 @@ from tweetlens.plans.lexicon import revise_lexicon
 from tweetlens.schema import RAW_SCHEMA
 from tweetlens.sources.lexicon_files import read_lexicon_lines, write_lexicon_file
 from tweetlens.sources.standard_lookups import standard_lookups
-from tweetlens.sources.tables import SCHEMAS, stream_table
+from tweetlens.sources.tables import SCHEMAS, read_lookups, stream_table, table_path
 from tweetlens.support.session import small_table
 
 
@@ -28,6 +28,12 @@ def test_a_stream_refuses_a_table_over_the_size_limit(spark, tmp_path):
         classify(stream_table(spark, str(tmp_path), RAW_SCHEMA), small_lookups(spark, max_inline_rows=1))
 
 
+def test_only_the_lookups_in_use_have_to_exist(spark, lookups, tmp_path):
+    lookups.letters.table.write.parquet(table_path(str(tmp_path), "translit_map"))
+    raw = raw_tweets(spark, [{"hashtags": tag_list("Café")}])
+    assert listed(with_tags(raw, read_lookups(spark, str(tmp_path))), "tags") == [(["cafe"],)]
+
+
 def test_standard_lookups_need_only_a_lexicon(spark, lookups):
     standard = standard_lookups(lookups.lexicon.table)
     spellings = tag_list("CAFÉ", "Café", "Łódź", "Мир", "Straße", "Ελλάδα", "𝐁𝐨𝐥𝐝", "東京")

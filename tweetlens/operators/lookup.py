@@ -51,13 +51,19 @@ class _JoinedFinder:
 
 
 class Lookup:
-    """A table with unique string keys, for use with :func:`with_looked_up`."""
+    """A table with unique string keys, or a function that reads one, for use with :func:`with_looked_up`."""
 
-    def __init__(self, table: DataFrame, key: str, value: str, max_inline_rows: int = MAX_INLINE_ROWS):
-        self.table = table
-        self._key, self._value = key, value
+    def __init__(
+        self, table: DataFrame | Callable[[], DataFrame], key: str, value: str, max_inline_rows: int = MAX_INLINE_ROWS
+    ):
+        self._table, self._key, self._value = table, key, value
         self._max_inline_rows = max_inline_rows
 
+    @cached_property
+    def table(self) -> DataFrame:
+        """All entries."""
+        return self._table() if callable(self._table) else self._table
+
     @cached_property
     def _inline_finder(self) -> _InlineFinder | None:
         """``None`` if the table is too large to travel with the plan."""

@@ -22,11 +22,12 @@ SCHEMAS = {
     "html_entities": "entity string, glyph string",
 }
 
+# The table, key and value of each lookup.
 _LOOKUP_TABLES = {
-    "entities": "html_entities",
-    "lexicon": "lexicon",
-    "modifiers": "modifier_words",
-    "letters": "translit_map",
+    "entities": ("html_entities", "entity", "glyph"),
+    "lexicon": ("lexicon", "token", "valence"),
+    "modifiers": ("modifier_words", "token", "kind"),
+    "letters": ("translit_map", "letter", "latin"),
 }
 
 
@@ -47,19 +48,19 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def read_lookups(spark: SparkSession, data_dir: str, max_inline_rows: int = MAX_INLINE_ROWS) -> Lookups:
-    """The lookup tables of a folder."""
+    """The lookup tables of a folder. One that is never used need not exist."""
 
-    def lookup(name: str) -> Lookup:
-        table = read_table(spark, data_dir, name)
-        return Lookup(table, *table.columns, max_inline_rows)
+    def lookup(name: str, key: str, value: str) -> Lookup:
+        return Lookup(lambda: read_table(spark, data_dir, name), key, value, max_inline_rows)
 
-    return Lookups(**{field: lookup(name) for field, name in _LOOKUP_TABLES.items()})
+    return Lookups(**{field: lookup(*layout) for field, layout in _LOOKUP_TABLES.items()})
 
 
 def write_lookups(lookups: Lookups, folder: str) -> None:
     """Store the lookup tables for :func:`read_lookups`, in a folder that holds none yet."""
 
     def write(field: str) -> None:
-        getattr(lookups, field).table.write.parquet(table_path(folder, _LOOKUP_TABLES[field]))
+        name, *columns = _LOOKUP_TABLES[field]
+        getattr(lookups, field).table.select(columns).write.parquet(table_path(folder, name))
 
     concurrently(lookups.lexicon.table.sparkSession, write, _LOOKUP_TABLES)
