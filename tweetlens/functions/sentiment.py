@@ -70,6 +70,27 @@ def _modified(magnitude: Column, kinds: Column) -> Column:
     return magnitude
 
 
+def _context(text: Column, lowered: Column) -> Column:
+    """What the rules need to know about a text as a whole."""
+
+    def describe(written: Column) -> Column:
+        mixed_case = F.exists(written, lambda piece: ~_is_all_caps(piece))
+        return record(written=written, mixed_case=mixed_case, contrast_at=F.array_position(lowered, CONTRAST_WORD) - 1)
+
+    return let(_pieces(text), describe)
+
+
+def _hit(at: Column, base: Column, lowered: Column, context: Column, kind_of: ColumnFunction) -> Column:
+    """The token ``lowered[at]``, with its ``base`` valence adjusted for capitals, modifiers and contrast."""
+    shouted = context["mixed_case"] & _is_all_caps(F.get(context["written"], at))
+    magnitude = F.abs(base) + F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
+    kinds = F.array(*(kind_of(F.get(lowered, at - 1 - distance)) for distance in range(len(DEGREE_DECAY))))
+    pivot = context["contrast_at"]
+    weight = F.when((pivot < 0) | (at == pivot), 1.0).when(at < pivot, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
+    valence = let(kinds, lambda bound: _modified(magnitude, bound)) * F.signum(base) * weight
+    return record(position=at + 1, token=lowered[at], units=_in_units(valence))
+
+
 def lexicon_hits(text: Column, valence_of: ColumnFunction, kind_of: ColumnFunction) -> Column:
     """The number of ``tokens`` in a cleaned text, and the ``hits`` among them: those that the lexicon lists.
 
@@ -78,31 +99,17 @@ def lexicon_hits(text: Column, valence_of: ColumnFunction, kind_of: ColumnFuncti
     Few tokens are hits, so all work but the first lookup is spent on those alone.
     """
 
-    def hit(at: Column, lowered: Column, context: Column) -> Column:
-        base, pivot = valence_of(lowered[at]), context["contrast_at"]
-        shouted = context["mixed_case"] & _is_all_caps(F.get(context["written"], at))
-        weight = F.when((pivot < 0) | (at == pivot), 1.0).when(at < pivot, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
-        kinds = F.array(*(kind_of(F.get(lowered, at - 1 - distance)) for distance in range(len(DEGREE_DECAY))))
-
-        def adjusted(valence: Column) -> Column:
-            magnitude = F.abs(valence) + F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
-            return _in_units(let(kinds, lambda bound: _modified(magnitude, bound)) * F.signum(valence) * weight)
-
-        return record(position=at + 1, token=lowered[at], units=let(base, adjusted))
-
-    def in_context(places: Column, lowered: Column) -> Column:
-        def context(written: Column) -> Column:
-            mixed_case = F.exists(written, lambda piece: ~_is_all_caps(piece))
-            contrast_at = F.array_position(lowered, CONTRAST_WORD) - 1
-            return record(written=written, mixed_case=mixed_case, contrast_at=contrast_at)
-
-        hits = let(let(_pieces(text), context), lambda bound: F.transform(places, lambda at: hit(at, lowered, bound)))
-        return F.when(F.size(places) > 0, hits).otherwise(F.array())
+    def hits(lowered: Column, bases: Column) -> Column:
+        places = F.array_remove(F.transform(bases, lambda base, at: F.when(base.isNull(), -1).otherwise(at)), -1)
+        found = let(
+            _context(text, lowered),
+            lambda context: F.transform(places, lambda at: _hit(at, bases[at], lowered, context, kind_of)),
+        )
+        return F.when(F.array_max(bases).isNotNull(), found).otherwise(F.array())
 
     def read(lowered: Column) -> Column:
-        marked = F.transform(lowered, lambda word, at: F.when(valence_of(word).isNull(), -1).otherwise(at))
-        hits = let(F.array_remove(marked, -1), lambda places: in_context(places, lowered))
-        return record(tokens=F.size(lowered), hits=hits)
+        bases = F.transform(lowered, valence_of)
+        return record(tokens=F.size(lowered), hits=let(bases, lambda bound: hits(lowered, bound)))
 
     return let(words(text), read)
 
