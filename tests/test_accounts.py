@@ -1,4 +1,4 @@
-"""Account reports against their plain SQL statements, on made-up rows that crowd the edges of hours and minutes."""
+"""Account reports against their plain SQL statements, on made-up rows with many ties and near misses."""
 
 import random
 
@@ -9,6 +9,7 @@ from tests.comparison import assert_matches_sql
 from tweetlens.operators.coordination import coordinated_pairs
 from tweetlens.queries import accounts
 from tweetlens.sources.tables import table_path
+from tweetlens.support.session import settings
 
 TEXTS = [*(f"a slogan that is long enough, number {number}" for number in range(6)), "short", "RT @a " * 9, None]
 POSTED = "timestamp_seconds(0) AS tweetcreatedts"
@@ -37,8 +38,10 @@ def test_coordination_loses_no_pair(spark, crowded_dir):
     assert_matches_sql(pairs, accounts.COORDINATED_POSTING_SQL, crowded_dir)
 
 
-def test_profile_versions_run_across_hours(spark, crowded_dir):
-    history = accounts.author_profile_history(spark, crowded_dir)
+def test_profile_versions_run_across_the_tasks_that_share_an_account(spark, crowded_dir):
+    many_tasks = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        history = accounts.author_profile_history(spark, crowded_dir)
     assert_matches_sql(history, accounts.AUTHOR_PROFILE_HISTORY_SQL, crowded_dir)
 
 

@@ -1,17 +1,18 @@
 """Reports on accounts.
 
 One automated account can hold a large share of all rows, so no window here spans an account's tweets. They
-span its weeks, its hours, or its rows within one hour.
+span its weeks, its half hours, or as many of its rows as one task's share.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tweetlens.functions.dates import HOUR, MINUTE, seconds_between, time_slot
+from tweetlens.functions.dates import MINUTE, seconds_between, time_slot
 from tweetlens.functions.tallies import LABEL_COLUMNS, label_counts, net_sentiment, sums
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import dated, require
 from tweetlens.operators.scoring import classify
+from tweetlens.support.scratch import materialize
 
 PROFILE_COLUMNS = ("username", "acctdesc", "location")
 SESSION_GAP = 30 * MINUTE
@@ -59,53 +60,58 @@ def author_retention(raw: DataFrame) -> DataFrame:
 
 
 def _profile_runs(raw: DataFrame) -> DataFrame:
-    """The snapshots that open an hour or change the profile within it, numbered by ``run`` within the hour."""
+    """The snapshots that open a ``stretch`` of an account's history or change the profile in it, numbered by ``run``.
+
+    Stretches are ranges of equally many rows rather than of equal time, so even a sudden burst is split over tasks.
+    """
     snapshots = (
         require(raw, "userid", "extractedts")
         .groupBy("userid", F.col("extractedts").alias("valid_from"))
         .agg(F.max(F.struct(*PROFILE_COLUMNS)).alias("profile"))
-        .withColumn("hour", time_slot(F.col("valid_from"), HOUR))
+        .repartitionByRange("userid", "valid_from")
+        .withColumn("stretch", F.spark_partition_id())
     )
-    in_hour = Window.partitionBy("userid", "hour").orderBy("valid_from")
-    compared = snapshots.withColumn("same", F.col("profile").eqNullSafe(F.lag("profile").over(in_hour)))
+    in_stretch = Window.partitionBy("userid", "stretch").orderBy("valid_from")
+    compared = snapshots.withColumn("same", F.col("profile").eqNullSafe(F.lag("profile").over(in_stretch)))
     return compared.where(~F.col("same")).withColumns(
-        {"run": F.row_number().over(in_hour), "next_in_hour": F.lead("valid_from").over(in_hour)}
+        {"run": F.row_number().over(in_stretch), "next_in_stretch": F.lead("valid_from").over(in_stretch)}
     )
 
 
-def _stitch_hours(runs: DataFrame) -> DataFrame:
-    """Per account and hour: whether its first run ``continues`` a version, and how it links to the other hours."""
+def _stitch(runs: DataFrame) -> DataFrame:
+    """Per account and stretch: whether its first run ``continues`` a version, and how it links to the other ones."""
     opens = F.col("run") == 1
-    hours = runs.groupBy("userid", "hour").agg(
+    stretches = runs.groupBy("userid", "stretch").agg(
         F.count("*").alias("runs"),
         F.min_by("profile", "run").alias("opening"),
         F.max_by("profile", "run").alias("closing"),
         F.min("valid_from").alias("first_from"),
-        F.min(F.when(opens, F.col("next_in_hour"))).alias("second_from"),
+        F.min(F.when(opens, F.col("next_in_stretch"))).alias("second_from"),
     )
-    forward = Window.partitionBy("userid").orderBy("hour")
-    later = Window.partitionBy("userid").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    forward = Window.partitionBy("userid").orderBy("stretch")
+    later = Window.partitionBy("userid").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
     first_new = F.when(continues, F.col("second_from")).otherwise(F.col("first_from"))
-    return hours.withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(forward))).select(
+    return stretches.withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(forward))).select(
         "userid",
-        "hour",
+        "stretch",
         "continues",
         (F.sum(F.col("runs") - continues.cast("int")).over(forward) - F.col("runs")).alias("version_offset"),
-        F.min(first_new).over(later).alias("next_after_hour"),
+        F.min(first_new).over(later).alias("next_after_stretch"),
     )
 
 
 def profile_history(raw: DataFrame) -> DataFrame:
     """One row per account and ``version`` of its profile, valid from the fetch that first showed it."""
-    runs = _profile_runs(raw)
-    stitched = runs.join(_stitch_hours(runs), ["userid", "hour"])
+    # Spark draws the ranges from a sample. Storing the runs gives both uses below the same ones.
+    runs = materialize(_profile_runs(raw))
+    stitched = runs.join(_stitch(runs), ["userid", "stretch"])
     return stitched.where((F.col("run") > 1) | ~F.col("continues")).select(
         "userid",
         (F.col("version_offset") + F.col("run")).cast("int").alias("version"),
         "profile.*",
         "valid_from",
-        F.coalesce("next_in_hour", "next_after_hour").alias("valid_to"),
+        F.coalesce("next_in_stretch", "next_after_stretch").alias("valid_to"),
     )
 
 
