@@ -4,6 +4,7 @@ import csv
 import io
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from tweetlens.operators.lookup import MAX_INLINE_ROWS, Lookup, Lookups
 from tweetlens.schema import LAKE_SCHEMA, RAW_SCHEMA
 from tweetlens.sources.tables import SCHEMAS
-from tweetlens.support.session import small_table
+from tweetlens.support.session import settings, small_table
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -101,6 +102,14 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(listed(rows, *columns))
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, with the time at which each was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -1,15 +1,13 @@
 """The properties of query plans on which running at scale depends."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, lake_rows, listed
+from tests.builders import day, lake_rows, listed, plan
 from tweetlens.operators import insights
 from tweetlens.operators.hashtag_stats import daily_top_hashtags
 from tweetlens.operators.prepare import enrich
@@ -20,13 +18,6 @@ from tweetlens.support.scratch import materialize, shared_folder
 from tweetlens.support.session import settings
 
 
-def plan(rows):
-    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
-    with settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as out:
-        rows.explain()
-    return out.getvalue()
-
-
 def test_cleaning_and_labelling_need_no_shuffle_join_or_python(spark, lookups, data_dir):
     text = plan(enrich(read_table(spark, data_dir, "tweets"), lookups))
     assert not re.search("Exchange|Join |Python|Arrow", text)

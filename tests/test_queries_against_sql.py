@@ -2,10 +2,11 @@
 
 import inspect
 import random
+import re
 
 import pytest
 
-from tests.builders import VALENCES, raw_tweets
+from tests.builders import VALENCES, plan, raw_tweets
 from tests.comparison import assert_matches_sql
 from tweetlens.queries import all_queries
 from tweetlens.sources.tables import table_path, write_lookups
@@ -39,7 +40,9 @@ def scrambled_dir(spark, lookups, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan(result))
 
 
 @pytest.mark.parametrize(
