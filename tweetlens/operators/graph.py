@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.support.distribution import join_summary
-from tweetlens.support.scratch import materialize, materialize_and_measure
+from tweetlens.support.scratch import materialize, materialize_and_measure, release
 
 EDGES_PER_SHARD = 50_000
 EDGES_PER_PARTITION = 2_000_000
@@ -91,9 +91,12 @@ def pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataF
         return (1 - damping * passed_on) / graph.size + damping * F.col("received")
 
     state, passed_on = graph.nodes.withColumn("received", F.lit(0.0)), 0.0
-    for _ in range(iterations):
+    for done in range(iterations):
+        earlier = state
         messages = graph.send(state.withColumn("value", F.try_divide(score(passed_on), "strength")), "value")
         state, passed_on = materialize_and_measure(_gather(graph.nodes, messages), F.sum("received"))
+        if done:
+            release(earlier)
     return state.select("node", score(passed_on).alias("score"))
 
 
@@ -104,22 +107,27 @@ def spread_values(graph: Graph, anchors: DataFrame, iterations: int) -> DataFram
     """
     nodes = materialize(graph.nodes.join(anchors, "node", "left"))
     state = nodes.withColumn("value", F.coalesce("anchor", F.lit(0.0)))
+    written = []
     for done in range(1, iterations + 1):
         gathered = _gather(nodes, graph.send(state, "value"))
         state = gathered.withColumn("value", F.coalesce("anchor", F.col("received") / F.col("strength")))
         if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
             state = materialize(state)
+            release(*written)
+            written = [state]
     return state.select("node", "anchor", "value")
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step on links that point from a ``node`` to a smaller ``root``."""
+def _jump(links: DataFrame) -> DataFrame:
+    """The large-star step: a link from a ``node`` to a smaller ``root`` moves on to that root's smallest root."""
     onward = links.groupBy("node").agg(F.min("root").alias("onward")).withColumnRenamed("node", "root")
-    jumped = materialize(
-        join_summary(links, onward, ["root"], "left").select(
-            "node", F.coalesce("onward", "root").alias("root"), F.col("onward").isNotNull().alias("moved")
-        )
+    return join_summary(links, onward, ["root"], "left").select(
+        "node", F.coalesce("onward", "root").alias("root"), F.col("onward").isNotNull().alias("moved")
     )
+
+
+def _hook(jumped: DataFrame) -> DataFrame:
+    """The small-star step: the roots of each node are linked to the smallest of them."""
     least = jumped.groupBy("node").agg(F.min("root").alias("least"))
     rehung = F.col("root") != F.col("least")
     hooked = join_summary(jumped, least, ["node"]).select(
@@ -139,7 +147,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("source") != F.col("target"))
     links, moved = materialize_and_measure(proper.select(*ends), F.count("*"))
     while moved:
-        links, moved = materialize_and_measure(_contract(links), F.count_if("moved"))
+        earlier, jumped = links, materialize(_jump(links))
+        links, moved = materialize_and_measure(_hook(jumped), F.count_if("moved"))
+        release(earlier, jumped)
     sizes = links.groupBy("root").agg((F.count("*") + 1).alias("size"))
     members = join_summary(links.select("node", "root"), sizes, ["root"])
     everyone = members.unionByName(sizes.withColumn("node", F.col("root")))

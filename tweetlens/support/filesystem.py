@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # How a stream watches a folder. By default, Spark would skip a file that is a week older than the newest one.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+# The folders that this process made for itself. Nothing else is ever removed.
+_SCRATCH_FOLDERS: set[str] = set()
+
 
 class Files:
     """Operations on paths, carried out from the Spark application itself. None of them touches rows."""
@@ -56,8 +59,18 @@ class Files:
         store, resolved = self._resolve(folder)
         store.mkdirs(resolved)
         store.deleteOnExit(resolved)
+        _SCRATCH_FOLDERS.add(folder)
         return folder
 
+    def remove_scratch_folder(self, folder: str) -> None:
+        """Remove a folder from :meth:`make_scratch_folder` ahead of time. Any other path is refused."""
+        if folder not in _SCRATCH_FOLDERS:
+            raise ValueError(f"{folder} is not a scratch folder of this application.")
+        _SCRATCH_FOLDERS.remove(folder)
+        store, resolved = self._resolve(folder)
+        store.delete(resolved, True)
+        store.cancelDeleteOnExit(resolved)
+
     def write_note(self, path: str, content: Any) -> None:
         """Create a small JSON file that appears complete or not at all."""
         folder, _, name = path.rpartition("/")

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +11,8 @@ from tweetlens.support.filesystem import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without the setting."""
@@ -33,12 +36,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()``, it also replaces the
     optimiser's size estimate, which compounds in a loop of joins, with the true size. The folder made here is
-    removed when the application ends.
+    removed by :func:`release`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = Files(spark).make_scratch_folder(f"{shared_folder(spark)}/tweetlens/steps")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        Files(rows.sparkSession).remove_scratch_folder(_FOLDER_OF.pop(rows))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
