@@ -4,14 +4,23 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.llm import exact_dedup, mixing, near_dedup, quality_rules
+from tweetlens.llm import exact_dedup, line_templates, mixing, near_dedup, personal_data, quality_rules
+from tweetlens.llm.compression_quality import CompressionClassifier, sample_examples
+from tweetlens.llm.language import LanguageIdentifier
+from tweetlens.llm.personal_kinds import KINDS
 from tweetlens.llm.sentence_pieces import PieceModel
+from tweetlens.llm.token_store import TokenStore
 from tweetlens.sources.tables import table_path
+from tweetlens.support.scratch import new_workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+
+MIN_GOOD_SCORE = 0.7
 
 SOURCE_WEIGHTS = (5, 2, 1)
 RECIPE = mixing.Recipe(budget_share=1.5, max_epochs=2)
@@ -26,6 +35,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter that no model learns from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
 def _ids_sha256(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
@@ -47,6 +61,26 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_decode(read_documents(spark, data_dir)).drop("ids")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and name the nearest one for every document."""
+    documents = read_documents(spark, data_dir)
+    identified = LanguageIdentifier.fit(documents.where(~_held_out())).identify(documents)
+    nearest = F.col("nearest").alias("lang_pred")
+    return identified.select("doc_id", _held_out(), nearest, "score", "rejected", "cross_entropy")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards of token ids, then fetch each by its key and give its place and checksum."""
+    documents, folder = read_documents(spark, data_dir), new_workspace(spark, "tokens")
+    store = TokenStore.write(documents, folder, tokenizer_path(BYTE_PAIR_TOKENIZER), END_ID)
+    return store.fetch(store.keys()).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines whose template three or more different documents have."""
+    return line_templates.drop_recurring_lines(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, in which no document comes more than twice."""
     documents = read_documents(spark, data_dir)
@@ -58,6 +92,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(read_documents(spark, data_dir)).drop("key")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the spans that are certain."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(name: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == name)).cast("long").alias(f"n_{name}")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    return personal_data.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS if kind.certain),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from three quarters of the labels, and score every document."""
+    documents = read_documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
+    scores = CompressionClassifier.fit(sample_examples(documents, labels.where(~_held_out()))).score(documents)
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out(), "score", predicted, "margin", "redundancy")
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing three quarters of their five-word shingles."""
     return near_dedup.find_groups(read_documents(spark, data_dir)).drop("key")
