@@ -34,6 +34,8 @@ def test_stages_and_upkeep_one_by_one(spark, run, dataset, tmp_path):
     assert listed(spark.read.parquet(str(tmp_path / "audit")), "loadable") == [(1,)]
     run("ingest {0}/exports {0}/lake --lookups {0}/lookups --rule compound")
     run("compact {0}/lake --files 1")
+    run("restore {0}/lake 1")
+    run("versions {0}/lake")
     run("load {0}/lake {1}")
     write_export(tmp_path / "later" / "2.csv", [MILD | {"tweetcreatedts": at(days=days)} for days in (-30, 5)])
     run("append {0}/later {0}/state {1} --lookups {0}/lookups")
@@ -59,6 +61,9 @@ def test_a_revised_lexicon_and_numbered_batches(spark, run, dataset, tmp_path):
     assert sorted(listed(dataset.read(DAILY_SENTIMENT))) == [(day(0), "NEGATIVE", 4), (day(0), "POSITIVE", 2)]
     run("upsert {0}/exports {0}/latest --batch 1 --output {0}/result")
     assert listed(spark.read.parquet(str(tmp_path / "result")), "text") == [("nice",)]
+    run("erase {0}/result {0}/latest --batch 1")
+    run("upsert {0}/exports {0}/latest --batch 2 --output {0}/erased")
+    assert spark.read.parquet(str(tmp_path / "erased")).isEmpty()
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)

@@ -40,6 +40,8 @@ def test_times_are_utc_unless_they_name_an_offset(spark, tmp_path):
         "2024-03-01 07:00:00.5": at(hours=7, seconds=0.5),
         "2024-03-01T07:00:00Z": at(hours=7),
         "2024-03-01 07:00:00+02:00": at(hours=5),
+        "2024-03-01 00:00:00.1234567891": at(microseconds=123_456),
+        "2024-03-0107:41:20": None,
         "2024-03-01 24:00:00": None,
         "2024-03-01 07:0": None,
         "2024": None,
@@ -48,6 +50,12 @@ def test_times_are_utc_unless_they_name_an_offset(spark, tmp_path):
     assert dict(listed(read_exports(spark, source), "text", "extractedts")) == expected
 
 
+def test_numbers_are_signed_ascii_digits_that_fit(spark, tmp_path):
+    expected = {"+7": 7, "-007": -7, "2147483647": 2**31 - 1, **dict.fromkeys(["2147483648", "١٢", "1.0", " 1", "1e3"])}
+    source = landed(spark, tmp_path, {1: export_text({"text": number, "followers": number} for number in expected)})
+    assert dict(listed(read_exports(spark, source), "text", "followers")) == expected
+
+
 def test_exports_are_laid_out_byte_for_byte(spark, tmp_path):
     contents, folder = {1: DAMAGED, -2: "", 3: "no line feed"}, tmp_path / "with space"
     landed(spark, folder, contents)

@@ -81,7 +81,7 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path):
     assert listed(spark.read.parquet(latest.set_aside), "text") == [("no id",)]
 
 
-@pytest.mark.parametrize("step", [(Files, "write_note"), (Ledger, "record")], ids=["while staging", "once published"])
+@pytest.mark.parametrize("step", [(UpdatableTable, "_write"), (Ledger, "append")], ids=["before writing", "after it"])
 def test_an_interrupted_update_counts_once_and_spares_other_partitions(spark, tmp_path, step):
     schema = "key int, count bigint"
     table = UpdatableTable(spark, str(tmp_path), schema, F.col("key"))
@@ -90,9 +90,36 @@ def test_an_interrupted_update_counts_once_and_spares_other_partitions(spark, tm
         table.merge(small_table(spark, [(key, 1) for key in keys], schema), lambda rows: roll_up(rows, "key"), batch)
 
     add("first", 1, 2)
-    untouched = files_under(tmp_path / "rows" / "part=1")
+    untouched = files_under(tmp_path / "rows" / "slot=0" / "part=1")
     with patch.object(*step, fail), pytest.raises(Outage):
         add("second", 2, 3)
     add("second", 2, 3)
     assert sorted(listed(table.read())) == [(1, 1), (2, 2), (3, 1)]
-    assert untouched and files_under(tmp_path / "rows" / "part=1") == untouched
+    assert untouched and files_under(tmp_path / "rows" / "slot=0" / "part=1") == untouched
+    assert len(files_under(tmp_path)) == 4
+
+
+def test_an_erased_tweet_leaves_every_file_and_never_returns(spark, tmp_path):
+    def fetches(*ids):
+        return raw_tweets(spark, [{"tweetid": tweet, "text": f"post {tweet}"} for tweet in ids])
+
+    latest, notices = LatestTweets(spark, str(tmp_path)), fetches(1, 1, 2**60, 7, None)
+    latest.upsert(1, fetches(1, 2, 2**60))
+    latest.upsert(2, fetches(1, 3))
+    with patch.object(UpdatableTable, "purge", fail), pytest.raises(Outage):
+        latest.erase(1, notices)
+    latest.erase(1, notices)
+    in_files = spark.read.parquet(*map(str, files_under(tmp_path / "tweets")))
+    assert set(listed(in_files, "text")) == {("post 2",), ("post 3",), (None,)}
+
+    latest.upsert(3, fetches(1, 4, 7, 2**60))
+    assert sorted(listed(latest.read(), "tweetid")) == [(2,), (3,), (4,)]
+    assert spark.read.parquet(latest.notices_set_aside).count() == 1
+
+
+def test_a_backlog_is_appended_in_bounded_loads(spark, lookups, dataset, tmp_path):
+    dataset.replace_by_day(TWEETS_TABLE, lake_rows(spark, []))
+    for number in range(3):
+        write_export(tmp_path / "exports" / f"{number}.csv", [{"tweetcreatedts": at()}])
+    assert append_new_exports(str(tmp_path / "exports"), str(tmp_path / "state"), dataset, lookups, load_bytes=1) == 3
+    assert len(Ledger(spark, str(tmp_path / "state" / "staged_loads"))) == dataset.read(TWEETS_TABLE).count() == 3

@@ -7,9 +7,9 @@ import pytest
 
 from tests.builders import Outage, bag, day, fail, files_under, lake_rows, listed, small_lookups
 from tweetlens.plans import maintenance
-from tweetlens.sources.lake import read_lake, write_lake
+from tweetlens.sources.lake import Lake, read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
-from tweetlens.support.filesystem import Files
+from tweetlens.support.filesystem import Files, Ledger
 
 
 @pytest.fixture
@@ -34,29 +34,42 @@ def test_compaction_recovers_from_a_stop_between_its_renames(spark, lake):
 
     with patch.object(Files, "move", move_away_only), pytest.raises(Outage):
         maintenance.compact_lake(spark, lake, files=4)
-    replaced = maintenance.compact_lake(spark, lake, files=4)
-    assert bag(read_lake(spark, lake)) == bag(read_lake(spark, replaced)) == before
+    assert bag(read_lake(spark, lake)) == before
+    assert maintenance.compact_lake(spark, lake, files=4) == 3
+    assert bag(spark.read.parquet(lake)) == bag(Lake(spark, lake).read(1)) == before
     layout = maintenance.describe_lake(spark, lake).first()
     assert layout.files == 4 and layout.largest - layout.smallest <= 4
 
 
-def test_a_large_lake_is_compacted_without_a_shuffle(spark, tmp_path):
+@pytest.mark.parametrize("options, files", [({}, 24), ({"files": 40}, 40)])
+def test_one_huge_and_many_tiny_files_become_even_ones(spark, tmp_path, options, files):
     lake = str(tmp_path / "lake")
-    for first, files in (0, 1), (60_000, 120):
-        rows = spark.range(first, first + 60_000, numPartitions=files).selectExpr("sha2(string(id), 256) AS text")
-        rows.write.option("parquet.block.size", 10_000).mode("append").parquet(lake)
-    with patch.object(maintenance, "rebalance", fail):
-        maintenance.compact_lake(spark, lake, bytes_per_file=200_000)
+    for first, pieces in (0, 1), (60_000, 120):
+        rows = spark.range(first, first + 60_000, numPartitions=pieces).selectExpr("sha2(string(id), 256) AS text")
+        rows.write.mode("append").parquet(lake)
+    maintenance.compact_lake(spark, lake, **options)
     layout = maintenance.describe_lake(spark, lake).first()
     assert layout.row_count == layout.distinct_rows == 120_000
-    assert 24 < layout.files < 60 and layout.largest < 1.25 * layout.row_count / layout.files
+    assert layout.files == files and layout.largest - layout.smallest <= 10
+    assert Lake(spark, lake).read(0).count() == 120_000
 
 
-def test_relabelling_changes_labels_only_and_survives_an_outage(spark, dataset):
+def test_a_version_is_restored_from_the_lakes_own_storage(spark, lake):
+    versions, first = Lake(spark, lake), bag(read_lake(spark, lake))
+    versions.replace(lake_rows(spark, [{"text": "mistake"}]))
+    assert versions.restore(1) == 3
+    assert bag(versions.read()) == bag(versions.read(1)) == first
+    assert listed(versions.read(2), "text") == [("mistake",)]
+    assert [note["reason"] for note in versions.history()] == ["written", "written", "restored version 1"]
+    with pytest.raises(ValueError, match="no version 9"):
+        versions.restore(9)
+
+
+def test_relabelling_changes_labels_only_and_survives_an_outage(spark, dataset, tmp_path):
     rows = lake_rows(spark, [{"text": "lit", "followers": 7}] * 2 + [{"text": "plain", "date": day(1)}])
     dataset.replace_by_day(TWEETS_TABLE, rows)
     revised = small_lookups(spark, lit=3.0)
-    with patch.object(Dataset, "rename", fail), pytest.raises(Outage):
+    with patch.object(Ledger, "record", fail), pytest.raises(Outage):
         maintenance.relabel(dataset, revised)
     assert bag(dataset.read(TWEETS_TABLE)) == bag(rows)
 
@@ -66,8 +79,20 @@ def test_relabelling_changes_labels_only_and_survives_an_outage(spark, dataset):
     assert stored.columns == rows.columns
     assert bag(stored.drop("sentiment")) == bag(rows.drop("sentiment"))
     assert dict(listed(stored, "text", "sentiment")) == {"lit": "POSITIVE", "plain": "NEUTRAL"}
-    (replaced,) = spark.catalog.listTables(dataset.name, "*_replaced_*")
-    assert bag(dataset.read(replaced.name)) == bag(rows)
+    assert len(files_under(tmp_path)) == 2
+    assert bag(spark.read.parquet(dataset.folder(TWEETS_TABLE)), "text", "old_sentiment") == bag(rows, "text", "sentiment")
+
+
+def test_upkeep_works_from_a_catalog_that_never_saw_the_table(spark, dataset, tmp_path):
+    def reopened(run):
+        return Dataset(spark, f"{dataset.name}_{run}", str(tmp_path / "warehouse"))
+
+    dataset.replace_by_day(TWEETS_TABLE, lake_rows(spark, [{"text": "lit", "date": day(number)} for number in (0, 90)]))
+    assert maintenance.expire_old_days(reopened(2)) == [day(0)]
+    assert listed(maintenance.relabel(reopened(3), small_lookups(spark, lit=3.0))) == [(day(90), "NEUTRAL", "POSITIVE", 1)]
+    assert reopened(4).reopen() == [TWEETS_TABLE]
+    assert listed(spark.table(reopened(4).qualified(TWEETS_TABLE)), "sentiment", "date") == [("POSITIVE", day(90))]
+    assert len(files_under(tmp_path)) == 1
 
 
 def test_retention_frees_expired_days_and_leaves_the_others_untouched(spark, dataset, tmp_path):

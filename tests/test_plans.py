@@ -7,14 +7,16 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, lake_rows, listed, plan
+from tests.builders import bag, day, lake_rows, listed, plan
 from tweetlens.operators import insights
 from tweetlens.operators.hashtag_stats import daily_top_hashtags
 from tweetlens.operators.prepare import enrich
+from tweetlens.queries.rows import rebalance
 from tweetlens.sources.tables import read_table
 from tweetlens.sources.warehouse import TWEETS_TABLE
 from tweetlens.support.distribution import join_summary, spread_scan
-from tweetlens.support.scratch import materialize, shared_folder
+from tweetlens.support.filesystem import Files
+from tweetlens.support.scratch import materialize, release, shared_folder
 from tweetlens.support.session import settings
 
 
@@ -30,6 +32,17 @@ def test_a_filter_on_the_label_does_not_score_twice(spark, lookups, data_dir):
     assert plan(labelled.where(F.col("sentiment") == "POSITIVE")).count("regexp_extract_all") == 1
 
 
+def test_a_batch_for_the_dashboard_is_read_and_scored_once(spark, lookups, data_dir):
+    labelled = enrich(read_table(spark, data_dir, "tweets"), lookups)
+    text = plan(insights.day_and_hashtag_counts(labelled, lookups))
+    assert text.count("FileScan") == text.count("Exchange") == 1
+
+
+def test_rebalancing_fills_the_partitions_evenly(spark, data_dir):
+    sizes = bag(rebalance(spark, data_dir, files=7).select(F.spark_partition_id())).values()
+    assert len(sizes) == 7 and max(sizes) - min(sizes) <= 1
+
+
 def test_the_hashtag_ranking_reads_two_columns_and_shuffles_partial_counts_once(spark, lookups, data_dir):
     text = plan(insights.top_hashtags(insights.hashtag_counts(read_table(spark, data_dir, "tweet_lake"), lookups)))
     assert "TakeOrderedAndProject" in text and "partial_count" in text and text.count("Exchange") == 1
@@ -77,6 +90,16 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in path for path in stored.inputFiles())
 
 
+def test_only_folders_that_the_library_made_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    paths = stored.inputFiles()
+    release(stored)
+    assert not any(map(Files(spark).exists, paths))
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        Files(spark).remove_scratch_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -3,15 +3,15 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import Outage, at, bag, day, fail, files_under, lake_rows, listed, tag_list, write_export
 from tweetlens.plans import dashboard, refresh
 from tweetlens.plans.ingest import ingest, load
-from tweetlens.plans.maintenance import describe_lake
+from tweetlens.plans.maintenance import describe_lake, expire_old_days
 from tweetlens.schema import LAKE_SCHEMA
 from tweetlens.sources.lake import read_lake, write_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
-from tweetlens.support.distribution import rebalance
 from tweetlens.support.session import settings
 
 CHEERFUL = {"username": "ann", "text": "love", "hashtags": tag_list("Café"), "language": "en", "tweetcreatedts": at()}
@@ -56,16 +56,33 @@ def test_ingest_spreads_one_export_of_equal_records_evenly(spark, lookups, tmp_p
 
 
 @pytest.mark.parametrize("largest", [100, 4000], ids=["modest exports", "one huge export"])
-def test_a_large_delivery_is_shuffled_only_to_split_a_huge_export(spark, lookups, tmp_path, largest):
-    sizes = [largest] + list(range(40, 100)) * 4
+def test_uneven_exports_fill_24_even_files_from_more_tasks_than_that(spark, lookups, tmp_path, largest):
+    def note_task(raw, _):
+        return raw.withColumn("sentiment", F.spark_partition_id())
+
+    sizes, lake = [largest] + list(range(40, 100)) * 4, str(tmp_path / "lake")
     for number, size in enumerate(sizes):
         write_export(tmp_path / "exports" / f"{number}.csv", [CHEERFUL] * size)
-    with patch("tweetlens.plans.ingest.rebalance", wraps=rebalance) as shuffle:
-        ingest(spark, str(tmp_path / "exports"), str(tmp_path / "lake"), lookups, bytes_per_file=50_000)
-    assert sum(call.args[0].count() for call in shuffle.mock_calls) == (largest if largest > 100 else 0)
-    layout = describe_lake(spark, str(tmp_path / "lake")).first()
-    assert layout.row_count == sum(sizes)
-    assert layout.files > 24 and layout.largest < 1.25 * layout.row_count / layout.files
+    ingest(spark, str(tmp_path / "exports"), lake, lookups, task_bytes=50_000, labeller=note_task)
+    layout, even = describe_lake(spark, lake).first(), sum(sizes) / 24
+    assert (layout.row_count, layout.files) == (sum(sizes), 24)
+    assert 0.95 * even < layout.smallest <= layout.largest < 1.05 * even
+    rows_per_task = bag(read_lake(spark, lake), "sentiment")
+    assert len(rows_per_task) > 24 and max(rows_per_task.values()) < 1000
+
+
+def test_a_failed_ingest_or_load_leaves_the_earlier_rows(spark, lookups, dataset, source, tmp_path):
+    def break_down(rows, _=None):
+        return rows.withColumn("sentiment", F.when(F.col("text") == "love", F.raise_error("broken")).otherwise(""))
+
+    lake = str(tmp_path / "lake")
+    refresh.full_refresh(source, str(tmp_path), dataset, lookups)
+    before = bag(read_lake(spark, lake))
+    with pytest.raises(Exception, match="broken"):
+        ingest(spark, source, lake, lookups, labeller=break_down)
+    with pytest.raises(Exception, match="broken"):
+        dataset.replace(TWEETS_TABLE, break_down(read_lake(spark, lake)), "date")
+    assert bag(spark.read.parquet(lake)) == bag(dataset.read(TWEETS_TABLE)) == before
 
 
 def test_load_keeps_every_value_and_removes_days_that_the_lake_lacks(spark, dataset, tmp_path):
@@ -105,6 +122,6 @@ def test_a_stopped_refresh_resumes_after_ingest_and_is_reconciled(spark, lookups
     attempts = dict(listed(refresh.reconcile(root, dataset, "nightly"), "dataset", "attempt"))
     assert attempts == {"lake": 1, **dict.fromkeys([TWEETS_TABLE, *dashboard.INSIGHT_TABLES], 2)}
 
-    dataset.drop_days(TWEETS_TABLE, [day(1)])
+    assert expire_old_days(dataset, keep_days=1) == [day(0)]
     with pytest.raises(refresh.ReconciliationError):
         refresh.reconcile(root, dataset, "nightly")

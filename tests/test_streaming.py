@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, bag, day, fail, listed, raw_tweets, tag_list
+from tests.builders import at, bag, day, fail, files_under, listed, raw_tweets, small_lookups, tag_list
 from tweetlens.sources.tables import SCHEMAS, stream_table
 from tweetlens.streaming.agreement import LabelAgreement
 from tweetlens.streaming.counts import DailySentiment, HashtagWindows, HourlyCounts, TopHashtags
@@ -16,6 +16,11 @@ from tweetlens.support.filesystem import Ledger
 from tweetlens.support.session import small_table
 
 
+@pytest.fixture(params=["in the plan", "joined"])
+def any_lookups(request, spark, lookups):
+    return lookups if request.param == "in the plan" else small_lookups(spark, max_inline_rows=1)
+
+
 def run_batch(job, *tables):
     """Add each of ``tables`` to one of the job's input streams, and run the job until it has caught up."""
     streams = []
@@ -36,18 +41,18 @@ def feed_with_outage(job, records):
         feed(job, records)
 
 
-def test_daily_counts_take_very_late_rows_and_survive_an_outage(spark, lookups, tmp_path):
-    job = DailySentiment(spark, str(tmp_path), lookups)
+def test_daily_counts_take_very_late_rows_and_survive_an_outage(spark, any_lookups, tmp_path):
+    job = DailySentiment(spark, str(tmp_path), any_lookups)
     feed_with_outage(job, [{"text": "good", "tweetcreatedts": at(days=days)} for days in (0, 400)])
     counts = feed(job, [{"text": "good", "tweetcreatedts": at()}, {"text": "undated"}])
     assert sorted(listed(counts)) == [(day(0), "POSITIVE", 2), (day(400), "POSITIVE", 1)]
 
 
-def test_a_tag_that_left_the_ranking_returns_with_its_full_count(spark, lookups, tmp_path):
+def test_a_tag_that_left_the_ranking_returns_with_its_full_count(spark, any_lookups, tmp_path):
     def tagged(tags):
         return [{"hashtags": tag_list(tag), "language": "en", "tweetcreatedts": at()} for tag in tags]
 
-    job = TopHashtags(spark, str(tmp_path), lookups, k=2)
+    job = TopHashtags(spark, str(tmp_path), any_lookups, k=2)
     assert sorted(listed(feed(job, tagged("aabbc")))) == [(1, "a", 2), (2, "b", 2)]
     assert sorted(listed(feed(job, tagged("cc")))) == [(1, "c", 3), (2, "a", 2)]
 
@@ -81,6 +86,14 @@ def test_a_late_tweet_joins_sessions_that_are_stored_under_different_weeks(spark
     ]
 
 
+def test_a_late_tweet_rewrites_only_the_week_that_it_changes(spark, tmp_path):
+    job = AuthorSessions(spark, str(tmp_path))
+    feed(job, [{"userid": 1, "tweetcreatedts": at(days=days)} for days in (0, 14, 28)])
+    before = files_under(tmp_path / "sessions")
+    assert sorted(listed(feed(job, [{"userid": 1, "tweetcreatedts": at(minutes=5)}]), "records")) == [(1,), (1,), (2,)]
+    assert len(files_under(tmp_path / "sessions").items() - before.items()) == 1
+
+
 def test_a_post_is_passed_on_once_however_late_it_returns(spark, tmp_path):
     post = {"tweetid": 1, "tweetcreatedts": at(days=100), "text": "first"}
     job = FirstArrivals(spark, str(tmp_path))
@@ -89,12 +102,12 @@ def test_a_post_is_passed_on_once_however_late_it_returns(spark, tmp_path):
     assert sorted(listed(posts, "text")) == [("another",), ("first",)]
 
 
-def test_labels_match_fetches_in_any_order_of_arrival(spark, lookups, tmp_path):
+def test_labels_match_fetches_in_any_order_of_arrival(spark, any_lookups, tmp_path):
     def batch(fetches, labels):
         records = [{"tweetid": tweet, "extractedts": when, "text": "good"} for tweet, when in fetches]
         return run_batch(job, raw_tweets(spark, records), small_table(spark, labels, SCHEMAS["tweet_labels"]))
 
-    job = LabelAgreement(spark, str(tmp_path), lookups)
+    job = LabelAgreement(spark, str(tmp_path), any_lookups)
     assert batch([], [(1, "POSITIVE", at(hours=72)), (3, "positive", at()), (9, "NEUTRAL", at(days=300))]).isEmpty()
     with patch.object(LabelAgreement, "_pair", fail), pytest.raises(StreamingQueryException, match="Outage"):
         batch([(2, at()), (9, at(days=300))], [])

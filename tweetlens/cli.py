@@ -24,7 +24,7 @@ from tweetlens.plans.lexicon import accept_lines, merge_lexicons
 from tweetlens.plans.refresh import full_refresh, reconcile
 from tweetlens.queries import all_queries
 from tweetlens.sources.exports import read_exports, stream_exports
-from tweetlens.sources.lake import read_lake
+from tweetlens.sources.lake import DEFAULT_FILES, Lake, read_lake
 from tweetlens.sources.lexicon_files import read_lexicon_lines
 from tweetlens.sources.standard_lookups import standard_lookups
 from tweetlens.sources.tables import read_lookups, write_lookups
@@ -112,6 +112,11 @@ def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     return latest.read()
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the tweets that their authors deleted from the table of latest fetches, for good."""
+    LatestTweets(spark, args.state).erase(args.batch, spark.read.parquet(args.notices))
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and set aside the records that ingest would damage or drop."""
     return audit_exports(spark, args.source, args.quarantine)
@@ -119,7 +124,18 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake as evenly filled files."""
-    print(f"The earlier files are kept in {maintenance.compact_lake(spark, args.lake, args.files)}")
+    print(f"Published version {maintenance.compact_lake(spark, args.lake, args.files)}")
+
+
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """List the versions of the lake that are kept."""
+    for note in Lake(spark, args.lake).history():
+        print(*note.values(), sep="\t")
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Make the rows of an earlier version of the lake current again."""
+    print(f"Published version {Lake(spark, args.lake).restore(args.version, args.files)}")
 
 
 def _relabel(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,8 +182,11 @@ _COMMANDS = {
     "append": (_append, "source", "state", *_TABLE, *_LABELLING),
     "merge": (_merge, "lake", "state", "dataset", "--location", "--batch", "--lookups"),
     "upsert": (_upsert, "source", "state", "--batch", "--output"),
+    "erase": (_erase, "notices", "state", "--batch"),
     "audit": (_audit, "source", "quarantine", "--output"),
     "compact": (_compact, "lake", "--files"),
+    "versions": (_versions, "lake"),
+    "restore": (_restore, "lake", "version", "--files"),
     "relabel": (_relabel, *_TABLE, "--lookups", "--rule", "--output"),
     "expire": (_expire, *_TABLE, "--keep-days"),
     "watch": (_watch, "job", "source", "state", "--lookups", "--every", "--output"),
@@ -186,6 +205,8 @@ _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
     "job": {"choices": STREAM_JOBS, "metavar": "job", "help": "one of: %(choices)s"},
     "labels": {"help": "Parquet table of tweetid and label"},
+    "notices": {"help": "Parquet table of deletion notices with a tweetid"},
+    "version": {"type": int, "help": "number of a version of the lake"},
     "model": {"help": "new folder for the model"},
     "tables": {"help": "folder that holds each input table as <name>.parquet"},
     "--lookups": {"required": True, "help": "folder of the lookup tables"},
@@ -193,7 +214,7 @@ _ARGUMENTS = {
     "--batch": {"type": int, "required": True, "help": "number of the batch; one that was merged before is ignored"},
     "--location": {"help": "where the dataset is stored, unless in the catalog's warehouse folder"},
     "--table": {"default": TWEETS_TABLE, "help": "the warehouse table (default: %(default)s)"},
-    "--files": {"type": int, "help": "number of lake files (default: 24, or more for a large lake)"},
+    "--files": {"type": int, "default": DEFAULT_FILES, "help": "number of lake files (default: %(default)s)"},
     "--zone": {"default": UTC, "help": "time zone in which days are counted (default: %(default)s)"},
     "--rule": {"choices": LABEL_RULES, "default": "threshold", "help": "label rule (default: %(default)s)"},
     "--model": {"help": "folder of a trained model that labels in place of the rule"},

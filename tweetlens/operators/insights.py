@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import in_language
-from tweetlens.operators.tagging import explode_tags
+from tweetlens.operators.tagging import explode_tags, with_tags
 from tweetlens.schema import ENGLISH
 
 TOP_HASHTAGS = 10
@@ -26,11 +26,29 @@ def daily_counts(lake: DataFrame) -> DataFrame:
     return lake.groupBy("date").count()
 
 
+def control_totals(lake: DataFrame) -> DataFrame:
+    """Rows, retweets and characters of text per ``date``, by which two copies of the lake can be compared."""
+    return lake.groupBy("date").agg(
+        F.count("*").alias("count"),
+        F.coalesce(F.sum("retweetcount"), F.lit(0)).alias("retweets"),
+        F.sum(F.length("text")).alias("text_chars"),
+    )
+
+
 def hashtag_counts(lake: DataFrame, lookups: Lookups, language: str = ENGLISH) -> DataFrame:
     """Tweets in ``language`` per tag, which is in the column ``hashtags``."""
     return explode_tags(in_language(lake, language), lookups).groupBy(F.col("tag").alias("hashtags")).count()
 
 
+def day_and_hashtag_counts(lake: DataFrame, lookups: Lookups, language: str = ENGLISH) -> DataFrame:
+    """:func:`daily_sentiment_counts` stacked on :func:`hashtag_counts`, in one pass over rows that are costly to make."""
+    tagged = with_tags(lake.withColumn("hashtags", F.when(F.col("language") == language, F.col("hashtags"))), lookups)
+    # The null in front of a row's tags stands for the row itself.
+    uses = tagged.withColumn("hashtags", F.explode_outer(F.array_prepend("tags", None)))
+    keys = (F.when(F.col("hashtags").isNull(), F.col(name)).alias(name) for name in ("date", "sentiment"))
+    return uses.groupBy(*keys, "hashtags").count()
+
+
 def top_hashtags(counts: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:
     """The ``k`` greatest of :func:`hashtag_counts`. Ties go to the smaller tag."""
     return counts.orderBy(F.desc("count"), "hashtags").limit(k)

@@ -73,7 +73,7 @@ def merge_into_insights(dataset: Dataset, state: str, batch: str, tweets: DataFr
     generation = len(applied)
     earlier, updated = (f"{state}/totals-{number % 2}" for number in (generation - 1, generation))
 
-    counts = _stack(insights.daily_sentiment_counts(tweets), insights.hashtag_counts(tweets, lookups))
+    counts = insights.day_and_hashtag_counts(tweets, lookups)
     reader = spark.read.schema(counts.schema)
     if generation:
         counts = insights.roll_up(counts.unionByName(reader.parquet(earlier)), *_TOTALS_KEY)

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import UTC
 from tweetlens.operators.lookup import Lookups
-from tweetlens.operators.prepare import Labeller, enrich, require
+from tweetlens.operators.prepare import Labeller, dated, enrich, require
 from tweetlens.operators.scoring import classify
 from tweetlens.schema import KEPT_COLUMNS
 from tweetlens.sources.exports import stream_exports
-from tweetlens.sources.updatable import UpdatableTable, write_partitioned
+from tweetlens.sources.updatable import UpdatableTable
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
-from tweetlens.support.distribution import rebalance
 from tweetlens.support.filesystem import Ledger
 from tweetlens.support.session import SMALL_TASKS, quick_listing, settings
 
+# A backlog is loaded in steps of about this many bytes of exports, each of which takes effect on its own.
+LOAD_BYTES = 256 << 30
+
 
 def append_new_exports(
     source: str,
@@ -25,6 +27,7 @@ def append_new_exports(
     *,
     zone: str = UTC,
     labeller: Labeller = classify,
+    load_bytes: int = LOAD_BYTES,
 ) -> int:
     """Append the exports under ``source`` that were not loaded before to ``table``, and return the records read.
 
@@ -40,11 +43,14 @@ def append_new_exports(
     def load(records: DataFrame, number: int) -> None:
         staged = f"{state}/staged_rows/{number}"
         if str(number) not in staged_loads:
-            write_partitioned(enrich(rebalance(records), lookups, zone, labeller).select(columns), staged, "date")
+            # One shuffle both groups the rows by day and spreads the text work, since a busy day is split.
+            rows = enrich(dated(records, zone).hint("rebalance", "date"), lookups, zone, labeller).select(columns)
+            rows.write.partitionBy("date").option("partitionOverwriteMode", "static").mode("overwrite").parquet(staged)
             staged_loads.record(str(number))
         dataset.move_in_days(table, staged)
 
-    writer = stream_exports(spark, source).select(*KEPT_COLUMNS, "tweetcreatedts").writeStream.foreachBatch(load)
+    exports = stream_exports(spark, source, maxBytesPerTrigger=load_bytes)
+    writer = exports.select(*KEPT_COLUMNS, "tweetcreatedts").writeStream.foreachBatch(load)
     with settings(spark, SMALL_TASKS | quick_listing(spark)):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{state}/loaded_files")
         query.awaitTermination()
@@ -52,7 +58,7 @@ def append_new_exports(
 
 
 class LatestTweets:
-    """A stored table with the most recent fetch of every tweet."""
+    """A stored table with the most recent fetch of every tweet that its author has not deleted."""
 
     SCHEMA = (
         "tweetid bigint, userid bigint, tweetcreatedts timestamp, text string, "
@@ -68,16 +74,41 @@ class LatestTweets:
     def __init__(self, spark: SparkSession, folder: str):
         part = F.shiftright("tweetid", self.ID_BITS_PER_PARTITION)
         self._table = UpdatableTable(spark, f"{folder}/tweets", self.SCHEMA, part)
-        self.set_aside = f"{folder}/without_id"
+        self._erased = UpdatableTable(spark, f"{folder}/erased", "tweetid bigint", part)
+        self.set_aside, self.notices_set_aside = f"{folder}/without_id", f"{folder}/notices_without_id"
 
     def _winners(self, fetches: DataFrame) -> DataFrame:
         latest = fetches.groupBy("tweetid").agg(F.max(F.struct(*self.PRECEDENCE)).alias("latest"))
         return latest.select("tweetid", "latest.*")
 
+    def _without_erased(self, tweets: DataFrame, parts: set[int]) -> DataFrame:
+        return tweets.join(self._erased.read(parts), "tweetid", "anti")
+
     def upsert(self, batch: int, raw: DataFrame) -> None:
         """Merge a numbered batch of fetches. Rows without an id are set aside. Repeating a batch changes nothing."""
         raw.where(F.col("tweetid").isNull()).write.mode("overwrite").parquet(f"{self.set_aside}/batch={batch}")
-        self._table.merge(self._winners(require(raw, "tweetid")), self._winners, str(batch))
+        fetches = require(raw, "tweetid").select("tweetid", *self.PRECEDENCE)
+        parts = self._table.parts_of(fetches)
+
+        def update(stored: DataFrame) -> DataFrame:
+            return self._without_erased(self._winners(stored.unionByName(fetches)), parts)
+
+        self._table.rewrite(parts, update, str(batch))
+
+    def erase(self, batch: int, notices: DataFrame) -> None:
+        """Erase the tweets that a numbered batch of deletion notices names, for good and from all files.
+
+        The ids are recorded first, so that no later fetch brings a tweet back. If an erasure stops midway, repeat
+        the batch to finish it. Notices without an id are set aside.
+        """
+        nameless = notices.where(F.col("tweetid").isNull())
+        nameless.write.mode("overwrite").parquet(f"{self.notices_set_aside}/batch={batch}")
+        ids = require(notices, "tweetid").select("tweetid")
+        parts = self._erased.parts_of(ids)
+        self._erased.rewrite(parts, lambda known: known.union(ids).distinct(), str(batch))
+        affected = self._table.parts_of(self._table.read(parts).join(ids, "tweetid", "semi"))
+        self._table.rewrite(affected, lambda stored: self._without_erased(stored, affected), f"erase-{batch}")
+        self._table.purge(parts)
 
     def read(self) -> DataFrame:
         """One row per ``tweetid``."""

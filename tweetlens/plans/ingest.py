@@ -10,21 +10,20 @@ from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.prepare import Labeller, enrich
 from tweetlens.operators.scoring import classify
 from tweetlens.sources.exports import bytes_in_exports, read_exports
-from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
+from tweetlens.sources.lake import DEFAULT_FILES, Lake, read_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
-from tweetlens.support.distribution import TASK_BYTES, even_packing, rebalance
+from tweetlens.support.distribution import TASK_BYTES, even_packing, rebalance, scan_bytes, spread_scan
 from tweetlens.support.session import settings
 
-# Whole exports fill tasks about evenly as long as this many of the largest fit into one.
-_EXPORTS_PER_TASK = 4
 
-
-def _with_huge_exports_split(records: DataFrame, source: str, task_bytes: int) -> DataFrame:
-    """Shuffle the records of the exports that are too large to share a task, and no others."""
-    limit = task_bytes // _EXPORTS_PER_TASK
-    tasks = math.ceil(bytes_in_exports(records.sparkSession, source, larger_than=limit) / task_bytes)
-    is_huge = F.col("_metadata.file_size") > limit
-    return records.where(~is_huge).union(rebalance(records.where(is_huge), tasks)) if tasks else records
+def _spread_exports(spark: SparkSession, source: str, task_bytes: int) -> DataFrame:
+    """The records of ``source`` in tasks of bounded size. Only exports that would overfill one are shuffled."""
+    records = read_exports(spark, source)
+    huge_bytes = bytes_in_exports(spark, source, larger_than=task_bytes) if scan_bytes(records) > task_bytes else 0
+    if not huge_bytes:
+        return spread_scan(records)
+    is_huge = F.col("_metadata.file_size") > task_bytes
+    return records.where(~is_huge).union(rebalance(records.where(is_huge), math.ceil(huge_bytes / task_bytes)))
 
 
 def ingest(
@@ -33,24 +32,19 @@ def ingest(
     lake: str,
     lookups: Lookups,
     *,
-    files: int | None = None,
-    bytes_per_file: int = BYTES_PER_FILE,
+    files: int = DEFAULT_FILES,
+    task_bytes: int = TASK_BYTES,
     zone: str = UTC,
     labeller: Labeller = classify,
 ) -> None:
     """Replace the ``lake`` with the cleaned, labelled and dated records of the exports under ``source``.
 
-    A small delivery is dealt out over exactly ``files`` or else 24 files, before the text work. A large one would
-    make that shuffle the bottleneck. Unless ``files`` is given, its exports are packed into equal tasks instead, each
-    of which writes one file.
+    The text work runs in as many tasks as the exports fill with ``task_bytes`` each. Its rows are then dealt evenly over
+    ``files``. Ask for about one file per 500 MB of exports.
     """
-    records = read_exports(spark, source)
-    if files is None and file_count_for(records, bytes_per_file) > DEFAULT_FILES:
-        records, task_bytes = _with_huge_exports_split(records, source, bytes_per_file), bytes_per_file
-    else:
-        records, task_bytes = rebalance(records, files or DEFAULT_FILES), TASK_BYTES
+    enriched = enrich(_spread_exports(spark, source, task_bytes), lookups, zone, labeller)
     with settings(spark, even_packing(task_bytes)):
-        write_lake(enrich(records, lookups, zone, labeller), lake)
+        Lake(spark, lake).replace(rebalance(enriched, files), "ingested")
 
 
 def load(lake: str, dataset: Dataset, table: str = TWEETS_TABLE) -> None:

@@ -1,11 +1,10 @@
 """Upkeep of the lake and the warehouse table: compaction, relabelling and retention.
 
-Rewrites are built beside the data they replace, checked, and swapped in by renaming. The replaced version is kept
-for its owner to drop.
+Rewrites are built beside the data they replace, and checked before they take its place.
 """
 
-import uuid
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from tweetlens.functions.expressions import ColumnFunction
 from tweetlens.functions.sentiment import threshold_label
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.scoring import with_sentiment
-from tweetlens.sources.lake import BYTES_PER_FILE, DEFAULT_FILES, file_count_for, read_lake, write_lake
+from tweetlens.plans.dashboard import publish_insights
+from tweetlens.sources.lake import DEFAULT_FILES, Lake, read_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 from tweetlens.support.distribution import even_packing, rebalance
 from tweetlens.support.filesystem import Files
@@ -30,24 +30,11 @@ def _require_same_size(old: DataFrame, new: DataFrame) -> None:
         raise RuntimeError(f"The rewrite holds {after} rows instead of {before}; the stored data was left as it is.")
 
 
-def compact_lake(spark: SparkSession, lake: str, files: int | None = None, bytes_per_file: int = BYTES_PER_FILE) -> str:
-    """Rewrite the lake as evenly filled ``files``, and return the folder that now holds the old ones.
-
-    Unless a number of files is asked for, a large lake is not shuffled. Its scan is cut into equal tasks instead.
-    """
-    store, lake = Files(spark), lake.rstrip("/")
-    compacted, replaced = f"{lake}.compacted", f"{lake}.replaced-{uuid.uuid4().hex}"
-    if not store.exists(lake):
-        # An earlier compaction stopped between its two renames.
-        store.move(compacted, lake)
+def compact_lake(spark: SparkSession, lake: str, files: int = DEFAULT_FILES) -> int:
+    """Rewrite the lake as evenly filled ``files``, and return the number of that new version."""
     rows = read_lake(spark, lake)
-    is_large = files is None and file_count_for(rows, bytes_per_file) > DEFAULT_FILES
-    with settings(spark, even_packing(bytes_per_file)):
-        write_lake(rows if is_large else rebalance(rows, files or DEFAULT_FILES), compacted)
-    _require_same_size(rows, read_lake(spark, compacted))
-    store.move(lake, replaced)
-    store.move(compacted, lake)
-    return replaced
+    with settings(spark, even_packing()):
+        return Lake(spark, lake).replace(rebalance(rows, files), "compacted", partial(_require_same_size, rows))
 
 
 def describe_lake(spark: SparkSession, lake: str) -> DataFrame:
@@ -72,24 +59,15 @@ def relabel(
 ) -> DataFrame:
     """Label the stored texts again with ``lookups``, and count the rows per day, old label and new label.
 
-    The table as it was stays available as ``<table>_replaced_<id>``.
+    The rows are scored and written once. Their files also keep ``old_sentiment``, which the table does not show.
     """
-    relabelled = f"{table}_relabelled"
-    if dataset.has(relabelled) and not dataset.has(table):
-        # An earlier run stopped between its two renames.
-        dataset.rename(relabelled, table)
-    stored = dataset.read(table)
-    dataset.require_managed(table)
-
-    with settings(dataset.spark, even_packing() | quick_listing(dataset.spark)):
-        # Kept with both labels, so that the new table and the report share one pass of scoring.
-        both = materialize(with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups, rule))
+    spark, stored = dataset.spark, dataset.read(table)
+    both = with_sentiment(stored.withColumn("old_sentiment", F.col("sentiment")), lookups, rule)
+    with settings(spark, even_packing() | quick_listing(spark)):
         # Each stored file holds a single day, so the rows are grouped by day without a shuffle.
-        dataset.replace(relabelled, both.drop("old_sentiment"), partition_by="date")
-        _require_same_size(stored, dataset.read(relabelled))
-    dataset.rename(table, f"{table}_replaced_{uuid.uuid4().hex}")
-    dataset.rename(relabelled, table)
-    return both.groupBy("date", "old_sentiment", F.col("sentiment").alias("new_sentiment")).count()
+        dataset.replace(table, both, "date", partial(_require_same_size, stored), unlisted=["old_sentiment"])
+        written = spark.read.schema(both.schema).parquet(dataset.folder(table))
+        return materialize(written.groupBy("date", "old_sentiment", F.col("sentiment").alias("new_sentiment")).count())
 
 
 def expire_old_days(
@@ -105,3 +83,10 @@ def expire_old_days(
     expired = [day for day in days if (today or days[-1]) - day >= timedelta(keep_days)]
     dataset.drop_days(table, expired)
     return expired
+
+
+def apply_retention(dataset: Dataset, lookups: Lookups, keep_days: int = RETENTION_DAYS) -> list[date]:
+    """Expire the old days of a dataset that any earlier run stored, and recount its dashboard tables from the rest."""
+    expired = expire_old_days(dataset, keep_days=keep_days)
+    publish_insights(dataset, lookups)
+    return expired

@@ -4,7 +4,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tweetlens.operators import insights
 from tweetlens.operators.lookup import Lookup
@@ -39,12 +38,7 @@ INGEST_JOB_SQL = f"SELECT * FROM {_INGESTED}"
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake into the warehouse table, and return control totals per day of the table as read back."""
-    loaded = Workspace(spark, data_dir, "load").loaded_dataset().read(TWEETS_TABLE)
-    return loaded.groupBy("date").agg(
-        F.count("*").alias("count"),
-        F.coalesce(F.sum("retweetcount"), F.lit(0)).alias("retweets"),
-        F.sum(F.length("text")).alias("text_chars"),
-    )
+    return insights.control_totals(Workspace(spark, data_dir, "load").loaded_dataset().read(TWEETS_TABLE))
 
 
 LOAD_JOB_SQL = """

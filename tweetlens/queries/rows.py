@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tweetlens.operators import prepare, quality
 from tweetlens.queries import sql
 from tweetlens.schema import KEPT_COLUMNS, RAW_SCHEMA
-from tweetlens.sources.lake import file_count_for
+from tweetlens.sources.lake import DEFAULT_FILES
 from tweetlens.sources.tables import read_table
 from tweetlens.support import distribution
 
@@ -42,10 +42,9 @@ def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
 FILTER_LANGUAGE_SQL = f"SELECT * FROM {sql.ENGLISH_LAKE}"
 
 
-def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalance(spark: SparkSession, data_dir: str, files: int = DEFAULT_FILES) -> DataFrame:
     """The rows of the lake, spread evenly over as many partitions as the lake should have files."""
-    lake = read_table(spark, data_dir, "tweet_lake")
-    return distribution.rebalance(lake, file_count_for(lake))
+    return distribution.rebalance(read_table(spark, data_dir, "tweet_lake"), files)
 
 
 REBALANCE_SQL = "SELECT * FROM tweet_lake"

@@ -11,7 +11,7 @@ from tweetlens.queries import sql
 from tweetlens.queries.workspace import Workspace
 from tweetlens.schema import ENGLISH, RAW_SCHEMA
 from tweetlens.sources.exports import read_exports
-from tweetlens.sources.lake import file_count_for, read_lake, write_lake
+from tweetlens.sources.lake import DEFAULT_FILES, read_lake, write_lake
 from tweetlens.sources.tables import table_path
 from tweetlens.sources.warehouse import TWEETS_TABLE
 from tweetlens.support.distribution import rebalance
@@ -44,11 +44,11 @@ EXPORT_RECORDS = rf"""(
 CSV_SCAN_SQL = f"SELECT * EXCLUDE (file_id, fields) FROM {EXPORT_RECORDS}"
 
 
-def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_write(spark: SparkSession, data_dir: str, files: int = DEFAULT_FILES) -> DataFrame:
     """A lake written from the raw tweets of a table rather than from CSV files."""
     workspace = Workspace(spark, data_dir, "lake")
-    tweets = workspace.table("tweets")
-    write_lake(enrich(rebalance(tweets, file_count_for(tweets)), workspace.lookups), workspace.path("lake"))
+    enriched = enrich(workspace.table("tweets", spread=True), workspace.lookups)
+    write_lake(rebalance(enriched, files), workspace.path("lake"))
     return read_lake(spark, workspace.path("lake"))
 
 

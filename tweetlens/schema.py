@@ -28,14 +28,6 @@ _RAW_FIELDS = {
 }
 RAW_SCHEMA = StructType([StructField(name, kind) for name, kind in _RAW_FIELDS.items()])
 
-# How exports and the live feed write times, as options for Spark's CSV and JSON readers. The ISO spelling is read
-# too. Spark's default would also take a bare number for a year, and so date a record whose fields have slipped.
-TIME_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSSSSS][XXX]",
-    "timeZone": "UTC",
-    "enableDateTimeParsingFallback": "false",
-}
-
 # The raw columns that reach the lake. The others identify the author or describe the crawl.
 KEPT_COLUMNS = ("location", "following", "followers", "totaltweets", "retweetcount", "text", "hashtags", "language")
 

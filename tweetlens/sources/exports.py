@@ -7,28 +7,36 @@ span lines, so each file is parsed by a single task.
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from tweetlens.schema import RAW_SCHEMA, TIME_OPTIONS
+from tweetlens.schema import RAW_SCHEMA
+from tweetlens.sources.fields import raw_schema_with_text_for, typed
 from tweetlens.support.filesystem import WATCH_OPTIONS, Files
 from tweetlens.support.session import settings
 
 # The dialect of the exports: quotes are escaped by doubling, and a backslash is an ordinary character.
-CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', **TIME_OPTIONS}
+CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
 
 _READ_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": True}
+_TEXT_SCHEMA = raw_schema_with_text_for(DataType)
 
 # In a table of archived exports each row is a whole file, so the usual batch of 4,096 rows would not fit in memory.
 ARCHIVE_SCAN = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 
+@cache
+def _typed_columns() -> list[Column]:
+    return [typed(F.col(field.name), field.dataType).alias(field.name) for field in RAW_SCHEMA]
+
+
 def read_exports(spark: SparkSession, source: str) -> DataFrame:
     """The records of all files in a folder or under a path pattern. Compressed files are unpacked as they are read."""
-    return spark.read.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(source)
+    return spark.read.schema(_TEXT_SCHEMA).options(**_READ_OPTIONS).csv(source).select(_typed_columns())
 
 
 def bytes_in_exports(spark: SparkSession, source: str, larger_than: int) -> int:
@@ -37,19 +45,23 @@ def bytes_in_exports(spark: SparkSession, source: str, larger_than: int) -> int:
     return files.where(F.col("length") > larger_than).agg(F.sum("length")).first()[0] or 0
 
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files in a watched folder, as they land."""
-    return spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS, **WATCH_OPTIONS).csv(folder)
+def stream_exports(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
+    """The records of the files in a watched folder, as they land. ``options`` go to Spark's file source."""
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**CSV_OPTIONS, **WATCH_OPTIONS, **options)
+    return reader.csv(folder).select(_typed_columns())
 
 
 def read_exports_for_audit(spark: SparkSession, source: str) -> DataFrame:
     """:func:`read_exports` with each record's file ``path`` and, if it does not fit the schema, its ``raw_record``.
 
-    Spark checks only the fields that a query goes on to use, so an audit must use all of them.
+    A record with the wrong number of fields is given as it came. One with an unreadable field is written out again.
     """
-    schema = StructType(list(RAW_SCHEMA)).add("raw_record", StringType())
+    schema = StructType(list(_TEXT_SCHEMA)).add("raw_record", StringType())
     records = spark.read.schema(schema).options(**_READ_OPTIONS, columnNameOfCorruptRecord="raw_record").csv(source)
-    return records.withColumn("path", F.col("_metadata.file_path"))
+    lost = (F.col(name).isNotNull() & value.isNull() for name, value in zip(RAW_SCHEMA.names, _typed_columns()))
+    dialect = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    raw_record = F.coalesce("raw_record", F.when(F.greatest(*lost), F.to_csv(F.struct(*RAW_SCHEMA.names), dialect)))
+    return records.select(*_typed_columns(), raw_record.alias("raw_record"), F.col("_metadata.file_path").alias("path"))
 
 
 def land_exports(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:

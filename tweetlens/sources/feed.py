@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tweetlens.schema import RAW_SCHEMA, TIME_OPTIONS
+from tweetlens.schema import RAW_SCHEMA
+from tweetlens.sources.fields import raw_schema_with_text_for, typed
 
-_JSON_OPTIONS = {**TIME_OPTIONS, "allowSingleQuotes": "false"}
+_PAYLOAD_SCHEMA = raw_schema_with_text_for(TimestampType)
 
 
 def _is_one_object(payload: Column) -> Column:
@@ -19,6 +21,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     A field that is missing or has the wrong type is null, and the other fields stay.
     """
-    parsed = messages.withColumn("tweet", F.from_json("payload", RAW_SCHEMA, _JSON_OPTIONS))
+    tweet = F.col("tweet")
+    for field in RAW_SCHEMA:
+        if isinstance(field.dataType, TimestampType):
+            tweet = tweet.withField(field.name, typed(F.col("tweet")[field.name], field.dataType))
+    parsed = messages.withColumn("tweet", F.from_json("payload", _PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"}))
+    parsed = parsed.withColumn("tweet", tweet)
     undated = F.when(F.col("tweet.tweetcreatedts").isNull(), "no readable posting time")
     return parsed.withColumn("reason", F.when(_is_one_object(F.col("payload")), undated).otherwise("not a JSON object"))

@@ -1,34 +1,82 @@
-"""The lake: a folder of Parquet files with cleaned, labelled and dated tweets."""
+"""The lake: a folder of Parquet files with cleaned, labelled and dated tweets, and its earlier versions."""
 
-import math
 import re
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.support.distribution import TASK_BYTES, scan_bytes
 from tweetlens.support.filesystem import Files
 
 DEFAULT_FILES = 24
 
-# The most input that one lake file is meant to hold.
-BYTES_PER_FILE = 4 * TASK_BYTES
+# Looks at rows that were written but not yet published, and raises an error to keep them from being so.
+Check = Callable[[DataFrame], None]
 
 _LAKE_ENTRY = r"part-.*\.parquet|date=.*"
+_NOTE = "_version"
 
 
-def file_count_for(scan: DataFrame, bytes_per_file: int = BYTES_PER_FILE) -> int:
-    """How many lake files the rows of ``scan`` should fill: 24, or more once those would grow too large."""
-    return max(DEFAULT_FILES, math.ceil(scan_bytes(scan) / bytes_per_file))
+class Lake:
+    """A plain Parquet folder at ``path``. The versions that it replaced are kept in ``<path>.versions/<number>``.
+
+    A new version is written in full beside the lake and published by a single rename, so a failed write changes
+    nothing. It then trades places with the lake's folder. If that is interrupted, it is read where it lies.
+    Versions count from 1; files that were in the folder before are version 0. None is ever changed or removed here.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._files, self._path = spark, Files(spark), path.rstrip("/")
+        self._kept = f"{self._path}.versions"
+
+    def _number_in_place(self) -> int:
+        note = self._files.read_note(f"{self._path}/{_NOTE}")
+        return note["version"] if note else 0
+
+    def _folders(self) -> dict[int, str]:
+        kept = {int(name): f"{self._kept}/{name}" for name in self._files.names_in(self._kept)}
+        return kept | {self._number_in_place(): self._path} if self._files.exists(self._path) else kept
+
+    def history(self) -> list[dict]:
+        """The ``version``, ``reason`` and time of publication of each version that is kept, oldest first."""
+        folders = sorted(self._folders().items())
+        return [self._files.read_note(f"{folder}/{_NOTE}") or {"version": number} for number, folder in folders]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one."""
+        folders = self._folders() or {0: self._path}
+        version = max(folders) if version is None else version
+        if version not in folders:
+            raise ValueError(f"{self._path} has no version {version}.")
+        return self._spark.read.parquet(folders[version])
+
+    def replace(self, rows: DataFrame, reason: str = "written", check: Check | None = None) -> int:
+        """Publish ``rows``, a file per partition, as the next version. A folder that holds anything else is refused."""
+        if foreign := [name for name in self._files.names_in(self._path) if not re.fullmatch(_LAKE_ENTRY, name)]:
+            raise ValueError(f"{self._path} holds {foreign[0]}, so it is no lake and will not be replaced.")
+        version = max(self._folders(), default=0) + 1
+        draft = self._files.make_scratch_folder(f"{self._kept}/_drafts")
+        rows.write.mode("append").parquet(draft)
+        if check:
+            check(self._spark.read.parquet(draft))
+        note = {"version": version, "reason": reason, "published_at": datetime.now(timezone.utc).isoformat()}
+        self._files.write_note(f"{draft}/{_NOTE}", note)
+        self._files.move(draft, f"{self._kept}/{version}")
+        if self._files.exists(self._path):
+            self._files.move(self._path, f"{self._kept}/{self._number_in_place()}")
+        self._files.move(f"{self._kept}/{version}", self._path)
+        return version
+
+    def restore(self, version: int, files: int = DEFAULT_FILES) -> int:
+        """Publish the rows of an earlier ``version`` again as the next one, and return that one's number."""
+        return self.replace(self.read(version).repartition(files), f"restored version {version}")
 
 
 def write_lake(rows: DataFrame, path: str) -> None:
-    """Replace the lake, with one file per partition of ``rows``. A folder that holds anything else is refused."""
-    names = Files(rows.sparkSession).names_in(path)
-    if foreign := [name for name in names if not re.fullmatch(_LAKE_ENTRY, name)]:
-        raise ValueError(f"{path} holds {foreign[0]}, so it is no lake and will not be replaced.")
-    rows.write.mode("overwrite").parquet(path)
+    """Replace the lake at ``path`` with ``rows``."""
+    Lake(rows.sparkSession, path).replace(rows)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The rows in a lake folder or under a path pattern, with the schema they were stored in."""
-    return spark.read.parquet(path)
+    """The current rows of a lake, or those under a path pattern, with the schema they were stored in."""
+    return Lake(spark, path).read()

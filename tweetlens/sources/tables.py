@@ -15,6 +15,7 @@ SCHEMAS = {
     "export_files": "file_id bigint, file_name string, delivered_at timestamp, content string",
     "feed_messages": "message_id bigint, received_at timestamp, payload string",
     "tweet_labels": "tweetid bigint, label string, labelled_at timestamp",
+    "deletion_notices": "notice_id bigint, received_at timestamp, tweetid bigint, userid bigint, deleted_at timestamp",
     "lexicon": "token string, valence double",
     "lexicon_lines": "line_no bigint, line string",
     "modifier_words": "token string, kind string",

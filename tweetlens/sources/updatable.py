@@ -1,83 +1,90 @@
 """A Parquet table that is updated batch by batch, rewriting only the partitions that a batch touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.support.filesystem import Files, Ledger
+from tweetlens.support.filesystem import Ledger
+from tweetlens.support.session import quick_listing, settings, small_table
 
-Merge = Callable[[DataFrame], DataFrame]
-
-
-def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
-    """Replace ``folder`` with ``rows``, partitioned by ``column``. Only large partitions get several files."""
-    writer = rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(folder)
+Update = Callable[[DataFrame], DataFrame]
 
 
 class UpdatableTable:
     """Rows under ``<folder>/rows``, partitioned by the whole number that ``part`` computes from each.
 
-    Overwriting partitions in place could lose them in a crash. So their new content is first staged in full, then
-    copied over them, and only then recorded as applied. An update that stopped after staging is finished from the
-    staged copy before the next one starts. One writer at a time is assumed.
+    Each partition has two slots, of which a manifest names the live one. An update writes its partitions once, into
+    their spare slots, and then records a new manifest. Until then, readers and a restarted job see the table as it
+    was. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column):
-        self._spark, self._files = spark, Files(spark)
-        self._schema, self._part = f"{schema}, part bigint", part.cast("long")
-        self._rows, self._staged = f"{folder}/rows", f"{folder}/staged"
-        self._applied = Ledger(spark, f"{folder}/applied")
-        self._files.make_folder(self._rows)
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def _parts_in(self, folder: str) -> set[int]:
-        return {int(name.removeprefix("part=")) for name in self._files.names_in(folder)}
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self._rows).drop("part")
-
-    def merge(self, changes: DataFrame, combine: Merge, batch: str, onward_from: Column | None = None) -> None:
-        """Replace the stored rows of the partitions that ``changes`` fall in by ``combine(stored + changes)``.
-
-        A ``batch`` that was applied before is ignored. If a change can affect rows beyond its own partition,
-        ``onward_from`` gives the first partition it can reach, and all from there on are combined.
-        """
-        self._publish_staged()
+        self._spark = spark
+        self._schema, self._part, self._rows = schema, part.cast("long"), f"{folder}/rows"
+        self._manifests, self._applied = Ledger(spark, f"{folder}/manifests"), Ledger(spark, f"{folder}/applied")
+
+    def _live_slots(self) -> dict[int, int]:
+        manifest = self._manifests.latest()
+        return dict(manifest["slots"]) if manifest else {}
+
+    def _write(self, placed: DataFrame) -> None:
+        writer = placed.write.partitionBy("slot", "part").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._rows)
+
+    def _placeholders(self, parts: Collection[int]) -> DataFrame:
+        """A row of nulls for each of ``parts``. Spark replaces only the folders that it has a row for."""
+        marks = small_table(self._spark, [(part, True) for part in parts], "part bigint, placeholder boolean")
+        return self.read(()).unionByName(marks, allowMissingColumns=True)
+
+    @staticmethod
+    def _spare_slot(live: dict[int, int]) -> Column:
+        return F.col("part").isin([part for part, slot in live.items() if slot == 0]).cast("int")
+
+    def parts(self) -> set[int]:
+        """The partitions that were ever written."""
+        return set(self._live_slots())
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall in."""
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the given partitions, by default of all."""
+        live = [(part, slot) for part, slot in self._live_slots().items() if parts is None or part in parts]
+        with settings(self._spark, quick_listing(self._spark)):
+            reader = self._spark.read.schema(f"{self._schema}, placeholder boolean")
+            rows = reader.parquet(*(f"{self._rows}/slot={slot}/part={part}" for part, slot in live))
+        return rows.where(F.col("placeholder").isNull()).drop("placeholder")
+
+    def has_applied(self, batch: str) -> bool:
+        """Whether an update of that name took effect."""
+        manifest = self._manifests.latest()
+        if manifest and manifest["batch"] not in self._applied:
+            self._applied.record(manifest["batch"])
+        return batch in self._applied
+
+    def rewrite(self, parts: set[int], update: Update, batch: str) -> None:
+        """Replace the rows of ``parts`` by ``update(rows)``, which must stay in them. A repeated ``batch`` is ignored."""
+        if self.has_applied(batch) or not parts:
+            return
+        live = self._live_slots()
+        updated = update(self.read(parts)).withColumn("part", self._part)
+        complete = self._placeholders(parts).unionByName(updated, allowMissingColumns=True)
+        self._write(complete.hint("rebalance", "part").withColumn("slot", self._spare_slot(live)))
+        slots = live | {part: 1 - live.get(part, 1) for part in parts}
+        self._manifests.append({"batch": batch, "slots": sorted(slots.items())})
+
+    def merge(self, changes: DataFrame, combine: Update, batch: str) -> None:
+        """Replace the stored rows of the partitions that ``changes`` fall in by ``combine(stored + changes)``."""
         changes = changes.persist()
         try:
-            # Also run for a repeated batch, because a stateful stream must see each of its batches consumed.
-            reached = self._part if onward_from is None else onward_from
-            parts = {row.part for row in changes.select(reached.alias("part")).distinct().collect()}
-            if not parts or batch in self._applied:
-                return
-            existing, first = self._parts_in(self._rows), min(parts)
-            replaced = sorted(existing & parts if onward_from is None else (p for p in existing if p >= first))
-            stored = self._scan(self._rows).where(F.col("part").isin(replaced)).drop("part")
-            self._stage(combine(stored.unionByName(changes)), replaced, batch)
+            # The changes of a repeated batch are read too, because a stateful stream must see each batch consumed.
+            self.rewrite(self.parts_of(changes), lambda stored: combine(stored.unionByName(changes)), batch)
         finally:
             changes.unpersist()
-        self._publish_staged()
 
-    def _stage(self, rows: DataFrame, replaced: Sequence[int], batch: str) -> None:
-        write_partitioned(rows.withColumn("part", self._part), self._staged, "part")
-        self._files.write_note(f"{self._staged}/_update", {"batch": batch, "replaced": replaced})
-
-    def _publish_staged(self) -> None:
-        update = self._files.read_note(f"{self._staged}/_update")
-        if update is None or update["batch"] in self._applied:
-            return
-        staged, replaced = self._parts_in(self._staged), set(update["replaced"])
-        for new in staged - replaced:
-            self._files.move(f"{self._staged}/part={new}", f"{self._rows}/part={new}")
-        rewritten = self._scan(self._staged)
-        if staged & replaced:
-            writer = rewritten.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self._rows)
-        for emptied in replaced - staged:
-            rewritten.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._rows}/part={emptied}")
-        self._applied.record(update["batch"])
+    def purge(self, parts: set[int]) -> None:
+        """Overwrite the spare slots of ``parts``, so that no file holds their earlier rows any more."""
+        if parts:
+            self._write(self._placeholders(parts).withColumn("slot", self._spare_slot(self._live_slots())))

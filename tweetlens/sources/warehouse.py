@@ -1,23 +1,31 @@
 """The warehouse: named tables in a database of the session's catalog."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlens.sources.lake import Check
 from tweetlens.support.distribution import even_rebalancing
-from tweetlens.support.filesystem import Files
-from tweetlens.support.session import settings
+from tweetlens.support.filesystem import Files, Ledger
+from tweetlens.support.session import concurrently, settings
 
 TWEETS_TABLE = "all_tweets_partitioned"
 
+# Without this, finding a table's partitions would also list every file in them.
+_NO_FILE_STATISTICS = {"spark.sql.hive.gatherFastStats": "false"}
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _partition_specs(days: Iterable[date]) -> list[str]:
     return [f"PARTITION (date = '{day.isoformat()}')" for day in days]
 
@@ -25,24 +33,48 @@ def _partition_specs(days: Iterable[date]) -> list[str]:
 class Dataset:
     """A database, created on first use at ``location`` or else in the catalog's own warehouse folder.
 
-    The catalog manages the tables, so it is the catalog that frees the storage of whatever is dropped. Spark's
-    default catalog forgets its tables when the application ends; those are found again from their folders.
+    A table is written in full to a new folder before the catalog is pointed at it, so a failed write leaves the earlier
+    table as it was. The dataset keeps a record of the folders that it wrote. By that record, a later application
+    enters them into a catalog that has forgotten them, as managed tables. It is thus always the catalog that frees the
+    storage of a replaced table or a dropped day, and never that of a table which someone else stored.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark, self.name, self._files = spark, name, Files(spark)
-        where = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{where}")
+        where = f"LOCATION {_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} {where}")
         self._location = spark.catalog.getDatabase(_quoted(name)).locationUri
 
+    def _versions(self, table: str) -> Ledger:
+        return Ledger(self.spark, f"{self._location}/_tables/{table.lower()}")
+
+    def _enter(self, table: str, folder: str, columns: str, partition_by: str | None) -> None:
+        """Make a folder that the dataset wrote known to the catalog as ``table``."""
+        name, layout = self.qualified(table), f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(f'{self._location}/{folder}')}")
+        if partition_by:
+            with settings(self.spark, _NO_FILE_STATISTICS):
+                self.spark.catalog.recoverPartitions(name)
+
+    def _reopen(self, table: str) -> None:
+        if not self.has(table) and (version := self._versions(table).latest()):
+            self._enter(table, **version)
+
+    def reopen(self) -> list[str]:
+        """Make all stored tables readable by name again, also from SQL, and list them. No row is read or written."""
+        tables = self._files.names_in(f"{self._location}/_tables")
+        for table in tables:
+            self._reopen(table)
+        return tables
+
     def qualified(self, table: str) -> str:
         """The name by which SQL refers to ``table``."""
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
     def folder(self, table: str) -> str:
-        """Where ``table`` is stored or, if it is not in the catalog, would be."""
-        if not self.has(table):
-            return f"{self._location}/{table.lower()}"
+        """Where ``table`` is stored."""
+        self._reopen(table)
         (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()
         return json.loads(description)["location"]
 
@@ -52,12 +84,8 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``."""
-        name = self.qualified(table)
-        if not self.has(table) and (entries := self._files.names_in(self.folder(table))):
-            self.spark.catalog.createTable(name, self.folder(table), "parquet")
-            if "=" in entries[0]:
-                self.spark.catalog.recoverPartitions(name)
-        return self.spark.read.table(name)
+        self._reopen(table)
+        return self.spark.read.table(self.qualified(table))
 
     def read_days(self, table: str, first: date, last: date, language: str | None = None) -> DataFrame:
         """The rows dated ``first`` through ``last``, optionally in one language. No other day's files are opened."""
@@ -66,19 +94,33 @@ class Dataset:
 
     def days(self, table: str) -> list[date]:
         """The days of a partitioned table in order, from the catalog alone."""
-        self.read(table)
+        self._reopen(table)
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
         named = partitions.select(F.substring_index("partition", "=", -1).try_cast("date").alias("day"))
         return sorted(row.day for row in named.dropna().collect())
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace ``table`` with ``rows``, schema included."""
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        check: Check | None = None,
+        unlisted: Sequence[str] = (),
+    ) -> None:
+        """Replace ``table`` with ``rows``, schema included. Columns that are ``unlisted`` are only in its files."""
+        versions = self._versions(table)
+        folder = f"{table.lower()}-v{len(versions) + 1}"
+        # Only a failed attempt at the same version can have left something in this folder.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._location}/{folder}", partitionBy=partition_by)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(f"{self._location}/{folder}"))
+
+        self._reopen(table)
+        columns = rows.drop(*unlisted).schema.toNullable().toDDL()
+        versions.append({"folder": folder, "columns": columns, "partition_by": partition_by})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
-        if self._files.exists(self.folder(table)):
-            # The catalog refuses to manage a folder that it did not create.
-            writer = writer.option("path", self.folder(table))
-        writer.saveAsTable(self.qualified(table), partitionBy=partition_by)
+        self._enter(table, folder, columns, partition_by)
 
     def replace_by_day(self, table: str, rows: DataFrame) -> None:
         """Replace ``table``, partitioned by ``date``. A quiet day gets one file; a busy one is split over tasks."""
@@ -91,27 +133,16 @@ class Dataset:
         A call that stopped halfway can be repeated, because a file that was moved is no longer staged.
         """
         days, folder = self._files.names_in(staged), self.folder(table)
-        for day in days:
-            for name in self._files.names_in(f"{staged}/{day}"):
-                self._files.move(f"{staged}/{day}/{name}", f"{folder}/{day}/{name}")
+        paths = [f"{day}/{name}" for day in days for name in self._files.names_in(f"{staged}/{day}")]
+        concurrently(self.spark, lambda path: self._files.move(f"{staged}/{path}", f"{folder}/{path}"), paths)
         if specs := _partition_specs(date.fromisoformat(day.removeprefix("date=")) for day in days):
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(specs)}")
             self.spark.catalog.refreshTable(self.qualified(table))
 
     def drop_days(self, table: str, days: Iterable[date]) -> None:
         """Drop whole days, and with them their storage. Other days are not touched."""
-        self.require_managed(table)
+        self._reopen(table)
+        if self.spark.catalog.getTable(self.qualified(table)).tableType != "MANAGED":
+            raise ValueError(f"{self.name}.{table} is not a managed table, so its storage is not ours to free.")
         if specs := _partition_specs(days):
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(specs)}")
-
-    def rename(self, table: str, new_name: str) -> None:
-        """Give a partitioned ``table`` another name. Its files move with it."""
-        self.require_managed(table)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
-        # Spark's default catalog leaves the partitions pointing into the old folder, so the table would read as empty.
-        self.spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
-
-    def require_managed(self, table: str) -> None:
-        """Refuse a table whose storage the catalog does not own."""
-        if self.spark.catalog.getTable(self.qualified(table)).tableType != "MANAGED":
-            raise ValueError(f"{self.name}.{table} is not a managed table; load it through a persistent catalog.")

@@ -56,8 +56,10 @@ class LabelAgreement(StreamJob):
         in_time = seconds_between(F.col("extractedts"), F.col("labelled_at")).between(0, self._horizon)
         return fetches.join(labels, "tweetid").where(in_time)
 
-    def _match(self, verdicts: DataFrame, batch_id: int) -> None:
-        touched = self._file(verdicts, batch_id)
+    def _match(self, arrivals: DataFrame, batch_id: int) -> None:
+        verdict = F.coalesce("label", "sentiment").alias("verdict")
+        rater = F.when(F.col("label").isNull(), _LEXICON).otherwise(_HUMAN).alias("rater")
+        touched = self._file(classify(arrivals, self._lookups).select("tweetid", "at", verdict, rater), batch_id)
         fetched, labelled = set(touched[_LEXICON]), set(touched[_HUMAN])
         new_fetches = self._filed(_LEXICON, fetched, f"batch={batch_id}")
         new_labels = self._filed(_HUMAN, labelled, f"batch={batch_id}")
@@ -68,11 +70,10 @@ class LabelAgreement(StreamJob):
         append_batch(self._pair(new_fetches, labels).union(of_new_labels), self.matches, batch_id)
 
     def _writer(self, raw: DataFrame, labels: DataFrame) -> DataStreamWriter:
-        classified = classify(require(raw, "tweetid", "extractedts"), self._lookups)
-        by_lexicon = classified.select("tweetid", "extractedts", "sentiment", F.lit(_LEXICON))
-        usable = usable_labels(require(labels, "tweetid", "labelled_at"))
-        by_hand = usable.select("tweetid", "labelled_at", "label", F.lit(_HUMAN))
-        return by_lexicon.union(by_hand).toDF("tweetid", "at", "verdict", "rater").writeStream.foreachBatch(self._match)
+        fetches = raw.select("tweetid", F.col("extractedts").alias("at"), "text")
+        by_hand = usable_labels(labels).select("tweetid", F.col("labelled_at").alias("at"), "label")
+        arrivals = require(fetches.unionByName(by_hand, allowMissingColumns=True), "tweetid", "at")
+        return arrivals.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         """Matches per day of labelling, human ``label`` and lexicon ``sentiment``."""

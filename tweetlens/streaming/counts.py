@@ -18,21 +18,6 @@ from tweetlens.sources.updatable import UpdatableTable
 from tweetlens.streaming.job import StreamJob, append_batch, read_appended
 
 
-def _newest(counts: DataFrame, *keys: str) -> DataFrame:
-    """A running count only grows, so of its stored and its updated value the greater is the newer."""
-    return counts.groupBy(*keys).agg(F.max("count").alias("count"))
-
-
-def _upserting(running: DataFrame, table: UpdatableTable) -> DataStreamWriter:
-    """Write the running counts that each batch changed over their stored values."""
-    keys = [name for name in running.columns if name != "count"]
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, lambda counts: _newest(counts, *keys), str(batch_id))
-
-    return running.writeStream.outputMode("update").foreachBatch(upsert)
-
-
 class DailyVolume(StreamJob):
     """Tweets per day, from a stream of raw tweets or export records."""
 
@@ -42,8 +27,12 @@ class DailyVolume(StreamJob):
         super().__init__(spark, folder)
         self._table = UpdatableTable(spark, f"{folder}/{DAILY_VOLUME}", "date date, count bigint", F.year("date"))
 
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        # A running count only grows, so of its stored and its updated value the greater is the newer.
+        self._table.merge(changed, lambda rows: rows.groupBy("date").agg(F.max("count").alias("count")), str(batch_id))
+
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return _upserting(insights.daily_counts(dated(raw)), self._table)
+        return insights.daily_counts(dated(raw)).writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -60,8 +49,12 @@ class DailySentiment(StreamJob):
         schema = "date date, sentiment string, count bigint"
         self._table = UpdatableTable(spark, f"{folder}/{DAILY_SENTIMENT}", schema, F.year("date"))
 
+    def _add(self, raw: DataFrame, batch_id: int) -> None:
+        added = insights.daily_sentiment_counts(classify(dated(raw), self._lookups))
+        self._table.merge(added, lambda counts: insights.roll_up(counts, "date", "sentiment"), str(batch_id))
+
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return _upserting(insights.daily_sentiment_counts(classify(dated(raw), self._lookups)), self._table)
+        return raw.select(*self.reads).writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -70,28 +63,26 @@ class DailySentiment(StreamJob):
 class TopHashtags(StreamJob):
     """The ``k`` English hashtags on most tweets since the stream began, with exact counts.
 
-    A tag can enter the ranking only in a batch that changes its count, so each batch ranks just the stored leaders
-    and the changed tags.
+    Any tag may yet reach the ranking, so the totals of all are stored beside it.
     """
 
     reads = ("tweetcreatedts", "hashtags", "language")
-    has_large_state = True
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups, k: int = insights.TOP_HASHTAGS):
         super().__init__(spark, folder)
         self._lookups, self._k = lookups, k
         schema = "rank int, hashtags string, count bigint"
         self._table = UpdatableTable(spark, f"{folder}/{TOP_HASHTAGS}", schema, F.lit(0))
+        self._totals = UpdatableTable(spark, f"{folder}/totals", "hashtags string, count bigint", F.lit(0))
 
-    def _rank(self, contenders: DataFrame) -> DataFrame:
-        return top_overall(_newest(contenders, "hashtags"), [F.desc("count"), "hashtags"], self._k)
+    def _add(self, raw: DataFrame, batch_id: int) -> None:
+        added = insights.hashtag_counts(require(raw, "tweetcreatedts"), self._lookups)
+        self._totals.rewrite({0}, lambda totals: insights.roll_up(totals.union(added), "hashtags"), str(batch_id))
+        ranking = top_overall(self._totals.read(), [F.desc("count"), "hashtags"], self._k)
+        self._table.rewrite({0}, lambda _: ranking, str(batch_id))
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        def rerank(changed: DataFrame, batch_id: int) -> None:
-            self._table.merge(self._rank(changed), self._rank, str(batch_id))
-
-        running = insights.hashtag_counts(require(raw, "tweetcreatedts"), self._lookups)
-        return running.writeStream.outputMode("update").foreachBatch(rerank)
+        return raw.select(*self.reads).writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tweetlens.functions.dates import WEEK, time_slot
+from tweetlens.functions.tallies import sums
 from tweetlens.operators.authors import SESSION_GAP, merge_sessions, posting_bursts
 from tweetlens.sources.updatable import UpdatableTable
 from tweetlens.streaming.job import StreamJob
+from tweetlens.support.scratch import materialize, materialize_and_measure, release
 
 
 class AuthorSessions(StreamJob):
     """Stores the sessions in which accounts post with pauses of at most ``gap`` seconds.
 
     Spark's session windows close for good behind a watermark, whereas here a late tweet may still join two stored
-    sessions. So each batch is reduced to bursts, which are merged with the stored sessions they can reach.
+    sessions. So each batch is reduced to bursts, which are merged with the stored sessions they can reach. Only the
+    weeks in which a session changes are written again.
     """
 
     SCHEMA = "userid bigint, session_start timestamp, session_end timestamp, records bigint"
@@ -30,12 +33,23 @@ class AuthorSessions(StreamJob):
         self._table = UpdatableTable(spark, f"{folder}/sessions", self.SCHEMA, week)
 
     def _merge(self, raw: DataFrame, batch_id: int) -> None:
-        self._table.merge(
-            posting_bursts(raw, self._gap),
-            lambda pieces: merge_sessions(pieces, self._gap),
-            str(batch_id),
-            onward_from=time_slot(F.col("session_start"), WEEK),
-        )
+        if self._table.has_applied(str(batch_id)):
+            return
+        earliest_week = F.min(time_slot(F.col("session_start"), WEEK))
+        bursts, first = materialize_and_measure(posting_bursts(raw, self._gap), earliest_week)
+        weeks = [week for week in self._table.parts() if first is not None and week >= first]
+        reachable = self._table.read(weeks).join(bursts.select("userid").distinct(), "userid", "semi")
+        merged = merge_sessions(reachable.unionByName(bursts), self._gap)
+        # A session that the batch leaves as it was cancels out.
+        signed = merged.withColumn("change", F.lit(1)).unionByName(reachable.withColumn("change", F.lit(-1)))
+        changes = materialize(signed.groupBy(merged.columns).agg(*sums("change")).where(F.col("change") != 0))
+        gone, new = (changes.where(F.col("change") == sign).drop("change") for sign in (-1, 1))
+
+        def update(stored: DataFrame) -> DataFrame:
+            return stored.join(gone, ["userid", "session_start"], "anti").unionByName(new)
+
+        self._table.rewrite(self._table.parts_of(changes), update, str(batch_id))
+        release(bursts, changes)
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         return raw.select(*self.reads).writeStream.foreachBatch(self._merge)

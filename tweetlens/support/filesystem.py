@@ -19,6 +19,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str) -> tuple[Any, Any]:
@@ -40,6 +41,11 @@ class Files:
         entries = store.listStatus(resolved) if store.exists(resolved) else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
+    def count_in(self, folder: str, prefix: str) -> int:
+        """How many entries of a folder start with ``prefix``. Their names never leave the JVM."""
+        store, resolved = self._resolve(folder)
+        return len(store.listStatus(resolved, self._name_filter(f"{prefix}*"))) if store.exists(resolved) else 0
+
     def make_folder(self, folder: str) -> None:
         store, resolved = self._resolve(folder)
         store.mkdirs(resolved)
@@ -111,8 +117,16 @@ class Ledger:
         return self._files.read_note(self._path(name))
 
     def __len__(self) -> int:
-        return len(self._files.names_in(self._folder))
+        return self._files.count_in(self._folder, "entry-")
 
     def record(self, name: str, detail: Any = None) -> None:
         """Add an entry. Recording the same name twice is an error."""
         self._files.write_note(self._path(name), detail)
+
+    def append(self, detail: Any) -> None:
+        """Add an entry under the next number."""
+        self.record(str(len(self) + 1), detail)
+
+    def latest(self) -> Any:
+        """The detail that was appended last; ``None`` if there is none."""
+        return self[str(len(self))]
