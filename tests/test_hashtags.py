@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import lake_rows, listed, tag_list
@@ -35,6 +36,19 @@ def test_anything_but_a_complete_list_has_no_tags(spark):
     assert parsed(spark, values) == dict.fromkeys(values, [])
 
 
+@pytest.mark.parametrize("depth", [1, 2, 3, 4, 10, 300])
+def test_other_keys_may_nest_to_any_depth(spark, depth):
+    def nested(core, opening="[", closing="]"):
+        return opening * depth + core + closing * depth
+
+    sound = [nested("1"), nested("'] [', None"), nested("'no'", "({'text': ", "}, 2)")]
+    broken = [nested("f(1)"), nested("(1]"), nested("1 2"), nested("[1"), nested("'open")]
+    tags = {f"[{{'text': 'a', 'x': {value}}}, {{'text': 'b'}}]": ["a", "b"] * (value in sound) for value in sound + broken}
+    points = {f"{{'x': {value}, 'coordinates': [1, 2]}}": [1, 2] * (value in sound) for value in sound + broken}
+    assert parsed(spark, tags) == tags
+    assert parsed(spark, points, lambda value: numbers_under(value, "coordinates")) == points
+
+
 def test_round_trip_through_python_literals(spark):
     draw = random.Random(1)
     alphabet = "ab'\"\\\n\t{}[],: xué\xa0м😀"

@@ -31,7 +31,7 @@ def digest(text: Column) -> Column:
 
 def record(**fields: Column) -> Column:
     """A struct with the given fields."""
-    return F.struct(*(field.alias(name) for name, field in fields.items()))
+    return F.named_struct(*(part for name, field in fields.items() for part in (F.lit(name), field)))
 
 
 def rewrite_if_contains(text: Column, marker: str | bytes, rewrite: ColumnFunction) -> Column:

@@ -7,10 +7,11 @@ outside, so they are matched against patterns and never evaluated.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tweetlens.functions.expressions import character, hex_number, matches, rewrite_if_contains, tail
+from tweetlens.functions.expressions import character, hex_number, let, matches, rewrite_if_contains, tail
 
-# How deeply a record's values may nest. Exports use one level, for index pairs and points.
-MAX_NESTING = 3
+# How deeply the patterns follow a record's values. Exports use one level, for index pairs and points. Anything deeper
+# is checked and replaced by ``None`` beforehand.
+_PATTERN_NESTING = 2
 
 _STRING = r"""(?:'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+")"""
 _NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
@@ -41,7 +42,32 @@ def _value(nesting: int) -> str:
 def _record(key: str, wanted: str) -> str:
     """A pattern for any record. Where it holds a ``wanted`` value under ``key``, group 1 captures that value."""
     captured = _entry(f"""(?:'{key}'|"{key}")""", f"({wanted})")
-    return _enclosed("{}", f"(?:{captured}|{_entry(_SCALAR, _value(MAX_NESTING))})")
+    return _enclosed("{}", f"(?:{captured}|{_entry(_SCALAR, _value(_PATTERN_NESTING))})")
+
+
+def _flattened(literal: Column, outer_levels: int) -> Column:
+    """``literal`` with each well-formed value that nests too deeply for the patterns replaced by ``None``."""
+    limit = outer_levels + _PATTERN_NESTING
+
+    def depth_after(state: Column, token: Column) -> Column:
+        return state["depth"] + F.when(token.isin(*"[({"), 1).when(token.isin(*"])}"), -1).otherwise(0)
+
+    def measure(state: Column, token: Column) -> Column:
+        return state.withField("depth", depth_after(state, token)).withField("most", F.greatest(state["most"], state["depth"]))
+
+    def flatten(state: Column, token: Column) -> Column:
+        # Deep strings go first, so that a bracket in one cannot be taken for the start of the value that just closed.
+        extended = F.concat(state["text"], F.regexp_replace(token, _STRING, "None"))
+        closed = F.when(token.isin(*"])}"), F.regexp_replace(extended, rf"(?=[\[({{]){_value(1)}\z", "None"))
+        text = F.when(state["depth"] > limit, F.coalesce(closed, extended)).otherwise(F.concat(state["text"], token))
+        return state.withField("depth", depth_after(state, token)).withField("text", text)
+
+    def flattened_if_deep(tokens: Column) -> Column:
+        start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("most"), F.lit("").alias("text"))
+        is_deep = F.aggregate(tokens, start, measure)["most"] > limit
+        return F.when(is_deep, F.aggregate(tokens, start, flatten)["text"]).otherwise(literal)
+
+    return let(matches(literal, rf"""{_STRING}|[^\[\](){{}}'"]++|."""), flattened_if_deep)
 
 
 def _unescape(piece: Column) -> Column:
@@ -64,12 +90,17 @@ def _unquote(quoted: Column) -> Column:
 def strings_under(records: Column, key: str) -> Column:
     """The strings under ``key`` in a list of records, in order; empty for anything but a complete list."""
     record = _record(key, _STRING)
-    complete = records.rlike(rf"\A\s*+{_enclosed('[]', record)}\s*+\z")
-    quoted = F.array_remove(matches(records, record, 1), "")
-    return F.when(complete, F.transform(quoted, _unquote)).otherwise(F.array())
+
+    def extract(shallow: Column) -> Column:
+        complete = shallow.rlike(rf"\A\s*+{_enclosed('[]', record)}\s*+\z")
+        quoted = F.array_remove(matches(shallow, record, 1), "")
+        return F.when(complete, F.transform(quoted, _unquote)).otherwise(F.array())
+
+    return let(_flattened(records, outer_levels=2), extract)
 
 
 def numbers_under(record: Column, key: str) -> Column:
     """The list of numbers under ``key`` in one record; empty if there is none or the record is incomplete."""
-    listed = F.regexp_extract(record, rf"\A\s*+{_record(key, _enclosed('[]', _NUMBER))}\s*+\z", 1)
+    shallow = _flattened(record, outer_levels=1)
+    listed = F.regexp_extract(shallow, rf"\A\s*+{_record(key, _enclosed('[]', _NUMBER))}\s*+\z", 1)
     return matches(listed, _NUMBER).cast("array<double>")
