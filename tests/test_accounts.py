@@ -1,14 +1,17 @@
 """Account reports against their plain SQL statements, on made-up rows with many ties and near misses."""
 
 import random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, listed, raw_tweets
+from tests.builders import at, bag, listed, raw_tweets
 from tests.comparison import assert_matches_sql
+from tweetlens.operators import coordination
 from tweetlens.operators.coordination import coordinated_pairs
 from tweetlens.queries import accounts
-from tweetlens.sources.tables import table_path
+from tweetlens.sources.tables import read_table, table_path
 from tweetlens.support.session import settings
 
 TEXTS = [*(f"a slogan that is long enough, number {number}" for number in range(6)), "short", "RT @a " * 9, None]
@@ -36,6 +39,8 @@ def test_coordination_loses_no_pair(spark, crowded_dir):
     pairs = accounts.coordinated_posting(spark, crowded_dir)
     assert pairs.count() > 50
     assert_matches_sql(pairs, accounts.COORDINATED_POSTING_SQL, crowded_dir)
+    in_blocks = coordinated_pairs(read_table(spark, crowded_dir, "tweets"), block_size=2)
+    assert_matches_sql(in_blocks, accounts.COORDINATED_POSTING_SQL, crowded_dir)
 
 
 def test_profile_versions_run_across_the_tasks_that_share_an_account(spark, crowded_dir):
@@ -52,3 +57,22 @@ def test_a_text_that_everyone_posts_at_once_is_not_paired_up(spark):
     crowd, couples = posts(100_000, f"'{TEXTS[0]}'"), posts(100_000, f"'{TEXTS[1]}' || (id DIV 2)")
     pairs = coordinated_pairs(crowd.union(couples))
     assert listed(pairs.groupBy("shared_texts").count()) == [(2, 50_000)]
+
+
+def posts_of(spark, first, last, text, seconds):
+    posted = f"timestamp_seconds({seconds}) AS tweetcreatedts"
+    return spark.range(first, last).selectExpr("id AS userid", f"'{text}' AS text", posted)
+
+
+def test_a_crowd_is_not_paired_up_because_its_other_text_is_more_crowded_elsewhere(spark):
+    together, scattered = posts_of(spark, 0, 100_000, TEXTS[0], 0), posts_of(spark, 0, 100_000, TEXTS[1], "61 * id")
+    others = posts_of(spark, 100_000, 200_001, TEXTS[1], -1000)
+    assert coordinated_pairs(together.union(scattered).union(others)).isEmpty()
+
+
+def test_a_crowd_that_really_matches_is_paired_in_many_tasks(spark):
+    ring = posts_of(spark, 0, 400, TEXTS[0], 0).union(posts_of(spark, 0, 400, TEXTS[1], 0))
+    with patch.object(coordination, "_meetings", wraps=coordination._meetings) as meetings:
+        assert coordinated_pairs(ring, block_size=10).count() == 400 * 399 // 2
+    pairs_per_task = bag(meetings.mock_calls[0].args[0].select(F.spark_partition_id()))
+    assert max(pairs_per_task.values()) < 0.5 * pairs_per_task.total()

@@ -1,9 +1,9 @@
 """Find accounts that repeatedly post the same text at the same moment.
 
-Pairing all posters of a text is quadratic, and one text may be posted by a third of all accounts. But a pair
-must share two texts, and the less crowded of the two cannot be the most crowded text of either account. So
-pairs are sought without each account's most crowded text, which is then checked only for the pairs found.
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), and it loses no pair.
+Pairing all posters of a text is quadratic, and one text may be posted by a third of all accounts. But a pair must
+share two texts, so an account finds all its partners without the one text on which it has most accounts around it.
+That text is then checked only for the pairs found. This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006),
+and it loses no pair. A crowd that must still be paired is cut into blocks, which are paired in different tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from tweetlens.operators.prepare import require
 from tweetlens.support.distribution import join_summary
 from tweetlens.support.scratch import materialize
 
+ACCOUNTS_PER_BLOCK = 256
+
 
 def _posts(raw: DataFrame, seconds: int, min_length: int) -> DataFrame:
     """The posts that count: the ``digest`` of the text, the account, the instant ``at`` and its ``slot`` of time."""
@@ -32,21 +34,20 @@ def _posts(raw: DataFrame, seconds: int, min_length: int) -> DataFrame:
 
 
 def _postings(posts: DataFrame) -> DataFrame:
-    """One row per ``text``, account and slot, with the ``first`` and ``last`` instant and the account's ``top`` text.
+    """One row per ``text``, account and slot: the ``first`` and ``last`` instant, and the account's ``top`` text.
 
-    A ``text`` sorts by its ``crowd``, the most accounts that posted it in one slot. Texts of a single account, and
-    accounts with a single text, are left out.
+    That is the text on which the account has most others in the same or adjacent slots. Postings that have none, and
+    accounts that are left with a single text, are dropped.
     """
-    spans = posts.groupBy("digest", "userid", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    spans = materialize(spans)
-    slots = spans.groupBy("digest", "slot").agg(
-        F.count("*").alias("crowd"), F.min("userid").alias("lowest"), F.max("userid").alias("highest")
-    )
-    shared = F.min("lowest") < F.max("highest")
-    texts = slots.groupBy("digest").agg(F.max("crowd").alias("crowd"), shared.alias("shared"))
-    ranked = join_summary(spans, texts.where("shared"), ["digest"]).withColumn("text", F.struct("crowd", "digest"))
-    accounts = ranked.groupBy("userid").agg(F.max("text").alias("top"), F.min("text").alias("rarest"))
-    postings = join_summary(ranked, accounts.where(F.col("top") != F.col("rarest")), ["userid"])
+    by_slot = posts.groupBy(F.col("digest").alias("text"), "userid", "slot")
+    spans = materialize(by_slot.agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    others = (F.min("userid") < F.max("userid")).alias("others")
+    nearby = _widen(spans).groupBy("text", "slot").agg(F.count("*").alias("nearby"), others)
+    in_company = materialize(join_summary(spans, nearby.where("others"), ["text", "slot"]))
+    exposures = in_company.groupBy("userid", "text").agg(F.sum("nearby").alias("exposure"))
+    top = F.max_by("text", F.struct("exposure", "text")).alias("top")
+    accounts = exposures.groupBy("userid").agg(top, F.count("*").alias("texts")).where(F.col("texts") > 1)
+    postings = join_summary(in_company, accounts, ["userid"])
     return materialize(postings.select("text", "userid", "slot", "first", "last", "top"))
 
 
@@ -60,17 +61,28 @@ def _widen(postings: DataFrame) -> DataFrame:
     return postings.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
 
 
+def _neighbours_on_other_texts(postings: DataFrame, block_size: int) -> DataFrame:
+    """Each posting ``a`` of any but its account's top text, with the postings ``b`` of higher accounts around it."""
+    slots = postings.groupBy("text", "slot").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    seekers = join_summary(_widen(_side(postings.where(F.col("text") != F.col("top")), "a")), slots, ["text", "slot"])
+    seekers = seekers.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sought = join_summary(_side(postings, "b"), slots, ["text", "slot"])
+    sought = sought.withColumn("block", F.pmod(F.hash("userid_b"), "blocks"))
+    # The join's input is small beside its output. A fixed number of tasks keeps Spark from merging them into one.
+    tasks, keys = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["text", "slot", "block"]
+    return seekers.repartition(tasks, *keys).join(sought.hint("merge"), keys).where(F.col("userid_a") < F.col("userid_b"))
+
+
 def _meetings(neighbours: DataFrame, seconds: int) -> DataFrame:
     """The postings ``a`` and ``b`` that come close enough. The ``earlier`` one matches from ``not_before`` onward."""
     not_before = F.greatest("a.first", "b.first") - seconds * MICROS_PER_SECOND
     return neighbours.where(F.least("a.last", "b.last") >= not_before).select(
         F.least("userid_a", "userid_b").alias("userid_a"),
         F.greatest("userid_a", "userid_b").alias("userid_b"),
-        "text.digest",
+        F.col("text").alias("digest"),
         F.least("a", "b").dropFields("last", "top").alias("earlier"),
         not_before.alias("not_before"),
-        # A shared text that was left out is the top text of one account, and no more crowded than the other's.
-        F.least("a.top", "b.top").alias("left_out"),
+        F.col("a.top").alias("left_out"),
     )
 
 
@@ -101,7 +113,9 @@ def _with_first_match(meetings: DataFrame, posts: DataFrame) -> DataFrame:
     return sides.where(~too_soon).withColumn("at", F.col("first")).unionByName(repeats)
 
 
-def coordinated_pairs(raw: DataFrame, seconds: int = 60, min_length: int = 20) -> DataFrame:
+def coordinated_pairs(
+    raw: DataFrame, seconds: int = 60, min_length: int = 20, block_size: int = ACCOUNTS_PER_BLOCK
+) -> DataFrame:
     """Pairs of accounts that posted at least two of the same texts within ``seconds`` of each other.
 
     Retweets and texts shorter than ``min_length`` do not count, as they coincide by chance.
@@ -109,9 +123,7 @@ def coordinated_pairs(raw: DataFrame, seconds: int = 60, min_length: int = 20) -
     posts = _posts(raw, seconds, min_length)
     postings = _postings(posts)
 
-    rarer = postings.where(F.col("text") != F.col("top"))
-    neighbours = _widen(_side(rarer, "a")).join(_side(rarer, "b"), ["text", "slot"])
-    on_rarer_texts = materialize(_meetings(neighbours.where(F.col("userid_a") < F.col("userid_b")), seconds))
+    on_rarer_texts = materialize(_meetings(_neighbours_on_other_texts(postings, block_size), seconds))
     on_top_texts = materialize(_meetings(_neighbours_on_left_out_texts(on_rarer_texts, postings), seconds))
 
     matches = _with_first_match(on_rarer_texts.unionByName(on_top_texts), posts)
