@@ -28,6 +28,11 @@ SUBJECTS = {
 }
 
 
+def invented_words(seed, count):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("bcdfghklmnprstvw", k=8)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def labelled_dir(spark, lookups, tmp_path_factory):
     folder, draw = str(tmp_path_factory.mktemp("labelled")), random.Random(1)
@@ -103,20 +108,45 @@ def test_regression_equals_a_direct_solution(spark, lookups):
     assert rows[0][2:] == (pytest.approx(1 - residual / (200 * response.var())), 200)
 
 
-def test_topics_separate_planted_subjects(spark):
-    draw = random.Random(1)
-    records = [{"location": name, "text": " ".join(draw.sample(SUBJECTS[name], 5))} for name in [*SUBJECTS] * 150]
+@pytest.mark.parametrize("count", [5, 30])
+def test_topics_are_the_planted_subjects_however_many(spark, count):
+    draw, chatter = random.Random(1), invented_words("chatter", 300)
+    subjects = {str(number): invented_words(number, 10) for number in range(count)}
+    records = [
+        {"location": name, "text": " ".join(draw.sample(words, 4) + draw.sample(chatter, 3))}
+        for name, words in [*subjects.items()] * 300
+    ]
     lake = lake_rows(spark, [*records, {"text": "None"}, {}])
-    model = topics.fit_topics(lake, topics=3, max_word_share=0.5)
-    assigned = Counter(listed(model.assign(lake), "location", "topic"))
+    model = topics.fit_topics(lake)
+    assigned = Counter(listed(topics.assign_topics(lake, model), "location", "topic"))
     assert assigned.pop((None, None)) == 2
-    assert len({topic for (_, topic), tweets in assigned.items() if tweets > 140}) == 3
+    assert len(assigned) == count and all(topic in subjects[name] for name, topic in assigned)
     assert sum(tweets for (tweets,) in listed(topics.daily_topics(lake, model), "tweets")) == len(records) + 2
 
 
 def test_too_few_texts_make_no_topics_but_are_still_counted(spark):
-    lake = lake_rows(spark, [{"text": "one viral text"}] * 9)
-    assert listed(topics.daily_topics(lake, topics.fit_topics(lake, topics=3)), "topic", "tweets") == [(None, 9)]
+    lake = lake_rows(spark, [{"text": "one viral text goes round and round"}] * 99)
+    assert listed(topics.daily_topics(lake, topics.fit_topics(lake)), "topic", "tweets") == [(None, 99)]
+
+
+def test_rare_synonyms_are_found_among_thousands_of_tags(spark, lookups):
+    draw, chatter, shared = random.Random(1), invented_words("chatter", 2000), invented_words("shared", 8)
+    wordings = {f"tag{number}": (draw.sample(chatter, 6), 8) for number in range(2000)}
+    wordings |= {"rare": (shared, 6), "scarce": (shared, 6)}
+    records = [
+        {"hashtags": tag_list(tag), "text": " ".join(draw.sample(words, 4))}
+        for tag, (words, tweets) in wordings.items()
+        for _ in range(tweets)
+    ]
+    nearest = dict(listed(similar_hashtags(lake_rows(spark, records), lookups, k=1), "tag", "similar_tag"))
+    assert nearest.keys() == wordings.keys()
+    assert (nearest["rare"], nearest["scarce"]) == ("scarce", "rare")
+
+
+def test_the_model_clearly_beats_the_commonest_label_on_the_sample_tables(spark, data_dir):
+    rows = listed(models.train_sentiment_model(spark, data_dir), "label", "predicted")
+    commonest = max(Counter(label for label, _ in rows).values())
+    assert (sum(label == predicted for label, predicted in rows) - commonest) / len(rows) >= 0.15
 
 
 def test_synonyms_are_found_although_never_used_together(spark, lookups):

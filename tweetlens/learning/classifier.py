@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,6 @@ from tweetlens.support.session import concurrently
 # One labelled tweet in this many is held out, chosen by its id so that the choice is the same in every run.
 HOLD_OUT_ONE_IN = 5
 
-# Bounds the model, which the optimiser holds whole. A rarer word still counts through the lexicon scores.
-VOCABULARY_SIZE = 1 << 17
-
 _SIGNALS = ("neg", "pos", "compound", "intensity")
 
 # The lexicon scores are few and known to matter. Scaling them up spares them most of the penalty meant for words.
@@ -35,8 +32,9 @@ class Setting:
     """The choices that shape a model. The ``penalty`` on large weights is shared among the training examples."""
 
     penalty: float = 5.0
-    min_word_tweets: int = 2
     iterations: int = 15
+    word_features: int = 1 << 17
+    """Words are hashed to this many features. That bounds the model, which the optimiser holds whole, and drops none."""
 
 
 def prepare(raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -56,9 +54,7 @@ def fit(prepared: DataFrame, setting: Setting = Setting()) -> PipelineModel:
     training = prepared.select(target, "words", *_SIGNALS).union(prior)
     penalty = setting.penalty / training.count()
     stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="bag", binary=True, minDF=setting.min_word_tweets, vocabSize=VOCABULARY_SIZE
-        ),
+        HashingTF(inputCol="words", outputCol="bag", binary=True, numFeatures=setting.word_features),
         VectorAssembler(inputCols=[*_SIGNALS, "bag"], outputCol="features"),
         LogisticRegression(labelCol="target", regParam=penalty, maxIter=setting.iterations, standardization=False),
     ]

@@ -1,34 +1,41 @@
-"""Find hashtags that mean the same as tracked ones, from the words they are used with.
+"""Find hashtags that mean the same, from the words they are used with.
 
-Each tag is described by the words that are unusually frequent beside it. Every tag is compared exactly with every
-tracked tag through a join on those words, so the work is linear in the number of tags.
+Each tag is described by the words that are unusually frequent beside it. Comparing all tags would be quadratic, so
+weighted min-hashes of these profiles (Moulton and Jiang, ICDM 2018) propose a bounded number of candidates for every
+tag, and only those are scored, exactly.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.functions.text import plain_words
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.ranking import top_per_group
 from tweetlens.operators.tagging import possibly_tagged, with_tags
-from tweetlens.support.distribution import join_summary
+from tweetlens.support.distribution import join_summary, rebalance
 from tweetlens.support.scratch import materialize, materialize_and_measure
 
-# Without a list of its own, a caller is taken to track this many of the most used tags.
-TRACKED_BY_DEFAULT = 100
+MIN_HASHES = 32
+
+# Tags that share a min-hash are compared in cells of about this many.
+CELL_TAGS = 32
 
 # A similarity that rests on this many shared words counts half. Rare tags share a word or two by chance.
 _HALF_TRUST_WORDS = 5
 
+_MAIN_WORDS = 8
+
 
 def _profiles(posts: DataFrame) -> DataFrame:
     """The ``weight`` of each ``word`` that is more frequent beside a ``tag`` than elsewhere.
 
     It is their pointwise mutual information, damped for pairs seen only a few times.
     """
-    uses = posts.withColumn("tag", F.explode("tags")).select("tag", F.explode("words").alias("word"))
+    # Spread by tag first, so that a post with very many tags and words is not multiplied out in one task.
+    by_tag = rebalance(posts.select(F.explode_outer("tags").alias("tag"), "words").where(F.col("tag").isNotNull()))
+    uses = by_tag.select("tag", F.explode("words").alias("word"))
     pairs, total = materialize_and_measure(uses.groupBy("tag", "word").count(), F.sum("count"))
     repeated = pairs.where(F.col("count") > 1)
     for key in ("tag", "word"):
@@ -37,28 +44,69 @@ def _profiles(posts: DataFrame) -> DataFrame:
     return repeated.select("tag", "word", (information * F.sqrt("count")).alias("weight")).where(F.col("weight") > 0)
 
 
+def _cells(profiles: DataFrame) -> DataFrame:
+    """A ``cell`` for each tag and min-hash. A crowded one is split by the next min-hash, and then at random."""
+
+    def drawn_word(seed: int) -> Column:
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), "word"), 1 << 52) + 0.5) / (1 << 52)
+        return F.min_by(F.xxhash64("word"), -F.log(uniform) / F.col("weight") ** 2)
+
+    hashed = profiles.groupBy("tag").agg(F.array(*map(drawn_word, range(MIN_HASHES))).alias("hashes"))
+    entries = hashed.select("tag", "hashes", F.posexplode("hashes").alias("seed", "hash"))
+    next_hash = F.col("hashes")[(F.col("seed") + 1) % MIN_HASHES].alias("next_hash")
+    cells = entries.select("tag", F.xxhash64("seed", "hash").alias("cell"), next_hash)
+    for splitter in ("next_hash", "tag"):
+        cells = materialize(cells)
+        parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_TAGS).alias("parts"))
+        finer = F.xxhash64("cell", F.pmod(F.xxhash64("cell", splitter), "parts"))
+        cells = join_summary(cells, parts, ["cell"]).withColumn("cell", finer).drop("parts")
+    return materialize(cells.select("cell", "tag"))
+
+
+def _candidates(profiles: DataFrame, k: int) -> DataFrame:
+    """For each ``tag``, the tags in its cells and, so that none goes without, those that lead on its own main words."""
+    cells = _cells(profiles)
+    cellmates = cells.join(cells.toDF("cell", "similar_tag"), "cell").drop("cell")
+    leaders = materialize(top_per_group(profiles, ["word"], [F.desc("weight"), "tag"], k + 1))
+    in_common = profiles.join(leaders.where(F.col("rank") == 2), "word", "semi")
+    main_words = top_per_group(in_common, ["tag"], [F.desc("weight"), "word"], _MAIN_WORDS).select("tag", "word")
+    led = main_words.join(leaders.select("word", F.col("tag").alias("similar_tag")), "word").drop("word")
+    return cellmates.unionByName(led).where(F.col("tag") != F.col("similar_tag")).distinct()
+
+
+def _scored(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each candidate's ``similarity``. The words of the shorter profile are looked up in the longer one."""
+    sizes = profiles.groupBy("tag").count().select("tag", F.struct("count", "tag"))
+    for side in ("tag", "similar_tag"):
+        candidates = join_summary(candidates, sizes.toDF(side, f"{side}_size"), [side])
+    ends = {"shorter": F.least("tag_size", "similar_tag_size"), "longer": F.greatest("tag_size", "similar_tag_size")}
+    overlap = (
+        candidates.withColumns({name: size["tag"] for name, size in ends.items()})
+        .join(profiles.toDF("shorter", "word", "weight"), "shorter")
+        .join(profiles.toDF("longer", "word", "other_weight"), ["longer", "word"])
+    )
+    trust = F.count("*") / (F.count("*") + _HALF_TRUST_WORDS)
+    # Rounded so that the order in which the products are added cannot change the ranking.
+    cosine = F.round(trust * F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity")
+    return overlap.groupBy("tag", "similar_tag").agg(cosine, F.count("*").alias("shared_words"))
+
+
 def similar_hashtags(
     lake: DataFrame, lookups: Lookups, tracked: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
-    """For each tracked ``tag``, the ``k`` tags whose wording has the highest damped cosine ``similarity`` to its own.
+    """For every ``tag``, or the ``tracked`` ones, the ``k`` candidates with the highest damped cosine ``similarity``.
 
     A tweet's own hashtags are removed from its words and copies of a tweet count once, so the similarity reflects
     neither co-occurrence nor retweets.
     """
     tagged = with_tags(possibly_tagged(lake).select("text", "hashtags").distinct(), lookups)
-    posts = materialize(tagged.select("tags", F.array_except(plain_words(F.col("text")), "tags").alias("words")))
-    if tracked is None:
-        usage = posts.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-        tracked = [row.tag for row in usage.orderBy(F.desc("count"), "tag").take(TRACKED_BY_DEFAULT)]
-
-    profiles = materialize(_profiles(posts))
-    lengths = profiles.groupBy("tag").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    unit = join_summary(profiles, lengths, ["tag"]).select("tag", "word", F.col("weight") / F.col("length"))
-    sought = unit.toDF("tag", "word", "weight").where(F.col("tag").isin(list(tracked)))
-    candidates = unit.toDF("similar_tag", "word", "other_weight")
-    overlap = candidates.join(sought, "word").where(F.col("tag") != F.col("similar_tag"))
-    trust = F.count("*") / (F.count("*") + _HALF_TRUST_WORDS)
-    # Rounded so that the order in which the products are added cannot change the ranking.
-    cosine = F.round(trust * F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity")
-    cosines = overlap.groupBy("tag", "similar_tag").agg(cosine, F.count("*").alias("shared_words"))
-    return top_per_group(cosines, ["tag"], [F.desc("similarity"), "similar_tag"], k)
+    posts = tagged.select("tags", F.array_except(plain_words(F.col("text")), "tags").alias("words"))
+    weights = materialize(_profiles(posts))
+    lengths = weights.groupBy("tag").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    unit_weight = (F.col("weight") / F.col("length")).alias("weight")
+    profiles = materialize(join_summary(weights, lengths, ["tag"]).select("tag", "word", unit_weight))
+
+    candidates = _candidates(profiles, k)
+    if tracked is not None:
+        candidates = candidates.where(F.col("tag").isin(list(tracked)))
+    return top_per_group(_scored(candidates, profiles), ["tag"], [F.desc("similarity"), "similar_tag"], k)

@@ -1,85 +1,105 @@
-"""Discover what tweets are about, with latent Dirichlet allocation."""
+"""Discover what tweets are about: a topic is a group of words that keep turning up near one another.
 
-from dataclasses import dataclass
+Word pairs that meet far more often than chance are linked, and each connected group of the strongest links is a
+topic. So the data decides how many topics there are, no word can be in two, and every text and word takes part.
+"""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tweetlens.functions.expressions import let
+from tweetlens.functions.expressions import ColumnFunction, let, record
 from tweetlens.functions.tallies import label_counts, net_sentiment
-from tweetlens.functions.text import MISSING_TEXT, plain_words
-from tweetlens.support.distribution import spread_scan
-from tweetlens.support.scratch import materialize_and_measure
+from tweetlens.functions.text import plain_words
+from tweetlens.operators.graph import connected_components
+from tweetlens.operators.lookup import Lookup, with_looked_up
+from tweetlens.operators.ranking import top_per_group
+from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import materialize, materialize_and_measure, release
+
+# Words meet if at most this many apart. Pairing all words of a text would be quadratic in its length.
+WINDOW = 8
+
+MIN_PAIR_TEXTS = 5
+MIN_LIFT = 2
+CLOSE_PARTNERS = 4
+TERMS_PER_TOPIC = 6
 
-# Bounds the model, which every task holds whole.
-VOCABULARY_SIZE = 1 << 16
+# Fewer words make a name or a phrase rather than a subject.
+MIN_TOPIC_WORDS = 4
 
-MIN_WORD_TEXTS = 5
 
-# A word in a greater share of all texts says nothing about the topic of any.
-MAX_WORD_SHARE = 0.1
+def _words() -> Column:
+    return F.array_except(plain_words(F.col("text")), F.lit(StopWordsRemover.loadDefaultStopWords("english")))
 
-TERMS_PER_TOPIC = 6
 
-# Fitting takes this many steps. Together they pass over the texts once, or several times if those are few.
-_STEPS = 20
-_ENOUGH_TEXTS, _MAX_PASSES = 200_000, 5
+def _associations(lake: DataFrame) -> DataFrame:
+    """Each ``word`` with each ``partner`` that it meets too often for chance, and the log-likelihood ``strength``."""
+    texts = lake.select("text").distinct().select(_words().alias("words"))
+    later = F.explode(F.slice("words", F.col("pos") + 2, WINDOW))
+    met = texts.select("words", F.posexplode("words")).select("col", later).toDF("one", "other")
+    counts = met.groupBy(F.least("one", "other").alias("word"), F.greatest("one", "other").alias("partner")).count()
+    pairs, (tested, meetings) = materialize_and_measure(counts, F.array(F.count("*"), F.sum("count")))
+
+    both_ways = pairs.union(pairs.select("partner", "word", "count"))
+    totals = materialize(both_ways.groupBy("word").agg(F.sum("count").alias("total")))
+    frequent = both_ways.where(F.col("count") >= MIN_PAIR_TEXTS)
+    for side in ("word", "partner"):
+        frequent = frequent.join(totals.toDF(side, f"{side}_total"), side)
+    seen, expected = F.col("count"), F.col("word_total").cast("double") * F.col("partner_total") / (2 * (meetings or 1))
+    rated = frequent.where(seen >= MIN_LIFT * expected).withColumn("strength", seen * F.log(seen / expected) - seen + expected)
+    # Chance reaches a strength s with a probability below exp(-s), so it passes less than one of all pairs.
+    significant = materialize(rated.where(F.col("strength") > math.log(tested or 1)).select("word", "partner", "strength"))
+    release(pairs, totals)
+    return significant
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return rows.withColumn("words", F.filter(plain_words(F.col("text")), lambda word: ~word.isin(stop_words)))
+def fit_topics(lake: DataFrame) -> DataFrame:
+    """Each ``word`` of a topic with its ``weight``, the ``topic``, which is named after its leading word, and its ``terms``.
 
+    Copies of a text count once, so that a viral text is no topic.
+    """
+    associations = _associations(lake)
+    close = top_per_group(associations, ["word"], [F.desc("strength"), "partner"], CLOSE_PARTNERS)
+    ends = F.least("word", "partner").alias("source"), F.greatest("word", "partner").alias("target")
+    # A word follows its strongest partner. Any further link must be mutual, so a word with two senses joins no topics.
+    links = close.groupBy(*ends).agg(((F.min("rank") == 1) | (F.count("*") == 2)).alias("holds")).where("holds")
+    members = connected_components(links).where(F.col("size") >= MIN_TOPIC_WORDS).select("node", "component")
 
-@dataclass(frozen=True)
-class TopicModel:
-    """Topics over a vocabulary."""
+    inside = associations.join(members.toDF("word", "component"), "word")
+    inside = inside.join(members.toDF("partner", "component"), ["partner", "component"])
+    weight = F.round(F.sum("strength"), 6).alias("weight")
+    words = materialize(inside.groupBy("component", "word").agg(weight, F.count("*").alias("partners")))
+    # Words that merely hang on one hub, as in a template, have fewer than two partners on average.
+    cohesive = words.groupBy("component").agg(F.avg("partners").alias("partners")).where(F.col("partners") >= 2)
+    leading = top_per_group(words, ["component"], [F.desc("weight"), "word"], TERMS_PER_TOPIC)
+    terms = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    names = leading.groupBy("component").agg(terms[0].alias("topic"), F.array_join(terms, " ").alias("terms"))
+    named = join_summary(words, names.join(cohesive, "component", "semi"), ["component"])
+    return materialize(named.select("word", "weight", "topic", "terms"))
 
-    vectorizer: CountVectorizerModel
-    lda: LDAModel
 
-    def terms(self) -> list[str]:
-        """For each topic in turn, its most probable words."""
-        vocabulary = self.vectorizer.vocabulary
-        strongest = (-self.lda.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:TERMS_PER_TOPIC]
-        return [" ".join(vocabulary[word] for word in topic) for topic in strongest.T]
+def assign_topics(rows: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add the ``topic`` and ``terms`` that most words of each ``text`` belong to, weight breaking ties; else null."""
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the most probable ``topic`` of each ``text``, from 1; null if it has no word of the vocabulary."""
-        mixed = self.lda.transform(self.vectorizer.transform(_with_words(rows)))
-        topic = let(
-            vector_to_array(F.col("topicDistribution")),
-            lambda mix: F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)).cast("int")),
-        )
-        return mixed.select(*rows.columns, topic.alias("topic"))
+    def best(hits: Column) -> Column:
+        def votes(terms: Column) -> Column:
+            weights = F.filter(hits, lambda hit: hit["terms"] == terms)["weight"]
+            return record(words=F.size(weights), weight=F.array_max(weights), terms=terms)
 
+        return F.array_max(F.transform(F.array_distinct(hits["terms"]), votes))["terms"]
 
-def fit_topics(
-    lake: DataFrame, topics: int, max_word_share: float = MAX_WORD_SHARE, seed: int = 1
-) -> TopicModel | None:
-    """Fit ``topics`` to the distinct texts, so that a viral text is no topic. ``None`` if too few words recur.
+    def terms_of_text(entry_of: ColumnFunction) -> Column:
+        return let(F.array_compact(F.transform(_words(), lambda word: entry_of(word))), best)
 
-    Ask for about twice as many as you expect subjects. With fewer, subjects get merged; spare topics take up chatter.
-    """
-    texts = lake.where(F.col("text") != MISSING_TEXT).select("text").distinct()
-    documents, count = materialize_and_measure(_with_words(texts).select("words"), F.count("*"))
-    if count < MIN_WORD_TEXTS:
-        return None
-    most_texts = max(MIN_WORD_TEXTS, max_word_share * count)
-    limits = {"minDF": MIN_WORD_TEXTS, "maxDF": most_texts, "vocabSize": VOCABULARY_SIZE}
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, **limits).fit(documents)
-    if len(vectorizer.vocabulary) < 2:
-        return None
-    passes = min(_MAX_PASSES, max(1, _ENOUGH_TEXTS / count))
-    estimator = LDA(k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=passes / _STEPS, learningOffset=1.0)
-    return TopicModel(vectorizer, estimator.fit(vectorizer.transform(spread_scan(documents))))
-
-
-def daily_topics(lake: DataFrame, model: TopicModel | None) -> DataFrame:
+    entries = Lookup(topics.select("word", F.struct("weight", "terms").alias("entry")), "word", "entry")
+    assigned = with_looked_up(rows, "terms", terms_of_text, keys=_words(), tables=[entries])
+    return assigned.withColumn("topic", F.substring_index("terms", " ", 1))
+
+
+def daily_topics(lake: DataFrame, topics: DataFrame) -> DataFrame:
     """Label counts and net sentiment per day and ``topic``. Tweets that fit no topic are counted under null."""
-    assigned = model.assign(lake) if model else lake.withColumn("topic", F.lit(None).cast("int"))
-    terms = F.get(F.lit(model.terms() if model else [""]), F.col("topic") - 1).alias("terms")
-    return assigned.groupBy("date", "topic", terms).agg(*label_counts()).withColumn("net", net_sentiment())
+    assigned = assign_topics(lake.select("date", "sentiment", "text"), topics)
+    return assigned.groupBy("date", "topic", "terms").agg(*label_counts()).withColumn("net", net_sentiment())

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tweetlens.functions.expressions import ColumnFunction
@@ -72,7 +72,7 @@ class Lookup:
             return None
         maps = [{} for _ in range(len(entries) // _ENTRIES_PER_MAP + 1)]
         for hashed, key, value in entries:
-            maps[hashed % len(maps)][key] = value
+            maps[hashed % len(maps)][key] = value.asDict() if isinstance(value, Row) else value
         encoded = json.dumps(maps, separators=(",", ":"), sort_keys=True)
         if len(encoded) > MAX_INLINE_BYTES:
             return None

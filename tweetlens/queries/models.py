@@ -37,10 +37,13 @@ def model_label_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier.train(_examples(workspace), workspace.lookups, workspace.path("model"))
     model = classifier.SentimentModel.load(spark, workspace.path("model"))
     labelled = model.classify(dated(workspace.table("tweets", spread=True)))
-    # The lake holds no ids, so the labels are kept once more with them rather than predicted twice.
-    labelled = materialize(labelled.select("tweetid", *LAKE_COLUMNS))
-    write_lake(labelled.drop("tweetid"), workspace.path("lake"))
-    return labelled.select("tweetid", "date", "sentiment")
+    # The lake holds no ids, so the labels have two destinations. The cache spares predicting them twice.
+    labelled = labelled.select("tweetid", *LAKE_COLUMNS).persist()
+    try:
+        write_lake(labelled.drop("tweetid"), workspace.path("lake"))
+        return materialize(labelled.select("tweetid", "date", "sentiment"))
+    finally:
+        labelled.unpersist()
 
 
 def learn_word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +71,11 @@ def retweet_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 24 topics of the English tweets, named by their leading words, with volume and sentiment by day."""
+    """The topics of the English tweets, named by their leading words, with volume and sentiment by day."""
     english = in_language(read_table(spark, data_dir, "tweet_lake", spread=True))
-    return topics.daily_topics(english, topics.fit_topics(english, topics=24))
+    return topics.daily_topics(english, topics.fit_topics(english))
 
 
 def similar_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for widening the tracked set: for each leading hashtag, the ten used in the most similar wording."""
+    """Candidates for widening the tracked set: for every hashtag, the ten used in the most similar wording."""
     return similarity.similar_hashtags(read_table(spark, data_dir, "tweet_lake"), read_lookups(spark, data_dir))
