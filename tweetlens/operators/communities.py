@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tweetlens.functions.tallies import sums
 from tweetlens.operators.graph import Graph, both_ways, laid_out
 from tweetlens.support.distribution import join_summary
-from tweetlens.support.scratch import materialize, materialize_and_measure
+from tweetlens.support.scratch import materialize, materialize_and_measure, release
 
 # Two neighbours that move at once could swap communities for ever. So in every other sweep, a node may only join a
 # community that outweighs it. In the sweeps between, one node in this many stays put.
@@ -64,15 +64,17 @@ def _settle(edges: DataFrame, total: int, tolerance: float) -> tuple[DataFrame,
     """Start with every node alone and sweep until it stops paying. Returns the best split and what it gained."""
     strengths = edges.groupBy("target").agg(F.sum("weight").alias("target_strength"))
     with laid_out(join_summary(edges, strengths, ["target"])) as graph:
-        best = graph.nodes.withColumn("community", F.col("node"))
+        best = materialize(graph.nodes.withColumn("community", F.col("node")))
         state, start = _sweep(graph, best, total, 0)
         highest = start
         for number in count(1):
             following, modularity = _sweep(graph, state, total, number)
             gain = modularity - highest
+            release(best if gain > 0 else state)
             if gain > 0:
                 best, highest = state, modularity
             if gain <= tolerance:
+                release(following)
                 return best.select("node", "community"), highest - start
             state = following
 

@@ -65,6 +65,7 @@ def laid_out(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Iterat
         yield Graph(nodes, cached, size)
     finally:
         cached.unpersist()
+        release(edges)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
