@@ -22,14 +22,30 @@ def test_empty_days_lower_the_baseline_of_a_spike(spark, lookups):
     assert listed(trends.volume_spikes(lake_rows(spark, history + spike), lookups)) == [(day(14), 3, 1.0, "new", 2)]
 
 
-def test_a_shift_in_mood_needs_enough_tweets(spark):
-    balanced = [{"sentiment": label} for label in ("POSITIVE", "NEGATIVE")] * 50
-    gloomy = [{"sentiment": "NEGATIVE", "date": day(1)}] * 100
-    few = [{"sentiment": "POSITIVE", "date": day(2)}] * 29
-    first, second, third = sorted(listed(trends.sentiment_shifts(lake_rows(spark, balanced + gloomy + few))))
-    assert first == (day(0), 100, 0.0, None, None, False)
-    assert second == (day(1), 100, -1.0, 0.0, pytest.approx(-math.sqrt(50)), True)
-    assert third[-2] > 3 and not third[-1]
+def days_with(*counts):
+    """Lake rows for consecutive days, each given by its positive and its negative tweets."""
+    return [
+        {"date": day(number), "sentiment": label}
+        for number, (positive, negative) in enumerate(counts)
+        for label in ["POSITIVE"] * positive + ["NEGATIVE"] * negative
+    ]
+
+
+def test_a_shift_in_mood_needs_enough_tweets_and_days(spark):
+    def last_day(*counts):
+        return max(listed(trends.sentiment_shifts(lake_rows(spark, days_with(*counts)))))
+
+    assert last_day((50, 50)) == (day(0), 100, 0.0, None, None, False)
+    assert last_day(*[(50, 50)] * 7, (0, 100)) == (day(7), 100, -1.0, 0.0, -10.0, True)
+    assert last_day(*[(50, 50)] * 6, (0, 100))[-2:] == (-10.0, False)
+    assert last_day(*[(50, 50)] * 7, (29, 0))[-2:] == (pytest.approx(math.sqrt(29)), False)
+
+
+def test_repeating_every_row_makes_no_further_shifts(spark):
+    records = days_with(*[(22, 18), (18, 22), (20, 20)] * 5, (2, 38))
+    for repeats in (1, 100):
+        shifts = trends.sentiment_shifts(lake_rows(spark, records * repeats))
+        assert listed(shifts.where("shifted"), "date") == [(day(15),)]
 
 
 def test_a_missing_day_ends_a_hashtag_streak(spark, lookups):
@@ -60,13 +76,22 @@ def test_retweets_find_the_original_of_their_own_author(spark, lookups):
     ]
 
 
-def test_calibration_moves_the_share_that_people_disagree_with(spark):
-    counts = [(day(0), "NEGATIVE", 8), (day(0), "NEUTRAL", 2)]
-    daily = small_table(spark, counts, "date date, sentiment string, count bigint")
-    examples = [("NEGATIVE", label) for label in ("NEGATIVE", "NEGATIVE", "POSITIVE")]
+def test_a_retweet_cannot_come_before_its_original(spark, lookups):
+    posts = [(1, "good", 0), (2, "RT @ann: good", -720), (3, "RT @ann: good", 1), (1, "bad", 0), (2, "RT @ann: bad", -720)]
+    records = [{"username": "ann", "userid": u, "text": text, "tweetcreatedts": at(hours=h)} for u, text, h in posts]
+    spread = listed(cascades.retweet_cascades(raw_tweets(spark, records), lookups), "post", "posted_at", "in_first_hour")
+    assert sorted(spread) == [("bad", None, None), ("good", at(), 1)]
+
+
+def test_calibration_recovers_days_whose_mood_differs_from_the_examples(spark):
+    # The rule calls 30% of positive tweets negative, and is right about all others.
+    examples = [("NEGATIVE", "POSITIVE")] * 30 + [("POSITIVE", "POSITIVE")] * 69 + [("NEGATIVE", "NEGATIVE")] * 500
+    counts = [(0, "NEGATIVE", 3), (0, "POSITIVE", 7), (1, "NEGATIVE", 9), (2, "POSITIVE", 4)]
+    counts += [(3, "NEGATIVE", 35), (3, "NEUTRAL", 30), (3, "POSITIVE", 35)]
+    daily = small_table(spark, counts, "date int, sentiment string, count bigint")
     shares = evaluation.calibrated_shares(daily, small_table(spark, examples, "sentiment string, label string"))
-    expected = [("NEGATIVE", 0.8, 0.6), ("NEUTRAL", 0.2, 0.2), ("POSITIVE", 0.0, 0.2)]
-    assert sorted(listed(shares.drop("date"))) == expected
+    expected = [0, 0, 1, 1, 0, 0, 0, 0, 1, 0.2, 0.3, 0.5]
+    assert [row[-1] for row in sorted(listed(shares))] == pytest.approx(expected)
 
 
 def test_crawl_delays_leave_out_impossible_times(spark):

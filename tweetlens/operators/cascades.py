@@ -29,17 +29,20 @@ def _retweeters(raw: DataFrame) -> DataFrame:
 def retweet_cascades(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per retweeted ``post`` and its ``author``, with its ``sentiment`` and its distinct ``retweeters``.
 
-    Where the original was fetched too, ``posted_at`` is its time and ``in_first_hour`` counts the accounts that had
-    retweeted it an hour later. Both are null otherwise.
+    Where the original was fetched too, ``posted_at`` is its time and ``in_first_hour`` counts the accounts that first
+    retweeted it in the hour after. Both are null otherwise, and a post that came after all retweets is no original.
     """
     retweeters = materialize(_retweeters(raw))
     posts = raw.groupBy(F.lower("username").alias("author"), digest(F.col("text")).alias("digest"))
-    originals = posts.agg(F.min("tweetcreatedts").alias("posted_at")).join(retweeters.select(_KEY).distinct(), _KEY)
+    retweeted = retweeters.groupBy(_KEY).agg(F.max("last_at").alias("until"))
+    originals = posts.agg(F.min("tweetcreatedts").alias("posted_at")).join(retweeted, _KEY)
+    originals = originals.where(F.col("posted_at") <= F.col("until"))
     timed = join_summary(retweeters, originals, _KEY, "left")
+    delay = seconds_between(F.col("posted_at"), F.col("first_at"))
     cascades = timed.groupBy("author", "post", "posted_at").agg(
         *sums("records"),
         F.count("*").alias("retweeters"),
-        F.sum((seconds_between(F.col("posted_at"), F.col("first_at")) <= HOUR).cast("int")).alias("in_first_hour"),
+        F.sum(delay.between(0, HOUR).cast("int")).alias("in_first_hour"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
     )

@@ -1,5 +1,8 @@
 """How far the lexicon labels can be trusted."""
 
+from operator import mul
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,22 +49,23 @@ def precision_and_recall(judged: DataFrame, predicted: str = "sentiment") -> Dat
 def calibrated_shares(daily: DataFrame, judged: DataFrame) -> DataFrame:
     """Per day and label, the lexicon's ``share`` beside the ``calibrated_share`` that people would have given.
 
-    ``daily`` counts tweets by ``date`` and lexicon ``sentiment``. Each count is divided among the labels as people
-    divided the ``judged`` examples with that sentiment, plus one example on which both agree. This removes the
-    rule's bias from the level of the shares, but it damps their swings.
+    ``daily`` counts tweets by ``date`` and lexicon ``sentiment``. The ``judged`` examples show how the lexicon labels the
+    tweets of each human label, which does not depend on a day's mood. Each day's true shares are solved from that
+    (Forman, 2008), then kept from being negative and scaled to sum to 1.
     """
-    agreeing = judged.sparkSession.range(1).select(F.explode(F.lit(list(LABELS))).alias("label"))
-    examples = judged.select("label", "sentiment").union(agreeing.select("label", "label"))
-    parts = (record(label=F.lit(name), part=F.avg((F.col("label") == name).cast("int"))) for name in LABELS)
-    # One row per label, however many examples there are.
-    division = F.broadcast(examples.groupBy("sentiment").agg(F.array(*parts).alias("parts")))
-    divided = daily.join(division, "sentiment").select("date", "sentiment", "count", F.inline("parts"))
-
-    def share(part: Column) -> Column:
-        return F.sum(F.col("count") * part) / F.sum("count")
-
-    as_labelled = share((F.col("label") == F.col("sentiment")).cast("int")).alias("share")
-    return divided.groupBy("date", "label").agg(as_labelled, share(F.col("part")).alias("calibrated_share"))
+    # One example of each label on which both agree keeps the system solvable when a label has no others.
+    confusion = np.eye(len(LABELS))
+    for sentiment, label, examples in judged.groupBy("sentiment", "label").count().collect():
+        confusion[LABELS.index(sentiment), LABELS.index(label)] += examples
+    unmix = np.linalg.pinv(confusion / confusion.sum(axis=0))
+
+    shares = [F.sum(F.when(F.col("sentiment") == name, F.col("count")).otherwise(0)) / F.sum("count") for name in LABELS]
+    solved = [F.greatest(sum(map(mul, shares, weights)), F.lit(0.0)) for weights in unmix.tolist()]
+    rows = (
+        record(label=F.lit(name), share=share, calibrated_share=estimate / sum(solved))
+        for name, share, estimate in zip(LABELS, shares, solved)
+    )
+    return daily.groupBy("date").agg(F.array(*rows).alias("labels")).select("date", F.inline("labels"))
 
 
 def label_rule_comparison(raw: DataFrame, lookups: Lookups) -> DataFrame:

@@ -64,17 +64,21 @@ def rolling_net_sentiment(lake: DataFrame) -> DataFrame:
 
 
 def sentiment_shifts(lake: DataFrame, history_days: int = 14, min_tweets: int = 30, min_z: float = 3.0) -> DataFrame:
-    """Each day's ``net`` sentiment against that of the days before, and their difference in standard errors, ``z``.
+    """Each day's ``net`` sentiment against the mean of the days before, and their difference in standard errors, ``z``.
 
-    A day has ``shifted`` if ``z`` reaches ``min_z`` either way, with at least ``min_tweets`` on both sides.
+    Tweets are not independent: they repeat and copy each other. So the error is taken from how much those days
+    differed among themselves, unless the day's own sampling error is larger. A day has ``shifted`` if ``z`` reaches
+    ``min_z`` either way, it has ``min_tweets``, and at least half of the days before have tweets.
     """
     days = lake.groupBy("date").agg(*label_counts())
-    before = {name: F.sum(name).over(days_back(history_days, 1)) for name in ("tweets", "negative", "positive")}
-    prior_net = (before["positive"] - before["negative"]) / before["tweets"]
+    history = days_back(history_days, 1)
+    prior_net, known_days = F.avg(net_sentiment()).over(history), F.count("*").over(history)
+    between_days = F.var_samp(net_sentiment()).over(history) * (1 + F.try_divide(F.lit(1), known_days))
     # A tweet's mood is -1, 0 or 1, so its mean square is the share of tweets that are not neutral.
-    variance = (before["positive"] + before["negative"]) / before["tweets"] - prior_net * prior_net
-    z = F.try_divide(net_sentiment() - prior_net, F.sqrt(variance * (1 / F.col("tweets") + 1 / before["tweets"])))
-    shifted = z.isNotNull() & (F.abs(z) >= min_z) & (F.least("tweets", before["tweets"]) >= min_tweets)
+    between_tweets = F.avg(1 - F.col("neutral") / F.col("tweets")).over(history) - prior_net * prior_net
+    z = F.try_divide(net_sentiment() - prior_net, F.sqrt(F.greatest(between_days, between_tweets / F.col("tweets"))))
+    enough = (F.col("tweets") >= min_tweets) & (2 * known_days >= history_days)
+    shifted = z.isNotNull() & (F.abs(z) >= min_z) & enough
     measures = {"net": net_sentiment(), "prior_net": prior_net, "z": z, "shifted": shifted}
     return days.withColumns(measures).drop(*LABEL_COLUMNS)
 

@@ -106,20 +106,31 @@ RULE_LABEL_ACCURACY_SQL = f"""
 
 
 def calibrated_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily label shares of English tweets, corrected by how people labelled the tweets that got each label."""
+    """Daily label shares of English tweets, corrected for the errors that the rule makes on human-labelled ones."""
     english, lookups = in_language(read_table(spark, data_dir, "tweets", spread=True)), read_lookups(spark, data_dir)
     daily = insights.daily_sentiment_counts(enrich(english, lookups))
     return evaluation.calibrated_shares(daily, _judged_examples(spark, data_dir, english, lookups))
 
 
+# The system is solved by cofactors. Its determinant matters only by its sign, since the shares are scaled anyway.
 CALIBRATED_SENTIMENT_SHARES_SQL = f"""
     WITH tweets AS (FROM main.tweets WHERE language = 'en'),
-    judged AS (SELECT sentiment, list(label) AS labels FROM {sql.classified(EXAMPLES)} GROUP BY sentiment)
-    SELECT date, label, avg((sentiment = label)::INT) AS share,
-           avg(len(list_filter(verdicts, lambda verdict: verdict = label)) / len(verdicts)) AS calibrated_share
-    FROM (SELECT date, sentiment, list_append(labels, sentiment) AS verdicts, unnest({list(LABELS)}) AS label
-          FROM {sql.enriched("tweets")} LEFT JOIN judged USING (sentiment))
-    GROUP BY date, label"""
+    names AS (SELECT unnest({list(LABELS)}) AS name, unnest([0, 1, 2]) AS number),
+    judged AS MATERIALIZED (
+        SELECT sentiment, label FROM {sql.classified(EXAMPLES)} UNION ALL SELECT name, name FROM names),
+    rates AS MATERIALIZED (
+        SELECT given.number AS r, human.number AS h, avg((sentiment = given.name)::INT) AS rate
+        FROM names given, names human JOIN judged ON label = human.name GROUP BY ALL),
+    cofactors AS (
+        SELECT own.r, own.h, own.rate, sum(if(one.h = (own.h + 1) % 3, 1, -1) * one.rate * two.rate) AS cofactor
+        FROM rates own JOIN rates one ON one.r = (own.r + 1) % 3 AND one.h <> own.h
+        JOIN rates two ON two.r = (own.r + 2) % 3 AND two.h = 3 - own.h - one.h GROUP BY ALL),
+    solved AS (
+        SELECT date, human.name AS label, avg((r = h)::INT) AS share,
+               greatest(avg(cofactor) * (SELECT sign(sum(rate * cofactor)) FROM cofactors), 0) AS estimate
+        FROM {sql.enriched("tweets")} JOIN names given ON sentiment = given.name
+        JOIN cofactors ON r = given.number JOIN names human ON h = human.number GROUP BY date, human.name)
+    SELECT date, label, share, estimate / sum(estimate) OVER (PARTITION BY date) AS calibrated_share FROM solved"""
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,11 +81,12 @@ def sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENTIMENT_SHIFTS_SQL = f"""
     WITH signed AS (SELECT date, {sql.MOOD} AS mood FROM tweet_lake),
-    days AS (SELECT date, count(*) AS tweets, avg(mood) AS net FROM signed GROUP BY date)
-    SELECT d.date, tweets, net, avg(mood) AS prior_net,
-           (net - prior_net) / nullif(sqrt(var_pop(mood) * (1 / tweets + 1 / count(mood))), 0) AS z,
-           coalesce(abs(z) >= 3 AND least(tweets, count(mood)) >= 30, false) AS shifted
-    FROM days d LEFT JOIN signed s ON s.date BETWEEN d.date - 14 AND d.date - 1 GROUP BY d.date, tweets, net"""
+    days AS (SELECT date, count(*) AS tweets, avg(mood) AS net, avg(mood * mood) AS square FROM signed GROUP BY date)
+    SELECT d.date, d.tweets, d.net, avg(p.net) AS prior_net,
+           (d.net - prior_net) / nullif(sqrt(greatest(
+               var_samp(p.net) * (1 + 1 / count(p.net)), (avg(p.square) - prior_net ** 2) / d.tweets)), 0) AS z,
+           coalesce(abs(z) >= 3 AND d.tweets >= 30 AND count(p.net) >= 7, false) AS shifted
+    FROM days d LEFT JOIN days p ON p.date BETWEEN d.date - 14 AND d.date - 1 GROUP BY d.date, d.tweets, d.net"""
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
