@@ -36,6 +36,9 @@ def test_stages_and_upkeep_one_by_one(spark, run, dataset, tmp_path):
     run("compact {0}/lake --files 1")
     run("restore {0}/lake 1")
     run("versions {0}/lake")
+    run("index {0}/lake {0}/index")
+    run("search {0}/index nice --output {0}/found")
+    assert listed(spark.read.parquet(str(tmp_path / "found")), "positive") == [(1,)]
     run("load {0}/lake {1}")
     write_export(tmp_path / "later" / "2.csv", [MILD | {"tweetcreatedts": at(days=days)} for days in (-30, 5)])
     run("append {0}/later {0}/state {1} --lookups {0}/lookups")

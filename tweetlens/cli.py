@@ -22,6 +22,7 @@ from tweetlens.plans.incremental import LatestTweets, append_new_exports
 from tweetlens.plans.ingest import ingest, load
 from tweetlens.plans.lexicon import accept_lines, merge_lexicons
 from tweetlens.plans.refresh import full_refresh, reconcile
+from tweetlens.plans.word_index import WordIndex
 from tweetlens.queries import all_queries
 from tweetlens.sources.exports import read_exports, stream_exports
 from tweetlens.sources.lake import DEFAULT_FILES, Lake, read_lake
@@ -152,6 +153,16 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     print(f"Dropped {len(maintenance.expire_old_days(dataset, args.table, args.keep_days, latest))} days")
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Index all words of the lake."""
+    WordIndex(spark, args.index).build(read_lake(spark, args.lake))
+
+
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the tweets that match word and phrase searches, by day and label."""
+    return WordIndex(spark, args.index).daily_sentiment(args.searches)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a stored result current as exports land in a folder."""
     job = STREAM_JOBS[args.job](spark, args.state, read_lookups(spark, args.lookups))
@@ -189,6 +200,8 @@ _COMMANDS = {
     "restore": (_restore, "lake", "version", "--files"),
     "relabel": (_relabel, *_TABLE, "--lookups", "--rule", "--output"),
     "expire": (_expire, *_TABLE, "--keep-days"),
+    "index": (_index, "lake", "index"),
+    "search": (_search, "index", "searches", "--output"),
     "watch": (_watch, "job", "source", "state", "--lookups", "--every", "--output"),
     "train": (_train, "source", "labels", "model", "--lookups", "--output"),
     "query": (_query, "name", "tables", "--output"),
@@ -205,6 +218,8 @@ _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
     "job": {"choices": STREAM_JOBS, "metavar": "job", "help": "one of: %(choices)s"},
     "labels": {"help": "Parquet table of tweetid and label"},
+    "index": {"help": "folder of the word index"},
+    "searches": {"nargs": "+", "help": 'searches such as: flood "river bank" -drill'},
     "notices": {"help": "Parquet table of deletion notices with a tweetid"},
     "version": {"type": int, "help": "number of a version of the lake"},
     "model": {"help": "new folder for the model"},

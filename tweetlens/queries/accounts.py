@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.operators import authors, cascades, coordination, mentions
+from tweetlens.operators import authors, cascades, coordination, diffusion, mentions, mood_change
 from tweetlens.queries import sql
 from tweetlens.queries.workspace import Workspace
 from tweetlens.sources.tables import read_lookups, read_table
@@ -139,14 +139,68 @@ def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 RETWEET_CASCADES_SQL = rf"""
     WITH retweets AS (
         SELECT lower(regexp_extract(text, '@(\w+)', 1)) AS author, text[strpos(text, ':') + 2:] AS post, userid,
-               tweetcreatedts
+               tweetcreatedts, min(tweetcreatedts) OVER (PARTITION BY author, post, userid) AS joined_at,
+               max(tweetcreatedts) OVER (PARTITION BY author, post) AS ended_at
         FROM {_POSTS} WHERE regexp_matches(text, '^RT @\w{{1,15}}: ')),
     originals AS (
-        SELECT lower(username) AS author, text AS post, min(tweetcreatedts) AS posted_at FROM tweets GROUP BY ALL),
+        SELECT lower(username) AS poster, text AS wording, min(tweetcreatedts) AS posted_at FROM tweets GROUP BY ALL),
     spread AS (
         SELECT author, post, post AS text, posted_at, count(*) AS records, count(DISTINCT userid) AS retweeters,
                if(posted_at IS NULL, NULL,
-                  count(DISTINCT userid) FILTER (tweetcreatedts <= posted_at + INTERVAL 1 HOUR)) AS in_first_hour,
+                  count(DISTINCT userid) FILTER (epoch(joined_at - posted_at) BETWEEN 0 AND 3600)) AS in_first_hour,
                min(tweetcreatedts) AS first_at, max(tweetcreatedts) AS last_at
-        FROM retweets LEFT JOIN originals USING (author, post) GROUP BY author, post, posted_at)
+        FROM retweets LEFT JOIN originals ON author = poster AND post = wording AND posted_at <= ended_at
+        GROUP BY author, post, posted_at)
     SELECT * EXCLUDE (text, compound) FROM {sql.classified("spread")}"""
+
+
+def hashtag_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hashtag passed from account to account through mentions and retweets, and who seeded it."""
+    return diffusion.hashtag_diffusion(read_table(spark, data_dir, "tweets", spread=True), read_lookups(spark, data_dir))
+
+
+HASHTAG_DIFFUSION_SQL = rf"""
+    WITH RECURSIVE posts AS (
+        SELECT lower(username) AS account, tweetcreatedts AS posted, text, hashtags FROM tweets
+        WHERE tweetid NOT NULL AND username NOT NULL AND text NOT NULL AND tweetcreatedts NOT NULL),
+    adoptions AS (SELECT tag, account, min(posted) AS adopted_at FROM {sql.tag_uses("posts")} GROUP BY ALL),
+    mentions AS (SELECT account, posted, lower(unnest(regexp_extract_all(text, '\B@(\w+)', 1))) AS contact FROM posts),
+    parents AS MATERIALIZED (
+        SELECT own.tag, own.account, count(DISTINCT contact) AS contacts,
+               first(contact ORDER BY other.adopted_at DESC, contact) AS parent
+        FROM adoptions own JOIN mentions USING (account) JOIN adoptions other ON other.account = contact
+        WHERE other.tag = own.tag AND other.adopted_at < own.adopted_at AND posted <= own.adopted_at
+          AND length(contact) <= 15
+        GROUP BY ALL),
+    walks(tag, account, seed, depth) AS (
+        SELECT tag, account, account, 0 FROM adoptions
+        UNION ALL
+        SELECT w.tag, w.account, parent, depth + 1 FROM walks w JOIN parents p ON p.tag = w.tag AND p.account = seed)
+    SELECT tag, account, adopted_at, coalesce(contacts, 0) AS contacts, parent,
+           arg_max(seed, depth) AS seed, max(depth) AS depth
+    FROM adoptions LEFT JOIN parents USING (tag, account) JOIN walks USING (tag, account) GROUP BY ALL"""
+
+
+def sentiment_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why net sentiment changed each week: accounts changed their tone, posted more or less, joined or left."""
+    tweets = read_table(spark, data_dir, "tweets", spread=True)
+    return mood_change.sentiment_change_sources(tweets, read_lookups(spark, data_dir))
+
+
+SENTIMENT_CHANGE_SOURCES_SQL = f"""
+    WITH moods AS MATERIALIZED (
+        SELECT userid, date_trunc('week', date)::DATE AS week, {sql.MOOD} AS mood FROM {sql.classified(_POSTS)}),
+    weeks AS (SELECT week, avg(mood) AS net FROM moods GROUP BY week),
+    accounts AS (
+        SELECT userid, week, avg(mood) AS tone, count(*) / sum(count(*)) OVER (PARTITION BY week) AS weight
+        FROM moods GROUP BY userid, week)
+    SELECT week, net, prior_net, count(tone + tone_0) AS stayers, count(*) - count(tone_0) AS joiners,
+           count(*) - count(tone) AS leavers,
+           coalesce(sum((tone - tone_0) * (weight + weight_0) / 2), 0) AS tone_effect,
+           coalesce(sum((weight - weight_0) * (tone + tone_0 - net - prior_net) / 2), 0) AS activity_effect,
+           coalesce(sum(weight * (tone - (net + prior_net) / 2)) FILTER (tone_0 IS NULL), 0) AS join_effect,
+           coalesce(sum(weight_0 * ((net + prior_net) / 2 - tone_0)) FILTER (tone IS NULL), 0) AS leave_effect
+    FROM accounts
+    FULL JOIN (SELECT userid, week + 7 AS week, tone AS tone_0, weight AS weight_0 FROM accounts) USING (userid, week)
+    JOIN weeks USING (week) JOIN (SELECT week + 7 AS week, net AS prior_net FROM weeks) USING (week)
+    GROUP BY week, net, prior_net"""

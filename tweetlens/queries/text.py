@@ -1,12 +1,16 @@
 """Each cleaning step on its own, the whole chain, and reports on what cleaning removes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
 from tweetlens.functions.expressions import ColumnFunction
 from tweetlens.operators import cleaning, content
+from tweetlens.plans.word_index import WordIndex
 from tweetlens.queries import sql
+from tweetlens.queries.workspace import Workspace
 from tweetlens.sources.tables import read_lookups, read_table
 
 
@@ -111,3 +115,24 @@ VIRAL_TEXTS_SQL = """
            count(*) / (SELECT count(*) FROM tweet_lake) AS share
     FROM tweet_lake WHERE regexp_matches(text, '[A-Za-z0-9]') AND text <> 'None'
     GROUP BY text HAVING copies > 1 QUALIFY rank <= 100"""
+
+
+FOLLOWED_SUBJECTS = ("war", "peace talks", '"river flood"', "power -outage", '"in the new" -rt')
+
+
+def keyword_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = FOLLOWED_SUBJECTS) -> DataFrame:
+    """The daily sentiment on subjects given as word and phrase searches, answered from an index of the lake."""
+    workspace = Workspace(spark, data_dir, "search")
+    index = WordIndex(spark, workspace.path("index"))
+    index.build(workspace.table("tweet_lake"))
+    return index.daily_sentiment(searches)
+
+
+KEYWORD_SEARCH_SQL = f"""
+    WITH spaced AS (SELECT *, regexp_replace(lower(' ' || text || ' '), '[^a-z0-9]+', ' ', 'g') AS w FROM tweet_lake),
+    judged AS (
+        SELECT date, sentiment, unnest({list(FOLLOWED_SUBJECTS)}) AS search, unnest([
+            w LIKE '% war %', w LIKE '% peace %' AND w LIKE '% talks %', w LIKE '% river flood %',
+            w LIKE '% power %' AND w NOT LIKE '% outage %', w LIKE '% in the new %' AND w NOT LIKE '% rt %']) AS found
+        FROM spaced)
+    SELECT search, date, count(*) AS tweets, {sql.LABEL_COUNTS} FROM judged WHERE found GROUP BY ALL"""
