@@ -43,8 +43,9 @@ def test_other_keys_may_nest_to_any_depth(spark, depth):
 
     sound = [nested("1"), nested("'] [', None"), nested("'no'", "({'text': ", "}, 2)")]
     broken = [nested("f(1)"), nested("(1]"), nested("1 2"), nested("[1"), nested("'open")]
-    tags = {f"[{{'text': 'a', 'x': {value}}}, {{'text': 'b'}}]": ["a", "b"] * (value in sound) for value in sound + broken}
-    points = {f"{{'x': {value}, 'coordinates': [1, 2]}}": [1, 2] * (value in sound) for value in sound + broken}
+    values = sound + broken
+    tags = {f"[{{'text': 'a', 'x': {value}}}, {{'text': 'b'}}]": ["a", "b"] * (value in sound) for value in values}
+    points = {f"{{'x': {value}, 'coordinates': [1, 2]}}": [1, 2] * (value in sound) for value in values}
     assert parsed(spark, tags) == tags
     assert parsed(spark, points, lambda value: numbers_under(value, "coordinates")) == points
 

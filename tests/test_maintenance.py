@@ -80,7 +80,8 @@ def test_relabelling_changes_labels_only_and_survives_an_outage(spark, dataset,
     assert bag(stored.drop("sentiment")) == bag(rows.drop("sentiment"))
     assert dict(listed(stored, "text", "sentiment")) == {"lit": "POSITIVE", "plain": "NEUTRAL"}
     assert len(files_under(tmp_path)) == 2
-    assert bag(spark.read.parquet(dataset.folder(TWEETS_TABLE)), "text", "old_sentiment") == bag(rows, "text", "sentiment")
+    expected = bag(rows, "text", "sentiment")
+    assert bag(spark.read.parquet(dataset.folder(TWEETS_TABLE)), "text", "old_sentiment") == expected
 
 
 def test_upkeep_works_from_a_catalog_that_never_saw_the_table(spark, dataset, tmp_path):
@@ -89,7 +90,8 @@ def test_upkeep_works_from_a_catalog_that_never_saw_the_table(spark, dataset, tm
 
     dataset.replace_by_day(TWEETS_TABLE, lake_rows(spark, [{"text": "lit", "date": day(number)} for number in (0, 90)]))
     assert maintenance.expire_old_days(reopened(2)) == [day(0)]
-    assert listed(maintenance.relabel(reopened(3), small_lookups(spark, lit=3.0))) == [(day(90), "NEUTRAL", "POSITIVE", 1)]
+    expected = [(day(90), "NEUTRAL", "POSITIVE", 1)]
+    assert listed(maintenance.relabel(reopened(3), small_lookups(spark, lit=3.0))) == expected
     assert reopened(4).reopen() == [TWEETS_TABLE]
     assert listed(spark.table(reopened(4).qualified(TWEETS_TABLE)), "sentiment", "date") == [("POSITIVE", day(90))]
     assert len(files_under(tmp_path)) == 1

@@ -43,8 +43,8 @@ def test_growth_of_exactly_three_trends_once_there_is_a_week_of_history(report):
 
 
 def test_empty_days_use_up_the_rolling_window_and_null_is_a_language(report):
-    lake = [{"language": None, "date": day(number)} | label for number, label in ((0, POSITIVE), (6, {}), (7, NEGATIVE))]
-    lake += [{"language": None, "date": day(14)}, POSITIVE]
+    labels = {0: POSITIVE, 6: {}, 7: NEGATIVE, 14: {}}
+    lake = [{"language": None, "date": day(number)} | label for number, label in labels.items()] + [POSITIVE]
     assert rows_of(report("rolling_net_sentiment", lake)) == {
         ("en", day(0), 1, 1.0, None),
         (None, day(0), 1, 1.0, None),
@@ -55,8 +55,10 @@ def test_empty_days_use_up_the_rolling_window_and_null_is_a_language(report):
 
 
 def test_a_tag_on_every_english_tweet_has_no_rest(report):
-    lake = [tagged(0, "all", "one", "ONE") | POSITIVE, tagged(0, "all") | NEGATIVE, tagged(0, "one") | {"language": "EN"}]
-    assert rows_of(report("hashtag_sentiment", lake)) == {("all", 2, 1, 0, 1, 0.0, None), ("one", 1, 0, 0, 1, 1.0, -1.0)}
+    lake = [tagged(0, "all", "one", "ONE") | POSITIVE, tagged(0, "all") | NEGATIVE]
+    lake += [tagged(0, "one") | {"language": "EN"}]
+    expected = {("all", 2, 1, 0, 1, 0.0, None), ("one", 1, 0, 0, 1, 1.0, -1.0)}
+    assert rows_of(report("hashtag_sentiment", lake)) == expected
 
 
 def test_of_equally_common_spellings_the_smaller_is_shown(report):
@@ -114,7 +116,8 @@ def test_local_days_follow_daylight_saving(report):
 def test_the_level_tells_a_null_language_from_a_subtotal(report):
     cube = report("sentiment_cube", [{"language": None}, {"date": day(30)}]).where("level IN (1, 3, 7)")
     march = date(2024, 3, 1)
-    assert rows_of(cube.drop("sentiment")) == {(1, march, None, 1), (1, march, "en", 1), (3, march, None, 2), (7, None, None, 2)}
+    expected = {(1, march, None, 1), (1, march, "en", 1), (3, march, None, 2), (7, None, None, 2)}
+    assert rows_of(cube.drop("sentiment")) == expected
 
 
 def test_places_that_fold_to_nothing_are_one_group(report):
@@ -140,7 +143,8 @@ def test_grid_cells_round_down_and_include_the_poles(report):
 
 def test_an_emoji_counts_once_per_tweet_and_a_flag_as_its_letters(report):
     raw = [{"text": text} for text in ("good 😀😀", "bad 😀", "&#x1F600;", "🇩🇪", None)]
-    assert rows_of(report("emoji_sentiment", raw=raw)) == {("😀", 2, 3, 1, 0, 1), ("🇩", 1, 1, 0, 1, 0), ("🇪", 1, 1, 0, 1, 0)}
+    expected = {("😀", 2, 3, 1, 0, 1), ("🇩", 1, 1, 0, 1, 0), ("🇪", 1, 1, 0, 1, 0)}
+    assert rows_of(report("emoji_sentiment", raw=raw)) == expected
 
 
 def test_a_word_of_no_valence_is_known_and_a_single_letter_is_no_token(report):
@@ -170,7 +174,8 @@ def test_an_authors_days_are_utc_days_and_null_ids_are_no_tweets(report):
 def test_cohorts_part_at_midnight_on_monday_and_authors_may_return(report):
     posts = [(1, at(days=3, seconds=-1)), (2, at()), (2, at(days=10)), (2, at(days=16)), (3, at(days=3))]
     raw = [{"userid": user, "tweetcreatedts": posted} for user, posted in posts]
-    assert rows_of(report("author_retention", raw=raw)) == {(day(-4), 0, 2, 1.0), (day(-4), 2, 1, 0.5), (day(3), 0, 1, 1.0)}
+    expected = {(day(-4), 0, 2, 1.0), (day(-4), 2, 1, 0.5), (day(3), 0, 1, 1.0)}
+    assert rows_of(report("author_retention", raw=raw)) == expected
 
 
 def test_a_tag_is_traced_along_a_long_chain_and_only_to_earlier_adopters(report):
@@ -179,7 +184,8 @@ def test_a_tag_is_traced_along_a_long_chain_and_only_to_earlier_adopters(report)
         return fields | {"tweetid": 1}
 
     chain = [post(f"U{number}", number, f"RT @u{number - 1}: hi", "t") for number in range(40)]
-    others = [post("twin", 0, "@u0", "T"), post("fan", 1, "@u0 @TWIN @u9"), post("fan", 5, "", "t"), post("fan", 6, "@u3")]
+    others = [post("twin", 0, "@u0", "T"), post("fan", 1, "@u0 @TWIN @u9")]
+    others += [post("fan", 5, "", "t"), post("fan", 6, "@u3")]
     result = report("hashtag_diffusion", raw=chain + others)
     traced = {account: rest for account, *rest in listed(result, "account", "contacts", "parent", "seed", "depth")}
     assert traced["u39"] == [1, "u38", "u0", 39]
@@ -188,13 +194,15 @@ def test_a_tag_is_traced_along_a_long_chain_and_only_to_earlier_adopters(report)
 
 
 def test_the_effects_on_a_weeks_mood_add_up_to_its_change(report):
-    posts = [(1, 0, "good"), (2, 0, "good"), (1, 3, "bad"), (1, 3, "bad"), (1, 3, "bad"), (3, 3, "good"), (1, 17, "good")]
+    posts = [(1, 0, "good"), (2, 0, "good"), *[(1, 3, "bad")] * 3, (3, 3, "good"), (1, 17, "good")]
     raw = [{"userid": user, "tweetcreatedts": at(days=days), "text": text} for user, days, text in posts]
-    assert listed(report("sentiment_change_sources", raw=raw)) == [(day(3), -0.5, 1.0, 1, 1, 1, -1.25, -0.0625, 0.1875, -0.375)]
+    expected = [(day(3), -0.5, 1.0, 1, 1, 1, -1.25, -0.0625, 0.1875, -0.375)]
+    assert listed(report("sentiment_change_sources", raw=raw)) == expected
 
 
 def test_searches_match_whole_words_phrases_and_exclusions(report):
-    lake = [{"text": text} for text in ("River, flood! river flood", "flood river", "floods", "no no no", "no 2 no", "?!")]
+    texts = ("River, flood! river flood", "flood river", "floods", "no no no", "no 2 no", "?!")
+    lake = [{"text": text} for text in texts]
     expected = {"FLOOD": 2, '"river flood"': 1, 'river -"river flood"': 1, '"no no"': 1, "-river": 3}
     assert dict(listed(report("keyword_search", lake, searches=[*expected, "absent"]), "search", "tweets")) == expected
     with pytest.raises(ValueError, match="needs a word"):

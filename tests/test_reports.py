@@ -77,10 +77,11 @@ def test_retweets_find_the_original_of_their_own_author(spark, lookups):
 
 
 def test_a_retweet_cannot_come_before_its_original(spark, lookups):
-    posts = [(1, "good", 0), (2, "RT @ann: good", -720), (3, "RT @ann: good", 1), (1, "bad", 0), (2, "RT @ann: bad", -720)]
+    posts = [(1, "good", 0), (2, "RT @ann: good", -720), (3, "RT @ann: good", 1)]
+    posts += [(1, "bad", 0), (2, "RT @ann: bad", -720)]
     records = [{"username": "ann", "userid": u, "text": text, "tweetcreatedts": at(hours=h)} for u, text, h in posts]
-    spread = listed(cascades.retweet_cascades(raw_tweets(spark, records), lookups), "post", "posted_at", "in_first_hour")
-    assert sorted(spread) == [("bad", None, None), ("good", at(), 1)]
+    spread = cascades.retweet_cascades(raw_tweets(spark, records), lookups)
+    assert sorted(listed(spread, "post", "posted_at", "in_first_hour")) == [("bad", None, None), ("good", at(), 1)]
 
 
 def test_calibration_recovers_days_whose_mood_differs_from_the_examples(spark):

@@ -53,7 +53,8 @@ def _flattened(literal: Column, outer_levels: int) -> Column:
         return state["depth"] + F.when(token.isin(*"[({"), 1).when(token.isin(*"])}"), -1).otherwise(0)
 
     def measure(state: Column, token: Column) -> Column:
-        return state.withField("depth", depth_after(state, token)).withField("most", F.greatest(state["most"], state["depth"]))
+        most = F.greatest(state["most"], state["depth"])
+        return state.withField("depth", depth_after(state, token)).withField("most", most)
 
     def flatten(state: Column, token: Column) -> Column:
         # Deep strings go first, so that a bracket in one cannot be taken for the start of the value that just closed.

@@ -34,7 +34,7 @@ class Setting:
     penalty: float = 5.0
     iterations: int = 15
     word_features: int = 1 << 17
-    """Words are hashed to this many features. That bounds the model, which the optimiser holds whole, and drops none."""
+    """Words are hashed to this many features, which bounds the model without dropping any."""
 
 
 def prepare(raw: DataFrame, lookups: Lookups) -> DataFrame:

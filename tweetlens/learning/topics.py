@@ -49,15 +49,16 @@ def _associations(lake: DataFrame) -> DataFrame:
     for side in ("word", "partner"):
         frequent = frequent.join(totals.toDF(side, f"{side}_total"), side)
     seen, expected = F.col("count"), F.col("word_total").cast("double") * F.col("partner_total") / (2 * (meetings or 1))
-    rated = frequent.where(seen >= MIN_LIFT * expected).withColumn("strength", seen * F.log(seen / expected) - seen + expected)
+    strength = (seen * F.log(seen / expected) - seen + expected).alias("strength")
+    rated = frequent.where(seen >= MIN_LIFT * expected).select("word", "partner", strength)
     # Chance reaches a strength s with a probability below exp(-s), so it passes less than one of all pairs.
-    significant = materialize(rated.where(F.col("strength") > math.log(tested or 1)).select("word", "partner", "strength"))
+    significant = materialize(rated.where(F.col("strength") > math.log(tested or 1)))
     release(pairs, totals)
     return significant
 
 
 def fit_topics(lake: DataFrame) -> DataFrame:
-    """Each ``word`` of a topic with its ``weight``, the ``topic``, which is named after its leading word, and its ``terms``.
+    """Each topical ``word`` and its ``weight``, with its ``topic`` and that topic's leading ``terms``.
 
     Copies of a text count once, so that a viral text is no topic.
     """

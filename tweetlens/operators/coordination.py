@@ -70,7 +70,8 @@ def _neighbours_on_other_texts(postings: DataFrame, block_size: int) -> DataFram
     sought = sought.withColumn("block", F.pmod(F.hash("userid_b"), "blocks"))
     # The join's input is small beside its output. A fixed number of tasks keeps Spark from merging them into one.
     tasks, keys = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["text", "slot", "block"]
-    return seekers.repartition(tasks, *keys).join(sought.hint("merge"), keys).where(F.col("userid_a") < F.col("userid_b"))
+    neighbours = seekers.repartition(tasks, *keys).join(sought.hint("merge"), keys)
+    return neighbours.where(F.col("userid_a") < F.col("userid_b"))
 
 
 def _meetings(neighbours: DataFrame, seconds: int) -> DataFrame:

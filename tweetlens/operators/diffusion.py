@@ -43,7 +43,7 @@ def _influences(mentions: DataFrame, adoptions: DataFrame) -> DataFrame:
 
 
 def _with_seeds(children: DataFrame) -> DataFrame:
-    """Add the ``seed`` at the end of each chain of parents, and its ``depth``. Each step doubles the distance covered."""
+    """Add the ``seed`` at the end of each chain of parents, and its ``depth``. Each step doubles the reach."""
     chains = children.withColumns({"seed": F.col("parent"), "depth": F.lit(1), "moved": F.lit(True)})
     chains, moved = materialize_and_measure(chains, F.count("*"))
     while moved:
@@ -66,7 +66,7 @@ def hashtag_diffusion(raw: DataFrame, lookups: Lookups) -> DataFrame:
     any is its own ``seed``, at depth 0.
     """
     complete = require(raw, "tweetid", "username", "text", "tweetcreatedts")
-    posts = complete.select(F.lower("username").alias("account"), F.col("tweetcreatedts").alias("at"), "text", "hashtags")
+    posts = complete.withColumns({"account": F.lower("username"), "at": F.col("tweetcreatedts")})
     adoptions = materialize(explode_tags(posts, lookups).groupBy("tag", "account").agg(F.min("at").alias("adopted_at")))
     traced = adoptions.join(_with_seeds(_influences(_first_mentions(posts), adoptions)), ["tag", "account"], "left")
     return traced.fillna(0, ["contacts", "depth"]).withColumn("seed", F.coalesce("seed", "account"))

@@ -49,8 +49,8 @@ def precision_and_recall(judged: DataFrame, predicted: str = "sentiment") -> Dat
 def calibrated_shares(daily: DataFrame, judged: DataFrame) -> DataFrame:
     """Per day and label, the lexicon's ``share`` beside the ``calibrated_share`` that people would have given.
 
-    ``daily`` counts tweets by ``date`` and lexicon ``sentiment``. The ``judged`` examples show how the lexicon labels the
-    tweets of each human label, which does not depend on a day's mood. Each day's true shares are solved from that
+    ``daily`` counts tweets by ``date`` and lexicon ``sentiment``. The ``judged`` examples show how the lexicon labels
+    the tweets of each human label, which does not depend on a day's mood. Each day's true shares are solved from that
     (Forman, 2008), then kept from being negative and scaled to sum to 1.
     """
     # One example of each label on which both agree keeps the system solvable when a label has no others.
@@ -59,7 +59,7 @@ def calibrated_shares(daily: DataFrame, judged: DataFrame) -> DataFrame:
         confusion[LABELS.index(sentiment), LABELS.index(label)] += examples
     unmix = np.linalg.pinv(confusion / confusion.sum(axis=0))
 
-    shares = [F.sum(F.when(F.col("sentiment") == name, F.col("count")).otherwise(0)) / F.sum("count") for name in LABELS]
+    shares = [F.sum(F.col("count") * (F.col("sentiment") == name).cast("int")) / F.sum("count") for name in LABELS]
     solved = [F.greatest(sum(map(mul, shares, weights)), F.lit(0.0)) for weights in unmix.tolist()]
     rows = (
         record(label=F.lit(name), share=share, calibrated_share=estimate / sum(solved))

@@ -41,7 +41,7 @@ def hashtag_counts(lake: DataFrame, lookups: Lookups, language: str = ENGLISH) -
 
 
 def day_and_hashtag_counts(lake: DataFrame, lookups: Lookups, language: str = ENGLISH) -> DataFrame:
-    """:func:`daily_sentiment_counts` stacked on :func:`hashtag_counts`, in one pass over rows that are costly to make."""
+    """:func:`daily_sentiment_counts` stacked on :func:`hashtag_counts`, from a single pass over the rows."""
     tagged = with_tags(lake.withColumn("hashtags", F.when(F.col("language") == language, F.col("hashtags"))), lookups)
     # The null in front of a row's tags stands for the row itself.
     uses = tagged.withColumn("hashtags", F.explode_outer(F.array_prepend("tags", None)))

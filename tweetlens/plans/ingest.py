@@ -39,8 +39,8 @@ def ingest(
 ) -> None:
     """Replace the ``lake`` with the cleaned, labelled and dated records of the exports under ``source``.
 
-    The text work runs in as many tasks as the exports fill with ``task_bytes`` each. Its rows are then dealt evenly over
-    ``files``. Ask for about one file per 500 MB of exports.
+    The text work runs in as many tasks as the exports fill with ``task_bytes`` each. Its rows are then dealt evenly
+    over ``files``. Ask for about one file per 500 MB of exports.
     """
     enriched = enrich(_spread_exports(spark, source, task_bytes), lookups, zone, labeller)
     with settings(spark, even_packing(task_bytes)):

@@ -17,7 +17,6 @@ from tweetlens.plans.dashboard import publish_insights
 from tweetlens.sources.lake import DEFAULT_FILES, Lake, read_lake
 from tweetlens.sources.warehouse import TWEETS_TABLE, Dataset
 from tweetlens.support.distribution import even_packing, rebalance
-from tweetlens.support.filesystem import Files
 from tweetlens.support.scratch import materialize
 from tweetlens.support.session import quick_listing, settings
 

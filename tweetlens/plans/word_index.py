@@ -71,7 +71,8 @@ class WordIndex:
 
         # A search that only excludes words also matches texts that have no hit at all.
         needs_hits = all(any(condition.wanted for condition in conditions) for conditions in parsed.values())
-        counts = join_summary(self._spark.read.parquet(self._counts), hits, ["text_id"], "inner" if needs_hits else "left")
+        how = "inner" if needs_hits else "left"
+        counts = join_summary(self._spark.read.parquet(self._counts), hits, ["text_id"], how)
         matched = (F.when(reduce(and_, map(_holds, conditions)), search) for search, conditions in parsed.items())
         found = counts.withColumn("search", F.explode(F.array(*matched))).where(F.col("search").isNotNull())
         return found.groupBy("search", "date").agg(*sums("tweets", *LABEL_COLUMNS))

@@ -156,7 +156,8 @@ RETWEET_CASCADES_SQL = rf"""
 
 def hashtag_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each hashtag passed from account to account through mentions and retweets, and who seeded it."""
-    return diffusion.hashtag_diffusion(read_table(spark, data_dir, "tweets", spread=True), read_lookups(spark, data_dir))
+    tweets = read_table(spark, data_dir, "tweets", spread=True)
+    return diffusion.hashtag_diffusion(tweets, read_lookups(spark, data_dir))
 
 
 HASHTAG_DIFFUSION_SQL = rf"""

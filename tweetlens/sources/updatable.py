@@ -65,7 +65,7 @@ class UpdatableTable:
         return batch in self._applied
 
     def rewrite(self, parts: set[int], update: Update, batch: str) -> None:
-        """Replace the rows of ``parts`` by ``update(rows)``, which must stay in them. A repeated ``batch`` is ignored."""
+        """Replace the rows of ``parts`` by ``update(rows)``, which must stay in them. A ``batch`` counts once."""
         if self.has_applied(batch) or not parts:
             return
         live = self._live_slots()
