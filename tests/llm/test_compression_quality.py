@@ -49,6 +49,6 @@ def test_without_labels_every_score_is_even(spark):
 def test_held_out_accuracy_on_the_sample_tables(spark, data_dir):
     held_out = queries.quality_scores(spark, data_dir).where("held_out")
     labelled = held_out.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
-    recall = dict(labelled.groupBy("quality").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).collect())
+    recall = dict(labelled.groupBy("quality").agg(F.expr("avg(int(quality = predicted))")).collect())
     assert recall[1] > 0.95
     assert recall[0] > 0.75

@@ -30,7 +30,8 @@ def probability_by_hand(gram):
 
 
 def trigram_model(spark, max_grams):
-    counts = small_table(spark, [("aa", *entry) for entry in TRIGRAMS.items()], "lang string, gram string, occurrences long")
+    rows = [("aa", *entry) for entry in TRIGRAMS.items()]
+    counts = small_table(spark, rows, "lang string, gram string, occurrences long")
     return kneser_ney.estimate(counts, 3, max_grams)["aa"]
 
 

@@ -82,7 +82,7 @@ def test_a_large_group_of_near_copies_needs_few_links(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     base = prose(1, 100)
-    documents = corpus(spark, [(3, base), (2, edited(base, 1, 1)), (2, edited(base, 1, 1)), (None, base), (4, ""), (5, "")])
+    documents = corpus(spark, [(3, base), *[(2, edited(base, 1, 1))] * 2, (None, base), (4, ""), (5, "")])
     kept = near_dedup.drop_near_copies(documents)
     assert kept.columns == documents.columns
     assert bag(kept.select("doc_id")) == [(2,), (4,), (5,)]

@@ -23,7 +23,7 @@ _RIDGE = 0.01
 
 
 def _draw_per_label(rows: DataFrame, lot: Column, count: int) -> DataFrame:
-    """The ``count`` rows of each ``label`` with the lowest ``lot``. Slices of a frequent label are thinned out first."""
+    """The ``count`` rows of each ``label`` with the lowest ``lot``. Each label is first thinned out in slices."""
     for partition in (["label", F.pmod(lot, 1024)], ["label"]):
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(partition).orderBy(lot)))
         rows = ranked.where(F.col("rank") <= count).drop("rank")
@@ -109,7 +109,9 @@ class CompressionClassifier:
     coefficients: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_passages: int = 8000, max_calibration: int = 20_000) -> "CompressionClassifier":
+    def fit(
+        cls, examples: DataFrame, max_passages: int = 8000, max_calibration: int = 20_000
+    ) -> "CompressionClassifier":
         """Learn from the rows of :func:`sample_examples`: the dictionaries from half of them, the curve from the rest.
 
         A dictionary is built from up to ``max_passages`` passages of 1 KB, and the curve is fitted on up to

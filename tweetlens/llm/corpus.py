@@ -41,7 +41,7 @@ def words(passage: Column) -> Column:
 
 
 def document_key(*attributes: Column) -> Column:
-    """What identifies a document even if its id is null or used twice: the id, and a hash of text and ``attributes``."""
+    """Identifies a document even if its id is null or used twice: the id, and a hash of text and ``attributes``."""
     return record(doc_id=doc_id(), content=F.xxhash64(text(), *attributes)).alias("key")
 
 

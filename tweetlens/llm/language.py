@@ -95,7 +95,7 @@ class LanguageIdentifier:
         return identifier._calibrated(usable.where("spared"), rejection_rate) if models else identifier
 
     def _entropies(self, rows: DataFrame, *carried: Column) -> DataFrame:
-        """The ``carried`` columns, each text's ``length`` in predicted characters, and its ``entropies`` by language."""
+        """The ``carried`` columns, each text's ``length`` in n-grams, and its ``entropies`` by language."""
         texts = rows.select(*carried, _letters(self.order)).withColumn("length", F.length("text") - self.order + 1)
         schema = f"{texts.drop('text').schema.toNullable().toDDL()}, entropies array<double>"
         return texts.mapInArrow(partial(_measure, self.models, self.order), schema)

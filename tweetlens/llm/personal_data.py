@@ -90,7 +90,8 @@ def _features() -> Column:
         shape = F.regexp_replace(shape, characters, symbol)
     previous_word = F.lower(F.regexp_extract("before", r"(\p{L}++)\P{L}*+\z", 1))
     values = [previous_word, F.substring_index("value", " ", 1), F.substring_index("value", " ", -1), shape]
-    return F.array(*(slot * _FEATURE_BUCKETS + F.pmod(F.hash(value), _FEATURE_BUCKETS) for slot, value in enumerate(values)))
+    buckets = (F.pmod(F.hash(value), _FEATURE_BUCKETS) for value in values)
+    return F.array(*(slot * _FEATURE_BUCKETS + bucket for slot, bucket in enumerate(buckets)))
 
 
 def label_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -160,7 +161,8 @@ def classify_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) ->
     for slot in range(_FEATURES):
         # Hashing bounds the weights at 65,536 for each kind. The features overlap, so their evidence is averaged.
         scored = scored.withColumn("feature", F.col("features")[slot]).join(F.broadcast(weights), ["rank", "feature"])
-        scored = scored.withColumn("log_odds", F.col("log_odds") + F.col("weight") / _FEATURES).drop("feature", "weight")
+        updated = F.col("log_odds") + F.col("weight") / _FEATURES
+        scored = scored.withColumn("log_odds", updated).drop("feature", "weight")
     certain = _by_kind(kinds, lambda kind: F.lit(kind.certain)) & (F.col("votes")[LABELERS.index("form")] == 1)
     probability = _sigmoid(F.col("log_odds")).alias("probability")
     return scored.select("key", "rank", "kind", "start", "end", "votes", probability, certain.alias("certain"))
@@ -171,8 +173,8 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` and its ``spans``, in the order of ``kinds`` and then by start.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``, and says whether it is
-    ``certain``. Certain spans are always there, and the classifier adds the others. Different kinds may overlap.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``, and says whether it
+    is ``certain``. Certain spans are always there, and the classifier adds the others. Different kinds may overlap.
 
     A null or empty text has no spans, and a long one is searched whole. Null ids are treated like any others. Repeated
     rows each get their result but count once in learning. A probability exactly at the limit is accepted. Further

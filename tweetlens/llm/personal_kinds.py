@@ -1,4 +1,4 @@
-"""The kinds of personal data: what makes a span a candidate, and what each labeler takes as a sign for or against it."""
+"""The kinds of personal data: what makes a span a candidate, and what speaks for or against it."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from tweetlens.functions.expressions import ColumnFunction, matches
 
 # Common given names and family names in English, German, French and Spanish.
-GIVEN_NAMES = """Alice Ana Andrea Anna Anne Antonio Barbara Bob Carlos Carmen Charles Claire Daniel David Elena Elizabeth
-    Emily Emma Francisco Hans James Jane Javier Jean Jennifer John José Joseph Juan Julia Karen Klaus Laura Linda Lisa
-    Lucas Luis Manuel Maria María Marie Mark Mary Michael Michel Nicolas Patricia Paul Peter Pierre Richard Robert Sarah
-    Sophie Stefan Susan Thomas William""".split()
+GIVEN_NAMES = """Alice Ana Andrea Anna Anne Antonio Barbara Bob Carlos Carmen Charles Claire Daniel David Elena
+    Elizabeth Emily Emma Francisco Hans James Jane Javier Jean Jennifer John José Joseph Juan Julia Karen Klaus Laura
+    Linda Lisa Lucas Luis Manuel Maria María Marie Mark Mary Michael Michel Nicolas Patricia Paul Peter Pierre Richard
+    Robert Sarah Sophie Stefan Susan Thomas William""".split()
 FAMILY_NAMES = """Anderson Becker Bernard Brown Davis Doe Dubois Dupont Durand Fernández Fischer Garcia García González
     Johnson Jones López Martin Martínez Meyer Miller Moreau Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith
     Taylor Wagner Weber Williams Wilson""".split()
 
 # Words that end the name of a street, and words in the names of places and organisations.
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way".split()
-PLACE_WORDS = "Bank City College Company County Inc Lake License Ltd New North Saint San South United University".split()
+PLACE_WORDS = """Bank City College Company County Inc Lake License Ltd New North Saint San South United
+    University""".split()
 
 # Words before a value that show it to be a technical or commercial number.
-TECHNICAL_CUES = "build checksum commit digest hash invoice isbn md5 order release serial sha1 sha256 sku version".split()
+TECHNICAL_CUES = """build checksum commit digest hash invoice isbn md5 order release serial sha1 sha256 sku
+    version""".split()
 
 _EMAIL_CHARACTER = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"

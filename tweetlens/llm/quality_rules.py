@@ -54,7 +54,8 @@ def _repeated_starts(windows: Column) -> Column:
     """The ascending ``start`` of those sorted ``windows`` whose ``words`` equal a neighbour's."""
 
     def repeated(window: Column, at: Column) -> Column:
-        return (window["words"] == F.get(windows, at - 1)["words"]) | (window["words"] == F.get(windows, at + 1)["words"])
+        before, after = (F.get(windows, at + step)["words"] for step in (-1, 1))
+        return (window["words"] == before) | (window["words"] == after)
 
     return F.sort_array(F.filter(windows, repeated)["start"])
 
@@ -119,7 +120,7 @@ def fit_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host``: its ``documents``, their failures by rule, its shrunk ``host_failure_rate`` and ``host_blocked``."""
+    """Per ``host``: ``documents``, failures by rule, the shrunk ``host_failure_rate`` and ``host_blocked``."""
     failures = rules.failures()
     hosts = corpus.store(
         measured.groupBy("host").agg(

@@ -54,7 +54,7 @@ class Bucket(NamedTuple):
 
 
 def split_overfull(buckets: list[Bucket], loads: np.ndarray, capacity: int) -> dict[Bucket, int]:
-    """Halve buckets until each fits, and give the load of each. ``loads`` has the bytes per slot at the finest depth."""
+    """Halve buckets until each fits, and give their loads. ``loads`` has the bytes per slot at the finest depth."""
     finest, before = len(loads).bit_length() - 1, offsets(loads)
     fitting, pending = {}, list(buckets)
     while pending:
@@ -150,7 +150,7 @@ class TextIndex:
             return self._spark.read.schema(from_arrow_schema(_ENTRY)).parquet(*folders)
 
     def _make_room(self, arriving: DataFrame, buckets: list[Bucket]) -> tuple[list[Bucket], dict[Bucket, int]]:
-        """The buckets that the ``arriving`` texts fall into, and the buckets with their loads that will replace them."""
+        """The buckets that the ``arriving`` texts fall into, and those that will replace them, with their loads."""
         keys = corpus.store(arriving.select("hash", F.length("text").cast("long").alias("bytes")).distinct())
         depth = max(bucket.depth for bucket in buckets)
         added = _loads(keys, depth)

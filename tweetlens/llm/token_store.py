@@ -68,15 +68,19 @@ def _index_file(root: str, part: int) -> str:
     return f"{root}/index/{part:06d}.mph"
 
 
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _resolve(uri)
     return files.open_input_file(path)
 
 
 @contextmanager
 def _create(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a private name, then rename. All attempts of a task write the same bytes, so any one may win."""
-    files, path = fs.FileSystem.from_uri(uri)
+    """Write under a private name, then rename. All attempts of a task write equivalent files, so any one may win."""
+    files, path = _resolve(uri)
     folder = path.rpartition("/")[0]
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
@@ -237,7 +241,8 @@ class TokenStore:
         )
         starts = self._manifest["starts"]
         by_shard = places.repartitionById(max(1, len(starts) - 1), F.col("shard").cast("int"))
-        read = partial(_read_ids, self._root, self._spark.sparkContext.broadcast(starts), self._manifest["dtype"], dtype)
+        shared_starts = self._spark.sparkContext.broadcast(starts)
+        read = partial(_read_ids, self._root, shared_starts, self._manifest["dtype"], dtype)
         schema = "doc_id long, repeat long, start long, n_tokens long, ids binary"
         return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(read, schema)
 
