@@ -125,7 +125,7 @@ def test_topics_are_the_planted_subjects_however_many(spark, count):
 
 
 def test_too_few_texts_make_no_topics_but_are_still_counted(spark):
-    lake = lake_rows(spark, [{"text": "one viral text goes round and round"}] * 99)
+    lake = lake_rows(spark, [{"text": "one viral text that everybody keeps passing along"}] * 99)
     assert listed(topics.daily_topics(lake, topics.fit_topics(lake)), "topic", "tweets") == [(None, 99)]
 
 

@@ -1,7 +1,6 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
-import uuid
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -27,8 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tweetlens/{label}-{uuid.uuid4().hex}"
+    """A new folder in the shared one, which is removed when the application ends."""
+    return Files(spark).make_scratch_folder(f"{shared_folder(spark)}/tweetlens/{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     removed by :func:`release`, or else when the application ends.
     """
     spark = rows.sparkSession
-    folder = Files(spark).make_scratch_folder(f"{shared_folder(spark)}/tweetlens/steps")
+    folder = new_workspace(spark, "steps")
     rows.write.mode("append").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _FOLDER_OF[stored] = folder
