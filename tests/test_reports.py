@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.builders import at, day, lake_rows, listed, raw_tweets, tag_list
-from tweetlens.operators import audience, authors, cascades, evaluation, hashtag_stats, quality, trends
+from tweetlens.operators import attribution, audience, authors, cascades, evaluation, hashtag_stats, quality, trends
 from tweetlens.plans.audit import resent_exports
 from tweetlens.support.session import small_table
 
@@ -84,6 +84,19 @@ def test_a_retweet_cannot_come_before_its_original(spark, lookups):
     assert sorted(listed(spread, "post", "posted_at", "in_first_hour")) == [("bad", None, None), ("good", at(), 1)]
 
 
+def test_a_cut_retweet_under_a_new_handle_finds_the_latest_earlier_post(spark):
+    def tweets(*rows):
+        names = ("tweetid", "userid", "username", "text")
+        return raw_tweets(spark, [dict(zip(names, row)) | {"tweetcreatedts": at(hours=row[-1])} for row in rows])
+
+    raw = tweets((1, 1, "ann", "long story", 0), (2, 1, "Anna", "long stop", 5), (3, 2, "bob", "long story", 1))
+    quotes = [("ANNA: long st…", 4), ("ann: long st…", 5), ("ann: long story", 900), ("ann: long st", 9)]
+    quotes += [("ann: long story", -1), ("cy: long story", 9)]
+    retweets = tweets(*[(number, 9, "dee", f"RT @{quote}", hour) for number, (quote, hour) in enumerate(quotes)] * 2)
+    traced = sorted(listed(attribution.retweet_originals(retweets, raw)))
+    assert [row[2:] for row in traced] == [(1, 4 * 3600), (2, 0), (1, 900 * 3600), *[(None, None)] * 3]
+
+
 def test_calibration_recovers_days_whose_mood_differs_from_the_examples(spark):
     # The rule calls 30% of positive tweets negative, and is right about all others.
     examples = [("NEGATIVE", "POSITIVE")] * 30 + [("POSITIVE", "POSITIVE")] * 69 + [("NEGATIVE", "NEGATIVE")] * 500

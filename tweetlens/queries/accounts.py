@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.operators import authors, cascades, coordination, diffusion, mentions, mood_change
+from tweetlens.operators import attribution, authors, cascades, coordination, diffusion, mentions, mood_change
 from tweetlens.queries import sql
 from tweetlens.queries.workspace import Workspace
 from tweetlens.sources.tables import read_lookups, read_table
@@ -154,6 +154,31 @@ RETWEET_CASCADES_SQL = rf"""
     SELECT * EXCLUDE (text, compound) FROM {sql.classified("spread")}"""
 
 
+def retweet_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post that each retweet of the second crawl repeats, and how long after it the retweet came."""
+    retweets, tweets = (read_table(spark, data_dir, name) for name in ("crawled_retweets", "tweets"))
+    return attribution.retweet_originals(retweets, tweets)
+
+
+RETWEET_ORIGINALS_SQL = r"""
+    WITH retweets AS (
+        SELECT tweetid, tweetcreatedts AS repeated, text LIKE '%…' AS cut, text[strpos(text, ':') + 2:] AS quoted,
+               nullif(lower(regexp_extract(text, '^RT @(\w{1,15}): ', 1)), '') AS handle
+        FROM crawled_retweets WHERE tweetid NOT NULL AND tweetcreatedts NOT NULL AND text NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY tweetid ORDER BY tweetcreatedts, text) = 1),
+    handles AS (
+        SELECT userid, lower(username) AS handle FROM tweets
+        UNION SELECT userid, lower(username) FROM crawled_retweets),
+    matches AS (
+        SELECT r.tweetid, t.tweetid AS original_id,
+               (epoch_us(repeated) - epoch_us(tweetcreatedts)) / 1e6 AS delay_seconds
+        FROM retweets r JOIN handles USING (handle) JOIN tweets t USING (userid)
+        WHERE tweetcreatedts <= repeated
+          AND if(cut, starts_with(text, quoted[:-2]) AND length(text) >= length(quoted), text = quoted)
+        QUALIFY row_number() OVER (PARTITION BY r.tweetid ORDER BY tweetcreatedts DESC, t.tweetid DESC) = 1)
+    SELECT tweetid, cut, original_id, delay_seconds FROM retweets LEFT JOIN matches USING (tweetid)"""
+
+
 def hashtag_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each hashtag passed from account to account through mentions and retweets, and who seeded it."""
     tweets = read_table(spark, data_dir, "tweets", spread=True)

@@ -16,6 +16,7 @@ SCHEMAS = {
     "feed_messages": "message_id bigint, received_at timestamp, payload string",
     "tweet_labels": "tweetid bigint, label string, labelled_at timestamp",
     "deletion_notices": "notice_id bigint, received_at timestamp, tweetid bigint, userid bigint, deleted_at timestamp",
+    "crawled_retweets": "tweetid bigint, userid bigint, username string, tweetcreatedts timestamp, text string",
     "lexicon": "token string, valence double",
     "lexicon_lines": "line_no bigint, line string",
     "modifier_words": "token string, kind string",
