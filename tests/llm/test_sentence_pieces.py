@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -24,8 +25,9 @@ def test_ids_and_texts_match_the_library(spark, model_path, broadcast_bytes):
     rows = [(at, "".join(choice.choices(FRAGMENTS, k=at % 30))) for at in range(600)] + [(700, prose(1, 99)), *ODD_ROWS]
     library, model = SentencePieceProcessor(model_file=model_path), PieceModel(spark, model_path)
     expected = [(row[0], library.encode(row[1] or "", add_bos=True, add_eos=True)) for row in rows]
-    encoded = model.encode(corpus(spark, rows), broadcast_bytes=broadcast_bytes)
-    assert bag(encoded.select("*", model.decode("ids"))) == bag((*row, library.decode(row[1])) for row in expected)
+    encoded = model.encode(corpus(spark, rows), decoded=True, broadcast_bytes=broadcast_bytes).collect()
+    actual = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist(), row.decoded) for row in encoded]
+    assert bag(actual) == bag((*row, library.decode(row[1])) for row in expected)
 
 
 def test_each_distinct_chunk_is_one_row(spark, model_path):
@@ -33,9 +35,11 @@ def test_each_distinct_chunk_is_one_row(spark, model_path):
     assert bag(table.drop("ids")) == bag([(b" to", 2), (b" be", 2), (b"  to", 1), (b"\nbe", 1)])
 
 
-def test_null_ids_decode_to_null(spark, model_path):
-    rows = small_table(spark, [(None,), ([],)], "ids array<int>")
-    assert bag(rows.select(PieceModel(spark, model_path).decode("ids"))) == bag([(None,), ("",)])
+def test_stored_ids_decode_and_null_stays_null(spark, model_path):
+    model = PieceModel(spark, model_path)
+    bare = model.encode(corpus(spark, [(1, " two  words"), (2, None)]), framed=False).select("ids")
+    rows = bare.union(small_table(spark, [(None,)], "ids binary"))
+    assert bag(rows.select(model.decode("ids"))) == bag([(" two  words",), ("",), (None,)])
 
 
 def test_a_model_with_a_piece_across_words_is_refused(spark, model_path, tmp_path):

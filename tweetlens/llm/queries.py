@@ -1,9 +1,7 @@
 """Each operator applied to the whole ``documents`` table of a folder, with the settings used in production."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tweetlens.llm import exact_dedup, line_templates, mixing, near_dedup, perso
 from tweetlens.llm.compression_quality import CompressionClassifier, sample_examples
 from tweetlens.llm.language import LanguageIdentifier
 from tweetlens.llm.personal_kinds import KINDS
-from tweetlens.llm.sentence_pieces import PieceModel
+from tweetlens.llm.sentence_pieces import ID_TYPE, PieceModel
 from tweetlens.llm.token_store import TokenStore
 from tweetlens.sources.tables import table_path
 from tweetlens.support.scratch import new_workspace
@@ -40,18 +38,14 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """Each document's SentencePiece ``ids``, their number and digest, and the digest of the text they decode to."""
     model = PieceModel(documents.sparkSession, tokenizer_path(PIECE_MODEL))
-    return model.encode(documents).select(
+    return model.encode(documents, decoded=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -24,8 +24,10 @@ from tweetlens.support.scratch import release
 
 BROADCAST_BYTES = 16 << 20
 
+# How ids are packed into a binary value. ``numpy.frombuffer(ids, ID_TYPE)`` unpacks them.
+ID_TYPE = np.dtype("<u4")
+
 _ROW_OVERHEAD = 8
-_SLICE_BYTES = 8 << 20
 _ASSEMBLY_ROWS = 1000
 
 # Every chunk is segmented behind this word, so that the model does not take it for the start of a text.
@@ -42,14 +44,14 @@ def _segment(processor: SentencePieceProcessor, words: pa.BinaryArray) -> pa.Lis
 
 
 def _count_chunks(batches: Batches) -> Batches:
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in slices(batches):
         counts = chunks.cut(batch["text"]).flatten().value_counts()
         yield pa.record_batch(counts.flatten(), ["chunk", "occurrences"])
 
 
 def _draft(frequent: Broadcast, batches: Batches) -> Batches:
     """Each document's ``slots``, the row of each chunk among the frequent ones or else -1, and its ``rare`` chunks."""
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in slices(batches):
         words = chunks.cut(batch["text"])
         bounds = list_offsets(words)
         slots = pc.index_in(words.flatten(), frequent.value).fill_null(-1)
@@ -67,8 +69,16 @@ def _assemble(frequent_ids: Broadcast, begin: int | None, end: int | None, batch
             slots = batch["slots"].flatten().to_numpy().copy()
             slots[slots < 0] = len(known) + np.arange(len(rare_ids))
             table = pa.concat_arrays([known, rare_ids])
-            ids = chunks.join_by_position(as_lists(list_offsets(batch["slots"]), slots), table)
-            yield pa.record_batch([batch["doc_id"], chunks.frame(ids, begin, end)], ["doc_id", "ids"])
+            joined = chunks.join_by_position(as_lists(list_offsets(batch["slots"]), slots), table)
+            packed = [ids.values.to_numpy().astype(ID_TYPE).tobytes() for ids in chunks.frame(joined, begin, end)]
+            yield pa.record_batch([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "ids"])
+
+
+def _decode(processor: SentencePieceProcessor, packed: pa.BinaryArray) -> pa.StringArray:
+    def text_of(ids: bytes | None) -> str | None:
+        return None if ids is None else processor.decode(np.frombuffer(ids, ID_TYPE).tolist())
+
+    return pa.array([text_of(ids) for ids in packed.to_pylist()], pa.string())
 
 
 class PieceModel:
@@ -108,8 +118,12 @@ class PieceModel:
         distinct = counts.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences"))
         return distinct.mapInArrow(segment, "chunk binary, occurrences long, ids array<int>")
 
-    def encode(self, documents: DataFrame, framed: bool = True, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """One row per document: ``doc_id`` and ``ids``, between the model's begin and end ids if ``framed``.
+    def encode(
+        self, documents: DataFrame, framed: bool = True, decoded: bool = False, broadcast_bytes: int = BROADCAST_BYTES
+    ) -> DataFrame:
+        """One row per document: ``doc_id`` and its packed ``ids``, between the begin and end ids if ``framed``.
+
+        Ask for the text ``decoded`` from them as well, and it is made by the same Python worker instead of a second.
 
         A null or empty text has no ids of its own, and a long one is encoded whole. Rows with null or repeated ids and
         repeated rows each get their own result. Further columns are ignored, and an empty table gives no rows.
@@ -132,18 +146,23 @@ class PieceModel:
         release(found)
 
         complete = drafts.drop("rare").join(rare_ids, "key", "left").select("key.doc_id", "slots", "rare_ids")
-        begin, end = self._marks if framed else (None, None)
-        return complete.mapInArrow(partial(_assemble, frequent_ids, begin, end), "doc_id long, ids array<int>")
+        assemble, model = partial(_assemble, frequent_ids, *(self._marks if framed else (None, None))), self._model
+        if not decoded:
+            return complete.mapInArrow(assemble, "doc_id long, ids binary")
+
+        def assemble_and_decode(batches: Batches) -> Batches:
+            processor = SentencePieceProcessor(model_proto=model.value)
+            return (batch.append_column("decoded", _decode(processor, batch["ids"])) for batch in assemble(batches))
+
+        return complete.mapInArrow(assemble_and_decode, "doc_id long, ids binary, decoded string")
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids, as the model's own decoder gives it. Null stays null."""
+        """The text of packed ids, as the model's own decoder gives it. Null stays null."""
         model = self._model
 
         @F.arrow_udf("string")
         def decode_pieces(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = SentencePieceProcessor(model_proto=model.value)
-            for lists in arrays:
-                texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in lists)
-                yield pa.array(texts, pa.string(), size=len(lists))
+            return (_decode(processor, packed) for packed in arrays)
 
         return decode_pieces(ids)
