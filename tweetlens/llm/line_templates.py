@@ -56,30 +56,32 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     return parsed.select("key", "number", tree.leaf(F.col("tokens")).alias("leaf"), F.xxhash64("tokens").alias("wording"))
 
 
+def _with_lines(documents: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """Each document's ``key``, ``text`` and ``lines`` with its ``notes``, which grow with the corpus and are not broadcast."""
+    texts = documents.select(corpus.document_key(), F.col("text").cast("string"))
+    return texts.join(notes.hint("merge"), "key", how).withColumn("lines", F.split("text", "\n"))
+
+
 def _contested_wordings(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each wording in a leaf where there is something to vote on, with its ``weight`` in lines and its ``cells``.
 
     A cell stands for one token in one position of one leaf. Only one example of each wording is split into them.
     """
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("wording") < F.max("wording")).alias("mixed"))
-    contested = leaves.where(F.col("mixed") & (F.col("lines") >= tree.min_documents)).select("leaf")
-    wordings = (
-        join_summary(lines, contested, ["leaf"])
-        .groupBy("leaf", "wording")
-        .agg(F.count("*").alias("weight"), F.min(F.struct("key", "number")).alias("example"))
-    )
+    example = F.min(F.struct("key", "number")).alias("example")
+    wordings = corpus.store(lines.groupBy("leaf", "wording").agg(F.count("*").alias("weight"), example))
+    has_vote = (F.count("*") > 1) & (F.sum("weight") >= tree.min_documents)
+    contested = join_summary(wordings, wordings.groupBy("leaf").agg(has_vote.alias("votes")).where("votes"), ["leaf"])
     wanted = F.collect_list(F.struct("example.number", "leaf", "wording", "weight")).alias("wanted")
-    examples = corpus.store(wordings.groupBy("example.key").agg(wanted))
+    examples = corpus.store(contested.groupBy("example.key").agg(wanted))
 
     def with_cells(entry: Column) -> Column:
         tokens = let(F.col("lines")[entry["number"]], tree.tokens)
         cells = F.transform(tokens, lambda token, position: F.xxhash64(entry["leaf"], position, token))
         return entry.withField("cells", cells).dropFields("number")
 
-    texts = documents.select(corpus.document_key(), corpus.text()).join(examples, "key")
-    split = texts.select("wanted", F.split("text", "\n").alias("lines"))
+    split = _with_lines(documents, examples, "inner")
     found = corpus.store(split.select(F.inline(F.transform("wanted", with_cells))))
-    release(examples)
+    release(wordings, examples)
     return found
 
 
@@ -123,12 +125,11 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     treated like any others, further columns are ignored, and an empty table gives no rows.
     """
     dropped = corpus.store(recurring_lines(documents, tree).groupBy("key").agg(F.collect_set("number").alias("dropped")))
-    texts = documents.select(corpus.document_key(), F.col("text").cast("string")).join(dropped, "key", "left")
-    split = texts.select("key.doc_id", "text", "dropped", F.split("text", "\n").alias("lines"))
+    split = _with_lines(documents, dropped, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     remaining = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     return split.select(
-        "doc_id",
+        "key.doc_id",
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(remaining).alias("text"),
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("dropped")).cast("long").alias("n_dropped"),
