@@ -46,7 +46,7 @@ def test_each_source_meets_its_target_to_the_word(spark):
 def test_only_the_seed_changes_the_draw(spark):
     documents = corpus(spark, ROWS)
     plan = bag(planned(documents))
-    assert bag(planned(documents.repartition(5), mixing.Recipe(1.5, 2, draw_size=7))) == plan
+    assert bag(planned(documents.repartition(5))) == plan
     assert bag(planned(documents, mixing.Recipe(1.5, 2, seed=1))) != plan
 
 

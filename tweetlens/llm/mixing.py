@@ -26,8 +26,6 @@ class Recipe:
     max_epochs: int = 1
     """How often a document may be taken."""
     seed: int = 0
-    draw_size: int = 100_000
-    """About how many documents of one source and length are ranked together. The result does not depend on it."""
 
 
 def _source() -> Column:
@@ -85,10 +83,11 @@ def _quotas(items: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 def _draw(items: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """``items`` with their ``copies``: in each class of source and length, the ``picks`` lowest lots get one more.
 
-    A class is cut into ranges of lots. An item's rank is its rank in its range plus the size of the earlier ranges.
+    A class of n items is cut into sqrt(n) ranges of lots, so neither window is large. An item's rank is its rank in its
+    range plus the size of the earlier ranges.
     """
     lot = F.xxhash64(F.lit(recipe.seed), "key")
-    lot_range = F.floor((lot / 2.0**64 + 0.5) * F.ceil(F.col("count") / recipe.draw_size))
+    lot_range = F.floor((lot / 2.0**64 + 0.5) * F.ceil(F.sqrt("count")))
     entered = items.join(quotas, ["pool", "length"]).withColumns({"lot": lot, "range": lot_range})
     place = ["pool", "length", "range"]
     ranges = entered.groupBy(place).agg(F.count("*").alias("entries"))
