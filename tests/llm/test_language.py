@@ -10,6 +10,7 @@ from tweetlens.llm import kneser_ney, queries
 from tweetlens.llm.language import LanguageIdentifier
 from tweetlens.support.session import small_table
 
+COUNTS = "lang string, gram string, occurrences long"
 LANGUAGES = sorted(ALPHABETS)
 TRAINING_TEXT = f"  {prose(1, 60)} "
 TRIGRAMS = Counter(TRAINING_TEXT[at : at + 3] for at in range(len(TRAINING_TEXT) - 2))
@@ -31,7 +32,7 @@ def probability_by_hand(gram):
 
 def trigram_model(spark, max_grams):
     rows = [("aa", *entry) for entry in TRIGRAMS.items()]
-    counts = small_table(spark, rows, "lang string, gram string, occurrences long")
+    counts = small_table(spark, rows, COUNTS)
     return kneser_ney.estimate(counts, 3, max_grams)["aa"]
 
 
@@ -49,6 +50,13 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
     assert kneser_ney.probabilities(model, grams).sum() == pytest.approx(1)
 
 
+def test_pruning_spares_a_rare_language(spark):
+    scales = {"aa": 10**6, "bb": 1}
+    rows = [(lang, gram, count * scale) for lang, scale in scales.items() for gram, count in TRIGRAMS.items()]
+    models = kneser_ney.estimate(small_table(spark, rows, COUNTS), 3, max_grams=40)
+    assert models["aa"][0][0].tolist() == models["bb"][0][0].tolist()
+
+
 def test_no_gram_is_lost_between_stretches():
     texts = ["ab" * 700_000, "xyz", "c" * 900_000]
     owners = np.concatenate([owners for _, _, owners in kneser_ney.stretches(texts, 3)])

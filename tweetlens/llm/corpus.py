@@ -63,12 +63,12 @@ def keep_one_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.groupBy("key").agg(F.min_by("row", other_columns).alias("row")).select("row.*")
 
 
-def most_frequent(rows: DataFrame, occurrences: str, cost: Column, budget: int) -> DataFrame:
-    """The rows with most ``occurrences`` whose total ``cost`` is within ``budget``, and that may thus be broadcast.
+def most_frequent(rows: DataFrame, frequency: str, cost: Column, budget: int) -> DataFrame:
+    """The rows of highest ``frequency`` whose total ``cost`` is within ``budget``, and that may thus be broadcast.
 
     The cut-off is read from a histogram of a few hundred levels, so the rows are never sorted or gathered.
     """
-    level = F.floor(F.log2(occurrences) * _LEVELS_PER_DOUBLING)
+    level = F.floor(F.log2(frequency) * _LEVELS_PER_DOUBLING)
     for value, spent in sorted(rows.groupBy(level).agg(F.sum(cost)).collect(), reverse=True):
         budget -= spent
         if budget < 0:

@@ -51,7 +51,7 @@ def stretches(texts: Sequence[str], order: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _discounted(counts: DataFrame, order: int) -> DataFrame:
-    """Each n-gram of any order with its ``occurrences`` and its discounted ``probability`` in its context.
+    """Each n-gram of any order with its relative ``frequency`` and its discounted ``probability`` in its context.
 
     The longest n-grams count occurrences. Shorter ones count the different characters that they follow.
     """
@@ -67,8 +67,9 @@ def _discounted(counts: DataFrame, order: int) -> DataFrame:
     discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), least), most).alias("discount")
     context_total = F.sum("count").over(Window.partitionBy("lang", F.left("gram", size - 1)))
     probability = ((F.col("count") - F.col("discount")) / context_total).alias("probability")
-    discounts = grams.groupBy("lang", "size").agg(discount)
-    return grams.join(discounts, ["lang", "size"]).select("lang", "size", "gram", "occurrences", probability)
+    orders = grams.groupBy("lang", "size").agg(discount, F.sum("occurrences").alias("total"))
+    frequency = (F.col("occurrences") / F.col("total")).alias("frequency")
+    return grams.join(orders, ["lang", "size"]).select("lang", "size", "gram", frequency, probability)
 
 
 def _as_arrays(grams: pd.DataFrame) -> Model:
@@ -89,10 +90,11 @@ def _as_arrays(grams: pd.DataFrame) -> Model:
 def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
     """A model for each ``lang`` from the ``occurrences`` of each ``gram`` of ``order`` characters.
 
-    All counts enter the estimate. The models then hold the ``max_grams`` most frequent n-grams between them.
+    All counts enter the estimate. The models then hold ``max_grams`` n-grams between them at most: those most
+    frequent within their own language, so that a rare language is not pruned away.
     """
     grams = corpus.store(_discounted(counts, order))
-    kept = corpus.most_frequent(grams, "occurrences", F.lit(1), max_grams).toArrow().to_pandas()
+    kept = corpus.most_frequent(grams, "frequency", F.lit(1), max_grams).toArrow().to_pandas()
     release(grams)
     return {language: _as_arrays(rows) for language, rows in kept.groupby("lang")}
 
