@@ -53,11 +53,12 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = documents.select(corpus.document_key(), corpus.text())
     lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     parsed = lines.where(F.col("line").rlike(corpus.WORD)).withColumn("tokens", tree.tokens(F.col("line")))
-    return parsed.select("key", "number", tree.leaf(F.col("tokens")).alias("leaf"), F.xxhash64("tokens").alias("wording"))
+    leaf = tree.leaf(F.col("tokens")).alias("leaf")
+    return parsed.select("key", "number", leaf, F.xxhash64("tokens").alias("wording"))
 
 
 def _with_lines(documents: DataFrame, notes: DataFrame, how: str) -> DataFrame:
-    """Each document's ``key``, ``text`` and ``lines`` with its ``notes``, which grow with the corpus and are not broadcast."""
+    """Each document's ``key``, ``text`` and ``lines`` with its ``notes``, which are too many to broadcast."""
     texts = documents.select(corpus.document_key(), F.col("text").cast("string"))
     return texts.join(notes.hint("merge"), "key", how).withColumn("lines", F.split("text", "\n"))
 
@@ -104,12 +105,13 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each line with a recurring template: ``key``, its ``number`` from 0, ``template`` and its count of ``documents``."""
+    """Each line with a recurring template: its ``key``, ``number`` from 0, ``template`` and ``documents``."""
     lines = corpus.store(_parse(documents, tree))
     wordings = _contested_wordings(documents, lines, tree)
     templates = corpus.store(_templates(wordings, tree))
     template = F.coalesce("template", "wording").alias("template")
-    assigned = corpus.store(lines.join(templates, ["leaf", "wording"], "left").select("key", "number", "leaf", template))
+    matched = lines.join(templates, ["leaf", "wording"], "left")
+    assigned = corpus.store(matched.select("key", "number", "leaf", template))
     release(lines, wordings, templates)
     spread = assigned.groupBy("leaf", "template").agg(F.count_distinct("key.content").alias("documents"))
     recurring = spread.where(F.col("documents") >= tree.min_documents)
@@ -124,7 +126,8 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     are unchanged and in order. A null text stays null with no lines; a long text or line is parsed whole. Null ids are
     treated like any others, further columns are ignored, and an empty table gives no rows.
     """
-    dropped = corpus.store(recurring_lines(documents, tree).groupBy("key").agg(F.collect_set("number").alias("dropped")))
+    numbers = F.collect_set("number").alias("dropped")
+    dropped = corpus.store(recurring_lines(documents, tree).groupBy("key").agg(numbers))
     split = _with_lines(documents, dropped, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     remaining = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")

@@ -54,7 +54,8 @@ def _targets(items: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     given = weights.groupBy(_pool()).agg(F.sum("weight").cast("double").alias("weight"))
     weight, cap = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(recipe.max_epochs)
     everything = Window.partitionBy()
-    earlier = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "pool").rowsBetween(Window.unboundedPreceding, -1)
+    by_headroom = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "pool")
+    earlier = by_headroom.rowsBetween(Window.unboundedPreceding, -1)
     words_left = F.sum("source_size").over(everything) * recipe.budget_share - F.zeroifnull(F.sum(cap).over(earlier))
     weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
     level = F.when(weight > 0, F.try_divide(words_left, weight_left))

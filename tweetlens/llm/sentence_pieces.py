@@ -131,7 +131,7 @@ class PieceModel:
         """
         table = corpus.store(self.chunk_table(documents))
         row_bytes = F.length("chunk") + 4 * F.size("ids") + _ROW_OVERHEAD
-        frequent = corpus.most_frequent(table, "occurrences", row_bytes, broadcast_bytes).select("chunk", "ids").toArrow()
+        frequent = corpus.most_frequent(table, "occurrences", row_bytes, broadcast_bytes).drop("occurrences").toArrow()
         context = documents.sparkSession.sparkContext
         frequent_chunks, frequent_ids = (context.broadcast(column.combine_chunks()) for column in frequent.columns)
 
