@@ -173,7 +173,7 @@ RETWEET_ORIGINALS_SQL = r"""
         SELECT r.tweetid, t.tweetid AS original_id,
                (epoch_us(repeated) - epoch_us(tweetcreatedts)) / 1e6 AS delay_seconds
         FROM retweets r JOIN handles USING (handle) JOIN tweets t USING (userid)
-        WHERE tweetcreatedts <= repeated
+        WHERE t.tweetid NOT NULL AND tweetcreatedts <= repeated
           AND if(cut, starts_with(text, quoted[:-2]) AND length(text) >= length(quoted), text = quoted)
         QUALIFY row_number() OVER (PARTITION BY r.tweetid ORDER BY tweetcreatedts DESC, t.tweetid DESC) = 1)
     SELECT tweetid, cut, original_id, delay_seconds FROM retweets LEFT JOIN matches USING (tweetid)"""
