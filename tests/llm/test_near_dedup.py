@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +16,8 @@ from tweetlens.llm import near_dedup, sketch_join
 from tweetlens.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from tweetlens.support.session import small_table
 
+SETS = "node long, n_shingles long, shingles binary"
+
 
 def families():
     """Variants on both sides of the threshold, at sizes on both sides of the band limits."""
@@ -70,14 +73,32 @@ def test_every_link_is_found_once(spark, similarity):
     assert bag(members) == bag((doc_id, first[shingles_by_hand(text, similarity.width)]) for doc_id, text in rows)
 
 
+def spanning_links(spark, texts):
+    """The links among ``texts``, and how many pairs of cells were compared for them."""
+    sets = [Similarity().shingles(text.encode()) for text in texts]
+    rows = [(node, len(shingles), shingles.tobytes()) for node, shingles in enumerate(sets)]
+    table, plan_tiles, tiles = small_table(spark, rows, SETS), sketch_join._tiles, []
+
+    def counted(*arguments):
+        tiles.append(plan_tiles(*arguments).count())
+        return plan_tiles(*arguments)
+
+    with patch.object(sketch_join, "_tiles", counted):
+        return sketch_join.join_sets(table, Similarity(), spanning=True, cell_shingles=5000).collect(), sum(tiles)
+
+
 def test_a_large_group_of_near_copies_needs_few_links(spark):
-    base, similarity = prose(1, 120), Similarity()
-    variants = [similarity.shingles(edited(base, seed, 1).encode()) for seed in range(3000)]
-    rows = [(node, len(shingles), shingles.tobytes()) for node, shingles in enumerate(variants)]
-    sets = small_table(spark, rows, "node long, n_shingles long, shingles binary")
-    links = sketch_join.join_sets(sets, similarity, spanning=True, cell_shingles=10_000).collect()
+    links, tiles = spanning_links(spark, [edited(prose(1, 120), seed, 1) for seed in range(3000)])
     assert {node for link in links for node in link[:2]} == set(range(3000))
-    assert len(links) < 3300
+    assert len(links) < 3300 and tiles < 100
+
+
+def test_a_crowd_that_only_shares_a_passage_is_not_compared(spark):
+    tails = [" ".join(f"own{number}-{at}" for at in range(4 + number % 25)) for number in range(3000)]
+    links, tiles = spanning_links(spark, [f"{prose(1, 60)} {tail}" for tail in tails])
+    # 56 shared shingles allow 18 others, and the shortest tail takes 4 of those.
+    assert {node for link in links for node in link[:2]} == {number for number in range(3000) if number % 25 <= 10}
+    assert tiles < 100
 
 
 def test_one_whole_row_of_each_group_stays(spark):

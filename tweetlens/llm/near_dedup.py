@@ -22,6 +22,7 @@ from tweetlens.llm.parity_sketch import BAND_MASK, Similarity
 from tweetlens.llm.sketch_join import CELL_SHINGLES, join_sets
 from tweetlens.operators.graph import connected_components
 from tweetlens.support.distribution import join_summary
+from tweetlens.support.scratch import release
 
 _COARSE_SPREAD = 1.25
 
@@ -71,6 +72,7 @@ def _profiles_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[Da
     texts = documents.select(corpus.doc_id(), corpus.document_key(), corpus.text_bytes())
     schema = f"key {corpus.KEY_TYPE}, n_shingles long, digest binary, shingles binary"
     profiles = corpus.store(texts.join(private, "doc_id", "left").mapInArrow(partial(_profile, similarity), schema))
+    release(private)
     distinct = profiles.where(F.col("digest").isNotNull()).groupBy("digest", "n_shingles")
     first = F.min(record(unnamed=F.col("key.doc_id").isNull(), key=F.col("key")))
     sets = distinct.agg(F.first("shingles").alias("shingles"), first.alias("first"))
@@ -91,6 +93,7 @@ def find_groups(
     components = connected_components(join_sets(sets, similarity, spanning=True, cell_shingles=cell_shingles))
     group = F.coalesce("component", "node").alias("group")
     grouped = corpus.store(sets.join(components, "node", "left").select("digest", "first", group))
+    release(sets)
     heads = grouped.groupBy("group").agg(F.min("first")["key"].alias("head"))
     head_of_set = join_summary(grouped, heads, ["group"]).select("digest", "head")
 

@@ -4,10 +4,10 @@ Two linked sets differ in no more blocks than their reach. By the pigeonhole pri
 ``reach + 1`` rarest blocks of each, and only those are entered into buckets. Passages that many documents share come
 last in that order and so seldom make a bucket.
 
-Buckets are never expanded into pairs. Each set moves in with the leader of its largest bucket, which is its *home*.
-Homes are cut into cells of bounded size, and a task compares two cells at a time if their homes share a bucket: by
-Hamming distance first, then by the sets themselves. Sets that link with their leader need no comparison among
-themselves, which keeps a huge group of near copies linear.
+Buckets are never expanded into pairs. Each set moves in with the leader of one of its largest buckets, which is its
+*home*. Homes are cut into cells of bounded size, and a task compares two cells at a time if their homes share a
+bucket: by Hamming distance first, then by the sets themselves. Two kinds of crowds need no such comparison, and so
+stay linear: near copies that link with their leader, and sets that share a passage but have too much of their own.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,8 @@ CELL_SHINGLES = 100_000
 
 _SPREAD = 6.0
 _SET_OVERHEAD = 64
+_TIERS, _SETTLED = 32, -1
+_PULL_OF_A_LINK = 16
 _LINK = pa.schema([("source", pa.int64()), ("target", pa.int64()), ("jaccard", pa.float64())])
 
 
@@ -48,7 +50,7 @@ def _sketch_blocks(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of each set's ``reach + 1`` rarest blocks that another set has too, and its number of ``private`` ones."""
+    """Those of each set's ``reach + 1`` rarest blocks that another set has too. Its ``private`` blocks come first."""
     schema = "signature long, node long, blocks long, reach long"
     blocks = sets.select("node", "shingles").mapInArrow(partial(_sketch_blocks, similarity), schema)
     shared = join_summary(blocks, blocks.groupBy("signature").count().where(F.col("count") > 1), ["signature"])
@@ -57,17 +59,57 @@ def _bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = shared.withColumn("band", F.col("signature").bitwiseAND(BAND_MASK)).withColumns(
         {"rank": F.row_number().over(sketch), "private": F.col("blocks") - F.count("*").over(whole_sketch)}
     )
-    return ranked.where(F.col("private") + F.col("rank") <= F.col("reach") + 1).select("signature", "node", "private")
+    return ranked.where(F.col("private") + F.col("rank") <= F.col("reach") + 1).select("signature", "node")
 
 
-def _homes(entries: DataFrame) -> DataFrame:
-    """Each set that shares a bucket, with its ``home`` and ``signatures``. The least peculiar set leads a bucket."""
-    buckets = entries.groupBy("signature").agg(
-        F.count("*").alias("members"), F.min(F.struct("private", "node"))["node"].alias("leader")
+def _elements(batches: Batches) -> Batches:
+    for batch in slices(batches, column="shingles"):
+        shingles = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64)
+        yield pa.record_batch([shingles, np.repeat(batch["node"], batch["n_shingles"])], ["shingle", "node"])
+
+
+def _traits(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """How ``typical`` each set's shingles are, and its ``excess`` and ``tier`` by those that no other set has.
+
+    The excess is how far these go beyond the set's part of the allowed difference, so two sets can link only if their
+    excesses add up to 0 or less. Sets of one tier have about the same share of them.
+    """
+    elements = sets.select("node", "n_shingles", "shingles").mapInArrow(_elements, "shingle long, node long")
+    counted = join_summary(elements, elements.groupBy("shingle").count(), ["shingle"])
+    own, size, (common, whole) = F.count_if(F.col("count") == 1), F.count("*"), similarity.threshold.as_integer_ratio()
+    return counted.groupBy("node").agg(
+        size.alias("n_shingles"),
+        F.avg("count").alias("typical"),
+        (own * (whole + common) - size * (whole - common)).alias("excess"),
+        F.floor(_TIERS * own / size).alias("tier"),
     )
+
+
+def _leaders(entries: DataFrame, traits: DataFrame) -> DataFrame:
+    """Per set and band, its shared ``signatures`` and the ``leader`` of its largest bucket: the most typical member."""
+    leader = F.max_by("node", F.struct("typical", "node")).alias("leader")
+    buckets = entries.join(traits, "node").groupBy("signature").agg(F.count("*").alias("members"), leader)
     joined = join_summary(entries, buckets.where(F.col("members") > 1), ["signature"])
-    home = F.max_by("leader", F.struct("members", "signature"))
-    return joined.groupBy("node").agg(home.alias("home"), F.collect_list("signature").alias("signatures"))
+    bands = joined.groupBy("node", F.col("signature").bitwiseAND(BAND_MASK)).agg(
+        F.max(F.struct("members", "leader")).alias("largest"), F.collect_list("signature").alias("signatures")
+    )
+    return bands.select("node", "largest.*", "signatures")
+
+
+def _homes(leaders: DataFrame, links: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each set's traits, ``signatures`` and ``home``. If it ``links`` with a leader, it settles there.
+
+    Only a much larger bucket in another band outweighs that. Its members would otherwise scatter over many homes.
+    """
+    settled = (F.col("node") == F.col("leader")) | F.col("jaccard").isNotNull()
+    offers = leaders.join(links.toDF("node", "leader", "jaccard"), ["node", "leader"], "left")
+    pull = (F.col("members") * F.when(settled, _PULL_OF_A_LINK).otherwise(1)).alias("pull")
+    choices = offers.groupBy("node").agg(
+        F.max(F.struct(pull, settled.alias("settled"), "leader")).alias("choice"),
+        F.flatten(F.collect_list("signatures")).alias("signatures"),
+    )
+    tier = F.when(F.col("choice.settled"), _SETTLED).otherwise(F.col("tier"))
+    return choices.join(traits, "node").withColumns({"home": F.col("choice.leader"), "tier": tier}).drop("choice")
 
 
 def _neighbours(homes: DataFrame) -> DataFrame:
@@ -116,27 +158,28 @@ def _compare(tiles: DataFrame, cells: DataFrame, similarity: Similarity, spannin
     return loaded.select("left", "right").mapInArrow(compare, "source long, target long, jaccard double")
 
 
-def _leader_links(sets: DataFrame, homes: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links of sets with their leaders, and of neighbouring leaders with each other."""
-    pairs = neighbours.union(homes.select("node", "home")).where(F.col("source") != F.col("target")).distinct()
-    return _compare(pairs, sets.select("node", F.array(F.struct("node", "shingles"))), similarity, spanning=False)
+def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links among ``pairs`` of nodes."""
+    proper = pairs.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
+    return _compare(proper, sets.select("node", F.array(F.struct("node", "shingles"))), similarity, spanning=False)
 
 
 def _cell(ward: Column, part: Column) -> Column:
-    return record(home=ward["home"], settled=ward["settled"], part=part.cast("long"))
+    return record(home=ward["home"], tier=ward["tier"], part=part.cast("long"))
 
 
 def _tiles(neighbours: DataFrame, wards: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs of cells to compare: all those of neighbouring homes, unless ``known`` links connect them already."""
+    """The pairs of cells in neighbouring homes that may hold a link, unless ``known`` links connect them already."""
     left, right = F.col("left"), F.col("right")
-    by_home = wards.select("home", F.struct("home", "settled", "parts"))
+    by_home = wards.select("home", F.struct("*"))
     pairs = (
         neighbours.join(known, ["source", "target"], "left")
         .join(by_home.toDF("source", "left"), "source")
         .join(by_home.toDF("target", "right"), "target")
     )
     leaders_linked = (F.col("source") == F.col("target")) | F.col("jaccard").isNotNull()
-    undecided = pairs.where(~(left["settled"] & right["settled"] & leaders_linked))
+    connected = (left["tier"] == _SETTLED) & (right["tier"] == _SETTLED) & leaders_linked
+    undecided = pairs.where(~connected & (left["excess"] + right["excess"] <= 0))
 
     def cells_of(ward: Column) -> Column:
         return F.explode(F.transform(F.sequence(F.lit(0), ward["parts"] - 1), lambda part: _cell(ward, part)))
@@ -150,21 +193,26 @@ def join_sets(sets: DataFrame, similarity: Similarity, spanning: bool, cell_shin
 
     If ``spanning``, these are enough links to connect whatever all links connect. Otherwise each link comes once.
     """
+
+    def shortcuts(pairs: DataFrame) -> DataFrame:
+        return corpus.store(_verify(pairs.where(F.lit(spanning)), sets, similarity))
+
     entries = corpus.store(_bucket_entries(sets, similarity))
-    homes = corpus.store(_homes(entries))
+    traits = corpus.store(_traits(sets.join(entries.select("node").distinct(), "node"), similarity))
+    leaders = corpus.store(_leaders(entries, traits))
+    with_leaders = shortcuts(leaders.select("node", "leader"))
+    homes = corpus.store(_homes(leaders, with_leaders, traits))
     neighbours = corpus.store(_neighbours(homes))
-    known = corpus.store(_leader_links(sets, homes, neighbours, similarity).where(F.lit(spanning)))
+    between_leaders = shortcuts(neighbours)
 
-    # A home has two wards: the settled sets, which are known to link with the leader, and the others.
-    settled = (F.col("node") == F.col("home")) | F.col("jaccard").isNotNull()
-    members = homes.join(known.toDF("node", "home", "jaccard"), ["node", "home"], "left")
-    members = members.select("node", "home", settled.alias("settled")).join(sets, "node")
+    # A ward is one tier of one home.
     parts = F.least(F.count("*"), F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / cell_shingles))
-    wards = corpus.store(members.groupBy("home", "settled").agg(parts.alias("parts")))
-    cell = _cell(F.struct("home", "settled"), F.pmod(F.xxhash64("node"), "parts")).alias("cell")
-    placed = members.join(wards, ["home", "settled"])
+    wards = corpus.store(homes.groupBy("home", "tier").agg(parts.alias("parts"), F.min("excess").alias("excess")))
+    cell = _cell(F.struct("home", "tier"), F.pmod(F.xxhash64("node"), "parts")).alias("cell")
+    placed = homes.join(wards, ["home", "tier"]).join(sets.select("node", "shingles"), "node")
     cells = corpus.store(placed.groupBy(cell).agg(F.collect_list(F.struct("node", "shingles")).alias("members")))
 
-    links = corpus.store(known.union(_compare(_tiles(neighbours, wards, known), cells, similarity, spanning)))
-    release(entries, homes, neighbours, known, wards, cells)
+    others = _compare(_tiles(neighbours, wards, between_leaders), cells, similarity, spanning)
+    links = corpus.store(with_leaders.union(between_leaders).union(others))
+    release(entries, traits, leaders, with_leaders, homes, neighbours, between_leaders, wards, cells)
     return links
