@@ -1,12 +1,32 @@
 """Each stage's decisions take effect, from raw documents to token ids."""
 
 from collections import Counter
+from unittest.mock import patch
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, corpus, edited, prose
+from tweetlens.support.scratch import materialize
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Before every step that is stored, all shuffle files and cached blocks vanish."""
+    context = spark.sparkContext._jsc
+
+    def store_after_loss(rows):
+        blocks, shuffles = context.sc().env().blockManager(), context.sc().env().mapOutputTracker()
+        shuffles.removeOutputsOnExecutor(blocks.blockManagerId().executorId())
+        for cached in context.getPersistentRDDs():
+            blocks.removeRdd(cached)
+        return materialize(rows)
+
+    with patch("tweetlens.llm.corpus.materialize", store_after_loss):
+        yield
 
 
-def test_stages(spark, tmp_path):
+def test_stages(spark, tmp_path, losing_executors):
     clean = [(at, prose(at, 80), "aa", f"source{at % 4}") for at in range(60)]
     planted = [(100, "too short"), (101, "spam " * 50), (102, clean[0][1]), (103, edited(clean[1][1], 1, 1))]
     documents = docs = corpus(spark, [*clean, *planted, *ODD_ROWS])

@@ -6,23 +6,28 @@ from pyspark.sql import functions as F
 from tweetlens.llm import corpus
 from tweetlens.llm.text_index import TextIndex
 from tweetlens.support.distribution import join_summary
+from tweetlens.support.filesystem import Files
 from tweetlens.support.scratch import new_workspace
 
 
 def find_copies(documents: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``key``.
 
-    Of equal texts, the row with the largest id stays. The documents are added to ``index``, by default a new one in
-    the shared folder. Pass the same index for each delivery, and groups also count the earlier deliveries.
+    Of equal texts, the row with the largest id stays. The documents are added to ``index``, by default a temporary
+    one. Pass the same index for each delivery, and groups also count the earlier deliveries.
 
     A null text equals the empty one, and a long one is compared whole. A null id loses to any other. If several rows
     share the text and the largest id, exactly one of them is kept. Further columns are ignored, and an empty table
     gives no rows.
     """
-    spark = documents.sparkSession
-    index = index or TextIndex(spark, new_workspace(spark, "text-index"))
-    index.add(documents)
+    if index is None:
+        spark = documents.sparkSession
+        folder = new_workspace(spark, "text-index")
+        copies = find_copies(documents, TextIndex(spark, folder))
+        Files(spark).remove_scratch_folder(folder)
+        return copies
 
+    index.add(documents)
     rows = documents.select(corpus.document_key(), corpus.text_bytes(), F.sha2(corpus.text(), 256).alias("text_sha256"))
     # Stored, the row numbers stay the same for both of their uses below.
     members = corpus.store(index.look_up(rows).withColumn("row", F.monotonically_increasing_id()))
