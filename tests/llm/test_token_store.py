@@ -13,6 +13,7 @@ from tweetlens.llm.byte_pairs import BatchEncoder
 from tweetlens.llm.token_store import TokenStore
 
 FRAGMENTS = [" ", " ", "\n", "\r", "\t", "\x1c", "\x85", " ", "　", "the", "'s", "é", "1", "😀", "<|endoftext|>"]
+FRAGMENTS += ["'", "l", "'ll", ",", "...", "|", "_"]
 
 
 @pytest.fixture(scope="module")

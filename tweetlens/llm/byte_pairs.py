@@ -1,5 +1,6 @@
 """Apply a byte-level BPE tokenizer of the ``tokenizers`` library to batches of texts."""
 
+import string
 from itertools import chain, islice
 
 import numpy as np
@@ -39,6 +40,8 @@ class BatchEncoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._word_by_word = _works_word_by_word(self._tokenizer)
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._punctuation = bytes(ord(mark) for mark in string.punctuation if mark not in added)
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, *texts: bytes) -> list[int]:
@@ -58,7 +61,7 @@ class BatchEncoder:
         """The ids of each text, which must be valid UTF-8, without special tokens."""
         if not self._word_by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
-        words = chunks.cut(texts)
+        words = chunks.cut(texts, self._punctuation)
         numbered = words.flatten().dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         remembered = list(map(self._known.get, distinct))

@@ -1,5 +1,7 @@
 """Cut texts into chunks that no token can span, and put the chunks' ids back together."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,10 +14,15 @@ _TWO_BYTE_LEAD = 0xC2
 _THREE_BYTE_LEADS = (0xE1, 0xE2, 0xE3)
 
 
-def cut(texts: pa.BinaryArray) -> pa.ListArray:
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[data]
+
+
+def cut(texts: pa.BinaryArray, punctuation: bytes = b"") -> pa.ListArray:
     """The chunks of each text, which together are the text: each a word with the white space before it.
 
     A cut is made before a space or line feed, and only where the character before that is surely no white space.
+    Any ``punctuation`` that follows an ASCII letter is cut off too.
     """
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
@@ -26,6 +33,9 @@ def cut(texts: pa.BinaryArray) -> pa.ListArray:
     one_back, two_back, three_back = (data.take(blanks - step, mode="clip") for step in (1, 2, 3))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = (one_back > _SPACE) & (two_back != _TWO_BYTE_LEAD) & ~np.isin(three_back, _THREE_BYTE_LEADS)
+    if punctuation:
+        marks = np.flatnonzero(_among(data, punctuation))
+        is_cut[marks] = _among(data.take(marks - 1, mode="clip"), string.ascii_letters.encode())
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
