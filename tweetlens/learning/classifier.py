@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions.sentiment import threshold_label, words
@@ -21,10 +21,9 @@ from tweetlens.support.session import concurrently
 # One labelled tweet in this many is held out, chosen by its id so that the choice is the same in every run.
 HOLD_OUT_ONE_IN = 5
 
-_SIGNALS = ("neg", "pos", "compound", "intensity")
-
-# The lexicon scores are few and known to matter. Scaling them up spares them most of the penalty meant for words.
-_SIGNAL_SCALE = 4.0
+# A lexicon score enters as one marker for each step of this many that it reaches. The scores are known to matter, and
+# sharing their weight among several markers spares them most of the penalty meant for words.
+_SCORE_STEPS = 16
 
 
 @dataclass(frozen=True)
@@ -37,25 +36,29 @@ class Setting:
     """Words are hashed to this many features, which bounds the model without dropping any."""
 
 
+def _markers(name: str, score: Column) -> Column:
+    """No word holds a space, so none equals a marker. A negative score has none."""
+    steps = F.round(F.greatest(score, F.lit(0.0)) * _SCORE_STEPS).cast("int")
+    return F.slice(F.lit([f"{name} {step}" for step in range(_SCORE_STEPS)]), 1, steps)
+
+
 def prepare(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """Clean ``text`` and add what a model reads: its ``words``, its ``scores`` and the signals drawn from those."""
-    scored = with_scores(clean_text(raw, lookups), lookups)
-    signals = [F.col("scores.neg"), F.col("scores.pos"), F.col("scores.compound"), F.abs("scores.compound")]
-    scaled = {name: _SIGNAL_SCALE * signal for name, signal in zip(_SIGNALS, signals)}
-    return scored.withColumns({"words": words(F.col("text")), **scaled})
+    """Clean ``text`` and add its lexicon ``scores`` and the ``terms`` that a model reads: words and score markers."""
+    scores = F.col("scores")
+    signals = {"neg": scores["neg"], "pos": scores["pos"], "up": scores["compound"], "down": -scores["compound"]}
+    terms = F.concat(words(F.col("text")), *(_markers(name, signal) for name, signal in signals.items()))
+    return with_scores(clean_text(raw, lookups), lookups).withColumn("terms", terms)
 
 
 def fit(prepared: DataFrame, setting: Setting = Setting()) -> PipelineModel:
     """Fit a pipeline to prepared rows with a ``label``."""
     target = (F.array_position(F.lit(list(LABELS)), F.col("label")) - 1).alias("target")
     # Add-one smoothing: a featureless example of each label keeps all three possible in any training set.
-    blank = [F.array().cast("array<string>"), *(F.lit(0.0) for _ in _SIGNALS)]
-    prior = prepared.sparkSession.range(len(LABELS), numPartitions=1).select("id", *blank)
-    training = prepared.select(target, "words", *_SIGNALS).union(prior)
+    prior = prepared.sparkSession.range(len(LABELS), numPartitions=1).select("id", F.array().cast("array<string>"))
+    training = prepared.select(target, "terms").union(prior)
     penalty = setting.penalty / training.count()
     stages = [
-        HashingTF(inputCol="words", outputCol="bag", binary=True, numFeatures=setting.word_features),
-        VectorAssembler(inputCols=[*_SIGNALS, "bag"], outputCol="features"),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=setting.word_features),
         LogisticRegression(labelCol="target", regParam=penalty, maxIter=setting.iterations, standardization=False),
     ]
     return Pipeline(stages=stages).fit(training)
