@@ -74,7 +74,7 @@ def _traits(sets: DataFrame, similarity: Similarity) -> DataFrame:
     The excess is how far these go beyond the set's part of the allowed difference, so two sets can link only if their
     excesses add up to 0 or less. Sets of one tier have about the same share of them.
     """
-    elements = sets.select("node", "n_shingles", "shingles").mapInArrow(_elements, "shingle long, node long")
+    elements = sets.mapInArrow(_elements, "shingle long, node long")
     counted = join_summary(elements, elements.groupBy("shingle").count(), ["shingle"])
     own, size, (common, whole) = F.count_if(F.col("count") == 1), F.count("*"), similarity.threshold.as_integer_ratio()
     return counted.groupBy("node").agg(
@@ -193,12 +193,14 @@ def join_sets(sets: DataFrame, similarity: Similarity, spanning: bool, cell_shin
 
     If ``spanning``, these are enough links to connect whatever all links connect. Otherwise each link comes once.
     """
+    entries = corpus.store(_bucket_entries(sets, similarity))
+    entrants = entries.select("node").distinct()
+    entered = corpus.store(sets.select("node", "n_shingles", "shingles").join(entrants, "node"))
 
     def shortcuts(pairs: DataFrame) -> DataFrame:
-        return corpus.store(_verify(pairs.where(F.lit(spanning)), sets, similarity))
+        return corpus.store(_verify(pairs.where(F.lit(spanning)), entered, similarity))
 
-    entries = corpus.store(_bucket_entries(sets, similarity))
-    traits = corpus.store(_traits(sets.join(entries.select("node").distinct(), "node"), similarity))
+    traits = corpus.store(_traits(entered, similarity))
     leaders = corpus.store(_leaders(entries, traits))
     with_leaders = shortcuts(leaders.select("node", "leader"))
     homes = corpus.store(_homes(leaders, with_leaders, traits))
@@ -209,10 +211,10 @@ def join_sets(sets: DataFrame, similarity: Similarity, spanning: bool, cell_shin
     parts = F.least(F.count("*"), F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / cell_shingles))
     wards = corpus.store(homes.groupBy("home", "tier").agg(parts.alias("parts"), F.min("excess").alias("excess")))
     cell = _cell(F.struct("home", "tier"), F.pmod(F.xxhash64("node"), "parts")).alias("cell")
-    placed = homes.join(wards, ["home", "tier"]).join(sets.select("node", "shingles"), "node")
+    placed = homes.join(wards, ["home", "tier"]).join(entered.select("node", "shingles"), "node")
     cells = corpus.store(placed.groupBy(cell).agg(F.collect_list(F.struct("node", "shingles")).alias("members")))
 
     others = _compare(_tiles(neighbours, wards, between_leaders), cells, similarity, spanning)
     links = corpus.store(with_leaders.union(between_leaders).union(others))
-    release(entries, traits, leaders, with_leaders, homes, neighbours, between_leaders, wards, cells)
+    release(entries, entered, traits, leaders, with_leaders, homes, neighbours, between_leaders, wards, cells)
     return links
