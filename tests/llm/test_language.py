@@ -12,6 +12,7 @@ from tweetlens.support.session import small_table
 
 COUNTS = "lang string, gram string, occurrences long"
 LANGUAGES = sorted(ALPHABETS)
+EXAMPLES = [(at, prose(at, 5 + at % 90, LANGUAGES[at % 3]), LANGUAGES[at % 3]) for at in range(900)] + ODD_ROWS
 TRAINING_TEXT = f"  {prose(1, 60)} "
 TRIGRAMS = Counter(TRAINING_TEXT[at : at + 3] for at in range(len(TRAINING_TEXT) - 2))
 
@@ -30,31 +31,30 @@ def probability_by_hand(gram):
     return (max(counts[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers)
 
 
-def trigram_model(spark, max_grams):
-    rows = [("aa", *entry) for entry in TRIGRAMS.items()]
-    counts = small_table(spark, rows, COUNTS)
-    return kneser_ney.estimate(counts, 3, max_grams)["aa"]
+def trigram_models(spark, broadcast_grams, **scales):
+    rows = [(lang, gram, count * scale) for lang, scale in scales.items() for gram, count in TRIGRAMS.items()]
+    return kneser_ney.CharacterModels.estimate(small_table(spark, rows, COUNTS), 3, broadcast_grams)
 
 
-def test_cross_entropy_matches_the_textbook(spark):
-    texts = [f"  {prose(2, 30)} ", f"  {prose(3, 10, 'cc')} "]
+@pytest.mark.parametrize("broadcast_grams", [10_000, 40, 0])
+def test_cross_entropy_matches_the_textbook_however_little_is_broadcast(spark, broadcast_grams):
+    texts = [f"  {prose(2, 30)} ", f"  {prose(3, 10, 'cc')} ", "   ", "  th𝔞 "]
     bits = [[-np.log2(probability_by_hand(text[at : at + 3])) for at in range(len(text) - 2)] for text in texts]
-    entropies = kneser_ney.cross_entropies([trigram_model(spark, 10_000)], texts, 3)
-    assert entropies.ravel() == pytest.approx([np.mean(costs) for costs in bits])
+    table = small_table(spark, list(enumerate(texts)), "number long, text string")
+    measured = trigram_models(spark, broadcast_grams, aa=1).cross_entropies(table).orderBy("number").collect()
+    assert [row.entropies[0] for row in measured] == pytest.approx([np.mean(costs) for costs in bits])
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    model = trigram_model(spark, 40)
+def test_the_broadcast_part_is_bounded_and_sums_to_one(spark):
+    (model,), _ = trigram_models(spark, 40, aa=1).frequent.value
     assert 0 < len(model[0][0]) <= 40
     grams = np.array([[ord("t"), ord("h"), point] for point in range(kneser_ney.ALPHABET_SIZE)], np.uint32)
     assert kneser_ney.probabilities(model, grams).sum() == pytest.approx(1)
 
 
-def test_pruning_spares_a_rare_language(spark):
-    scales = {"aa": 10**6, "bb": 1}
-    rows = [(lang, gram, count * scale) for lang, scale in scales.items() for gram, count in TRIGRAMS.items()]
-    models = kneser_ney.estimate(small_table(spark, rows, COUNTS), 3, max_grams=40)
-    assert models["aa"][0][0].tolist() == models["bb"][0][0].tolist()
+def test_a_small_language_has_its_share_of_the_broadcast(spark):
+    (large, small), _ = trigram_models(spark, 40, aa=10**6, bb=1).frequent.value
+    assert large[0][0].tolist() == small[0][0].tolist() != []
 
 
 def test_no_gram_is_lost_between_stretches():
@@ -65,8 +65,28 @@ def test_no_gram_is_lost_between_stretches():
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(at, prose(at, 5 + at % 90, LANGUAGES[at % 3]), LANGUAGES[at % 3]) for at in range(900)]
-    return LanguageIdentifier.fit(corpus(spark, rows + ODD_ROWS))
+    return LanguageIdentifier.fit(corpus(spark, EXAMPLES))
+
+
+def test_joined_contexts_give_the_same_entropies_in_every_language(spark, identifier):
+    sparing = LanguageIdentifier.fit(corpus(spark, EXAMPLES), broadcast_grams=300)
+    texts = [f"   {prose(at, 300_000 if at == 4 else 9, LANGUAGES[at % 3])} " for at in range(12)]
+    table = small_table(spark, list(enumerate(texts)), "number long, text string")
+    joined, broadcast = (
+        np.array([row.entropies for row in fitted.models.cross_entropies(table).orderBy("number").collect()])
+        for fitted in (sparing, identifier)
+    )
+    assert identifier.models.rare.isEmpty() and not sparing.models.rare.isEmpty()
+    assert joined == pytest.approx(broadcast)
+    assert sparing.max_deviation == pytest.approx(identifier.max_deviation)
+
+
+def test_the_texts_that_calibrate_are_learned_from_too(spark):
+    letters = [chr(0x4E00 + at) for at in range(100)]
+    fitted = LanguageIdentifier.fit(corpus(spark, [(at, letter, "zh") for at, letter in enumerate(letters)]))
+    (model,), _ = fitted.models.frequent.value
+    assert fitted.max_deviation is not None
+    assert len(set(kneser_ney.probabilities(model, np.array([[ord(letter)] for letter in letters], np.uint32)))) == 1
 
 
 def test_known_languages_are_named_and_others_rejected(spark, identifier):

@@ -1,15 +1,25 @@
-"""Interpolated Kneser-Ney character models (Chen and Goodman, 1999): estimated by Spark, held in sorted hash arrays."""
+"""Interpolated Kneser-Ney character models (Chen and Goodman, 1999): estimated by Spark, held in sorted hash arrays.
+
+Nothing is pruned. The frequent contexts are broadcast, within a fixed size, and settle nearly every character in the
+task that read it. A context is never more frequent than its own ending, so the rare ones only continue the
+interpolation where the frequent ones stop. They stay in a table, and are joined with the n-grams that may need them.
+"""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlens.llm import corpus
-from tweetlens.llm.arrays import offsets
+from tweetlens.llm.arrays import Batches, as_lists, offsets, slices
+from tweetlens.support.distribution import join_summary
 from tweetlens.support.scratch import release
 
 # Sorted 64-bit hashes, and a value for each.
@@ -24,6 +34,7 @@ ALPHABET_SIZE = 150_000
 _DISCOUNT_RANGE = (0.1, 0.9)
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STRETCH = 1 << 20
+_LEAST_LEFT_OVER = float(np.finfo(float).eps)
 
 
 def hash_grams(grams: np.ndarray) -> np.ndarray:
@@ -35,10 +46,18 @@ def hash_grams(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _code_points(texts: Sequence[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
+def spelled(grams: np.ndarray) -> np.ndarray:
+    """Each row of code points as a string."""
+    return np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel()
+
+
 def stretches(texts: Sequence[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """All n-grams of ``texts``, a million at a time: the distinct ones, and each occurrence's n-gram and text."""
-    stream = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    bounds = offsets([len(text) for text in texts])
+    stream, bounds = _code_points(texts), offsets([len(text) for text in texts])
     for start in range(0, len(stream) - order + 1, _STRETCH):
         stop = start + _STRETCH + order - 1
         grams = sliding_window_view(stream[start:stop], order)
@@ -51,9 +70,10 @@ def stretches(texts: Sequence[str], order: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _discounted(counts: DataFrame, order: int) -> DataFrame:
-    """Each n-gram of any order with its relative ``frequency`` and its discounted ``probability`` in its context.
+    """Each n-gram of any order with its discounted ``probability`` in its ``context``, and that one's ``frequency``.
 
-    The longest n-grams count occurrences. Shorter ones count the different characters that they follow.
+    The longest n-grams count occurrences. Shorter ones count the different characters that they follow. The frequency
+    is the context's share in the language that uses it most, so the contexts of a small language rank as high as any.
     """
     size = F.col("size")
     suffixes = counts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order))))
@@ -65,42 +85,48 @@ def _discounted(counts: DataFrame, order: int) -> DataFrame:
     once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
     least, most = (F.lit(bound) for bound in _DISCOUNT_RANGE)
     discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), least), most).alias("discount")
-    context_total = F.sum("count").over(Window.partitionBy("lang", F.left("gram", size - 1)))
-    probability = ((F.col("count") - F.col("discount")) / context_total).alias("probability")
     orders = grams.groupBy("lang", "size").agg(discount, F.sum("occurrences").alias("total"))
-    frequency = (F.col("occurrences") / F.col("total")).alias("frequency")
-    return grams.join(orders, ["lang", "size"]).select("lang", "size", "gram", frequency, probability)
+    everywhere, in_language = Window.partitionBy("context"), Window.partitionBy("context", "lang")
+    estimates = grams.join(orders, ["lang", "size"]).withColumn("context", F.left("gram", size - 1))
+    estimates = estimates.withColumns(
+        {
+            "probability": (F.col("count") - F.col("discount")) / F.sum("count").over(in_language),
+            "share": F.sum("occurrences").over(in_language) / F.col("total"),
+        }
+    )
+    frequency = F.max("share").over(everywhere).alias("frequency")
+    return estimates.select("lang", "size", "gram", "context", "probability", frequency)
 
 
 def _as_arrays(grams: pd.DataFrame) -> Model:
-    """A context leaves whatever its n-grams do not take, so the model sums to 1 even if some were pruned."""
-    keys, contexts, probabilities = [], [], []
-    for size, rows in grams.groupby("size"):
-        points = np.frombuffer("".join(rows["gram"]).encode("utf-32-le"), np.uint32).reshape(-1, size)
-        keys.append(hash_grams(points))
-        contexts.append(hash_grams(points[:, :-1]))
-        probabilities.append(rows["probability"].to_numpy())
-    ascending = np.argsort(np.concatenate(keys))
-    keys, contexts, probabilities = (np.concatenate(parts)[ascending] for parts in (keys, contexts, probabilities))
-    context_keys, context_of = np.unique(contexts, return_inverse=True)
-    left_over = (1 - np.bincount(context_of, probabilities)).clip(min=np.finfo(float).eps)
-    return (keys, probabilities), (context_keys, left_over)
-
-
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
-    """A model for each ``lang`` from the ``occurrences`` of each ``gram`` of ``order`` characters.
-
-    All counts enter the estimate. The models then hold ``max_grams`` n-grams between them at most: those most
-    frequent within their own language, so that a rare language is not pruned away.
-    """
-    grams = corpus.store(_discounted(counts, order))
-    kept = corpus.most_frequent(grams, "frequency", F.lit(1), max_grams).toArrow().to_pandas()
-    release(grams)
-    return {language: _as_arrays(rows) for language, rows in kept.groupby("lang")}
+    """A context leaves whatever its n-grams do not take."""
+    keys, contexts = np.empty((2, len(grams)), np.uint64)
+    for size, at in grams.groupby("size").indices.items():
+        points = _code_points(grams["gram"].iloc[at].tolist()).reshape(-1, size)
+        keys[at], contexts[at] = hash_grams(points), hash_grams(points[:, :-1])
+    ascending, discounted = np.argsort(keys), grams["probability"].to_numpy()
+    context_keys, context_of = np.unique(contexts[ascending], return_inverse=True)
+    left_over = (1 - np.bincount(context_of, discounted[ascending])).clip(min=_LEAST_LEFT_OVER)
+    return (keys[ascending], discounted[ascending]), (context_keys, left_over)
+
+
+def _as_table(grams: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """A row for each ``context`` of each ``language``, with the probability of its ``followers`` and the rest."""
+    followers = F.map_from_entries(F.collect_list(F.struct(F.substring("gram", -1, 1), "probability")))
+    left_over = F.greatest(1 - F.sum("probability"), F.lit(_LEAST_LEFT_OVER))
+    contexts = grams.groupBy("context", position_among(languages, F.col("lang")).alias("language"))
+    return contexts.agg(followers.alias("followers"), left_over.alias("left_over"))
+
+
+def position_among(languages: Sequence[str], name: Column) -> Column:
+    """The position of a language from 0, or -1 if it is none of them."""
+    return (F.array_position(F.lit(list(languages)).cast("array<string>"), name) - 1).cast("int")
 
 
 def _look_up(table: HashArray, grams: np.ndarray, default: float) -> np.ndarray:
     (keys, values), wanted = table, hash_grams(grams)
+    if not len(keys):
+        return np.full(len(grams), default)
     at = keys.searchsorted(wanted).clip(max=len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], default)
 
@@ -114,10 +140,98 @@ def probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
     return result
 
 
-def cross_entropies(models: Sequence[Model], texts: Sequence[str], order: int) -> np.ndarray:
-    """Bits per predicted character, with a row for each text and a column for each model."""
-    bits = np.zeros((len(texts), len(models)))
-    for grams, which, owners in stretches(texts, order):
-        for column, model in enumerate(models):
-            bits[:, column] -= np.bincount(owners, np.log2(probabilities(model, grams))[which], len(texts))
-    return bits / np.array([[max(1, len(text) - order + 1)] for text in texts])
+def _is_doubtful(models: Sequence[Model], rare_endings: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether an n-gram may have a rare context: its own ends like one, and is not frequent. 0 is the empty ending."""
+    doubtful = np.isin(grams[:, -2:-1], rare_endings).any(axis=1) | (0 in rare_endings)
+    for _, left_over in models:
+        doubtful[doubtful] = _look_up(left_over, grams[doubtful, :-1], 0) == 0
+    return doubtful
+
+
+def _as_rows(columns: np.ndarray) -> pa.ListArray:
+    return as_lists(np.arange(columns.shape[1] + 1) * len(columns), columns.T.ravel())
+
+
+def _score_texts(frequent: Broadcast, order: int, batches: Batches) -> Batches:
+    """Each text's ``bits`` in each language by the frequent contexts alone, and its ``doubtful`` n-grams."""
+    models, rare_endings = frequent.value
+    for batch in slices(batches):
+        bits, doubts, doubtful = np.zeros((len(models), len(batch))), np.zeros(len(batch), np.int64), []
+        for grams, which, owners in stretches(batch["text"].to_pylist(), order):
+            for total, model in zip(bits, models):
+                total -= np.bincount(owners, np.log2(probabilities(model, grams))[which], len(batch))
+            at = _is_doubtful(models, rare_endings, grams)[which]
+            uses, occurrences = np.unique(owners[at].astype(np.int64) * len(grams) + which[at], return_counts=True)
+            doubts += np.bincount(uses // len(grams), minlength=len(batch))
+            doubtful.append(pa.record_batch({"gram": spelled(grams[uses % len(grams)]), "occurrences": occurrences}))
+        listed = as_lists(offsets(doubts), pa.concat_arrays([part.to_struct_array() for part in doubtful]))
+        yield batch.drop_columns("text").append_column("bits", _as_rows(bits)).append_column("doubtful", listed)
+
+
+def _score_grams(frequent: Broadcast, order: int, batches: Batches) -> Batches:
+    """Each n-gram's ``rough`` probability in each language, by the frequent contexts alone."""
+    models, _ = frequent.value
+    for batch in batches:
+        grams = _code_points(batch["gram"].to_pylist()).reshape(-1, order)
+        yield batch.append_column("rough", _as_rows(np.stack([probabilities(model, grams) for model in models])))
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """A model for each of ``languages``: the ``frequent`` contexts as hash arrays, and the ``rare`` ones as a table."""
+
+    languages: list[str]
+    order: int
+    frequent: Broadcast
+    rare: DataFrame
+
+    @classmethod
+    def estimate(cls, counts: DataFrame, order: int, broadcast_grams: int) -> "CharacterModels":
+        """A model for each ``lang`` from the ``occurrences`` of each ``gram`` of ``order`` characters.
+
+        The frequent contexts have ``broadcast_grams`` n-grams between them at most. No result depends on that bound.
+        """
+        grams = corpus.store(_discounted(counts, order))
+        languages = sorted(language for (language,) in grams.select("lang").distinct().collect())
+        head = corpus.most_frequent(grams.drop("context"), "frequency", F.lit(1), broadcast_grams).toArrow().to_pandas()
+        tail = grams.where(F.col("frequency") < float(head["frequency"].to_numpy().min(initial=np.inf)))
+        rare = corpus.store(_as_table(tail, languages))
+        release(grams)
+
+        rows_of = head.groupby("lang").indices
+        models = [_as_arrays(head.iloc[rows_of.get(language, [])]) for language in languages]
+        rare_endings = rare.select(F.ascii(F.substring("context", -1, 1))).distinct().toArrow()[0].to_numpy()
+        return cls(languages, order, counts.sparkSession.sparkContext.broadcast((models, rare_endings)), rare)
+
+    def _corrections(self, grams: DataFrame) -> DataFrame:
+        """For each ``gram`` and each ``language`` in which it has rare contexts, the ``bits`` that those add."""
+        scored = grams.mapInArrow(partial(_score_grams, self.frequent, self.order), "gram string, rough array<double>")
+        contexts = F.array(*(F.substring("gram", self.order - size, size) for size in range(self.order)))
+        found = scored.select("*", F.posexplode(contexts).alias("size", "context")).join(self.rare, "context")
+        own = F.zeroifnull(F.try_element_at("followers", F.substring("gram", -1, 1))).alias("own")
+        steps = F.sort_array(F.collect_list(F.struct("size", own, "left_over"))).alias("steps")
+        chains = found.groupBy("gram", "language").agg(F.first(F.get("rough", "language")).alias("rough"), steps)
+        exact = F.aggregate("steps", "rough", lambda shorter, step: step["own"] + step["left_over"] * shorter)
+        return chains.select("gram", "language", F.log2(F.col("rough") / exact).alias("bits"))
+
+    def cross_entropies(self, texts: DataFrame) -> DataFrame:
+        """``texts`` with the ``length`` of each in n-grams and its ``entropies`` in bits for each, by language.
+
+        These take the place of the ``text``, which must hold one n-gram at least.
+        """
+        sized = texts.withColumn("length", F.length("text") - self.order + 1)
+        carried = sized.drop("text").schema.toNullable()
+        schema = f"{carried.toDDL()}, bits array<double>, doubtful array<struct<gram: string, occurrences: bigint>>"
+        scored = sized.mapInArrow(partial(_score_texts, self.frequent, self.order), schema)
+        # Stored, the row numbers stay the same for both of their uses below.
+        scored = corpus.store(scored.withColumn("row", F.monotonically_increasing_id()))
+
+        uses = scored.select("row", F.inline("doubtful"))
+        corrected = join_summary(uses, self._corrections(uses.select("gram").distinct()), ["gram"])
+        sums = corrected.groupBy("row", "language").agg(F.sum(F.col("occurrences") * F.col("bits")).alias("bits"))
+        added = sums.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("language", "bits"))).alias("added"))
+
+        def entropy(bits: Column, language: Column) -> Column:
+            return (bits + F.zeroifnull(F.try_element_at("added", language))) / F.col("length")
+
+        return scored.join(added, "row", "left").select(*carried.names, F.transform("bits", entropy).alias("entropies"))

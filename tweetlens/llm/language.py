@@ -1,7 +1,7 @@
 """Identify a text's language as the one whose character model needs the fewest bits per character for it.
 
-A tenth of the labelled texts is kept out of the models. It calibrates the score, and the point beyond which a text is
-so unlike its best language that it is rejected.
+A tenth of the labelled texts is kept out of a first set of models. It calibrates the score, and the point beyond which
+a text is so unlike its best language that it is rejected. The final models then count all labelled texts.
 """
 
 from dataclasses import dataclass, replace
@@ -9,13 +9,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlens.llm import corpus
-from tweetlens.llm.arrays import Batches, as_lists, slices
-from tweetlens.llm.kneser_ney import cross_entropies, estimate, stretches
+from tweetlens.llm.arrays import Batches, slices
+from tweetlens.llm.kneser_ney import CharacterModels, position_among, spelled, stretches
 from tweetlens.support.scratch import release
 
 UNDETERMINED = "und"
@@ -40,15 +39,8 @@ def _count_grams(order: int, batches: Batches) -> Batches:
                 occurrences = np.bincount(which, minlength=len(grams))
                 seen = np.flatnonzero(occurrences)
                 labels = [pa.repeat(value, len(seen)) for value in (language, bool(spared))]
-                spelled = np.ascontiguousarray(grams[seen]).view(f"<U{order}").ravel()
-                yield pa.record_batch([*labels, spelled, occurrences[seen]], ["lang", "spared", "gram", "occurrences"])
-
-
-def _measure(models: Broadcast, order: int, batches: Batches) -> Batches:
-    for batch in slices(batches):
-        bits = cross_entropies(models.value, batch["text"].to_pylist(), order)
-        entropies = as_lists(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel())
-        yield batch.drop_columns("text").append_column("entropies", entropies)
+                columns = [*labels, spelled(grams[seen]), occurrences[seen]]
+                yield pa.record_batch(columns, ["lang", "spared", "gram", "occurrences"])
 
 
 def _log_posterior(entropy: Column, sharpness: float) -> Column:
@@ -60,23 +52,22 @@ def _log_posterior(entropy: Column, sharpness: float) -> Column:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A character model for each of ``languages``, and their calibration."""
+    """A character model for each language, and their calibration."""
 
-    languages: list[str]
-    models: Broadcast
-    order: int
+    models: CharacterModels
     typical_entropies: list[float | None]
     sharpness: float = 1.0
     max_deviation: float | None = None
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, order: int = 4, max_grams: int = 1_000_000, rejection_rate: float = 0.01
+        cls, examples: DataFrame, order: int = 4, broadcast_grams: int = 1_000_000, rejection_rate: float = 0.01
     ) -> "LanguageIdentifier":
         """Learn from the whole ``text`` and the ``lang`` of all rows that have both a language and a letter.
 
-        ``max_grams`` bounds the models that are broadcast, at 32 bytes each. ``rejection_rate`` is the share of texts
-        in a known language that will be rejected. Without texts to calibrate on, none is.
+        ``broadcast_grams`` bounds the part of the models that is broadcast, at 32 bytes each; the rest is joined.
+        ``rejection_rate`` is the share of texts in a known language that will be rejected. Without texts to calibrate
+        on, none is.
         """
         usable = examples.where(F.col("lang").isNotNull() & corpus.text().rlike(r"\p{L}"))
         spared = (F.pmod(F.xxhash64(corpus.text()), _CALIBRATION_FOLDS) == 0).alias("spared")
@@ -87,18 +78,14 @@ class LanguageIdentifier:
         counts = corpus.store(counts.groupBy("lang", "spared", "gram").agg(F.sum("occurrences").alias("occurrences")))
         # A language that has only spared texts must learn from those.
         learning = counts.join(counts.groupBy("lang").agg(F.min("spared").alias("spared")), ["lang", "spared"])
-        models = estimate(learning, order, max_grams)
-        release(counts)
-
-        shared = examples.sparkSession.sparkContext.broadcast(list(models.values()))
-        identifier = cls(list(models), shared, order, [None] * len(models))
-        return identifier._calibrated(usable.where("spared"), rejection_rate) if models else identifier
+        trial, final = (CharacterModels.estimate(rows, order, broadcast_grams) for rows in (learning, counts))
+        identifier = cls(trial, [None] * len(trial.languages))._calibrated(usable.where("spared"), rejection_rate)
+        release(counts, trial.rare)
+        return replace(identifier, models=final)
 
     def _entropies(self, rows: DataFrame, *carried: Column) -> DataFrame:
         """The ``carried`` columns, each text's ``length`` in n-grams, and its ``entropies`` by language."""
-        texts = rows.select(*carried, _letters(self.order)).withColumn("length", F.length("text") - self.order + 1)
-        schema = f"{texts.drop('text').schema.toNullable().toDDL()}, entropies array<double>"
-        return texts.mapInArrow(partial(_measure, self.models, self.order), schema)
+        return self.models.cross_entropies(rows.select(*carried, _letters(self.models.order)))
 
     def _deviation(self, language: Column) -> Column:
         """How far a text's entropy lies above what is typical in a language, allowing more for a shorter text."""
@@ -106,11 +93,11 @@ class LanguageIdentifier:
         return (F.get("entropies", language) - typical) / F.sqrt(1 / F.col("length") + 1 / _SETTLED_LENGTH)
 
     def _calibrated(self, examples: DataFrame, rejection_rate: float) -> "LanguageIdentifier":
-        truth = (F.array_position(F.lit(self.languages), F.col("lang")) - 1).cast("int").alias("truth")
-        measured = corpus.store(self._entropies(examples, truth).where(F.col("truth") >= 0))
+        languages = self.models.languages
+        measured = corpus.store(self._entropies(examples, position_among(languages, F.col("lang")).alias("truth")))
         own = F.get("entropies", "truth")
         typical = dict(measured.groupBy("truth").agg(F.percentile_approx(own, 0.5)).collect())
-        centred = replace(self, typical_entropies=[typical.get(at) for at in range(len(self.languages))])
+        centred = replace(self, typical_entropies=[typical.get(at) for at in range(len(languages))])
         limit, *likelihoods = measured.agg(
             F.percentile_approx(centred._deviation(F.col("truth")), 1 - rejection_rate),
             *(F.sum(_log_posterior(own, sharpness)) for sharpness in _SHARPNESS_GRID),
@@ -131,7 +118,7 @@ class LanguageIdentifier:
         measured = self._entropies(documents, corpus.doc_id(), corpus.text().rlike(r"\p{L}").alias("has_letter"))
         lowest = F.when(F.col("has_letter"), F.array_min("entropies"))
         best = (F.array_position("entropies", lowest) - 1).cast("int")
-        nearest = F.coalesce(F.get(F.lit(self.languages).cast("array<string>"), best), F.lit(UNDETERMINED))
+        nearest = F.coalesce(F.get(F.lit(self.models.languages).cast("array<string>"), best), F.lit(UNDETERMINED))
         rejected = F.coalesce(self._deviation(best) > F.lit(self.max_deviation), best.isNull())
         return measured.select(
             "doc_id",
