@@ -102,6 +102,27 @@ def test_a_post_is_passed_on_once_however_late_it_returns(spark, tmp_path):
     assert sorted(listed(posts, "text")) == [("another",), ("first",)]
 
 
+def test_a_repeated_batch_neither_loses_nor_doubles_its_posts(spark, tmp_path):
+    def posts(*numbers):
+        return [{"tweetid": number, "tweetcreatedts": at()} for number in numbers]
+
+    job = FirstArrivals(spark, str(tmp_path))
+    with patch("tweetlens.streaming.dedupe.release", fail), pytest.raises(StreamingQueryException, match="Outage"):
+        feed(job, posts(1, 2))
+    assert sorted(listed(feed(job, posts(2, 3)), "tweetid")) == [(1,), (2,), (3,)]
+    assert feed(job, [{"text": "no key"}]).count() == 3
+
+
+def test_deduplication_reads_only_the_weeks_of_its_batch(spark, tmp_path):
+    job = FirstArrivals(spark, str(tmp_path))
+    feed(job, [{"tweetid": 1, "tweetcreatedts": at()}])
+    (stored,) = tmp_path.glob("posts/*/*/*.parquet")
+    # The damage is made up for the test: any attempt to read this week fails.
+    stored.write_bytes(b"unreadable")
+    feed(job, [{"tweetid": 2, "tweetcreatedts": at(days=30)}])
+    assert len(list(tmp_path.glob("posts/*/*/*.parquet"))) == 2
+
+
 def test_labels_match_fetches_in_any_order_of_arrival(spark, any_lookups, tmp_path):
     def batch(fetches, labels):
         records = [{"tweetid": tweet, "extractedts": when, "text": "good"} for tweet, when in fetches]

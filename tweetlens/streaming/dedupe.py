@@ -1,46 +1,54 @@
 """Pass each tweet on once, however often the crawler fetches it."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from tweetlens.functions.dates import WEEK, time_slot
 from tweetlens.operators.prepare import require
-from tweetlens.schema import RAW_SCHEMA
 from tweetlens.streaming.job import StreamJob, read_appended
+from tweetlens.support.filesystem import Files
+from tweetlens.support.scratch import materialize_and_measure, release
 
 
-def _without_nearby_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Within each task, reduce rows with equal ``keys`` to the first of them.
+class FirstArrivals(StreamJob):
+    """Appends the first fetch of each post to the folder ``posts``, under the week of its posting.
 
-    Spark's streaming deduplication shuffles every row to its key's task. This stands in for the partial aggregation
-    it lacks, so that a key on a third of all rows arrives there a few times per task.
+    A repeat may come at any time, so stream state could never be evicted. The output is the job's memory instead: a
+    batch reads the keys of just those weeks that it has posts of. Its own repeats are merged before they are shuffled.
     """
 
-    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(batch.num_rows)})
-            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(groups["row_min"].combine_chunks())
-
-    return rows.mapInArrow(keep_firsts, rows.schema)
-
-
-class FirstArrivals(StreamJob):
-    """Appends the first fetch of each post to a folder. The state holds 16 bytes of key per post, for ever."""
-
     KEY = ["tweetid", "tweetcreatedts"]
+    SCHEMA = "tweetid bigint, tweetcreatedts timestamp, userid bigint, text string, extractedts timestamp"
 
     reads = (*KEY, "userid", "text", "extractedts")
-    has_large_state = True
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.posts = f"{folder}/posts"
+
+    def _passed_before(self, batch_id: int, weeks: list[int]) -> DataFrame:
+        """The keys that earlier batches stored in ``weeks``. An earlier attempt at this batch does not count."""
+        files = Files(self.spark)
+        files.make_folder(self.posts)
+        names = {f"week={week}" for week in weeks}.intersection(files.names_in(self.posts))
+        reader = self.spark.read.schema(f"{self.SCHEMA}, batch bigint").option("basePath", self.posts)
+        stored = reader.parquet(*(f"{self.posts}/{name}" for name in names))
+        return stored.where(F.col("batch") < batch_id).select(self.KEY)
+
+    def _pass_on(self, fetches: DataFrame, batch_id: int) -> None:
+        earliest = fetches.groupBy(self.KEY).agg(F.min(F.struct("extractedts", "userid", "text")).alias("fetch"))
+        week = time_slot(F.col("tweetcreatedts"), WEEK).alias("week")
+        posts, weeks = materialize_and_measure(earliest.select(*self.KEY, "fetch.*", week), F.collect_set("week"))
+        # In this order, a small batch can be broadcast, and the stored keys are then scanned without a shuffle.
+        repeats = self._passed_before(batch_id, weeks).join(posts, self.KEY, "left_semi")
+        new = posts.join(repeats, self.KEY, "left_anti").withColumn("batch", F.lit(batch_id))
+        writer = new.hint("rebalance", "week").write.partitionBy("week", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.posts)
+        release(posts)
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        fetches = _without_nearby_copies(require(raw, *self.KEY).select(*self.reads), self.KEY)
-        return fetches.dropDuplicates(self.KEY).writeStream.format("parquet").option("path", f"{self.folder}/posts")
+        return require(raw, *self.KEY).select(*self.reads).writeStream.foreachBatch(self._pass_on)
 
     def result(self) -> DataFrame:
-        schema = StructType([RAW_SCHEMA[name] for name in self.reads])
-        return read_appended(self.spark, f"{self.folder}/posts", schema)
+        return read_appended(self.spark, self.posts, self.SCHEMA).drop("week")
