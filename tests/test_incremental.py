@@ -81,6 +81,29 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path):
     assert listed(spark.read.parquet(latest.set_aside), "text") == [("no id",)]
 
 
+def test_batches_wait_as_deltas_and_survive_an_interrupted_compaction(spark, tmp_path, monkeypatch):
+    def upsert(batch, *ids):
+        latest.upsert(batch, raw_tweets(spark, [{"tweetid": tweet, "retweetcount": batch} for tweet in ids]))
+
+    def current():
+        return sorted(listed(latest.read(), "tweetid", "retweetcount"))
+
+    monkeypatch.setattr(LatestTweets, "MAX_DELTAS", 2)
+    latest = LatestTweets(spark, str(tmp_path))
+    upsert(5, 1, 2, 2**60)
+    upsert(6, 2)
+    assert not files_under(tmp_path / "tweets")
+    with patch.object(UpdatableTable, "clear", fail), pytest.raises(Outage):
+        upsert(7, 1)
+    assert current() == [(1, 5), (2, 6), (2**60, 5)]
+
+    upsert(7, 1)
+    compacted = files_under(tmp_path / "tweets")
+    upsert(4, 2, 3)
+    assert current() == [(1, 7), (2, 6), (3, 4), (2**60, 5)]
+    assert compacted and files_under(tmp_path / "tweets") == compacted
+
+
 @pytest.mark.parametrize("step", [(UpdatableTable, "_write"), (Ledger, "append")], ids=["before writing", "after it"])
 def test_an_interrupted_update_counts_once_and_spares_other_partitions(spark, tmp_path, step):
     schema = "key int, count bigint"
@@ -105,11 +128,12 @@ def test_an_erased_tweet_leaves_every_file_and_never_returns(spark, tmp_path):
 
     latest, notices = LatestTweets(spark, str(tmp_path)), fetches(1, 1, 2**60, 7, None)
     latest.upsert(1, fetches(1, 2, 2**60))
+    latest.compact()
     latest.upsert(2, fetches(1, 3))
     with patch.object(UpdatableTable, "purge", fail), pytest.raises(Outage):
         latest.erase(1, notices)
     latest.erase(1, notices)
-    in_files = spark.read.parquet(*map(str, files_under(tmp_path / "tweets")))
+    in_files = spark.read.parquet(*map(str, files_under(tmp_path / "tweets") | files_under(tmp_path / "deltas")))
     assert set(listed(in_files, "text")) == {("post 2",), ("post 3",), (None,)}
 
     latest.upsert(3, fetches(1, 4, 7, 2**60))

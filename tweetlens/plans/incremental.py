@@ -1,5 +1,7 @@
 """Add new deliveries to stored tables instead of rebuilding them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,11 @@ def append_new_exports(
 
 
 class LatestTweets:
-    """A stored table with the most recent fetch of every tweet that its author has not deleted."""
+    """A stored table with the most recent fetch of every tweet that its author has not deleted.
+
+    Late fetches scatter every batch over many partitions. A batch is therefore appended as a *delta*, which readers
+    merge in, and the partitions are rewritten only once for several batches.
+    """
 
     SCHEMA = (
         "tweetid bigint, userid bigint, tweetcreatedts timestamp, text string, "
@@ -71,9 +77,13 @@ class LatestTweets:
     # The high bits of a tweet id rise with the time of posting, so a batch of recent tweets falls in few partitions.
     ID_BITS_PER_PARTITION = 48
 
+    # A batch that finds this many deltas compacts the table first.
+    MAX_DELTAS = 8
+
     def __init__(self, spark: SparkSession, folder: str):
         part = F.shiftright("tweetid", self.ID_BITS_PER_PARTITION)
         self._table = UpdatableTable(spark, f"{folder}/tweets", self.SCHEMA, part)
+        self._deltas = UpdatableTable(spark, f"{folder}/deltas", f"{self.SCHEMA}, delta int", F.col("delta"))
         self._erased = UpdatableTable(spark, f"{folder}/erased", "tweetid bigint", part)
         self.set_aside, self.notices_set_aside = f"{folder}/without_id", f"{folder}/notices_without_id"
 
@@ -84,16 +94,29 @@ class LatestTweets:
     def _without_erased(self, tweets: DataFrame, parts: set[int]) -> DataFrame:
         return tweets.join(self._erased.read(parts), "tweetid", "anti")
 
+    def _with_deltas(self, stored: DataFrame, parts: set[int]) -> DataFrame:
+        return self._without_erased(self._winners(stored.unionByName(self._deltas.read().drop("delta"))), parts)
+
+    def _fold_in(self, tweets: DataFrame) -> None:
+        """Rewrite the partitions of ``tweets`` and drop the deltas. A delta that is merged twice does no harm."""
+        parts, name = self._table.parts_of(tweets), uuid.uuid4().hex
+        self._table.rewrite(parts, lambda stored: self._with_deltas(stored, parts), name)
+        self._deltas.clear(name)
+
+    def compact(self) -> None:
+        """Merge the deltas into their partitions, so that readers no longer have to."""
+        self._fold_in(self._deltas.read())
+
     def upsert(self, batch: int, raw: DataFrame) -> None:
         """Merge a numbered batch of fetches. Rows without an id are set aside. Repeating a batch changes nothing."""
+        if self._deltas.has_applied(str(batch)):
+            return
+        if len(self._deltas.parts()) >= self.MAX_DELTAS:
+            self.compact()
         raw.where(F.col("tweetid").isNull()).write.mode("overwrite").parquet(f"{self.set_aside}/batch={batch}")
-        fetches = require(raw, "tweetid").select("tweetid", *self.PRECEDENCE)
-        parts = self._table.parts_of(fetches)
-
-        def update(stored: DataFrame) -> DataFrame:
-            return self._without_erased(self._winners(stored.unionByName(fetches)), parts)
-
-        self._table.rewrite(parts, update, str(batch))
+        fetches, number = require(raw, "tweetid").select("tweetid", *self.PRECEDENCE), len(self._deltas.parts())
+        delta = self._without_erased(fetches, self._table.parts_of(fetches)).withColumn("delta", F.lit(number))
+        self._deltas.rewrite({number}, lambda _: delta, str(batch))
 
     def erase(self, batch: int, notices: DataFrame) -> None:
         """Erase the tweets that a numbered batch of deletion notices names, for good and from all files.
@@ -106,10 +129,13 @@ class LatestTweets:
         ids = require(notices, "tweetid").select("tweetid")
         parts = self._erased.parts_of(ids)
         self._erased.rewrite(parts, lambda known: known.union(ids).distinct(), str(batch))
-        affected = self._table.parts_of(self._table.read(parts).join(ids, "tweetid", "semi"))
-        self._table.rewrite(affected, lambda stored: self._without_erased(stored, affected), f"erase-{batch}")
+        doomed = self._table.read(parts).select("tweetid").join(ids, "tweetid", "semi")
+        self._fold_in(doomed.union(self._deltas.read().select("tweetid")))
         self._table.purge(parts)
+        self._deltas.purge(set(range(self.MAX_DELTAS)))
 
     def read(self) -> DataFrame:
-        """One row per ``tweetid``."""
-        return self._table.read()
+        """One row per ``tweetid``. Partitions that no delta falls in are read without a shuffle."""
+        touched = self._table.parts_of(self._deltas.read())
+        merged = self._with_deltas(self._table.read(touched), touched)
+        return self._table.read(self._table.parts() - touched).unionByName(merged)

@@ -42,7 +42,7 @@ class UpdatableTable:
         return F.col("part").isin([part for part, slot in live.items() if slot == 0]).cast("int")
 
     def parts(self) -> set[int]:
-        """The partitions that were ever written."""
+        """The partitions that were written since the table was last empty."""
         return set(self._live_slots())
 
     def parts_of(self, rows: DataFrame) -> set[int]:
@@ -84,6 +84,11 @@ class UpdatableTable:
         finally:
             changes.unpersist()
 
+    def clear(self, batch: str) -> None:
+        """Empty the table. Its files stay until they are overwritten or purged. A ``batch`` counts once."""
+        if not self.has_applied(batch):
+            self._manifests.append({"batch": batch, "slots": []})
+
     def purge(self, parts: set[int]) -> None:
         """Overwrite the spare slots of ``parts``, so that no file holds their earlier rows any more."""
         if parts:
