@@ -52,3 +52,9 @@ def test_held_out_accuracy_on_the_sample_tables(spark, data_dir):
     recall = dict(labelled.groupBy("quality").agg(F.expr("avg(int(quality = predicted))")).collect())
     assert recall[1] > 0.95
     assert recall[0] > 0.75
+
+
+def test_a_saved_classifier_is_loaded_unchanged(spark, tmp_path):
+    classifier = CompressionClassifier([bytes(range(256)), b""], (0.1, -2.5, 1 / 3))
+    classifier.save(spark, str(tmp_path))
+    assert CompressionClassifier.load(spark, str(tmp_path)) == classifier

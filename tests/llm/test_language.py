@@ -68,8 +68,21 @@ def identifier(spark):
     return LanguageIdentifier.fit(corpus(spark, EXAMPLES))
 
 
-def test_joined_contexts_give_the_same_entropies_in_every_language(spark, identifier):
-    sparing = LanguageIdentifier.fit(corpus(spark, EXAMPLES), broadcast_grams=300)
+@pytest.fixture(scope="module")
+def sparing(spark):
+    return LanguageIdentifier.fit(corpus(spark, EXAMPLES), broadcast_grams=300)
+
+
+def test_a_saved_identifier_answers_alike(spark, sparing, tmp_path):
+    documents = corpus(spark, [(1, prose(1, 2, "bb")), (2, "unheard of"), (3, None)])
+    with pytest.raises(FileNotFoundError):
+        LanguageIdentifier.load(spark, str(tmp_path))
+    sparing.save(str(tmp_path))
+    answers = bag(LanguageIdentifier.load(spark, str(tmp_path)).identify(documents))
+    assert answers == [pytest.approx(row) for row in bag(sparing.identify(documents))]
+
+
+def test_joined_contexts_give_the_same_entropies_in_every_language(spark, identifier, sparing):
     texts = [f"   {prose(at, 300_000 if at == 4 else 9, LANGUAGES[at % 3])} " for at in range(12)]
     table = small_table(spark, list(enumerate(texts)), "number long, text string")
     joined, broadcast = (

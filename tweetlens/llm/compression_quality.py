@@ -6,11 +6,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetlens.llm import corpus
 from tweetlens.llm.arrays import Batches, slices
+from tweetlens.support.filesystem import Files
 from tweetlens.support.scratch import release
 
 DICTIONARY_BYTES = (2 << 10, 64 << 10)
@@ -130,6 +131,19 @@ class CompressionClassifier:
         coefficients = fit_logistic(features, points["label"].to_numpy(), points["weight"].to_numpy())
         return replace(classifier, coefficients=tuple(coefficients))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier in a folder that holds none yet."""
+        note = {"dictionaries": [content.hex() for content in self.dictionaries], "coefficients": self.coefficients}
+        Files(spark).write_note(f"{folder}/classifier.json", note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CompressionClassifier":
+        """The classifier that :meth:`save` stored, in this application or an earlier one."""
+        note = Files(spark).read_note(f"{folder}/classifier.json")
+        if note is None:
+            raise FileNotFoundError(f"{folder} holds no quality classifier.")
+        return cls([bytes.fromhex(content) for content in note["dictionaries"]], tuple(note["coefficients"]))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, its ``score``, the probability of label 1, and what that comes from.
 

@@ -14,13 +14,14 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetlens.llm import corpus
 from tweetlens.llm.arrays import Batches, as_lists, offsets, slices
 from tweetlens.support.distribution import join_summary
 from tweetlens.support.scratch import release
+from tweetlens.support.session import small_table
 
 # Sorted 64-bit hashes, and a value for each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -35,6 +36,7 @@ _DISCOUNT_RANGE = (0.1, 0.9)
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STRETCH = 1 << 20
 _LEAST_LEFT_OVER = float(np.finfo(float).eps)
+_SAVED_ARRAYS = "lang string, grams binary, discounted binary, contexts binary, left_over binary"
 
 
 def hash_grams(grams: np.ndarray) -> np.ndarray:
@@ -200,8 +202,31 @@ class CharacterModels:
 
         rows_of = head.groupby("lang").indices
         models = [_as_arrays(head.iloc[rows_of.get(language, [])]) for language in languages]
+        return cls._assembled(languages, order, models, rare)
+
+    @classmethod
+    def _assembled(cls, languages: list[str], order: int, models: list[Model], rare: DataFrame) -> "CharacterModels":
         rare_endings = rare.select(F.ascii(F.substring("context", -1, 1))).distinct().toArrow()[0].to_numpy()
-        return cls(languages, order, counts.sparkSession.sparkContext.broadcast((models, rare_endings)), rare)
+        return cls(languages, order, rare.sparkSession.sparkContext.broadcast((models, rare_endings)), rare)
+
+    def save(self, folder: str) -> None:
+        """Store the models in a folder that holds none yet."""
+        models, _ = self.frequent.value
+        packed = ([array.tobytes() for table in model for array in table] for model in models)
+        rows = [(language, *arrays) for language, arrays in zip(self.languages, packed)]
+        small_table(self.rare.sparkSession, rows, _SAVED_ARRAYS).write.parquet(f"{folder}/frequent")
+        self.rare.write.parquet(f"{folder}/rare")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, order: int) -> "CharacterModels":
+        """The models of that ``order`` which :meth:`save` stored."""
+
+        def unpacked(keys: bytes, values: bytes) -> HashArray:
+            return np.frombuffer(keys, np.uint64), np.frombuffer(values)
+
+        rows = sorted(spark.read.schema(_SAVED_ARRAYS).parquet(f"{folder}/frequent").collect())
+        models = [(unpacked(row.grams, row.discounted), unpacked(row.contexts, row.left_over)) for row in rows]
+        return cls._assembled([row.lang for row in rows], order, models, spark.read.parquet(f"{folder}/rare"))
 
     def _corrections(self, grams: DataFrame) -> DataFrame:
         """For each ``gram`` and each ``language`` in which it has rare contexts, the ``bits`` that those add."""

@@ -9,12 +9,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.llm import corpus
 from tweetlens.llm.arrays import Batches, slices
 from tweetlens.llm.kneser_ney import CharacterModels, position_among, spelled, stretches
+from tweetlens.support.filesystem import Files
 from tweetlens.support.scratch import release
 
 UNDETERMINED = "und"
@@ -83,6 +84,21 @@ class LanguageIdentifier:
         release(counts, trial.rare)
         return replace(identifier, models=final)
 
+    def save(self, folder: str) -> None:
+        """Store the identifier in a new folder. Its calibration comes last, and so marks it as complete."""
+        self.models.save(folder)
+        calibration = {name: value for name, value in vars(self).items() if name != "models"}
+        note = {"order": self.models.order, "calibration": calibration}
+        Files(self.models.rare.sparkSession).write_note(f"{folder}/identifier.json", note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """The identifier that :meth:`save` stored, in this application or an earlier one."""
+        note = Files(spark).read_note(f"{folder}/identifier.json")
+        if note is None:
+            raise FileNotFoundError(f"{folder} holds no finished language identifier.")
+        return cls(CharacterModels.load(spark, folder, note["order"]), **note["calibration"])
+
     def _entropies(self, rows: DataFrame, *carried: Column) -> DataFrame:
         """The ``carried`` columns, each text's ``length`` in n-grams, and its ``entropies`` by language."""
         return self.models.cross_entropies(rows.select(*carried, _letters(self.models.order)))
