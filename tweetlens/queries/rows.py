@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlens.operators import prepare, quality
+from tweetlens.operators import deletions, prepare, quality
 from tweetlens.queries import sql
 from tweetlens.schema import KEPT_COLUMNS, RAW_SCHEMA
 from tweetlens.sources.lake import DEFAULT_FILES
-from tweetlens.sources.tables import read_table
+from tweetlens.sources.tables import read_lookups, read_table
 from tweetlens.support import distribution
 
 
@@ -88,3 +88,45 @@ CRAWL_DELAYS_SQL = f"""
                        / 3600e6 AS hours
           FROM {sql.dated("tweets")})
     GROUP BY date"""
+
+
+_POST_FATES = f"""(
+    SELECT tweetcreatedts, sentiment, deleted_at
+    FROM {sql.classified("tweets")} LEFT JOIN (
+        SELECT tweetid, min(coalesce(deleted_at, received_at)) AS deleted_at FROM deletion_notices GROUP BY tweetid
+    ) USING (tweetid)
+    WHERE tweetid IS NOT NULL AND tweetcreatedts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tweetid ORDER BY extractedts NULLS FIRST, tweetcreatedts, sentiment) = 1)"""
+
+
+def deletion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's posts their authors deleted, and how erasing them moves the day's net sentiment."""
+    raw, notices = read_table(spark, data_dir, "tweets", spread=True), read_table(spark, data_dir, "deletion_notices")
+    return deletions.deletion_impact(raw, notices, read_lookups(spark, data_dir))
+
+
+DELETION_IMPACT_SQL = f"""
+    SELECT date, count(*) AS posts, count(deleted_at) AS deleted, avg(score) AS net_before,
+           avg(score) FILTER (deleted_at IS NULL) AS net_after
+    FROM (SELECT *, (sentiment = 'POSITIVE')::INT - (sentiment = 'NEGATIVE')::INT AS score
+          FROM {sql.dated(_POST_FATES)})
+    GROUP BY date"""
+
+
+def deletion_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long posts of each sentiment stay up before their authors delete them."""
+    raw, notices = read_table(spark, data_dir, "tweets", spread=True), read_table(spark, data_dir, "deletion_notices")
+    return deletions.deletion_survival(raw, notices, read_lookups(spark, data_dir))
+
+
+DELETION_SURVIVAL_SQL = f"""
+    WITH watched AS (
+        SELECT sentiment, deleted_at, epoch_us(least(deleted_at, known_until)) - epoch_us(tweetcreatedts) AS micros
+        FROM {_POST_FATES}, (SELECT max(received_at) AS known_until FROM deletion_notices)
+        WHERE tweetcreatedts <= known_until),
+    ages AS (
+        SELECT sentiment, greatest(micros, 0) // 86400000000 AS age_days, count(*) AS ends, count(deleted_at) AS deleted
+        FROM watched GROUP BY ALL)
+    SELECT sentiment, age_days, at_risk, deleted,
+           product(1 - deleted / at_risk) OVER (PARTITION BY sentiment ORDER BY age_days) AS survival
+    FROM (SELECT *, sum(ends) OVER (PARTITION BY sentiment ORDER BY age_days DESC)::BIGINT AS at_risk FROM ages)"""
