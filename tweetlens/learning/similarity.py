@@ -1,31 +1,31 @@
 """Find hashtags that mean the same, from the words they are used with.
 
-Each tag is described by the words that are unusually frequent beside it. Comparing all tags would be quadratic, so
-weighted min-hashes of these profiles (Moulton and Jiang, ICDM 2018) propose a bounded number of candidates for every
-tag, and only those are scored, exactly.
+Each tag is described by the words that are unusually frequent beside it. These profiles are dealt into blocks, and the
+blocks are searched in pairs. The result is exact: blocks bound what a task holds at once, never which tags meet. Time
+grows with the square of the number of tags, but a task passes on only its best few neighbours for each.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tweetlens.functions.text import plain_words
+from tweetlens.learning.neighbours import NEIGHBOURS, search_tiles
 from tweetlens.operators.lookup import Lookups
 from tweetlens.operators.ranking import top_per_group
 from tweetlens.operators.tagging import possibly_tagged, with_tags
 from tweetlens.support.distribution import join_summary, rebalance
 from tweetlens.support.scratch import materialize, materialize_and_measure
 
-MIN_HASHES = 32
+# The profiles of a block have about this many words in all.
+BLOCK_WORDS = 1 << 18
 
-# Tags that share a min-hash are compared in cells of about this many.
-CELL_TAGS = 32
-
-# A similarity that rests on this many shared words counts half. Rare tags share a word or two by chance.
-_HALF_TRUST_WORDS = 5
-
-_MAIN_WORDS = 8
+# A shorter profile counts as this many words, which bounds the tags of a block as well.
+_LEAST_PROFILE_WORDS = 32
 
 
 def _profiles(posts: DataFrame) -> DataFrame:
@@ -44,60 +44,27 @@ def _profiles(posts: DataFrame) -> DataFrame:
     return repeated.select("tag", "word", (information * F.sqrt("count")).alias("weight")).where(F.col("weight") > 0)
 
 
-def _cells(profiles: DataFrame) -> DataFrame:
-    """A ``cell`` for each tag and min-hash. A crowded one is split by the next min-hash, and then at random."""
-
-    def drawn_word(seed: int) -> Column:
-        uniform = (F.pmod(F.xxhash64(F.lit(seed), "word"), 1 << 52) + 0.5) / (1 << 52)
-        return F.min_by(F.xxhash64("word"), -F.log(uniform) / F.col("weight") ** 2)
-
-    hashed = profiles.groupBy("tag").agg(F.array(*map(drawn_word, range(MIN_HASHES))).alias("hashes"))
-    entries = hashed.select("tag", "hashes", F.posexplode("hashes").alias("seed", "hash"))
-    next_hash = F.col("hashes")[(F.col("seed") + 1) % MIN_HASHES].alias("next_hash")
-    cells = entries.select("tag", F.xxhash64("seed", "hash").alias("cell"), next_hash)
-    for splitter in ("next_hash", "tag"):
-        cells = materialize(cells)
-        parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_TAGS).alias("parts"))
-        finer = F.xxhash64("cell", F.pmod(F.xxhash64("cell", splitter), "parts"))
-        cells = join_summary(cells, parts, ["cell"]).withColumn("cell", finer).drop("parts")
-    return materialize(cells.select("cell", "tag"))
-
-
-def _candidates(profiles: DataFrame, k: int) -> DataFrame:
-    """For each ``tag``, the tags in its cells and, so that none goes without, those that lead on its own main words."""
-    cells = _cells(profiles)
-    cellmates = cells.join(cells.toDF("cell", "similar_tag"), "cell").drop("cell")
-    leaders = materialize(top_per_group(profiles, ["word"], [F.desc("weight"), "tag"], k + 1))
-    in_common = profiles.join(leaders.where(F.col("rank") == 2), "word", "semi")
-    main_words = top_per_group(in_common, ["tag"], [F.desc("weight"), "word"], _MAIN_WORDS).select("tag", "word")
-    led = main_words.join(leaders.select("word", F.col("tag").alias("similar_tag")), "word").drop("word")
-    return cellmates.unionByName(led).where(F.col("tag") != F.col("similar_tag")).distinct()
-
-
-def _scored(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each candidate's ``similarity``. The words of the shorter profile are looked up in the longer one."""
-    sizes = profiles.groupBy("tag").count().select("tag", F.struct("count", "tag"))
-    for side in ("tag", "similar_tag"):
-        candidates = join_summary(candidates, sizes.toDF(side, f"{side}_size"), [side])
-    ends = {"shorter": F.least("tag_size", "similar_tag_size"), "longer": F.greatest("tag_size", "similar_tag_size")}
-    overlap = (
-        candidates.withColumns({name: size["tag"] for name, size in ends.items()})
-        .join(profiles.toDF("shorter", "word", "weight"), "shorter")
-        .join(profiles.toDF("longer", "word", "other_weight"), ["longer", "word"])
+def _blocks(profiles: DataFrame, block_words: int) -> DataFrame:
+    """All profiles, stored with one row for each block of about ``block_words`` words."""
+    entries = profiles.groupBy("tag").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("entries"))
+    tags, words = materialize_and_measure(
+        entries.select("tag", F.col("entries.word").alias("words"), F.col("entries.weight").alias("weights")),
+        F.sum(F.greatest(F.size("words"), F.lit(_LEAST_PROFILE_WORDS))),
     )
-    trust = F.count("*") / (F.count("*") + _HALF_TRUST_WORDS)
-    # Rounded so that the order in which the products are added cannot change the ranking.
-    cosine = F.round(trust * F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity")
-    return overlap.groupBy("tag", "similar_tag").agg(cosine, F.count("*").alias("shared_words"))
+    count = math.ceil((words or 1) / block_words)
+    dealt = tags.withColumn("block", F.pmod(F.xxhash64("tag"), count)).repartition(count, "block")
+    blocks = dealt.groupBy("block").agg(F.sort_array(F.collect_list(F.struct(*tags.columns))).alias("tags"))
+    return materialize(blocks).select(F.struct("block", "tags"))
 
 
 def similar_hashtags(
-    lake: DataFrame, lookups: Lookups, tracked: Sequence[str] | None = None, k: int = 10
+    lake: DataFrame, lookups: Lookups, tracked: Sequence[str] | None = None, k: int = 10, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """For every ``tag``, or the ``tracked`` ones, the ``k`` candidates with the highest damped cosine ``similarity``.
+    """For every ``tag``, or the ``tracked`` ones, the ``k`` other tags with the highest damped cosine ``similarity``.
 
     A tweet's own hashtags are removed from its words and copies of a tweet count once, so the similarity reflects
-    neither co-occurrence nor retweets.
+    neither co-occurrence nor retweets. Tags whose profiles share no word are not neighbours. The result does not
+    depend on ``block_words``.
     """
     tagged = with_tags(possibly_tagged(lake).select("text", "hashtags").distinct(), lookups)
     posts = tagged.select("tags", F.array_except(plain_words(F.col("text")), "tags").alias("words"))
@@ -106,7 +73,9 @@ def similar_hashtags(
     unit_weight = (F.col("weight") / F.col("length")).alias("weight")
     profiles = materialize(join_summary(weights, lengths, ["tag"]).select("tag", "word", unit_weight))
 
-    candidates = _candidates(profiles, k)
-    if tracked is not None:
-        candidates = candidates.where(F.col("tag").isin(list(tracked)))
-    return top_per_group(_scored(candidates, profiles), ["tag"], [F.desc("similarity"), "similar_tag"], k)
+    offered = _blocks(profiles, block_words)
+    asking = offered if tracked is None else _blocks(profiles.where(F.col("tag").isin(list(tracked))), block_words)
+    # With this hint, tasks read their blocks from storage, so no copy of a block is shuffled or broadcast.
+    tiles = asking.toDF("asking").crossJoin(offered.toDF("offered").hint("shuffle_replicate_nl"))
+    found = tiles.mapInArrow(partial(search_tiles, k), from_arrow_schema(NEIGHBOURS))
+    return top_per_group(found, ["tag"], [F.desc("similarity"), "similar_tag"], k)
