@@ -3,7 +3,7 @@
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -24,6 +24,9 @@ MODIFIERS = {"very": "booster", "barely": "dampener", "not": "negator", "never":
 ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "eacute": "é"}
 LETTERS = {"é": "e", "É": "E", "ß": "ss", "М": "M", "и": "i", "р": "r", "ь": "", "́": ""}
 
+# Makes Spark join small tables the way it joins large ones.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Outage(Exception):
     """Raised on purpose, to stop a job halfway."""
@@ -110,6 +113,14 @@ def plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def metered(spark: SparkSession, metric: str, query: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows of ``query``, and what building and running it added to a task ``metric`` of the local executor."""
+    source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = source.metricRegistry().counter(metric)
+    before = counter.getCount()
+    return listed(query()), counter.getCount() - before
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, with the time at which each was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

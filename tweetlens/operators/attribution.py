@@ -1,6 +1,6 @@
 """Tie each retweet of a second crawl to the post it repeats, although its text may be cut and the handle changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlens.functions.dates import HOUR, seconds_between, time_slot
@@ -18,25 +18,55 @@ _WHOLE = -1
 _KEY = ["author", "cut_at", "digest"]
 
 
+def _stem(text: Column) -> Column:
+    """A hash of the first ``stem_length`` characters. It only narrows the search, so collisions do no harm."""
+    return F.xxhash64(F.left(text, "stem_length"))
+
+
 def _claims(retweets: DataFrame, handles: DataFrame) -> DataFrame:
-    """What each retweet says about its original, once for each ``author`` that ever had the handle it names."""
+    """What each retweet says about its original, once for each ``author`` that ever had the handle it names.
+
+    A cut text also has a ``stem``, for which its length is rounded down to a power of two.
+    """
     quoted = retweeted_text(F.col("text"))
     cut_at = F.when(quoted.endswith(ELLIPSIS), F.length(quoted) - 1)
     shown = digest(F.coalesce(F.left(quoted, cut_at), quoted)).alias("digest")
     handle = F.lower(retweeted_handle(F.col("text"))).alias("handle")
-    parsed = retweets.select("tweetid", "at", handle, F.coalesce(cut_at, F.lit(_WHOLE)).alias("cut_at"), shown)
+    stem_length = F.least(cut_at, F.pow(2, F.length(F.bin(cut_at)) - 1).cast("int"))
+    stemmed = retweets.withColumn("stem_length", stem_length).withColumn("stem", _stem(quoted))
+    length = F.coalesce(cut_at, F.lit(_WHOLE)).alias("cut_at")
+    parsed = stemmed.select("tweetid", "at", handle, length, shown, "stem_length", "stem")
     return join_summary(require(parsed, "digest"), handles, ["handle"]).drop("handle")
 
 
+def _cut_versions(posts: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each post with its ``text`` cut at the lengths, ``cut_at``, of the claims that share its author and a stem.
+
+    A busy author's retweets are cut at nearly every length. Looking up a post's few stems first spares cutting it at
+    all of them.
+    """
+    cuts = require(claims, "stem_length")
+    # Stored, so that the planner knows how small it is before it shuffles the posts.
+    stem_lengths = materialize(cuts.groupBy("author").agg(F.collect_set("stem_length").alias("stem_lengths")))
+    stems = posts.join(stem_lengths, "author").withColumn("stem_length", F.explode("stem_lengths"))
+    # Reaches one character past the longest cut with this stem, which tells whether the post goes on from there.
+    start = F.left("text", F.greatest(2 * F.col("stem_length"), F.lit(1))).alias("text")
+    long_enough = stems.where(F.col("stem_length") < F.length("text"))
+    starts = long_enough.select("author", _stem(F.col("text")).alias("stem"), start, "original")
+
+    lengths = cuts.groupBy("author", "stem").agg(F.collect_set("cut_at").alias("lengths"))
+    versions = join_summary(starts, lengths, ["author", "stem"]).withColumn("cut_at", F.explode("lengths"))
+    shown = F.left("text", "cut_at").alias("text")
+    return versions.where(F.col("cut_at") < F.length("text")).select("author", "cut_at", shown, "original")
+
+
 def _offers(raw: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each post that some retweet could repeat, whole or cut at one of the lengths that its author's retweets have."""
-    posts = require(raw, "tweetid", "tweetcreatedts", "text").withColumnRenamed("userid", "author")
-    lengths = claims.groupBy("author").agg(F.collect_set("cut_at").alias("lengths"))
-    versions = join_summary(posts, lengths, ["author"]).withColumn("cut_at", F.explode("lengths"))
-    shown = F.when(F.col("cut_at") == _WHOLE, F.col("text")).otherwise(F.left("text", "cut_at"))
+    """Each post that some retweet could repeat, whole or cut."""
     original = record(posted_at=F.col("tweetcreatedts"), original_id=F.col("tweetid")).alias("original")
-    offers = versions.where(F.col("cut_at") < F.length("text")).withColumn("digest", digest(shown))
-    return offers.select(*_KEY, original).distinct().join(claims.select(_KEY).distinct(), _KEY, "semi")
+    posts = require(raw, "tweetid", "tweetcreatedts", "text").select(F.col("userid").alias("author"), "text", original)
+    versions = posts.withColumn("cut_at", F.lit(_WHOLE)).unionByName(_cut_versions(posts, claims))
+    offers = versions.withColumn("digest", digest(F.col("text"))).select(*_KEY, "original")
+    return join_summary(offers, claims.select(_KEY).distinct(), _KEY)
 
 
 def _latest_before(claims: DataFrame, offers: DataFrame) -> DataFrame:
@@ -44,7 +74,8 @@ def _latest_before(claims: DataFrame, offers: DataFrame) -> DataFrame:
 
     A viral text has too many rows for one task. They are sorted hour by hour, and each hour inherits from the last.
     """
-    events = claims.unionByName(offers.withColumn("at", F.col("original.posted_at")), allowMissingColumns=True)
+    posted = offers.withColumn("at", F.col("original.posted_at"))
+    events = claims.select(*_KEY, "tweetid", "at").unionByName(posted, allowMissingColumns=True)
     events = materialize(events.withColumn("hour", time_slot(F.col("at"), HOUR)))
     earlier_hours = Window.partitionBy(_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = events.groupBy(*_KEY, "hour").agg(F.max("original").alias("last"))
