@@ -8,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from tests.builders import lake_rows, listed, raw_tweets, tag_list
+from tests.builders import lake_rows, listed, metered, raw_tweets, tag_list
 from tweetlens.operators import graph
 from tweetlens.operators.communities import find_communities
 from tweetlens.operators.cooccurrence import TAGS_PER_BLOCK, hashtag_pairs
@@ -55,6 +55,16 @@ def test_iterations_survive_the_loss_of_all_cached_blocks_and_shuffle_files(spar
             assert dict(listed(graph.pagerank(laid, iterations=3))) == pytest.approx(expected, rel=1e-12)
 
 
+def test_iterations_do_not_collect_the_scores(spark):
+    def collected_bytes(size):
+        with graph.laid_out(edge_table(spark, [(node, (node + 1) % size, 1) for node in range(size)])) as ring:
+            scores, collected = metered(spark, "resultSize", lambda: graph.pagerank(ring, 3).groupBy().sum("score"))
+        assert scores == [(pytest.approx(1),)]
+        return collected
+
+    assert collected_bytes(40_000) < 2 * collected_bytes(400)
+
+
 def test_values_spread_one_link_per_iteration(spark):
     chain = graph.both_ways(edge_table(spark, [(0, 1, 3), (1, 2, 1), (2, 3, 1)]))
     with graph.laid_out(chain) as laid:

@@ -39,7 +39,8 @@ class Graph:
         """The edges, each with ``columns`` from the row of ``state`` that describes its source."""
         shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
         copies = state.where(F.col("shards") > 0).select(F.col("node").alias("source"), shard, *columns)
-        return self.edges.join(copies, ["source", "shard"])
+        # Left to itself, Spark broadcasts a side that looks small, which takes it through the driver every iteration.
+        return self.edges.join(copies.hint("merge"), ["source", "shard"])
 
 
 @contextmanager
