@@ -1,5 +1,7 @@
 """Trace how a hashtag passes from account to account along mentions and retweets."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from tweetlens.operators.tagging import explode_tags
 from tweetlens.support.distribution import join_summary
 from tweetlens.support.scratch import materialize, materialize_and_measure, release
 
+# A task holds at most about this many adoptions in memory.
+ADOPTIONS_PER_BLOCK = 2_000_000
+
+# The contacts of a block of accounts, and so those of any hub among them, are shared by this many tasks.
+_TILES_PER_BLOCK = 4
+
 
 def _first_mentions(posts: DataFrame) -> DataFrame:
     """When each ``account`` first mentioned each other ``contact``."""
@@ -18,45 +26,84 @@ def _first_mentions(posts: DataFrame) -> DataFrame:
     return pairs.where(F.col("account") != F.col("contact"))
 
 
-def _influences(mentions: DataFrame, adoptions: DataFrame) -> DataFrame:
-    """Per tag and account, the number of ``contacts`` that had adopted it before, and the latest one as ``parent``.
-
-    The tags that two accounts share are sought from the one that has fewer. An automated account with very many tags
-    is then only looked up, instead of having them all paired with each of its contacts.
-    """
+def _by_load(mentions: DataFrame, adoptions: DataFrame) -> DataFrame:
+    """The mentions between accounts with tags, as pairs of a ``light`` one, which has fewer, and a ``heavy`` one."""
     loads = adoptions.groupBy("account").count().select("account", F.struct("count", "account"))
     for side in ("account", "contact"):
         mentions = join_summary(mentions, loads.toDF(side, f"{side}_load"), [side])
-    ends = {"light": F.least("account_load", "contact_load"), "heavy": F.greatest("account_load", "contact_load")}
-    shared = (
-        mentions.withColumns({name: load["account"] for name, load in ends.items()})
-        .join(adoptions.toDF("tag", "light", "light_at"), "light")
-        .join(adoptions.toDF("tag", "heavy", "heavy_at"), ["tag", "heavy"])
+    return mentions.select(
+        F.least("account_load", "contact_load")["account"].alias("light"),
+        F.greatest("account_load", "contact_load")["account"].alias("heavy"),
+        (F.col("account_load") < F.col("contact_load")).alias("by_light"),
+        "mentioned_at",
     )
-    own_at, contact_at = (
-        F.when(F.col(side) == F.col("light"), F.col("light_at")).otherwise(F.col("heavy_at"))
-        for side in ("account", "contact")
-    )
-    earlier = shared.where((contact_at < own_at) & (F.col("mentioned_at") <= own_at))
+
+
+def _shared_tags(pairs: DataFrame, adoptions: DataFrame, adoption_count: int) -> DataFrame:
+    """Each pair once per ``tag`` that both accounts adopted, with the times ``light_at`` and ``heavy_at``.
+
+    Busy accounts have both many tags and many contacts, and the product is too large to shuffle. So the pairs are dealt
+    into tiles, an account's tags go once to each tile in which it has a pair, and both joins run within the tiles.
+    Only the light account's tags are walked through. Those of an automated account with very many are just looked up.
+    """
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(2 * cores / _TILES_PER_BLOCK, adoption_count / ADOPTIONS_PER_BLOCK))
+    tile = F.pmod(F.hash("heavy"), blocks) * _TILES_PER_BLOCK + F.pmod(F.hash("light"), _TILES_PER_BLOCK)
+    pairs = pairs.withColumn("tile", tile)
+
+    def by_tile(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(blocks * _TILES_PER_BLOCK, "tile")
+
+    def tags_of(side: str) -> DataFrame:
+        routes = pairs.groupBy(F.col(side).alias("account")).agg(F.collect_set("tile").alias("tiles"))
+        copies = join_summary(adoptions, routes, ["account"]).select(F.explode("tiles"), "tag", "account", "adopted_at")
+        return by_tile(copies.toDF("tile", "tag", side, f"{side}_at"))
+
+    walked = by_tile(pairs).join(tags_of("light").hint("merge"), ["tile", "light"])
+    return walked.join(tags_of("heavy").hint("shuffle_hash"), ["tile", "heavy", "tag"])
+
+
+def _influences(shared: DataFrame) -> DataFrame:
+    """Per tag and account, the number of ``contacts`` that had adopted it before, and the latest one as ``parent``."""
+    ends = {
+        "account": ("light", "heavy"),
+        "own_at": ("light_at", "heavy_at"),
+        "contact": ("heavy", "light"),
+        "contact_at": ("heavy_at", "light_at"),
+    }
+    directed = {name: F.when(F.col("by_light"), F.col(a)).otherwise(F.col(b)) for name, (a, b) in ends.items()}
+    own_at, contact_at = F.col("own_at"), F.col("contact_at")
+    earlier = shared.withColumns(directed).where((contact_at < own_at) & (F.col("mentioned_at") <= own_at))
     parent = F.min_by("contact", F.struct(-F.unix_micros(contact_at), "contact")).alias("parent")
     return earlier.groupBy("tag", "account").agg(F.count("*").alias("contacts"), parent)
 
 
+def _follow(rows: DataFrame, chains: DataFrame) -> DataFrame:
+    """Move the ``seed`` of each row on to that account's own seed in ``chains``. It stays ``open`` if that one is."""
+    onward = chains.select("tag", "account", F.struct("seed", "depth", "open")).toDF("tag", "seed", "onward")
+    jump = {
+        "seed": F.coalesce("onward.seed", "seed"),
+        "depth": F.col("depth") + F.zeroifnull("onward.depth"),
+        "open": F.coalesce("onward.open", F.lit(False)),
+    }
+    # A broadcast would take the chains through the driver at every step.
+    return rows.join(onward.hint("merge"), ["tag", "seed"], "left").withColumns(jump).select(rows.columns)
+
+
 def _with_seeds(children: DataFrame) -> DataFrame:
-    """Add the ``seed`` at the end of each chain of parents, and its ``depth``. Each step doubles the reach."""
-    chains = children.withColumns({"seed": F.col("parent"), "depth": F.lit(1), "moved": F.lit(True)})
-    chains, moved = materialize_and_measure(chains, F.count("*"))
-    while moved:
-        onward = chains.select("tag", "account", "seed", "depth").toDF("tag", "seed", "further", "steps")
-        jump = {
-            "seed": F.coalesce("further", "seed"),
-            "depth": F.col("depth") + F.zeroifnull("steps"),
-            "moved": F.col("further").isNotNull(),
-        }
-        earlier, jumped = chains, chains.join(onward, ["tag", "seed"], "left").withColumns(jump)
-        chains, moved = materialize_and_measure(jumped.select(chains.columns), F.count_if("moved"))
+    """Add the ``seed`` at the end of each chain of parents, and its ``depth``. Each step doubles the reach.
+
+    Only accounts that passed the tag on take part in the steps. All others then ask their parent, once.
+    """
+    links = children.withColumns({"seed": F.col("parent"), "depth": F.lit(1), "open": F.lit(True)})
+    parents = children.select("tag", F.col("parent").alias("account")).distinct()
+    relays = links.drop("contacts", "parent").join(parents, ["tag", "account"], "semi")
+    chains, unfinished = materialize_and_measure(relays, F.count("*"))
+    while unfinished:
+        earlier = chains
+        chains, unfinished = materialize_and_measure(_follow(chains, chains), F.count_if("open"))
         release(earlier)
-    return chains.drop("moved")
+    return _follow(links, chains).drop("open")
 
 
 def hashtag_diffusion(raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -67,6 +114,10 @@ def hashtag_diffusion(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """
     complete = require(raw, "tweetid", "username", "text", "tweetcreatedts")
     posts = complete.withColumns({"account": F.lower("username"), "at": F.col("tweetcreatedts")})
-    adoptions = materialize(explode_tags(posts, lookups).groupBy("tag", "account").agg(F.min("at").alias("adopted_at")))
-    traced = adoptions.join(_with_seeds(_influences(_first_mentions(posts), adoptions)), ["tag", "account"], "left")
+    first_uses = explode_tags(posts, lookups).groupBy("tag", "account").agg(F.min("at").alias("adopted_at"))
+    adoptions, adoption_count = materialize_and_measure(first_uses, F.count("*"))
+    pairs = materialize(_by_load(_first_mentions(posts), adoptions))
+    children = materialize(_influences(_shared_tags(pairs, adoptions, adoption_count)))
+    release(pairs)
+    traced = adoptions.join(_with_seeds(children), ["tag", "account"], "left")
     return traced.fillna(0, ["contacts", "depth"]).withColumn("seed", F.coalesce("seed", "account"))
